@@ -11,8 +11,15 @@ def minhash(member: str, n_hashes: int, seed: int) -> Column:
 
     The string is hashed once per row; each position then remixes that 64-bit value.
     """
-    minima = ", ".join(f"min(xxhash64(xxhash64({seed}L, `{member}`), {at}))" for at in range(n_hashes))
-    return F.expr(f"array({minima})")
+    minima = (f"min(xxhash64(xxhash64({seed}L, `{member}`), {at}))" for at in range(n_hashes))
+    return F.expr(f"array({', '.join(minima)})")
+
+
+def minhash_winners(member: str, n_hashes: int, seed: int) -> Column:
+    """Aggregate: for each position of :func:`minhash`, a 64-bit name of the member that gives the least value."""
+    name = f"xxhash64({seed}L, `{member}`)"
+    winners = (f"min_by({name}, xxhash64({name}, {at}))" for at in range(n_hashes))
+    return F.expr(f"array({', '.join(winners)})")
 
 
 def band_hashes(signature: str, n_bands: int, band_size: int) -> Column:
@@ -29,6 +36,11 @@ def set_fingerprint(member: str) -> Column:
     )
 
 
+def set_bitmap(member: str) -> Column:
+    """Aggregate: 64 bits, of which each member sets one."""
+    return F.expr(f"bit_or(shiftleft(1L, int(pmod(xxhash64(3, `{member}`), 64))))")
+
+
 def shard_of(value: str, n_shards: Column) -> Column:
     """The shard, from 0, that a value falls in."""
     return F.pmod(F.xxhash64(value), n_shards).cast("int")

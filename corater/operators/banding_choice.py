@@ -1,47 +1,50 @@
-"""Recall against candidate count for different ways to cut the same signatures into bands."""
+"""Recall against candidate count for different ways to cut the same signatures into bands.
+
+Two signatures agree at a position when the same member gives both their least hash there. So each set is reduced
+to its winning members, each with a bit mask of the positions that it wins, and every banding is read off the masks.
+"""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corater.operators import jaccard, minhash
+from corater.functions.hashing import minhash_winners
+from corater.operators import jaccard, overlaps
 from corater.operators.minhash import Banding
-from corater.operators.set_family import SET_COLUMNS, SET_PAIR_COLUMNS, SetFamily, n_owner_pairs, similarity
-from corater.operators.skew import tiled_join
+from corater.operators.set_family import SetFamily, n_owner_pairs, similarity
+from corater.operators.skew import lookup, tiled_join
 from corater.sources.workspace import materialize
 
 BANDINGS = (Banding(50, 1), Banding(25, 2), Banding(10, 5), Banding(5, 10))
 
 
 def compare_bandings(family: SetFamily, bandings: Sequence[Banding] = BANDINGS, threshold: float = 0.5) -> DataFrame:
-    """Per banding: its candidate pairs, and how many of the truly similar pairs it finds and is expected to.
-
-    The positions at which two signatures agree are worked out once, as bits, and every banding is read off them.
-    """
-    by_position = Banding(bandings[0].n_hashes, 1, bandings[0].seed)
-    if by_position.n_hashes > 63 or any((one.n_hashes, one.seed) != (by_position.n_hashes, by_position.seed) for one in bandings):
+    """Per banding: its candidate pairs, and how many of the truly similar pairs it finds and is expected to."""
+    n_hashes, seed = bandings[0].n_hashes, bandings[0].seed
+    if n_hashes > 63 or any((banding.n_hashes, banding.seed) != (n_hashes, seed) for banding in bandings):
         raise ValueError("The bandings must cut the same signatures, of at most 63 values")
-    signed = materialize(minhash.signatures(family.cells, SET_COLUMNS, "member", by_position))
-    true_pairs = _with_agreement(jaccard.similar_sets(family, threshold), signed).select(
-        "agreement", similarity().alias("similarity"), n_owner_pairs().alias("n_true")
+    wins = _winning_members(family, n_hashes, seed)
+    true_pairs = jaccard.similar_sets(family, threshold).select(
+        *overlaps.ITEM_PAIR, "size_1", "size_2", similarity().alias("similarity"), n_owner_pairs().alias("n_true")
+    )
+    tallies = overlaps.measure_overlap(true_pairs, wins, F.sum(_won_in_both()).alias("agreement")).unionByName(
+        _candidate_counts(wins, bandings), allowMissingColumns=True
     )
-    tallies = true_pairs.unionByName(_candidate_tallies(family, signed, by_position), allowMissingColumns=True)
 
     def total(count: Column) -> Column:
         return F.coalesce(F.sum(count), F.lit(0))
 
     def report(banding: Banding) -> Column:
-        is_candidate = _fills_a_band(F.col("agreement"), banding)
-        n_true, n_found = total(F.col("n_true")), total(F.when(is_candidate, F.col("n_true")))
+        n_true = total(F.col("n_true"))
+        n_found = total(F.col("n_true") * _fills_a_band(F.col("agreement"), banding))
         n_expected = F.sum(F.col("n_true") * banding.chance_of_finding(F.col("similarity")))
         return F.struct(
             F.lit(banding.n_bands).alias("n_bands"),
             F.lit(banding.band_size).alias("band_size"),
             n_true.alias("n_true"),
             F.try_divide(n_expected, n_true).alias("expected_recall"),
-            total(F.when(is_candidate, F.col("n_pairs"))).alias("n_candidates"),
+            total(F.col(_count_name(banding))).alias("n_candidates"),
             n_found.alias("n_found"),
             F.try_divide(n_found, n_true).alias("recall"),
         )
@@ -49,27 +52,48 @@ def compare_bandings(family: SetFamily, bandings: Sequence[Banding] = BANDINGS,
     return tallies.agg(F.array(*map(report, bandings)).alias("rows")).select(F.inline("rows"))
 
 
-def _with_agreement(pairs: DataFrame, signed: DataFrame) -> DataFrame:
-    for side in ("_1", "_2"):
-        pairs = pairs.join(signed.select("item", "signature").toDF(f"item{side}", f"signature{side}"), f"item{side}")
-    bits = "transform(signature_1, (value, at) -> if(value = signature_2[at], shiftleft(1L, at), 0L))"
-    return pairs.withColumn("agreement", F.expr(f"aggregate({bits}, 0L, (mask, bit) -> mask | bit)"))
+def _winning_members(family: SetFamily, n_hashes: int, seed: int) -> DataFrame:
+    """Cells of the members that win a position of their set's signature, with those positions as ``value``."""
+    wins = materialize(
+        family.cells_with_degrees.groupBy("item", "size", "copies")
+        .agg(minhash_winners("member", n_hashes, seed).alias("winners"))
+        .select("item", "size", "copies", F.posexplode("winners").alias("position", "member"))
+        .groupBy("item", "size", "copies", "member")
+        .agg(F.expr("bit_or(shiftleft(1L, position))").alias("value"))
+    )
+    return materialize(lookup(wins, wins.groupBy("member").agg(F.count("*").alias("degree")), "member", "inner"))
+
 
+def _candidate_counts(wins: DataFrame, bandings: Sequence[Banding]) -> DataFrame:
+    """Rows that add up to each banding's number of candidate pairs, without shuffling those pairs.
 
-def _candidate_tallies(family: SetFamily, signed: DataFrame, by_position: Banding) -> DataFrame:
-    buckets = materialize(minhash.shared_buckets(minhash.band_entries(signed, by_position), "item"))
-    entries = buckets.select("band", "bucket", "n_members", *SET_COLUMNS)
-    pairs = (
-        tiled_join(entries, entries, ["band", "bucket"], "n_members", "item")
-        .where(F.col("item_1") < F.col("item_2"))
-        .groupBy(*SET_PAIR_COLUMNS)
-        .agg(F.expr("bit_or(shiftleft(1L, band))").alias("agreement"))
+    Each member counts the candidates that it makes alone, mask by mask. That is wrong only for the sets with
+    several winners in common, and for those the count is corrected.
+    """
+    masks = wins.groupBy("member", "degree", "value").agg(F.sum("copies").alias("copies"))
+    masks = materialize(masks.withColumn("item", F.col("value")))
+    alone = {_count_name(banding): _fills_a_band(_won_in_both(), banding) for banding in bandings}
+    counted = (
+        tiled_join(masks, masks, ["member"], "degree", "item")
+        .where((F.col("item_1") <= F.col("item_2")) & (_won_in_both() != 0))
+        .select(*((n_owner_pairs() * fills).alias(name) for name, fills in alone.items()))
     )
-    twins = family.twins().select(*SET_PAIR_COLUMNS, F.lit(2**by_position.n_hashes - 1))
-    return pairs.union(twins).select("agreement", n_owner_pairs().alias("n_pairs"))
+    errors = (_fills_a_band(F.col("agreement"), banding) - F.col(_count_name(banding)) for banding in bandings)
+    several = overlaps.pairs_sharing(wins, 2, agreement=_won_in_both(), **alone)
+    return counted.union(several.select(*(n_owner_pairs() * error for error in errors)))
+
+
+def _won_in_both() -> Column:
+    return F.col("value_1").bitwiseAND(F.col("value_2"))
 
 
 def _fills_a_band(agreement: Column, banding: Banding) -> Column:
-    band_starts = sum(1 << band * banding.band_size for band in range(banding.n_bands))
-    runs = reduce(lambda run, bit: run.bitwiseAND(bit), (F.shiftright(agreement, step) for step in range(banding.band_size)))
-    return runs.bitwiseAND(band_starts) != 0
+    """1 if all bits of some band are set, else 0."""
+    starts = F.lit(sum(1 << band * banding.band_size for band in range(banding.n_bands))).cast("bigint")
+    for step in range(banding.band_size):
+        starts = starts.bitwiseAND(F.shiftright(agreement, step))
+    return (starts != 0).cast("int")
+
+
+def _count_name(banding: Banding) -> str:
+    return f"n_in_{banding.n_bands}_bands"

@@ -67,9 +67,9 @@ class ItemCF:
             .toDF(*overlaps.ITEM_PAIR, "size_1", "size_2", "mean", "neighbour_mean")
             .distinct()
         )
-        counted = overlaps.count_overlap_in_bulk(
-            materialize(needed), self.matrix.cells.withColumnRenamed("user", "member")
-        ).withColumnsRenamed({"item_1": "item", "item_2": "neighbour", "n_common": "n_raters"})
+        counted = overlaps.count_overlap_in_bulk(materialize(needed), self.matrix.rater_cells()).withColumnsRenamed(
+            {"item_1": "item", "item_2": "neighbour", "n_common": "n_raters"}
+        )
         weighed = self.matrix.with_business_id(self._with_correlation(counted), "item", "business_id")
         basis = (
             F.when(F.col("n_common").isNull(), "mean_gap")

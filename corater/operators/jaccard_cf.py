@@ -19,11 +19,13 @@ def predict_jaccard_cf(ratings: DataFrame, requests: DataFrame, n_neighbours: in
     matrix = RatingMatrix.build(ratings)
     located = matrix.locate(requests)
     known = neighbourhoods.known_requests(located)
-    selective_users = _cheaper_through_raters(known, matrix, n_neighbours)
-    neighbours = _from_whole_histories(known.join(selective_users, "user", "left_anti"), matrix)
-    if not selective_users.isEmpty():
-        selective = materialize(known.join(selective_users, "user", "left_semi"))
-        neighbours = neighbours.unionByName(_from_common_raters(selective, matrix, n_neighbours))
+    users = _cheaper_through_raters(known, matrix, n_neighbours)
+    if users is None:
+        neighbours = _from_whole_histories(known, matrix)
+    else:
+        neighbours = _from_whole_histories(known.join(users, "user", "left_anti"), matrix).unionByName(
+            _from_common_raters(materialize(known.join(users, "user", "left_semi")), matrix, n_neighbours)
+        )
     weighed = neighbours.where(F.col("n_common") > 0).withColumn(
         "weight", jaccard(F.col("n_common"), F.col("size"), F.col("neighbour_size"))
     )
@@ -31,30 +33,28 @@ def predict_jaccard_cf(ratings: DataFrame, requests: DataFrame, n_neighbours: in
     return answer(located, kept, requests.columns, weighted_stars())
 
 
-def _cheaper_through_raters(known: DataFrame, matrix: RatingMatrix, k: int) -> DataFrame:
-    """The costly users for whom nominating neighbours, rater by rater, makes fewer rows than expanding."""
+def _cheaper_through_raters(known: DataFrame, matrix: RatingMatrix, k: int) -> DataFrame | None:
+    """The costly users, if any, for whom nominating neighbours, rater by rater, makes fewer rows than expanding."""
     costly = neighbourhoods.costly_users(known)
-    if costly.isEmpty():
-        return costly
+    if costly is None:
+        return None
     steps = matrix.cells.select("user", "size").union(known.select("user", k * F.col("size")))
     costs = steps.groupBy("user").agg(F.sum("size").alias("n_steps"))
-    return materialize(costly.join(costs, "user").where(F.col("n_steps") < F.col("n_rows")))
+    users = materialize(costly.join(costs, "user").where(F.col("n_steps") < F.col("n_rows")))
+    return None if users.isEmpty() else users
 
 
 def _from_whole_histories(requests: DataFrame, matrix: RatingMatrix) -> DataFrame:
     neighbours = neighbourhoods.whole_histories(requests, matrix)
     needed = neighbours.select("item", "neighbour", "size", "neighbour_size").distinct()
-    counted = overlaps.count_overlap_in_bulk(
-        materialize(needed.toDF(*overlaps.ITEM_PAIR, "size_1", "size_2")),
-        matrix.cells.withColumnRenamed("user", "member"),
-    )
+    needed = materialize(needed.toDF(*overlaps.ITEM_PAIR, "size_1", "size_2"))
+    counted = overlaps.count_overlap_in_bulk(needed, matrix.rater_cells())
     counts = counted.select(*overlaps.ITEM_PAIR, "n_common").toDF("item", "neighbour", "n_common")
     return neighbours.join(counts, ["item", "neighbour"])
 
 
 def _from_common_raters(requests: DataFrame, matrix: RatingMatrix, k: int) -> DataFrame:
-    cells = matrix.cells.select("item", "size", F.col("user").alias("member"), "degree")
-    strong = overlaps.pairs_sharing(cells, 2, requests.select("item").distinct())
+    strong = overlaps.pairs_sharing(matrix.rater_cells(), 2, requests.select("item").distinct())
     strong = materialize(overlaps.with_unordered_key(strong).select("low", "high", "n_common"))
     neighbours = neighbourhoods.by_link_or_size(requests, matrix, strong.select("low", "high"), k)
     keyed = overlaps.with_unordered_key(neighbours, "item", "neighbour")

@@ -55,6 +55,10 @@ class RatingMatrix:
         cells = pairs.join(users, "user_id").join(businesses, "business_id").drop(*PAIR, "user_mean")
         return cls(users, businesses, materialize(cells))
 
+    def rater_cells(self, *extra: Column) -> DataFrame:
+        """The businesses as sets of raters, in the form that :mod:`corater.operators.overlaps` takes."""
+        return self.cells.select("item", "size", F.col("user").alias("member"), "degree", *extra)
+
     def locate(self, requests: DataFrame) -> DataFrame:
         """Add the columns of each request's user and business, null for an unknown id, and write the result."""
         return materialize(requests.join(self.users, "user_id", "left").join(self.businesses, "business_id", "left"))

@@ -18,7 +18,7 @@ from corater.operators.skew import lookup, tiled_join
 from corater.sources.workspace import materialize
 
 # A bucket with more members is not paired up; its members go through the exact search instead.
-CROWDED_BUCKET = 256
+CROWDED_BUCKET = 2048
 
 
 @dataclass(frozen=True)
@@ -86,7 +86,7 @@ def similar_pairs(family: SetFamily, threshold: float = 0.5, banding: Banding =
     """
     buckets = _buckets_of(family, banding)
     is_crowded = F.col("n_members") > CROWDED_BUCKET
-    candidates = candidate_pairs(buckets.where(~is_crowded), overlaps.sizes_allow(threshold)).drop("n_bands")
+    candidates = candidate_pairs(buckets.where(~is_crowded), overlaps.may_reach(threshold)).drop("n_bands")
     scored = overlaps.measure_overlap(candidates, family.cells)
     found = scored.where(F.col("n_common") >= overlaps.required_overlap(threshold))
     crowd = buckets.where(is_crowded).select("item")

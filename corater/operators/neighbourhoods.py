@@ -16,8 +16,10 @@ from corater.operators.overlaps import ITEM_PAIR, both_ways
 from corater.operators.skew import fan_out, lookup, spread, top_per_group
 from corater.sources.workspace import materialize
 
-# A user whose requests times history exceeds this many rows is not expanded in full.
-EXPANSION_LIMIT = 1_000_000
+# A user is costly if their requests times their history exceed the first number of rows. Selecting neighbours takes
+# extra steps, which pay off once the costly users together exceed the second.
+COSTLY_USER_ROWS = 20_000
+COSTLY_TOTAL_ROWS = 3_000_000
 # Weights are compared at nine decimals, so means that are closer than this may give tied weights.
 NEAR_TIE = 1e-8
 
@@ -32,13 +34,15 @@ def known_requests(located: DataFrame) -> DataFrame:
 
 def whole_histories(requests: DataFrame, matrix: RatingMatrix) -> DataFrame:
     """Each request with every business that its user rated, the requested one included."""
-    return fan_out(spread(requests), _histories(matrix), "user", "degree", "neighbour").select(*REQUEST, *NEIGHBOUR)
+    return fan_out(spread(requests), _histories(matrix), ["user"], "degree", "neighbour").select(*REQUEST, *NEIGHBOUR)
 
 
-def costly_users(requests: DataFrame) -> DataFrame:
-    """A written table of the users who exceed ``EXPANSION_LIMIT``, with the ``n_rows`` that they would cost."""
+def costly_users(requests: DataFrame) -> DataFrame | None:
+    """A written table of the costly users and the ``n_rows`` that each would cost; None if they matter little."""
     costs = requests.groupBy("user").agg(F.sum(F.col("degree").cast("double")).alias("n_rows"))
-    return materialize(costs.where(F.col("n_rows") > EXPANSION_LIMIT))
+    costly = costs.where(F.col("n_rows") > COSTLY_USER_ROWS)
+    (total,) = costly.agg(F.sum("n_rows")).first()
+    return materialize(costly) if (total or 0) > COSTLY_TOTAL_ROWS else None
 
 
 def by_link_or_mean(requests: DataFrame, matrix: RatingMatrix, links: DataFrame, k: int) -> DataFrame:
@@ -48,7 +52,7 @@ def by_link_or_mean(requests: DataFrame, matrix: RatingMatrix, links: DataFrame,
     its business's linked partners, and of the rest only those whose means lie closest on either side.
     """
     costly = costly_users(requests)
-    if costly.isEmpty():
+    if costly is None:
         return whole_histories(requests, matrix)
     partners, counts = _partners(links)
     reach = k + F.coalesce("n_partners", F.lit(0))
@@ -78,10 +82,11 @@ def by_link_or_size(requests: DataFrame, matrix: RatingMatrix, links: DataFrame,
     histories = lookup(_histories(matrix).drop("degree"), requests.select("user").distinct(), "user", "left_semi")
     raters = matrix.cells.select("item", "size", F.col("user").alias("rater"))
     rated_by = fan_out(
-        histories, raters.toDF("neighbour", "neighbour_size", "rater"), "neighbour", "neighbour_size", "rater"
+        histories, raters.toDF("neighbour", "neighbour_size", "rater"), ["neighbour"], "neighbour_size", "rater"
     )
     nominees = top_per_group(rated_by, ["user", "rater"], ["neighbour_size", "neighbour"], k)
-    nominated = lookup(fan_out(spread(requests), raters, "item", "size", "rater"), nominees, ["user", "rater"], "inner")
+    with_raters = fan_out(spread(requests), raters, ["item"], "size", "rater")
+    nominated = lookup(with_raters, nominees, ["user", "rater"], "inner")
     linked = _linked(requests.join(counts, "item"), partners, histories)
     return linked.union(nominated.select(*REQUEST, *NEIGHBOUR)).distinct()
 
@@ -99,7 +104,7 @@ def _partners(links: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def _linked(requests: DataFrame, partners: DataFrame, histories: DataFrame) -> DataFrame:
     with_partners = spread(requests.where(F.col("n_partners").isNotNull()))
-    proposed = fan_out(with_partners, partners, "item", "n_partners", "neighbour")
+    proposed = fan_out(with_partners, partners, ["item"], "n_partners", "neighbour")
     return proposed.join(histories, ["user", "neighbour"]).select(*REQUEST, *NEIGHBOUR)
 
 

@@ -1,6 +1,6 @@
 """Exact overlaps between sets, without pairing up everything that shares a popular member.
 
-Sets come as *cells*, one row per membership:
+Sets come as a written table of *cells*, one row per membership:
 
 * ``item`` names the set and ``size`` counts its members;
 * ``member`` names the member and ``degree`` counts the sets that it is in;
@@ -16,7 +16,7 @@ can still qualify, which makes the counts exact.
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from corater.operators.skew import fan_out, lookup, spread, tiled_join
@@ -27,55 +27,51 @@ ITEM_PAIR = ["item_1", "item_2"]
 # The least degree at which a member is withheld. Below it, pairing is cheaper than looking up afterwards.
 # A similarity threshold rejects most pairs before any lookup, so there it pays to withhold sooner.
 BUSY_DEGREE = 256
-BUSY_DEGREE_UNDER_THRESHOLD = 16
+BUSY_DEGREE_UNDER_THRESHOLD = 32
 
 _MEMBERSHIP = ("item", "member", "degree", "value")
-_ABOVE_ALL_LEVELS = 2**30
 
 
 @dataclass(frozen=True)
 class _Search:
-    """Which pairs are wanted, and what that implies for a single set."""
+    """Which pairs are wanted: the overlap ``required`` of a pair, and its least value given either side alone."""
 
     pairable: Column
     required: Column
     required_of_first: Column
     required_of_second: Column
-    may_be_first: Column
     busy_degree: int
 
 
-def pairs_sharing(cells: DataFrame, min_common: int, focus: DataFrame | None = None) -> DataFrame:
+def pairs_sharing(cells: DataFrame, min_common: int, focus: DataFrame | None = None, **terms: Column) -> DataFrame:
     """Every pair of sets with ``min_common`` or more common members, a set with itself included.
 
-    Each pair comes once, in either order, with ``n_common`` and, if the cells have values, the sums ``sum_xy``,
-    ``sum_xx`` and ``sum_yy`` over the common members. With a ``focus`` of distinct items, only the pairs that
-    involve one of them are generated.
+    Each pair comes once, in either order, with ``n_common`` and the sum over its common members of each term,
+    an expression in ``value_1`` and ``value_2``. With a ``focus`` of distinct items, only the pairs that involve
+    one of them are generated.
     """
-    pairable, may_be_first = F.col("item_1") <= F.col("item_2"), F.lit(True)
-    if focus is not None:
-        cells = lookup(cells, focus.select("item", F.lit(True).alias("in_focus")), "item")
-        pairable, may_be_first = pairable | F.col("in_focus_2").isNull(), F.col("in_focus")
     required = F.lit(min_common)
-    search = _Search(pairable, required, required, required, may_be_first, BUSY_DEGREE)
-    return _find_pairs(cells, search).drop("in_focus_1", "in_focus_2")
+    search = _Search(_once_each(focus), required, required, required, BUSY_DEGREE)
+    return _find_pairs(cells.where(F.col("size") >= min_common), search, focus, terms)
 
 
 def pairs_reaching(cells: DataFrame, threshold: float) -> DataFrame:
-    """Every pair of different sets whose Jaccard similarity is ``threshold`` or more, with ``n_common``."""
+    """Every pair of different sets whose Jaccard similarity is ``threshold`` or more, with ``n_common``.
+
+    The cells must carry their set's ``bitmap``; see :func:`may_reach`.
+    """
     top, bottom = _as_fraction(threshold)
     smaller_first = (F.col("size_1") < F.col("size_2")) | (
         (F.col("size_1") == F.col("size_2")) & (F.col("item_1") < F.col("item_2"))
     )
     search = _Search(
-        pairable=smaller_first & sizes_allow(threshold),
+        pairable=smaller_first & may_reach(threshold),
         required=required_overlap(threshold),
         required_of_first=2 * top * F.col("size") / (top + bottom),
         required_of_second=top * F.col("size") / bottom,
-        may_be_first=F.lit(True),
         busy_degree=BUSY_DEGREE_UNDER_THRESHOLD,
     )
-    return _find_pairs(cells, search)
+    return _find_pairs(cells, search, None, {})
 
 
 def required_overlap(threshold: float) -> Column:
@@ -84,9 +80,14 @@ def required_overlap(threshold: float) -> Column:
     return top * (F.col("size_1") + F.col("size_2")) / (top + bottom)
 
 
-def sizes_allow(threshold: float) -> Column:
-    """False if the sizes alone rule the threshold out."""
-    return F.least("size_1", "size_2") >= required_overlap(threshold)
+def may_reach(threshold: float) -> Column:
+    """False if the sizes and bitmaps of two sets prove that they fall short of a Jaccard threshold.
+
+    Each bit that is set in only one bitmap stands for at least one member that is in only one set.
+    """
+    n_apart = F.bit_count(F.col("bitmap_1").bitwiseXOR(F.col("bitmap_2")))
+    most_common = F.least("size_1", "size_2", (F.col("size_1") + F.col("size_2") - n_apart) / 2)
+    return most_common >= required_overlap(threshold)
 
 
 def measure_overlap(pairs: DataFrame, cells: DataFrame, *aggregates: Column) -> DataFrame:
@@ -95,10 +96,9 @@ def measure_overlap(pairs: DataFrame, cells: DataFrame, *aggregates: Column) ->
     Each member of the smaller set is looked up in the larger, so a huge set costs no more than its partner.
     ``aggregates`` may use ``value_1`` and ``value_2``, which are null except for common members.
     """
-    walks_first = F.col("size_1") <= F.col("size_2")
-    walking = spread(pairs).withColumn("_reach", F.least("size_1", "size_2"))
-    steps = _walk(walking, walks_first, cells.withColumn("_reach", F.col("size")), cells)
-    return steps.groupBy(*pairs.columns).agg(F.count_if("_shared").alias("n_common"), *aggregates)
+    walks = {"_walks_first": F.col("size_1") <= F.col("size_2"), "_n_steps": F.least("size_1", "size_2")}
+    steps = _walk(spread(pairs).withColumns(walks), cells.withColumn("_n_steps", F.col("size")), cells)
+    return steps.groupBy(*pairs.columns).agg(F.count("value_1").alias("n_common"), *aggregates)
 
 
 def measure_named_sets(pairs: DataFrame, memberships: DataFrame, *aggregates: Column) -> DataFrame:
@@ -121,14 +121,12 @@ def count_overlap_in_bulk(pairs: DataFrame, cells: DataFrame) -> DataFrame:
     """
     is_busy = F.col("degree") >= BUSY_DEGREE
     cells = cells.select("item", "size", "member", "degree")
-    quiet = pairs_sharing(cells.where(~is_busy), 1, pairs.select(F.col("item_1").alias("item")).distinct())
+    focus = pairs.select(F.col("item_1").alias("item")).distinct()
+    quiet = lookup(cells.where(~is_busy), _flagged(focus), "item")
+    met = _meet(quiet.where("in_focus"), quiet, _once_each(focus)).agg(F.count("*").alias("n_quiet"))
     return (
         with_unordered_key(measure_overlap(pairs, cells.where(is_busy)))
-        .join(
-            with_unordered_key(quiet).select("low", "high", F.col("n_common").alias("n_quiet")),
-            ["low", "high"],
-            "left",
-        )
+        .join(with_unordered_key(met).drop(*ITEM_PAIR), ["low", "high"], "left")
         .select(*pairs.columns, (F.col("n_common") + F.coalesce("n_quiet", F.lit(0))).alias("n_common"))
     )
 
@@ -141,77 +139,55 @@ def with_unordered_key(pairs: DataFrame, one: str = "item_1", other: str = "item
 def both_ways(pairs: DataFrame) -> DataFrame:
     """Each pair from either side, with its ``_1`` and ``_2`` columns swapped. A set with itself comes once."""
     mirror = {"_1": "_2", "_2": "_1"}
-    swapped = (F.col(name[:-2] + mirror.get(name[-2:], name[-2:])).alias(name) for name in pairs.columns)
-    views = F.posexplode(F.array(F.struct(*pairs.columns), F.struct(*swapped))).alias("_view", "_pair")
-    is_repeat = (F.col("_view") == 1) & (F.col("_pair.item_1") == F.col("_pair.item_2"))
-    return pairs.select(views).where(~is_repeat).select("_pair.*")
+    swapped = [name[:-2] + mirror.get(name[-2:], name[-2:]) for name in pairs.columns]
+    views = F.stack(F.lit(2), F.lit(False), *pairs.columns, F.col("item_1") == F.col("item_2"), *swapped)
+    return pairs.select(views.alias("_is_repeat", *pairs.columns)).where(~F.col("_is_repeat")).drop("_is_repeat")
 
 
-def _find_pairs(cells: DataFrame, search: _Search) -> DataFrame:
+def _find_pairs(cells: DataFrame, search: _Search, focus: DataFrame | None, terms: dict[str, Column]) -> DataFrame:
     traits = [name + side for name in cells.columns if name not in _MEMBERSHIP for side in ("_1", "_2")]
-    sums = _product_sums() if "value" in cells.columns else {}
-
-    def meet(first: DataFrame, second: DataFrame, **notes: Column) -> DataFrame:
-        constants = {name: F.col(name) for name in traits} | notes
-        return (
-            tiled_join(first.where(search.may_be_first), second, ["member"], "degree", "item")
-            .where(search.pairable)
-            .groupBy(*ITEM_PAIR)
-            .agg(
-                *(F.max(constant).alias(name) for name, constant in constants.items()),
-                F.count("*").alias("n_common"),
-                *(total.alias(name) for name, total in sums.items()),
-            )
-        )
+    busy = cells.where(F.col("degree") >= search.busy_degree)
+    cuts = _cuts(busy, search)
+    cuts = materialize(cuts if focus is None else cuts.join(_flagged(focus), "item", "full"))
 
-    cuts = materialize(_cuts(cells, search))
-    if cuts.isEmpty():
-        return meet(cells, cells).where(F.col("n_common") >= search.required)
-    marked = materialize(cells.join(cuts, "item", "left"))
+    def shown_as(side: str) -> DataFrame:
+        cut = F.coalesce(f"cut_as_{side}", F.lit(2**30))
+        withheld = F.coalesce(f"withheld_as_{side}", F.lit(0))
+        return cells.join(cuts, "item", "left").withColumns({"cut": cut, "withheld": withheld}).where(_level() < cut)
 
-    def shown(side: str) -> DataFrame:
-        return marked.select(
-            *cells.columns,
-            F.coalesce(f"cut_as_{side}", F.lit(_ABOVE_ALL_LEVELS)).alias("cut"),
-            F.coalesce(f"withheld_as_{side}", F.lit(0)).alias("withheld"),
-            F.coalesce("_reach", F.lit(0)).alias("reach"),
-        ).where(_level() < F.col("cut"))
+    def withheld_as(side: str) -> DataFrame:
+        walks = {"_walks_first": F.lit(side == "first"), "_n_steps": F.col(f"withheld_as_{side}")}
+        return busy.join(cuts, "item").where(_level() >= F.col(f"cut_as_{side}")).withColumns(walks)
 
     # A common member that the join missed lies at or above the lower cut, so that side withheld it.
     lower_is_first = F.col("cut_1") <= F.col("cut_2")
-    hopeful = meet(
-        shown("first"),
-        shown("second"),
-        _walks_first=lower_is_first,
-        _cut=F.least("cut_1", "cut_2"),
-        _withheld=_pick(lower_is_first, "withheld_1", "withheld_2"),
-        _reach=_pick(lower_is_first, "reach_1", "reach_2"),
-    ).where(F.col("n_common") + F.col("_withheld") >= search.required)
-    steps = _walk(
-        hopeful,
-        F.col("_walks_first"),
-        walked=marked.where(_level() >= F.least("cut_as_first", "cut_as_second")),
-        probed=marked.where(F.col("degree") >= search.busy_degree),
-        counts=_level() >= F.col("_cut"),
+    first = shown_as("first") if focus is None else shown_as("first").where("in_focus")
+    met = _meet(first, shown_as("second"), search.pairable).agg(
+        *(F.max(name).alias(name) for name in traits),
+        F.max(lower_is_first).alias("_walks_first"),
+        F.max(_pick(lower_is_first, "withheld_1", "withheld_2")).alias("_n_steps"),
+        F.count("*").alias("n_common"),
+        *(F.sum(term).alias(name) for name, term in terms.items()),
     )
+    hopeful = met.where(F.col("n_common") + F.col("_n_steps") >= search.required)
     return (
-        steps.groupBy(*ITEM_PAIR)
+        _walk(hopeful, withheld_as("first").union(withheld_as("second")), busy)
+        .groupBy(*ITEM_PAIR)
         .agg(
             *(F.max(name).alias(name) for name in traits),
-            (F.max("n_common") + F.count_if("_shared")).alias("n_common"),
-            *((F.max(name) + F.coalesce(total, F.lit(0.0))).alias(name) for name, total in sums.items()),
+            (F.max("n_common") + F.count("value_1")).alias("n_common"),
+            *((F.max(name) + F.coalesce(F.sum(term), F.lit(0))).alias(name) for name, term in terms.items()),
         )
         .where(F.col("n_common") >= search.required)
     )
 
 
-def _cuts(cells: DataFrame, search: _Search) -> DataFrame:
+def _cuts(busy: DataFrame, search: _Search) -> DataFrame:
     """For each set that can withhold members: from which level up, and how many that is, on either side."""
     busier = F.col("n_at_or_above")
     spare = {"first": busier < search.required_of_first, "second": busier < search.required_of_second}
     return (
-        cells.where(F.col("degree") >= search.busy_degree)
-        .groupBy("item", "size", _level().alias("level"))
+        busy.groupBy("item", "size", _level().alias("level"))
         .count()
         .withColumn("n_at_or_above", F.sum("count").over(Window.partitionBy("item").orderBy(F.desc("level"))))
         .where(spare["first"] | spare["second"])
@@ -219,7 +195,6 @@ def _cuts(cells: DataFrame, search: _Search) -> DataFrame:
         .agg(
             *(F.min(F.when(fits, F.col("level"))).alias(f"cut_as_{side}") for side, fits in spare.items()),
             *(F.max(F.when(fits, busier)).alias(f"withheld_as_{side}") for side, fits in spare.items()),
-            F.max(busier).alias("_reach"),
         )
     )
 
@@ -229,39 +204,44 @@ def _level() -> Column:
     return F.floor(256 * F.log2("degree")).cast("int")
 
 
-def _walk(
-    pairs: DataFrame, walks_first: Column, walked: DataFrame, probed: DataFrame, counts: Column | bool = True
-) -> DataFrame:
-    """Expand each pair by one side's ``walked`` cells, and set ``_shared`` if the other side has the member.
+def _meet(first: DataFrame, second: DataFrame, pairable: Column) -> GroupedData:
+    return tiled_join(first, second, ["member"], "degree", "item").where(pairable).groupBy(*ITEM_PAIR)
 
-    ``_reach``, on the pairs and the walked cells, bounds the number of cells that the walking side has.
+
+def _walk(pairs: DataFrame, walked: DataFrame, probed: DataFrame) -> DataFrame:
+    """Expand each pair by one side's ``walked`` cells, and set both values if the other side has the member.
+
+    On the pairs, ``_walks_first`` picks the side. ``_n_steps``, on pairs and walked cells, bounds the expansion.
+    Walked cells that have a ``_walks_first`` of their own apply to that side only.
     """
 
     def cells_of(cells: DataFrame, role: str, *kept: str) -> DataFrame:
         value = F.col("value") if "value" in cells.columns else F.lit(1)
         return cells.select(F.col("item").alias(role), "member", value.alias(f"{role}_value"), *kept)
 
-    roles = pairs.withColumns(
-        {"_walked": _pick(walks_first, "item_1", "item_2"), "_probed": _pick(walks_first, "item_2", "item_1")}
-    )
-    kept = [name for name in ("_reach", "degree") if name in walked.columns]
-    shared = F.col("_probed_value").isNotNull() & counts
+    walks_first, is_common = F.col("_walks_first"), F.col("_probed_value").isNotNull()
+    roles = {"_walked": _pick(walks_first, "item_1", "item_2"), "_probed": _pick(walks_first, "item_2", "item_1")}
+    values = {
+        "value_1": F.when(is_common, _pick(walks_first, "_walked_value", "_probed_value")),
+        "value_2": F.when(is_common, _pick(walks_first, "_probed_value", "_walked_value")),
+    }
+    side = ["_walks_first"] if "_walks_first" in walked.columns else []
+    steps = cells_of(walked, "_walked", "_n_steps", *side)
     return (
-        fan_out(roles, cells_of(walked, "_walked", *kept), "_walked", "_reach", "member", "left")
+        fan_out(pairs.withColumns(roles), steps, ["_walked", *side], "_n_steps", "member", "left")
         .join(cells_of(probed, "_probed"), ["_probed", "member"], "left")
-        .withColumns(
-            {
-                "_shared": shared,
-                "value_1": F.when(shared, _pick(walks_first, "_walked_value", "_probed_value")),
-                "value_2": F.when(shared, _pick(walks_first, "_probed_value", "_walked_value")),
-            }
-        )
+        .withColumns(values)
     )
 
 
-def _product_sums() -> dict[str, Column]:
-    x, y = F.col("value_1"), F.col("value_2")
-    return {"sum_xy": F.sum(x * y), "sum_xx": F.sum(x * x), "sum_yy": F.sum(y * y)}
+def _flagged(focus: DataFrame) -> DataFrame:
+    return focus.select("item", F.lit(True).alias("in_focus"))
+
+
+def _once_each(focus: DataFrame | None) -> Column:
+    """Keeps one of a pair's two orders. The first side is always in focus, so the other order may not exist."""
+    in_order = F.col("item_1") <= F.col("item_2")
+    return in_order if focus is None else in_order | F.col("in_focus_2").isNull()
 
 
 def _pick(condition: Column, if_true: str, if_false: str) -> Column:

@@ -20,16 +20,11 @@ def correlations(
     SQL's ``corr``. The correlation is null if one side never deviates. With a ``focus`` of items, only the pairs
     that involve one of them are computed.
     """
-    cells = matrix.cells.select(
-        "item",
-        "size",
-        F.col("user").alias("member"),
-        "degree",
-        deviation(F.col("stars"), F.col("mean")).alias("value"),
-    ).where(F.col("size") >= min_common)
+    cells = matrix.rater_cells(deviation(F.col("stars"), F.col("mean")).alias("value"))
+    x, y = F.col("value_1"), F.col("value_2")
+    sums = overlaps.pairs_sharing(cells, min_common, focus, sum_xy=x * y, sum_xx=x * x, sum_yy=y * y)
     correlation = pearson(F.col("sum_xy"), F.col("sum_xx"), F.col("sum_yy"))
-    pairs = overlaps.with_unordered_key(overlaps.pairs_sharing(cells, min_common, focus))
-    return pairs.select("low", "high", "n_common", correlation.alias("correlation"))
+    return overlaps.with_unordered_key(sums).select("low", "high", "n_common", correlation.alias("correlation"))
 
 
 def weight_table(

@@ -6,7 +6,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corater.functions.hashing import set_fingerprint
+from corater.functions.hashing import set_bitmap, set_fingerprint
 from corater.functions.measures import jaccard
 from corater.operators.numbering import with_keys
 from corater.operators.ratings import rated_pairs
@@ -14,7 +14,7 @@ from corater.operators.skew import fan_out, lookup, spread
 from corater.sources.workspace import materialize
 
 BUSINESS_PAIR = ["business_id_1", "business_id_2"]
-SET_COLUMNS = ("item", "size", "copies")
+SET_COLUMNS = ("item", "size", "copies", "bitmap")
 SET_PAIR_COLUMNS = tuple(name + side for side in ("_1", "_2") for name in SET_COLUMNS)
 
 
@@ -23,7 +23,8 @@ class SetFamily:
     """Sets and their owners. Owners of equal sets share one ``item``, so a search handles each set once.
 
     ``memberships`` has ``id, member``. ``owners`` has ``id``, a ``key`` that sorts like it, the ``item`` of its
-    set (the least key among the set's owners), the set's ``size`` and its number of owners, ``copies``.
+    set (the least key among the set's owners), the set's ``size``, its number of owners, ``copies``, and a
+    ``bitmap`` of its members that rules out most dissimilar sets at a glance.
     """
 
     memberships: DataFrame
@@ -34,7 +35,9 @@ class SetFamily:
         """From distinct ``id, member`` rows, leaving out the sets with fewer than ``min_size`` members."""
         memberships = materialize(memberships)
         summaries = memberships.groupBy("id").agg(
-            F.count("*").alias("size"), set_fingerprint("member").alias("fingerprint")
+            F.count("*").alias("size"),
+            set_bitmap("member").alias("bitmap"),
+            set_fingerprint("member").alias("fingerprint"),
         )
         keyed = with_keys(summaries.where(F.col("size") >= min_size), "key", ordered_by="id")
         shared = (
@@ -48,6 +51,7 @@ class SetFamily:
             F.coalesce("item", "key").alias("item"),
             "size",
             F.coalesce("copies", F.lit(1)).alias("copies"),
+            "bitmap",
         )
         return cls(memberships, materialize(owners))
 
@@ -63,12 +67,12 @@ class SetFamily:
 
     @property
     def sets(self) -> DataFrame:
-        """One row per distinct set: ``id`` of its first owner, ``item, size, copies``."""
+        """One row per distinct set: the ``id`` of its first owner and the ``SET_COLUMNS``."""
         return self.owners.where(F.col("key") == F.col("item")).select("id", *SET_COLUMNS)
 
     @cached_property
     def cells(self) -> DataFrame:
-        """``item, size, copies, member`` for each distinct set."""
+        """The ``SET_COLUMNS`` and each ``member`` of each distinct set."""
         return materialize(self._cells())
 
     @cached_property
@@ -88,7 +92,7 @@ class SetFamily:
 
         def with_owners(pairs: DataFrame, side: str) -> DataFrame:
             owners = self.owners.select(*(F.col(name).alias(name + side) for name in ("item", "copies", "id")))
-            return fan_out(pairs, owners, f"item{side}", f"copies{side}", f"id{side}")
+            return fan_out(pairs, owners, [f"item{side}"], f"copies{side}", f"id{side}")
 
         in_order = F.col("id_1") < F.col("id_2")
         return (

@@ -14,6 +14,7 @@ from corater.functions.hashing import shard_of
 from corater.sources.workspace import materialize
 
 ROWS_PER_SHARD = 256
+SHARD = "_shard"
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:
@@ -41,17 +42,27 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows), *rows.columns)
 
 
-def fan_out(rows: DataFrame, members: DataFrame, key: str, size: str, member: str, how: str = "inner") -> DataFrame:
+def fan_out(
+    rows: DataFrame, members: DataFrame, key: Sequence[str], size: str, member: str, how: str = "inner"
+) -> DataFrame:
     """Join each row to all members of its group, dealing a large group over many tasks.
 
     Both sides carry ``key`` and the same ``size`` for it: the number of its members, or an upper bound.
     ``member`` is a column of ``members`` that varies within a group. A left join keeps a row once for every
     shard in which it finds no member.
     """
-    n_shards = shard_count(F.col(size), 4 * shuffle_partitions(rows))
-    copied = rows.withColumn("_shard", each_shard(n_shards))
-    dealt = members.withColumn("_shard", shard_of(member, n_shards)).drop(size)
-    return copied.join(dealt, [key, "_shard"], how).drop("_shard")
+    dealt = deal_to_shards(members, size, member).drop(size)
+    return copy_to_shards(rows, size).join(dealt, [*key, SHARD], how).drop(SHARD)
+
+
+def deal_to_shards(members: DataFrame, size: str, member: str) -> DataFrame:
+    """Put each member of a group of ``size`` in one of the group's shards."""
+    return members.withColumn(SHARD, shard_of(member, _shard_count(size, 4 * shuffle_partitions(members))))
+
+
+def copy_to_shards(rows: DataFrame, size: str) -> DataFrame:
+    """Repeat each row for every shard of a group of ``size``."""
+    return rows.withColumn(SHARD, _each_shard(_shard_count(size, 4 * shuffle_partitions(rows))))
 
 
 def tiled_join(first: DataFrame, second: DataFrame, key: Sequence[str], size: str, member: str) -> DataFrame:
@@ -61,13 +72,13 @@ def tiled_join(first: DataFrame, second: DataFrame, key: Sequence[str], size: st
     but the key and the size come back suffixed ``_1`` and ``_2``.
     """
     partitions = shuffle_partitions(first)
-    n_strips = shard_count(F.col(size), 2 * math.isqrt(partitions) + 2)
+    n_strips = _shard_count(size, 2 * math.isqrt(partitions) + 2)
     tile = [*key, "_row", "_column"]
 
     def spread(side: DataFrame, own: str, other: str, suffix: str) -> DataFrame:
         renamed = (F.col(name).alias(name + suffix) for name in side.columns if name not in (*key, size))
         placed = side.select(
-            *key, *renamed, shard_of(member, n_strips).alias(own), each_shard(n_strips).alias(other)
+            *key, *renamed, shard_of(member, n_strips).alias(own), _each_shard(n_strips).alias(other)
         )
         return placed.repartition(partitions, *tile)
 
@@ -76,16 +87,15 @@ def tiled_join(first: DataFrame, second: DataFrame, key: Sequence[str], size: st
     return left.join(right.hint("merge"), tile).drop("_row", "_column")
 
 
-def shard_count(size: Column, most: int) -> Column:
-    """How many shards a group of ``size`` rows is cut into. Far more shards than tasks would gain nothing."""
-    return F.least(F.floor(size / ROWS_PER_SHARD) + 1, F.lit(most)).cast("int")
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of shuffle partitions that the session is sized for."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def each_shard(n_shards: Column) -> Column:
-    """Generator: one row for each shard."""
-    return F.explode(F.sequence(F.lit(0), n_shards - 1))
+def _shard_count(size: str, most: int) -> Column:
+    """How many shards a group is cut into. Far more shards than tasks would gain nothing."""
+    return F.least(F.floor(F.col(size) / ROWS_PER_SHARD) + 1, F.lit(most)).cast("int")
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    """The number of shuffle partitions that the session is sized for."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _each_shard(n_shards: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), n_shards - 1))

@@ -8,12 +8,12 @@ from corater.operators.attribution import explain_predictions
 from corater.operators.biases import Biases
 from corater.operators.latent import LatentModel, nearest_by_cosine
 from corater.operators.matrix import RatingMatrix
-from corater.operators.ratings import usable
+from corater.operators.ratings import PAIR, usable
 from corater.operators.tree_model import BinnedRatings, RatingModel
 from corater.plans.inputs import read_profiles
 from corater.sources.dataset import read_table
 from corater.sources.sinks import write_table
-from corater.sources.workspace import output_folder
+from corater.sources.workspace import materialize, output_folder
 
 
 def train_rating_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -61,6 +61,20 @@ def learn_blend_weights(spark: SparkSession, data_dir: str, output_dir: str | No
     return write_table(weights, output_folder(spark, output_dir, "blend_weights"))
 
 
+def predict_adaptive_hybrid(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Hybrid predictions that trust the neighbours as far as validation error says their number deserves."""
+    held_out = usable(read_table(spark, data_dir, "validation_ratings"))
+    both = read_table(spark, data_dir, "rating_requests").unionByName(held_out, allowMissingColumns=True)
+    ratings = read_table(spark, data_dir, "ratings")
+    scored = materialize(hybrid.predict_hybrid(ratings, both, read_profiles(spark, data_dir)))
+    is_request = F.col("line_no").isNotNull()
+    weights = hybrid.learn_cf_weights(scored.where(~is_request))
+    weights = write_table(weights, output_folder(spark, output_dir, "blend_weights"))
+    return hybrid.apply_cf_weights(scored.where(is_request), weights).select(
+        "line_no", *PAIR, "support", "cf_weight", "cf_prediction", "model_prediction", "prediction"
+    )
+
+
 def fit_rating_biases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Means that separate how generous each user is from how good each business is."""
     matrix = RatingMatrix.build(read_table(spark, data_dir, "ratings"))

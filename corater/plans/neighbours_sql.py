@@ -34,6 +34,21 @@ SELECT user_id,
 FROM scores ANTI JOIN training_cells USING (user_id, business_id) QUALIFY rank_no <= 10
 """
 
+RECOMMENDATION_HIT_RATES = f"""
+WITH {TRAINING}, {HELD_OUT},
+liked AS (
+    SELECT user_id, business_id FROM held_out ANTI JOIN training USING (user_id, business_id)
+    GROUP BY ALL HAVING avg(stars) >= 4),
+per_user AS (
+    SELECT list_length, user_id, count(*) AS n, count(*) FILTER (rank_no <= list_length) AS hits,
+           min(rank_no) FILTER (rank_no <= list_length) AS first_hit
+    FROM (SELECT *, unnest([1, 3, 5, 10]) AS list_length FROM liked)
+    LEFT JOIN ({RECOMMENDATIONS}) USING (user_id, business_id) GROUP BY list_length, user_id)
+SELECT list_length, count(*) AS n_users, sum(n)::BIGINT AS n_liked, sum(hits)::BIGINT AS n_hits,
+       avg((hits > 0)::INTEGER) AS hit_rate, n_hits / n_liked AS recall, avg(coalesce(1 / first_hit, 0)) AS mrr
+FROM per_user GROUP BY list_length
+"""
+
 DENSE_RATING_CORE = f"""
 WITH RECURSIVE {TRAINING},
 peeled(step, user_id, business_id, n_before) AS (

@@ -6,7 +6,7 @@ Called again with the same ``output_dir``, each resumes from its checkpoint and
 from pyspark.sql import DataFrame, SparkSession
 
 from corater.operators.item_cf import ItemCF
-from corater.operators.profiles import USER_PROFILE
+from corater.operators.profiles import BUSINESS_PROFILE, USER_PROFILE
 from corater.operators.tree_model import RatingModel
 from corater.plans.inputs import read_profiles
 from corater.sources import filesystem
@@ -58,10 +58,16 @@ def stream_prediction_error(spark: SparkSession, data_dir: str, output_dir: str
 
 def stream_user_profiles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each user's latest profile from a stream of raw JSON lines."""
-    job = UpsertProfiles(spark, output_folder(spark, output_dir, "live_profiles"), USER_PROFILE)
+    job = UpsertProfiles(spark, output_folder(spark, output_dir, "live_users"), USER_PROFILE)
     return job.drain(stream_table(spark, data_dir, "user_lines"))
 
 
+def stream_business_profiles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Each business's latest profile from a stream of raw JSON lines."""
+    job = UpsertProfiles(spark, output_folder(spark, output_dir, "live_businesses"), BUSINESS_PROFILE)
+    return job.drain(stream_table(spark, data_dir, "business_lines"))
+
+
 def stream_score_item_cf(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """A neighbour prediction for every request of a stream."""
     predictor = ItemCF.fit(read_table(spark, data_dir, "ratings"))

@@ -1,6 +1,14 @@
 """The final results of :mod:`corater.plans.streams` as DuckDB SQL over the whole tables."""
 
-from corater.plans.common_sql import EVENTS, HAS_IDS, TRAINING, USER_PROFILES, neighbour_predictions, set_overlaps
+from corater.plans.common_sql import (
+    BUSINESS_PROFILES,
+    EVENTS,
+    HAS_IDS,
+    TRAINING,
+    USER_PROFILES,
+    neighbour_predictions,
+    set_overlaps,
+)
 
 _RATED_ON = "make_timestamp(epoch_us(rated_at))::DATE"
 
@@ -50,6 +58,10 @@ CURRENT_USER_PROFILES = f"""
 WITH {USER_PROFILES} SELECT user_id, review_count, average_stars, n_versions FROM user_profiles
 """
 
+CURRENT_BUSINESS_PROFILES = f"""
+WITH {BUSINESS_PROFILES} SELECT business_id, stars, review_count, n_versions FROM business_profiles
+"""
+
 NEIGHBOUR_PREDICTIONS = f"""
 WITH {TRAINING}, {neighbour_predictions("scored", "training", "rating_requests")}
 SELECT line_no, user_id, business_id, prediction FROM scored

@@ -1,14 +1,55 @@
-"""Comparing DataFrames with expected rows and with DuckDB."""
+"""Building small inputs, and comparing DataFrames with expected rows and with DuckDB."""
 
 import math
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from corater.plans.common_sql import HAS_IDS
 from corater.sources.dataset import SCHEMAS
 
+MANY_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
+
+def ratings_of(spark: SparkSession, rows) -> DataFrame:
+    """A rating table from ``(user, business, stars)`` in file order."""
+    numbered = [(n, user, business, float(stars)) for n, (user, business, stars) in enumerate(rows, 1)]
+    return spark.createDataFrame(numbered, SCHEMAS["ratings"])
+
+
+def requests_of(spark: SparkSession, pairs) -> DataFrame:
+    """A request table from ``(user, business)`` in file order."""
+    return spark.createDataFrame([(n, *pair) for n, pair in enumerate(pairs, 1)], SCHEMAS["rating_requests"])
+
+
+def rater_sets(data_dir, table: str = "ratings") -> dict[str, set[str]]:
+    """Each business's raters, read without Spark."""
+    sql = f"SELECT business_id, list(user_id) FROM {table} WHERE {HAS_IDS} GROUP BY ALL"
+    return {business: set(users) for business, users in rows_of(run_sql(data_dir, sql))}
+
+
+def csv_lines(path) -> list[str]:
+    """The lines of a CSV output, its parts in name order and under one header."""
+    parts = [part.read_text().splitlines() for part in sorted(Path(path).glob("part-*"))]
+    assert len({lines[0] for lines in parts}) == 1
+    return [parts[0][0], *(line for lines in parts for line in lines[1:])]
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]):
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
 
 def run_sql(data_dir, sql: str):
     """The result of DuckDB SQL over the tables of a data folder, as an Arrow table."""
