@@ -113,9 +113,10 @@ def _factorize(matrix: RatingMatrix, residuals: DataFrame, settings: FactorSetti
     users, items = concurrently(
         spark, lambda: replicas(matrix.users, "user", "degree"), lambda: replicas(matrix.businesses, "item", "size")
     )
+    # Replicas are chosen by the pair. Chosen by the partner alone, they would cut the matrix into unrelated blocks.
     observations = (
-        residuals.withColumn("user_replica", F.pmod(F.xxhash64("item"), n_replicas("degree")))
-        .withColumn("item_replica", F.pmod(F.xxhash64("user"), n_replicas("size")))
+        residuals.withColumn("user_replica", F.pmod(F.xxhash64("item", "user"), n_replicas("degree")))
+        .withColumn("item_replica", F.pmod(F.xxhash64(F.lit(1), "item", "user"), n_replicas("size")))
         .join(users, ["user", "user_replica"])
         .join(items, ["item", "item_replica"])
         .select("user_no", "item_no", F.explode(F.array_repeat("residual", F.col("n_ratings").cast("int"))).alias("rating"))

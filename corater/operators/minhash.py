@@ -66,7 +66,7 @@ def candidate_pairs(buckets: DataFrame, plausible: Column | bool = True) -> Data
     entries = buckets.select("band", "bucket", "n_members", *SET_COLUMNS)
     return (
         tiled_join(entries, entries, ["band", "bucket"], "n_members", "item")
-        .where((F.col("item_1") < F.col("item_2")) & plausible)
+        .where(overlaps.smaller_first() & plausible)
         .groupBy(*SET_PAIR_COLUMNS)
         .agg(F.count("*").cast("int").alias("n_bands"))
     )

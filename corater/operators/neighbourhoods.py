@@ -7,7 +7,7 @@ Requests come as distinct ``user, degree, item, size, mean`` rows. Neighbours ad
 ``neighbour_size``, ``neighbour_mean`` and the user's ``stars`` for the neighbour.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corater.operators.matrix import RatingMatrix
@@ -25,6 +25,7 @@ NEAR_TIE = 1e-8
 
 REQUEST = ["user", "degree", "item", "size", "mean"]
 NEIGHBOUR = ["neighbour", "neighbour_size", "neighbour_mean", "stars"]
+_LANE = ["user", "direction"]
 
 
 def known_requests(located: DataFrame) -> DataFrame:
@@ -63,12 +64,7 @@ def by_link_or_mean(requests: DataFrame, matrix: RatingMatrix, links: DataFrame,
     )
     selective = marked.where(F.col("reach").isNotNull())
     histories = _histories(matrix).drop("degree").join(costly, "user", "left_semi")
-    chosen = (
-        _linked(selective, partners, histories)
-        .union(_closest_by_mean(selective, histories))
-        .union(_nearly_tied(selective, histories))
-        .distinct()
-    )
+    chosen = materialize(_linked(selective, partners, histories).union(_closest_by_mean(selective, histories)).distinct())
     return whole_histories(marked.where(F.col("reach").isNull()).select(*REQUEST), matrix).union(chosen)
 
 
@@ -121,33 +117,35 @@ def _closest_by_mean(requests: DataFrame, histories: DataFrame) -> DataFrame:
     placed = materialize(
         count_so_far(
             entries.select("*", direction),
-            ["user", "direction"],
+            _LANE,
             [along, F.col("neighbour").asc_nulls_first(), "item"],
             is_rated,
             "place",
         )
     )
-    ahead = F.explode(F.sequence(F.col("place") + 1, F.col("place") + F.col("reach"))).alias("place")
-    return (
-        spread(placed.where(~is_rated).select(*REQUEST, "direction", "place", "reach"))
-        .select(*REQUEST, "direction", ahead)
-        .join(placed.where(is_rated).select("user", "direction", "place", *NEIGHBOUR), ["user", "direction", "place"])
-        .select(*REQUEST, *NEIGHBOUR)
+    rated = placed.where(is_rated).select(*_LANE, "place", *NEIGHBOUR)
+    starts = placed.where(~is_rated).select(*REQUEST, "direction", "place", "reach")
+    near_ties = _nearly_tied_runs(rated)
+    if not near_ties.isEmpty():
+        # Beyond the last business in reach, one of almost the same mean may tie with it and win by id.
+        last = starts.withColumn("place", F.col("place") + F.col("reach")).join(rated, [*_LANE, "place"])
+        overtaking = last.withColumn("slot", _slot()).join(near_ties, [*_LANE, "slot"])
+        starts = starts.union(overtaking.select(*REQUEST, "direction", "start", F.least("reach", "length")))
+    ahead = F.explode(F.sequence(F.col("place") + 1, F.col("place") + F.col("reach")))
+    return spread(starts).withColumn("place", ahead).join(rated, [*_LANE, "place"]).select(*REQUEST, *NEIGHBOUR)
+
+
+def _nearly_tied_runs(rated: DataFrame) -> DataFrame:
+    """The rare runs of equal means that have another run close by, listed under their own and adjacent slots."""
+    return materialize(
+        rated.groupBy(*_LANE, "neighbour_mean")
+        .agg((F.min("place") - 1).alias("start"), F.count("*").alias("length"))
+        .withColumn("slot", F.explode(F.array(_slot() - 1, _slot(), _slot() + 1)))
+        .withColumn("n_runs", F.count("*").over(Window.partitionBy(*_LANE, "slot")))
+        .where(F.col("n_runs") > 1)
+        .select(*_LANE, "slot", "start", "length")
     )
 
 
-def _nearly_tied(requests: DataFrame, histories: DataFrame) -> DataFrame:
-    """The rare businesses whose mean almost equals another in the history, so that they may overtake it by id.
-
-    Two means within ``NEAR_TIE`` share a slot in one of two grids that are offset by half a slot.
-    """
-    slot = F.floor(F.col("neighbour_mean") / (2 * NEAR_TIE) + F.col("offset"))
-    close_means = (
-        histories.select("user", "neighbour_mean")
-        .distinct()
-        .withColumn("offset", F.explode(F.array(F.lit(0.0), F.lit(0.5))))
-        .withColumn("n_means", F.count("*").over(Window.partitionBy("user", "offset", slot)))
-        .where(F.col("n_means") > 1)
-    )
-    tied = histories.join(close_means, ["user", "neighbour_mean"], "left_semi")
-    return requests.join(tied, "user").select(*REQUEST, *NEIGHBOUR)
+def _slot() -> Column:
+    return F.rint(F.col("neighbour_mean") / NEAR_TIE)

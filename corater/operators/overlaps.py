@@ -61,11 +61,8 @@ def pairs_reaching(cells: DataFrame, threshold: float) -> DataFrame:
     The cells must carry their set's ``bitmap``; see :func:`may_reach`.
     """
     top, bottom = _as_fraction(threshold)
-    smaller_first = (F.col("size_1") < F.col("size_2")) | (
-        (F.col("size_1") == F.col("size_2")) & (F.col("item_1") < F.col("item_2"))
-    )
     search = _Search(
-        pairable=smaller_first & may_reach(threshold),
+        pairable=smaller_first() & may_reach(threshold),
         required=required_overlap(threshold),
         required_of_first=2 * top * F.col("size") / (top + bottom),
         required_of_second=top * F.col("size") / bottom,
@@ -74,6 +71,13 @@ def pairs_reaching(cells: DataFrame, threshold: float) -> DataFrame:
     return _find_pairs(cells, search, None, {})
 
 
+def smaller_first() -> Column:
+    """Keeps one order of each pair of different sets: by size, and then by item."""
+    return (F.col("size_1") < F.col("size_2")) | (
+        (F.col("size_1") == F.col("size_2")) & (F.col("item_1") < F.col("item_2"))
+    )
+
+
 def required_overlap(threshold: float) -> Column:
     """The least ``n_common`` at which sets of ``size_1`` and ``size_2`` reach a Jaccard threshold."""
     top, bottom = _as_fraction(threshold)

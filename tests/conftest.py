@@ -5,8 +5,8 @@ import pytest
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-from corater.operators import graphs, minhash, neighbourhoods, overlaps, skew
 from tests import odd_tables
+from tests.support import low_skew_limits
 
 
 @pytest.fixture(scope="session")
@@ -56,12 +56,6 @@ def empty_dir(tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def as_if_huge(monkeypatch):
-    """Shrink the limits at which groups count as hot, so that small tables take the paths meant for skew."""
-    monkeypatch.setattr(skew, "ROWS_PER_SHARD", 6)
-    monkeypatch.setattr(overlaps, "BUSY_DEGREE", 7)
-    monkeypatch.setattr(overlaps, "BUSY_DEGREE_UNDER_THRESHOLD", 3)
-    monkeypatch.setattr(neighbourhoods, "COSTLY_USER_ROWS", 500)
-    monkeypatch.setattr(neighbourhoods, "COSTLY_TOTAL_ROWS", 500)
-    monkeypatch.setattr(minhash, "CROWDED_BUCKET", 3)
-    monkeypatch.setattr(graphs, "BROADCAST_NODES", 5)
+def as_if_huge():
+    with low_skew_limits():
+        yield

@@ -1,13 +1,16 @@
 """Building small inputs, and comparing DataFrames with expected rows and with DuckDB."""
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from corater.operators import graphs, minhash, neighbourhoods, overlaps, skew
 from corater.plans.common_sql import HAS_IDS
 from corater.sources.dataset import SCHEMAS
 
@@ -51,6 +54,26 @@ def settings(spark: SparkSession, values: dict[str, str]):
             spark.conf.set(name, value)
 
 
+@contextmanager
+def low_skew_limits():
+    """Shrink the limits at which groups count as hot, so that small tables take the paths meant for skew."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(skew, "ROWS_PER_SHARD", 6)
+        patch.setattr(overlaps, "BUSY_DEGREE", 7)
+        patch.setattr(overlaps, "BUSY_DEGREE_UNDER_THRESHOLD", 3)
+        patch.setattr(neighbourhoods, "COSTLY_USER_ROWS", 500)
+        patch.setattr(neighbourhoods, "COSTLY_TOTAL_ROWS", 500)
+        patch.setattr(minhash, "CROWDED_BUCKET", 3)
+        patch.setattr(graphs, "BROADCAST_NODES", 5)
+        yield
+
+
+def run_together(spark: SparkSession, data_dir: str, queries) -> dict:
+    """Run queries side by side, since on small tables each mostly waits. Gives each one's future Arrow table."""
+    with ThreadPoolExecutor(6) as pool:
+        return {query: pool.submit(lambda run: run(spark, data_dir).toArrow(), query) for query in queries}
+
+
 def run_sql(data_dir, sql: str):
     """The result of DuckDB SQL over the tables of a data folder, as an Arrow table."""
     with duckdb.connect() as connection:
@@ -79,9 +102,9 @@ def assert_rows(actual, expected) -> None:
     assert len(actual) == len(expected)
 
 
-def assert_matches_sql(result: DataFrame, data_dir, sql: str) -> None:
+def assert_matches_sql(result, data_dir, sql: str) -> None:
     """The same column names, simple types and rows as the SQL gives."""
-    actual, expected = result.toArrow(), run_sql(data_dir, sql)
+    actual, expected = result.toArrow() if isinstance(result, DataFrame) else result, run_sql(data_dir, sql)
     assert actual.column_names == expected.column_names
     for got, wanted in zip(actual.schema, expected.schema, strict=True):
         assert got.type.id == wanted.type.id, f"{got} != {wanted}"
