@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from corater.functions.measures import at_nine_decimals, deviation, pearson
 from corater.operators import overlaps
 from corater.operators.matrix import RatingMatrix
-from corater.operators.skew import lookup, top_per_group
+from corater.operators.skew import fan_out, top_per_group
 
 MIN_COMMON_RATERS = 3
 
@@ -52,7 +52,8 @@ def recommend(matrix: RatingMatrix, n_recommendations: int = 10, n_partners: int
     lists = partners.groupBy(F.col("item_1").alias("item")).agg(
         F.collect_list(F.struct(F.col("item_2").alias("candidate"), "weight")).alias("partners")
     )
-    votes = lookup(matrix.cells, lists, "item", "inner").select("user", "stars", F.inline("partners"))
+    sized_lists = lists.join(matrix.businesses.select("item", "size"), "item")
+    votes = fan_out(sized_lists, matrix.cells, ["item"], "size", "user").select("user", "stars", F.inline("partners"))
     scores = (
         votes.groupBy("user", "candidate")
         .agg(F.sum(F.col("weight") * F.col("stars")).alias("score"), F.count("*").alias("n_sources"))

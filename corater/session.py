@@ -9,12 +9,16 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
-def start_session(name: str = "corater") -> SparkSession:
-    """A session for the command line. Master, memory and partition counts come from ``spark-submit``."""
+def start_session(name: str = "corater", settings: dict[str, str] | None = None) -> SparkSession:
+    """A session for these jobs. Master, memory and partition counts come from ``settings`` or ``spark-submit``."""
     return (
         SparkSession.builder.appName(name)
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        # Iterations and stream batches repeat the same steps, whose compiled code the default cache would evict.
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config(map=settings or {})
         .getOrCreate()
     )
 
