@@ -2,14 +2,13 @@
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import fields
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from corater.jobs import batch, delivery, loading
-from corater.operators.hybrid import CF_WEIGHT
 from corater.operators.profiles import BUSINESS_PROFILE, USER_PROFILE
 from corater.plans import inputs, models, neighbours, similarity, streams, updates
 from corater.session import start_session
@@ -59,8 +58,8 @@ def build_parser() -> argparse.ArgumentParser:
     add("delivery", delivery.predict_from_delivery, FOLDER_PATHS, "like hybrid, with quarantine and restart")
     add("load-ratings", loading.load_ratings, LOAD_PATHS, "validate a ratings CSV into a table")
     add("load-requests", loading.load_requests, LOAD_PATHS, "validate a requests CSV into a table")
-    add("load-users", partial(loading.load_profiles, profile=USER_PROFILE), LOAD_PATHS, "load user profiles")
-    add("load-businesses", partial(loading.load_profiles, profile=BUSINESS_PROFILE), LOAD_PATHS, "load business profiles")
+    for kind, profile in (("users", USER_PROFILE), ("businesses", BUSINESS_PROFILE)):
+        add(f"load-{kind}", partial(loading.load_profiles, profile=profile), LOAD_PATHS, f"load JSON lines of {kind}")
 
     queries = commands.add_parser("query", help="run a query over a folder of Parquet tables")
     queries.set_defaults(job=run_query)
@@ -85,13 +84,16 @@ def main(argv: Sequence[str] | None = None) -> None:
         job(spark, **arguments)
 
 
-def _add_options(command: argparse.ArgumentParser, parameters) -> None:
-    if "threshold" in parameters:
-        command.add_argument("--threshold", type=float, default=0.5, help="least similarity (default: %(default)s)")
-    if "cf_weight" in parameters:
-        command.add_argument("--cf-weight", type=float, default=CF_WEIGHT, help="neighbours' share (default: %(default)s)")
+def _add_options(command: argparse.ArgumentParser, parameters: Mapping[str, inspect.Parameter]) -> None:
+    def option(name: str, default: float | str, meaning: str) -> None:
+        flag = f"--{name.replace('_', '-')}"
+        command.add_argument(flag, type=type(default), default=default, help=f"{meaning} (default: {default})")
+
+    for name, meaning in (("threshold", "least similarity"), ("cf_weight", "share of the neighbour prediction")):
+        if name in parameters:
+            option(name, parameters[name].default, meaning)
     if "layout" in parameters:
         for field in fields(batch.FolderLayout):
-            command.add_argument(f"--{field.name}", default=field.default, help="name in the folder (default: %(default)s)")
+            option(field.name, field.default, "file name in the folder")
     if "single_file" in parameters:
         command.add_argument("--single-file", action="store_true", help="write one file; for small results only")

@@ -64,7 +64,8 @@ def _read_leaves(spark: SparkSession, model_path: str) -> tuple[np.ndarray, ...]
             yield from leaves_under(tree, child, *bounds, share * taken)
 
     ones = np.ones(len(FEATURES))
-    leaves = [leaf for tree in weights for leaf in leaves_under(tree, nodes[tree, 0], -np.inf * ones, np.inf * ones, ones)]
+    everything = -np.inf * ones, np.inf * ones, ones
+    leaves = [leaf for tree in weights for leaf in leaves_under(tree, nodes[tree, 0], *everything)]
     return tuple(np.array(column) for column in zip(*leaves, strict=True))
 
 

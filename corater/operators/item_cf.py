@@ -6,15 +6,16 @@ weighted mean of the user's stars over the neighbours of largest weight. Weights
 clamped, so a prediction can leave the scale.
 """
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corater.functions.measures import at_nine_decimals, mean_gap_weight, snap_to_zero
-from corater.operators import neighbourhoods, overlaps
+from corater.operators import neighbourhoods
 from corater.operators.matrix import NO_NEIGHBOUR_STARS, RatingMatrix, cold_start_segment, or_cold_start
-from corater.operators.pearson import MIN_COMMON_RATERS, correlations
+from corater.operators.pearson import MIN_COMMON_RATERS, correlations, history_correlations
 from corater.operators.ratings import mean_stars
 from corater.operators.skew import lookup, top_per_group
 from corater.sources.workspace import materialize
@@ -24,24 +25,25 @@ N_NEIGHBOURS = 15
 
 @dataclass(frozen=True)
 class ItemCF:
-    """A rating matrix with its correlations, each computed once however many requests need it."""
+    """A rating matrix and the settings to predict from it.
+
+    Correlations are computed for the requests at hand, each once however many requests need it, unless
+    ``all_correlations`` has been filled in by :meth:`with_all_correlations`.
+    """
 
     matrix: RatingMatrix
-    correlations: DataFrame
     n_neighbours: int = N_NEIGHBOURS
+    min_common: int = MIN_COMMON_RATERS
+    all_correlations: DataFrame | None = None
 
     @classmethod
-    def fit(
-        cls,
-        ratings: DataFrame,
-        requests: DataFrame | None = None,
-        n_neighbours: int = N_NEIGHBOURS,
-        min_common: int = MIN_COMMON_RATERS,
-    ) -> "ItemCF":
-        """Prepare to answer any request or, more cheaply, only those for the businesses in ``requests``."""
-        matrix = RatingMatrix.build(ratings)
-        focus = None if requests is None else matrix.items_of(requests)
-        return cls(matrix, materialize(correlations(matrix, min_common, focus)), n_neighbours)
+    def fit(cls, ratings: DataFrame, n_neighbours: int = N_NEIGHBOURS, min_common: int = MIN_COMMON_RATERS) -> "ItemCF":
+        """Prepare to answer requests from the usable rows of ``ratings``."""
+        return cls(RatingMatrix.build(ratings), n_neighbours, min_common)
+
+    def with_all_correlations(self) -> "ItemCF":
+        """Compute every correlation now, which pays off when many batches of requests will follow."""
+        return replace(self, all_correlations=materialize(correlations(self.matrix, self.min_common)))
 
     def predict(self, requests: DataFrame) -> DataFrame:
         """Append ``segment, n_neighbours, prediction`` to every request. A repeated pair is scored once.
@@ -61,48 +63,42 @@ class ItemCF:
     def pair_weights(self, requests: DataFrame) -> DataFrame:
         """``n_common``, ``basis`` and ``weight`` of every business-neighbour pair that the requests involve."""
         known = neighbourhoods.known_requests(self.matrix.locate(requests))
-        needed = (
-            neighbourhoods.whole_histories(known, self.matrix)
-            .select("item", "neighbour", "size", "neighbour_size", "mean", "neighbour_mean")
-            .toDF(*overlaps.ITEM_PAIR, "size_1", "size_2", "mean", "neighbour_mean")
-            .distinct()
-        )
-        counted = overlaps.count_overlap_in_bulk(materialize(needed), self.matrix.rater_cells()).withColumnsRenamed(
-            {"item_1": "item", "item_2": "neighbour", "n_common": "n_raters"}
-        )
-        weighed = self.matrix.with_business_id(self._with_correlation(counted), "item", "business_id")
+        pairs = neighbourhoods.whole_histories(known, self.matrix).select("item", "neighbour", "mean", "neighbour_mean")
+        measures = materialize(history_correlations(known, self.matrix, min_common=1))
+        measured = neighbourhoods.with_pair_measures(pairs.distinct(), measures).fillna(0, ["n_common"])
+        named = self.matrix.with_business_id(measured, "item", "business_id")
         basis = (
-            F.when(F.col("n_common").isNull(), "mean_gap")
+            F.when(F.col("n_common") < self.min_common, "mean_gap")
             .when(F.col("correlation").isNull(), "dropped")
             .otherwise("pearson")
         )
-        return self.matrix.with_business_id(weighed, "neighbour", "neighbour_id").select(
-            "business_id",
-            "neighbour_id",
-            F.col("n_raters").alias("n_common"),
-            basis.alias("basis"),
-            weight().alias("weight"),
+        return self.matrix.with_business_id(named, "neighbour", "neighbour_id").select(
+            "business_id", "neighbour_id", "n_common", basis.alias("basis"), weight(self.min_common).alias("weight")
         )
 
     def candidates(self, located: DataFrame) -> DataFrame:
-        """The neighbours that may be among the heaviest, with ``n_common`` and ``correlation`` where computed."""
+        """The neighbours that may be among the heaviest, with ``n_common`` and ``correlation`` from ``min_common``."""
         known = neighbourhoods.known_requests(located)
-        links = self.correlations.select("low", "high")
-        return self._with_correlation(neighbourhoods.by_link_or_mean(known, self.matrix, links, self.n_neighbours))
+        ordinary, costly = neighbourhoods.split_off(known, neighbourhoods.costly_users(known))
+        needed = self._all_correlations_or(lambda: history_correlations(ordinary, self.matrix, self.min_common))
+        found = neighbourhoods.with_pair_measures(neighbourhoods.whole_histories(ordinary, self.matrix), needed)
+        if costly is None:
+            return found
+        asked = costly.select("item").distinct()
+        links = self._all_correlations_or(lambda: correlations(self.matrix, self.min_common, asked))
+        chosen = neighbourhoods.by_link_or_mean(costly, self.matrix, links, self.n_neighbours)
+        return found.unionByName(neighbourhoods.with_pair_measures(chosen, links))
 
     def _top_neighbours(self, located: DataFrame) -> DataFrame:
-        return heaviest(self.candidates(located).withColumn("weight", weight()), self.n_neighbours)
+        return heaviest(self.candidates(located).withColumn("weight", weight(self.min_common)), self.n_neighbours)
 
-    def _with_correlation(self, neighbours: DataFrame) -> DataFrame:
-        keyed = overlaps.with_unordered_key(neighbours, "item", "neighbour")
-        return keyed.join(self.correlations, ["low", "high"], "left")
+    def _all_correlations_or(self, just_enough: Callable[[], DataFrame]) -> DataFrame:
+        return materialize(just_enough()) if self.all_correlations is None else self.all_correlations
 
 
-def predict_item_cf(
-    ratings: DataFrame, requests: DataFrame, n_neighbours: int = N_NEIGHBOURS, min_common: int = MIN_COMMON_RATERS
-) -> DataFrame:
-    """Fit on ``ratings`` and answer ``requests``; see :meth:`ItemCF.predict`."""
-    return ItemCF.fit(ratings, requests, n_neighbours, min_common).predict(requests)
+def predict_item_cf(ratings: DataFrame, requests: DataFrame) -> DataFrame:
+    """Fit on ``ratings`` with the default settings and answer ``requests``; see :meth:`ItemCF.predict`."""
+    return ItemCF.fit(ratings).predict(requests)
 
 
 def cold_starts(ratings: DataFrame, requests: DataFrame) -> DataFrame:
@@ -118,8 +114,8 @@ def cold_starts(ratings: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
-def weight(min_common: Column | int = 0) -> Column:
-    """A candidate's correlation if one was computed from ``min_common`` raters or more, else its mean gap's.
+def weight(min_common: Column | int) -> Column:
+    """A candidate's correlation if it rests on ``min_common`` raters or more, else the weight of its mean gap.
 
     Null for a pair with enough raters but no correlation: it is dropped and does not fall back on the means.
     """

@@ -19,16 +19,11 @@ def predict_jaccard_cf(ratings: DataFrame, requests: DataFrame, n_neighbours: in
     matrix = RatingMatrix.build(ratings)
     located = matrix.locate(requests)
     known = neighbourhoods.known_requests(located)
-    users = _cheaper_through_raters(known, matrix, n_neighbours)
-    if users is None:
-        neighbours = _from_whole_histories(known, matrix)
-    else:
-        neighbours = _from_whole_histories(known.join(users, "user", "left_anti"), matrix).unionByName(
-            _from_common_raters(materialize(known.join(users, "user", "left_semi")), matrix, n_neighbours)
-        )
-    weighed = neighbours.where(F.col("n_common") > 0).withColumn(
-        "weight", jaccard(F.col("n_common"), F.col("size"), F.col("neighbour_size"))
-    )
+    ordinary, costly = neighbourhoods.split_off(known, _cheaper_through_raters(known, matrix, n_neighbours))
+    neighbours = _from_whole_histories(ordinary, matrix)
+    if costly is not None:
+        neighbours = neighbours.unionByName(_from_common_raters(costly, matrix, n_neighbours))
+    weighed = neighbours.withColumn("weight", jaccard(F.col("n_common"), F.col("size"), F.col("neighbour_size")))
     kept = top_per_group(weighed, ["user", "item"], [F.desc("weight"), "neighbour"], n_neighbours)
     return answer(located, kept, requests.columns, weighted_stars())
 
@@ -45,17 +40,13 @@ def _cheaper_through_raters(known: DataFrame, matrix: RatingMatrix, k: int) -> D
 
 
 def _from_whole_histories(requests: DataFrame, matrix: RatingMatrix) -> DataFrame:
-    neighbours = neighbourhoods.whole_histories(requests, matrix)
-    needed = neighbours.select("item", "neighbour", "size", "neighbour_size").distinct()
-    needed = materialize(needed.toDF(*overlaps.ITEM_PAIR, "size_1", "size_2"))
-    counted = overlaps.count_overlap_in_bulk(needed, matrix.rater_cells())
-    counts = counted.select(*overlaps.ITEM_PAIR, "n_common").toDF("item", "neighbour", "n_common")
-    return neighbours.join(counts, ["item", "neighbour"])
+    counts = materialize(neighbourhoods.history_overlaps(requests, matrix))
+    neighbours = neighbourhoods.with_pair_measures(neighbourhoods.whole_histories(requests, matrix), counts)
+    return neighbours.where(F.col("n_common").isNotNull())
 
 
 def _from_common_raters(requests: DataFrame, matrix: RatingMatrix, k: int) -> DataFrame:
     strong = overlaps.pairs_sharing(matrix.rater_cells(), 2, requests.select("item").distinct())
     strong = materialize(overlaps.with_unordered_key(strong).select("low", "high", "n_common"))
-    neighbours = neighbourhoods.by_link_or_size(requests, matrix, strong.select("low", "high"), k)
-    keyed = overlaps.with_unordered_key(neighbours, "item", "neighbour")
-    return keyed.join(strong, ["low", "high"], "left").fillna(1, ["n_common"]).drop("low", "high")
+    neighbours = neighbourhoods.by_link_or_size(requests, matrix, strong, k)
+    return neighbourhoods.with_pair_measures(neighbours, strong).fillna(1, ["n_common"])

@@ -13,6 +13,7 @@ from corater.functions.kernels import closest_in_block
 from corater.operators.biases import Biases
 from corater.operators.matrix import RatingMatrix, cold_start_segment, or_cold_start
 from corater.operators.numbering import number_within
+from corater.operators.ratings import usable
 from corater.operators.skew import shuffle_partitions, top_per_group
 from corater.session import concurrently
 from corater.sources import filesystem
@@ -25,7 +26,7 @@ class FactorSettings:
     """Settings of alternating least squares on what the biases leave unexplained.
 
     ALS solves each id in one task, which receives the factors of all its partners. An id with more than
-    ``pairs_per_replica`` pairs is therefore fitted as several replicas, whose factors are averaged.
+    ``ratings_per_replica`` ratings is therefore fitted as several replicas, whose factors are averaged.
     """
 
     rank: int = 8
@@ -33,7 +34,7 @@ class FactorSettings:
     n_bias_sweeps: int = 3
     regularization: float = 0.2
     seed: int = 20
-    pairs_per_replica: int = 100_000
+    ratings_per_replica: int = 100_000
 
 
 @dataclass(frozen=True)
@@ -52,19 +53,22 @@ class LatentModel:
         """Train on every usable rating."""
         matrix = RatingMatrix.build(ratings)
         biases = Biases.fit(matrix, settings.n_bias_sweeps)
-        user_terms = biases.users.select("user", F.col("bias").alias("user_bias"))
-        business_terms = biases.businesses.select("item", (biases.global_mean + F.col("bias")).alias("level"))
+        user_terms = biases.users.select("user", "n_rated", "bias").toDF("user", "user_rows", "user_bias")
+        level = biases.global_mean + F.col("bias")
+        business_terms = biases.businesses.select("item", "n_rated", level).toDF("item", "item_rows", "level")
+        users = materialize(matrix.users.join(user_terms, "user"))
+        businesses = materialize(matrix.businesses.join(business_terms, "item"))
         residuals = (
-            matrix.cells.join(user_terms, "user")
-            .join(business_terms, "item")
-            .withColumn("residual", F.col("sum_stars") / F.col("n_ratings") - F.col("user_bias") - F.col("level"))
+            usable(ratings)
+            .join(users, "user_id")
+            .join(businesses, "business_id")
+            .withColumn("residual", F.col("stars") - F.col("user_bias") - F.col("level"))
         )
-        user_factors, business_factors = _factorize(matrix, residuals, settings)
-        users = matrix.users.join(user_terms, "user").join(user_factors, "user")
-        businesses = matrix.businesses.join(business_terms, "item").join(business_factors, "item")
+        user_factors, business_factors = _factorize(users, businesses, residuals, settings)
+        users = users.join(user_factors, "user").withColumnRenamed("factors", "user_factors")
         return cls(
-            users.select("user_id", "user_mean", "user_bias", F.col("factors").alias("user_factors")),
-            businesses.select("business_id", "mean", "level", "factors"),
+            users.select("user_id", "user_mean", "user_bias", "user_factors"),
+            businesses.join(business_factors, "item").select("business_id", "mean", "level", "factors"),
         )
 
     @classmethod
@@ -95,31 +99,32 @@ class LatentModel:
         )
 
 
-def _factorize(matrix: RatingMatrix, residuals: DataFrame, settings: FactorSettings) -> list[DataFrame]:
+def _factorize(
+    users: DataFrame, businesses: DataFrame, residuals: DataFrame, settings: FactorSettings
+) -> list[DataFrame]:
     """``user, factors`` and ``item, factors``."""
-    spark = residuals.sparkSession
-    if matrix.cells.isEmpty():
+    if users.isEmpty():
         return [residuals.select(key, F.array(F.lit(0.0)).alias("factors")) for key in ("user", "item")]
 
-    def n_replicas(n_pairs: str) -> Column:
-        return F.ceil(F.col(n_pairs) / settings.pairs_per_replica)
+    def n_replicas(key: str) -> Column:
+        return F.ceil(F.col(f"{key}_rows") / settings.ratings_per_replica)
 
-    def replicas(ids: DataFrame, key: str, n_pairs: str) -> DataFrame:
-        each = ids.select(key, F.explode(F.sequence(F.lit(0), n_replicas(n_pairs) - 1)).alias(f"{key}_replica"))
-        numbered = number_within(each, [], each.columns)
+    def replicas(ids: DataFrame, key: str) -> DataFrame:
+        each = ids.select(key, F.explode(F.sequence(F.lit(0), n_replicas(key) - 1)).alias(f"{key}_replica"))
         # ALS takes 32-bit ids; starting at the lowest leaves room for four billion a side.
-        return materialize(numbered.select(*each.columns, (F.col("position") - 2**31).cast("int").alias(f"{key}_no")))
+        number = (F.col("position") - 2**31).try_cast("int").alias(f"{key}_no")
+        return materialize(number_within(each, [], each.columns).select(*each.columns, number))
 
-    users, items = concurrently(
-        spark, lambda: replicas(matrix.users, "user", "degree"), lambda: replicas(matrix.businesses, "item", "size")
+    user_replicas, item_replicas = concurrently(
+        users.sparkSession, lambda: replicas(users, "user"), lambda: replicas(businesses, "item")
     )
-    # Replicas are chosen by the pair. Chosen by the partner alone, they would cut the matrix into unrelated blocks.
+    # Replicas are chosen by the row. Chosen by the partner, they would cut the matrix into unrelated blocks.
     observations = (
-        residuals.withColumn("user_replica", F.pmod(F.xxhash64("item", "user"), n_replicas("degree")))
-        .withColumn("item_replica", F.pmod(F.xxhash64(F.lit(1), "item", "user"), n_replicas("size")))
-        .join(users, ["user", "user_replica"])
-        .join(items, ["item", "item_replica"])
-        .select("user_no", "item_no", F.explode(F.array_repeat("residual", F.col("n_ratings").cast("int"))).alias("rating"))
+        residuals.withColumn("user_replica", F.pmod(F.xxhash64(F.lit(1), "line_no"), n_replicas("user")))
+        .withColumn("item_replica", F.pmod(F.xxhash64(F.lit(2), "line_no"), n_replicas("item")))
+        .join(user_replicas, ["user", "user_replica"])
+        .join(item_replicas, ["item", "item_replica"])
+        .select("user_no", "item_no", F.col("residual").alias("rating"))
     )
     fitted = ALS(
         userCol="user_no",
@@ -132,9 +137,10 @@ def _factorize(matrix: RatingMatrix, residuals: DataFrame, settings: FactorSetti
         numItemBlocks=shuffle_partitions(residuals),
     ).fit(materialize(observations))
     averaged = F.array(*(F.avg(F.col("features")[at]) for at in range(settings.rank))).alias("factors")
+    sides = ("user", user_replicas, fitted.userFactors), ("item", item_replicas, fitted.itemFactors)
     return [
         ids.join(factors.withColumnRenamed("id", f"{key}_no"), f"{key}_no").groupBy(key).agg(averaged)
-        for key, ids, factors in (("user", users, fitted.userFactors), ("item", items, fitted.itemFactors))
+        for key, ids, factors in sides
     ]
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from corater.operators.matrix import RatingMatrix
 from corater.operators.numbering import count_so_far
-from corater.operators.overlaps import ITEM_PAIR, both_ways
+from corater.operators.overlaps import ITEM_PAIR, both_ways, measure_in_bulk, with_unordered_key
 from corater.operators.skew import fan_out, lookup, spread, top_per_group
 from corater.sources.workspace import materialize
 
@@ -38,6 +38,18 @@ def whole_histories(requests: DataFrame, matrix: RatingMatrix) -> DataFrame:
     return fan_out(spread(requests), _histories(matrix), ["user"], "degree", "neighbour").select(*REQUEST, *NEIGHBOUR)
 
 
+def history_overlaps(requests: DataFrame, matrix: RatingMatrix, *value: Column, **terms: Column) -> DataFrame:
+    """The common raters of the pairs in :func:`whole_histories`, as a table for :func:`with_pair_measures`."""
+    pairs = whole_histories(requests, matrix).select("item", "neighbour", "size", "neighbour_size")
+    asked = requests.select("item").distinct()
+    return measure_in_bulk(pairs.toDF(*ITEM_PAIR, "size_1", "size_2"), asked, matrix.rater_cells(*value), **terms)
+
+
+def with_pair_measures(neighbours: DataFrame, measures: DataFrame) -> DataFrame:
+    """Add the columns of a written table keyed by ``low, high``; they are null for a pair that it lacks."""
+    return with_unordered_key(neighbours, "item", "neighbour").join(measures, ["low", "high"], "left")
+
+
 def costly_users(requests: DataFrame) -> DataFrame | None:
     """A written table of the costly users and the ``n_rows`` that each would cost; None if they matter little."""
     costs = requests.groupBy("user").agg(F.sum(F.col("degree").cast("double")).alias("n_rows"))
@@ -46,36 +58,38 @@ def costly_users(requests: DataFrame) -> DataFrame | None:
     return materialize(costly) if (total or 0) > COSTLY_TOTAL_ROWS else None
 
 
+def split_off(requests: DataFrame, users: DataFrame | None) -> tuple[DataFrame, DataFrame | None]:
+    """The requests of everyone else, and those of the given users if there are any."""
+    if users is None:
+        return requests, None
+    marked = materialize(requests.join(users.select("user", F.lit(True).alias("is_listed")), "user", "left"))
+    return marked.where(F.col("is_listed").isNull()).select(*REQUEST), marked.where("is_listed").select(*REQUEST)
+
+
 def by_link_or_mean(requests: DataFrame, matrix: RatingMatrix, links: DataFrame, k: int) -> DataFrame:
     """Neighbours that include each request's top ``k``, if unlinked pairs are weighed by the gap of their means.
 
-    ``links`` has two columns of items: the pairs that are weighed in another way. A costly user's request gets
-    its business's linked partners, and of the rest only those whose means lie closest on either side.
+    ``links`` has the ``low, high`` pairs that are weighed in another way. A request gets its business's linked
+    partners, and of the rest only those whose means lie closest on either side, unless that is most of the history.
     """
-    costly = costly_users(requests)
-    if costly is None:
-        return whole_histories(requests, matrix)
     partners, counts = _partners(links)
     reach = k + F.coalesce("n_partners", F.lit(0))
-    marked = materialize(
-        requests.join(counts, "item", "left")
-        .join(costly, "user", "left")
-        .withColumn("reach", F.when(F.col("n_rows").isNotNull() & (3 * reach < F.col("degree")), reach))
-    )
+    reach = F.when(3 * reach < F.col("degree"), reach)
+    marked = materialize(requests.join(counts, "item", "left").withColumn("reach", reach))
     selective = marked.where(F.col("reach").isNotNull())
-    histories = _histories(matrix).drop("degree").join(costly, "user", "left_semi")
-    chosen = materialize(_linked(selective, partners, histories).union(_closest_by_mean(selective, histories)).distinct())
-    return whole_histories(marked.where(F.col("reach").isNull()).select(*REQUEST), matrix).union(chosen)
+    histories = _histories_of(selective, matrix)
+    chosen = _linked(selective, partners, histories).union(_closest_by_mean(selective, histories)).distinct()
+    return whole_histories(marked.where(F.col("reach").isNull()).select(*REQUEST), matrix).union(materialize(chosen))
 
 
 def by_link_or_size(requests: DataFrame, matrix: RatingMatrix, links: DataFrame, k: int) -> DataFrame:
     """Neighbours that include each request's top ``k`` by Jaccard similarity; all share a rater with it.
 
-    ``links`` has two columns of items: the pairs with two or more common raters. Of the businesses that share
+    ``links`` has the ``low, high`` pairs with two or more common raters. Of the businesses that share
     just one rater the smaller is the more similar, so each rater nominates the ``k`` smallest in the history.
     """
     partners, counts = _partners(links)
-    histories = lookup(_histories(matrix).drop("degree"), requests.select("user").distinct(), "user", "left_semi")
+    histories = _histories_of(requests, matrix)
     raters = matrix.cells.select("item", "size", F.col("user").alias("rater"))
     rated_by = fan_out(
         histories, raters.toDF("neighbour", "neighbour_size", "rater"), ["neighbour"], "neighbour_size", "rater"
@@ -91,9 +105,13 @@ def _histories(matrix: RatingMatrix) -> DataFrame:
     return matrix.cells.select("user", "degree", "item", "size", "mean", "stars").toDF("user", "degree", *NEIGHBOUR)
 
 
+def _histories_of(requests: DataFrame, matrix: RatingMatrix) -> DataFrame:
+    return lookup(_histories(matrix).drop("degree"), requests.select("user").distinct(), "user", "left_semi")
+
+
 def _partners(links: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``item, neighbour, n_partners`` for each link from either side, and ``item, n_partners``."""
-    partners = both_ways(links.toDF(*ITEM_PAIR)).toDF("item", "neighbour")
+    partners = both_ways(links.select("low", "high").toDF(*ITEM_PAIR)).toDF("item", "neighbour")
     counts = materialize(partners.groupBy("item").agg(F.count("*").alias("n_partners")))
     return partners.join(counts, "item"), counts
 

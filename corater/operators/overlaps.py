@@ -16,7 +16,7 @@ can still qualify, which makes the counts exact.
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corater.operators.skew import fan_out, lookup, spread, tiled_join
@@ -100,8 +100,7 @@ def measure_overlap(pairs: DataFrame, cells: DataFrame, *aggregates: Column) ->
     Each member of the smaller set is looked up in the larger, so a huge set costs no more than its partner.
     ``aggregates`` may use ``value_1`` and ``value_2``, which are null except for common members.
     """
-    walks = {"_walks_first": F.col("size_1") <= F.col("size_2"), "_n_steps": F.least("size_1", "size_2")}
-    steps = _walk(spread(pairs).withColumns(walks), cells.withColumn("_n_steps", F.col("size")), cells)
+    steps = _walk_smaller(spread(pairs), cells)
     return steps.groupBy(*pairs.columns).agg(F.count("value_1").alias("n_common"), *aggregates)
 
 
@@ -118,20 +117,29 @@ def measure_named_sets(pairs: DataFrame, memberships: DataFrame, *aggregates: Co
     return measure_overlap(sized, members.join(sizes, "item"), *aggregates)
 
 
-def count_overlap_in_bulk(pairs: DataFrame, cells: DataFrame) -> DataFrame:
-    """Like :func:`measure_overlap`, for a written table of so many pairs that walking each would cost more.
+def measure_in_bulk(pairs: DataFrame, firsts: DataFrame, cells: DataFrame, **terms: Column) -> DataFrame:
+    """A table in which to look up, by ``low, high``, so many pairs that walking each one would cost too much.
 
-    Only the busy members are walked. The others pair up their few sets, once for all pairs.
+    ``pairs`` may repeat, and ``firsts`` lists their distinct ``item_1`` as ``item``. Only the busy members are
+    walked; the others pair up their few sets, once for all pairs. So the work never depends on the square of a
+    busy member's degree. The table has ``n_common`` and the sums of the terms, with ``value_1`` from the ``low``
+    set. A given pair is absent if it shares nothing; any other pair may be there with incomplete sums.
     """
     is_busy = F.col("degree") >= BUSY_DEGREE
-    cells = cells.select("item", "size", "member", "degree")
-    focus = pairs.select(F.col("item_1").alias("item")).distinct()
-    quiet = lookup(cells.where(~is_busy), _flagged(focus), "item")
-    met = _meet(quiet.where("in_focus"), quiet, _once_each(focus)).agg(F.count("*").alias("n_quiet"))
+    cells = cells if "value" in cells.columns else cells.withColumn("value", F.lit(1))
+    quiet, busy = lookup(cells.where(~is_busy), _flagged(firsts), "item"), cells.where(is_busy)
+    in_order = F.col("item_1") <= F.col("item_2")
+
+    def by_item(rows: DataFrame, measure: str) -> DataFrame:
+        sides = [(f"{name}_{one}", f"{name}_{other}") for name in ("item", measure) for one, other in ("12", "21")]
+        return rows.select(*(_pick(in_order, own, mirrored).alias(own) for own, mirrored in sides))
+
+    through_quiet = by_item(_meet(quiet.where("in_focus"), quiet, _once_each(firsts)), "value")
+    through_busy = _walk_smaller(by_item(pairs, "size").distinct(), busy, "inner")
     return (
-        with_unordered_key(measure_overlap(pairs, cells.where(is_busy)))
-        .join(with_unordered_key(met).drop(*ITEM_PAIR), ["low", "high"], "left")
-        .select(*pairs.columns, (F.col("n_common") + F.coalesce("n_quiet", F.lit(0))).alias("n_common"))
+        through_quiet.union(through_busy.select(*through_quiet.columns))
+        .groupBy(F.col("item_1").alias("low"), F.col("item_2").alias("high"))
+        .agg(F.count("*").alias("n_common"), *(F.sum(term).alias(name) for name, term in terms.items()))
     )
 
 
@@ -166,7 +174,8 @@ def _find_pairs(cells: DataFrame, search: _Search, focus: DataFrame | None, term
     # A common member that the join missed lies at or above the lower cut, so that side withheld it.
     lower_is_first = F.col("cut_1") <= F.col("cut_2")
     first = shown_as("first") if focus is None else shown_as("first").where("in_focus")
-    met = _meet(first, shown_as("second"), search.pairable).agg(
+    meetings = _meet(first, shown_as("second"), search.pairable)
+    met = meetings.groupBy(*ITEM_PAIR).agg(
         *(F.max(name).alias(name) for name in traits),
         F.max(lower_is_first).alias("_walks_first"),
         F.max(_pick(lower_is_first, "withheld_1", "withheld_2")).alias("_n_steps"),
@@ -208,15 +217,21 @@ def _level() -> Column:
     return F.floor(256 * F.log2("degree")).cast("int")
 
 
-def _meet(first: DataFrame, second: DataFrame, pairable: Column) -> GroupedData:
-    return tiled_join(first, second, ["member"], "degree", "item").where(pairable).groupBy(*ITEM_PAIR)
+def _meet(first: DataFrame, second: DataFrame, pairable: Column) -> DataFrame:
+    return tiled_join(first, second, ["member"], "degree", "item").where(pairable)
+
+
+def _walk_smaller(pairs: DataFrame, cells: DataFrame, how: str = "left") -> DataFrame:
+    walks = {"_walks_first": F.col("size_1") <= F.col("size_2"), "_n_steps": F.least("size_1", "size_2")}
+    return _walk(pairs.withColumns(walks), cells.withColumn("_n_steps", F.col("size")), cells, how)
 
 
-def _walk(pairs: DataFrame, walked: DataFrame, probed: DataFrame) -> DataFrame:
+def _walk(pairs: DataFrame, walked: DataFrame, probed: DataFrame, how: str = "left") -> DataFrame:
     """Expand each pair by one side's ``walked`` cells, and set both values if the other side has the member.
 
     On the pairs, ``_walks_first`` picks the side. ``_n_steps``, on pairs and walked cells, bounds the expansion.
-    Walked cells that have a ``_walks_first`` of their own apply to that side only.
+    Walked cells that have a ``_walks_first`` of their own apply to that side only. An inner walk keeps
+    just the common members.
     """
 
     def cells_of(cells: DataFrame, role: str, *kept: str) -> DataFrame:
@@ -232,8 +247,8 @@ def _walk(pairs: DataFrame, walked: DataFrame, probed: DataFrame) -> DataFrame:
     side = ["_walks_first"] if "_walks_first" in walked.columns else []
     steps = cells_of(walked, "_walked", "_n_steps", *side)
     return (
-        fan_out(pairs.withColumns(roles), steps, ["_walked", *side], "_n_steps", "member", "left")
-        .join(cells_of(probed, "_probed"), ["_probed", "member"], "left")
+        fan_out(pairs.withColumns(roles), steps, ["_walked", *side], "_n_steps", "member", how)
+        .join(cells_of(probed, "_probed"), ["_probed", "member"], how)
         .withColumns(values)
     )
 

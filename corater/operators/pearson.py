@@ -1,11 +1,12 @@
 """Rating correlations between businesses, and recommendations drawn from them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corater.functions.measures import at_nine_decimals, deviation, pearson
 from corater.operators import overlaps
 from corater.operators.matrix import RatingMatrix
+from corater.operators.neighbourhoods import history_overlaps
 from corater.operators.skew import fan_out, top_per_group
 
 MIN_COMMON_RATERS = 3
@@ -20,11 +21,14 @@ def correlations(
     SQL's ``corr``. The correlation is null if one side never deviates. With a ``focus`` of items, only the pairs
     that involve one of them are computed.
     """
-    cells = matrix.rater_cells(deviation(F.col("stars"), F.col("mean")).alias("value"))
-    x, y = F.col("value_1"), F.col("value_2")
-    sums = overlaps.pairs_sharing(cells, min_common, focus, sum_xy=x * y, sum_xx=x * x, sum_yy=y * y)
-    correlation = pearson(F.col("sum_xy"), F.col("sum_xx"), F.col("sum_yy"))
-    return overlaps.with_unordered_key(sums).select("low", "high", "n_common", correlation.alias("correlation"))
+    sums = overlaps.pairs_sharing(matrix.rater_cells(_deviation()), min_common, focus, **_products())
+    return _correlate(overlaps.with_unordered_key(sums))
+
+
+def history_correlations(requests: DataFrame, matrix: RatingMatrix, min_common: int) -> DataFrame:
+    """Like :func:`correlations`, but valid only for a request's business paired with one in its user's history."""
+    sums = history_overlaps(requests, matrix, _deviation(), **_products())
+    return _correlate(sums.where(F.col("n_common") >= min_common))
 
 
 def weight_table(
@@ -64,5 +68,19 @@ def recommend(matrix: RatingMatrix, n_recommendations: int = 10, n_partners: int
     return named.select("user_id", "rank_no", "business_id", "score", "n_sources")
 
 
+def _deviation() -> Column:
+    return deviation(F.col("stars"), F.col("mean")).alias("value")
+
+
+def _products() -> dict[str, Column]:
+    x, y = F.col("value_1"), F.col("value_2")
+    return {"sum_xy": x * y, "sum_xx": x * x, "sum_yy": y * y}
+
+
+def _correlate(sums: DataFrame) -> DataFrame:
+    correlation = pearson(F.col("sum_xy"), F.col("sum_xx"), F.col("sum_yy"))
+    return sums.select("low", "high", "n_common", correlation.alias("correlation"))
+
+
 def _between_different(pairs: DataFrame) -> DataFrame:
     return pairs.where((F.col("low") != F.col("high")) & F.col("correlation").isNotNull())

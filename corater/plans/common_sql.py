@@ -86,7 +86,7 @@ def co_ratings(source: str) -> str:
 def neighbour_candidates(source: str, requests: str) -> str:
     """``<source>_candidates``: each distinct known request with every business that its user rated."""
     return f"""{co_ratings(source)},
-{source}_candidates AS (
+{source}_candidates AS MATERIALIZED (
     SELECT r.user_id, r.business_id, h.business_id AS neighbour_id, h.stars, co.correlation,
            coalesce(co.n_common, 0) AS n_common, t.size + h.size AS both_sizes,
            (5 - abs(t.mean - h.mean)) / 5 AS raw_gap,

@@ -62,9 +62,8 @@ def reconcile_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that the tree model trains on and scores, as float32 ``features`` and ``label``."""
-    return _feature_rows(spark, data_dir).select(
-        "origin", "line_no", *ratings.PAIR, feature_array().alias("features"), F.col("stars").cast("float").alias("label")
-    )
+    features, label = feature_array().alias("features"), F.col("stars").cast("float").alias("label")
+    return _feature_rows(spark, data_dir).select("origin", "line_no", *ratings.PAIR, features, label)
 
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

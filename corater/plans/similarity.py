@@ -77,7 +77,8 @@ def similar_users(spark: SparkSession, data_dir: str) -> DataFrame:
     The search is exact: banding would put everyone who rated a very popular business in the same buckets.
     """
     family = SetFamily.of_users(read_table(spark, data_dir, "ratings"), MIN_USER_HISTORY)
-    return jaccard.similar_pairs(family).select("id_1", "id_2", "similarity").toDF("user_id_1", "user_id_2", "similarity")
+    pairs = jaccard.similar_pairs(family).select("id_1", "id_2", "similarity")
+    return pairs.toDF("user_id_1", "user_id_2", "similarity")
 
 
 def similar_pair_agreement(spark: SparkSession, data_dir: str) -> DataFrame:

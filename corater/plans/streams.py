@@ -51,7 +51,7 @@ def stream_similar_businesses(spark: SparkSession, data_dir: str, output_dir: st
 
 def stream_prediction_error(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The neighbour predictor's daily error and cold-start count against the ratings that arrive."""
-    predictor = ItemCF.fit(read_table(spark, data_dir, "ratings"))
+    predictor = ItemCF.fit(read_table(spark, data_dir, "ratings")).with_all_correlations()
     job = feed.PredictionError(spark, output_folder(spark, output_dir, "daily_errors"), predictor)
     return job.drain(stream_table(spark, data_dir, "rating_feed"))
 
@@ -70,7 +70,7 @@ def stream_business_profiles(spark: SparkSession, data_dir: str, output_dir: str
 
 def stream_score_item_cf(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """A neighbour prediction for every request of a stream."""
-    predictor = ItemCF.fit(read_table(spark, data_dir, "ratings"))
+    predictor = ItemCF.fit(read_table(spark, data_dir, "ratings")).with_all_correlations()
     job = ScoreWithNeighbours(spark, output_folder(spark, output_dir, "neighbour_scoring"), predictor)
     return job.drain(stream_table(spark, data_dir, "rating_requests"))
 

@@ -101,7 +101,9 @@ class DailyRatings(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        schema = "business_id string, rated_on date, n_ratings bigint, sum_stars double, mean_stars double, n_late bigint"
+        schema = (
+            "business_id string, rated_on date, n_ratings bigint, sum_stars double, mean_stars double, n_late bigint"
+        )
         self.table = KeyedTable(spark, self.path("days"), schema, ["business_id", "rated_on"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:

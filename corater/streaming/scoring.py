@@ -11,7 +11,7 @@ from corater.streaming.job import StreamJob
 
 
 class ScoreWithNeighbours(StreamJob):
-    """Appends a neighbour prediction for every request. The correlations are computed once, not per batch."""
+    """Appends a neighbour prediction for every request."""
 
     def __init__(self, spark: SparkSession, folder: str, predictor: ItemCF):
         super().__init__(spark, folder)

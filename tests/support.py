@@ -76,7 +76,7 @@ def run_together(spark: SparkSession, data_dir: str, queries) -> dict:
 
 def run_sql(data_dir, sql: str):
     """The result of DuckDB SQL over the tables of a data folder, as an Arrow table."""
-    with duckdb.connect() as connection:
+    with duckdb.connect(config={"memory_limit": "8GB", "temp_directory": ""}) as connection:
         for name in SCHEMAS:
             path = Path(data_dir, f"{name}.parquet")
             if path.exists():

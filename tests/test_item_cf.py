@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from corater.operators import neighbourhoods
 from corater.operators.item_cf import ItemCF, predict_item_cf
 from corater.operators.jaccard_cf import predict_jaccard_cf
+from corater.operators.pearson import history_correlations
 from corater.plans import neighbours_sql
 from corater.sources.dataset import read_table
 from tests.odd_tables import write_tables
@@ -87,3 +88,14 @@ def test_long_history_is_searched_through_raters_for_jaccard_weights(spark, tmp_
 
     assert_matches_sql(result.drop("segment"), folder, neighbours_sql.JACCARD_PREDICTIONS)
     assert 0 < selected[0].where(F.col("degree") == 350).count() < 400 * 350 / 5
+
+
+def test_requests_do_not_pair_up_a_crowd_of_businesses_with_the_same_raters(spark):
+    crowd = [(bot, f"copy{n}", 1 + (n + at) % 5) for n in range(3000) for at, bot in enumerate(("x", "y", "z"))]
+    visitors = [(f"u{n}", f"copy{n}", 4) for n in range(1000)]
+    predictor = ItemCF.fit(ratings_of(spark, crowd + visitors))
+    located = predictor.matrix.locate(requests_of(spark, [(f"u{n}", f"copy{n + 1000}") for n in range(1000)]))
+
+    needed = history_correlations(neighbourhoods.known_requests(located), predictor.matrix, min_common=3)
+
+    assert needed.count() == 1000

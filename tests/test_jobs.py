@@ -1,7 +1,6 @@
 """The file jobs, through the command line. The damaged input lines are made up for these tests."""
 
 import csv
-import math
 
 import pytest
 
@@ -65,7 +64,8 @@ def test_hybrid_file_is_the_mix_of_the_other_two(spark, folder):
     from_neighbours, from_model, mixed = (predictions_in(folder / name) for name in ("cf", "model", "hybrid"))
     assert from_neighbours == FROM_NEIGHBOURS
     assert from_model[0] == ("u9", "b3", pytest.approx(4.5))
-    assert mixed == [(*a[:2], pytest.approx(0.1 * a[2] + 0.9 * b[2])) for a, b in zip(from_neighbours, from_model, strict=True)]
+    both = zip(from_neighbours, from_model, strict=True)
+    assert mixed == [(*a[:2], pytest.approx(0.1 * a[2] + 0.9 * b[2])) for a, b in both]
 
 
 @pytest.mark.parametrize("command", ["model", "hybrid", "delivery"])

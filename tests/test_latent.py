@@ -16,7 +16,7 @@ def test_factors_recover_tastes_that_biases_cannot_even_with_ids_split(spark):
     draw = random.Random(5)
     rows = [(f"u{u}", f"b{b}", 5 if (u + b) % 2 else 1) for u in range(120) for b in range(40)]
     draw.shuffle(rows)
-    model = LatentModel.fit(ratings_of(spark, rows[400:]), FactorSettings(pairs_per_replica=30))
+    model = LatentModel.fit(ratings_of(spark, rows[400:]), FactorSettings(ratings_per_replica=30))
 
     assert model.predict(ratings_of(spark, rows[:400])).agg(rmse(F.col("prediction"))).first()[0] < 0.6
     nearest = rows_of(nearest_by_cosine(model.businesses.select("business_id", "factors")))
