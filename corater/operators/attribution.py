@@ -1,5 +1,6 @@
-"""Exact Shapley values of the tree model's predictions (Lundberg et al., Nature Machine Intelligence, 2020).
+"""What each feature does in a saved tree model: for its fit as a whole, and for single predictions.
 
+Predictions are split into exact Shapley values (Lundberg et al., Nature Machine Intelligence, 2020).
 A feature's contribution is how far learning its value moves the expected prediction, averaged over all orders
 of learning the four. What a leaf adds depends only on which of its four bounds a row meets, so each leaf's credit
 is tabulated for the sixteen cases, and tasks add up table entries.
@@ -11,7 +12,7 @@ from itertools import product
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from corater.functions.kernels import sum_leaf_credits
@@ -42,16 +43,32 @@ def explain_predictions(featured: DataFrame, model_path: str) -> DataFrame:
     return lookup(scored, per_cell, BINS).select(*featured.columns, base_value, *CONTRIBUTIONS, "model_prediction")
 
 
-def _read_leaves(spark: SparkSession, model_path: str) -> tuple[np.ndarray, ...]:
-    """Per leaf of a saved model: its weighted value and, per feature, its bounds and its share of training rows.
+def error_reductions(spark: SparkSession, model_path: str) -> dict[str, float]:
+    """By how much the splits on each feature lowered the sum of squared training errors."""
+    reductions = dict.fromkeys(FEATURES, 0.0)
+    weights, nodes = _read_trees(spark, model_path)
+    for (tree, _), node in nodes.items():
+        if node.leftChild >= 0:
+            # MLlib fits every tree but the first to twice the residual, and then takes only a step towards it.
+            realised = weights[tree] * (1 - weights[tree]) if tree else 1.0
+            reductions[FEATURES[node.split.featureIndex]] += realised * node.gain * node.impurityStats[0]
+    return reductions
+
 
-    The size of what is collected is set by the number and depth of the trees, not by the data.
-    """
-    trees = filesystem.join(model_path, "stages", "*GBTRegressor*")
+def _read_trees(spark: SparkSession, model_path: str) -> tuple[dict[int, float], dict[tuple[int, int], Row]]:
+    """Each tree's weight, and the nodes by tree and id. Their number is set by the settings, not by the data."""
+    stages = filesystem.join(model_path, "stages")
+    trees = filesystem.join(stages, filesystem.list_names(spark, stages)[-1])
     weights = {row[0]: row[-1] for row in spark.read.parquet(filesystem.join(trees, "treesMetadata")).collect()}
     nodes = {(tree, node.id): node for tree, node in spark.read.parquet(filesystem.join(trees, "data")).collect()}
+    return weights, nodes
+
+
+def _read_leaves(spark: SparkSession, model_path: str) -> tuple[np.ndarray, ...]:
+    """Per leaf: its weighted value and, per feature, its bounds and the share of training rows within them."""
+    weights, nodes = _read_trees(spark, model_path)
 
-    def leaves_under(tree: int, node, lower: np.ndarray, upper: np.ndarray, share: np.ndarray):
+    def leaves_under(tree: int, node: Row, lower: np.ndarray, upper: np.ndarray, share: np.ndarray) -> Iterator[tuple]:
         if node.leftChild < 0:
             yield weights[tree] * node.prediction, lower, upper, share
             return

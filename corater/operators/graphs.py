@@ -4,7 +4,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corater.functions.kernels import least_reachable
@@ -60,7 +60,7 @@ def _merge_within_tasks(edges: DataFrame, seed: int) -> DataFrame:
         nodes = nodes[by_hash]
         yield pd.DataFrame({"node": nodes, "component": nodes[least_reachable(len(nodes), tails, heads)]})
 
-    def hashed(name: str):
+    def hashed(name: str) -> Column:
         return F.xxhash64(F.lit(seed), name)
 
     # Rebalancing keeps a node's arcs together, but splits a hub's, and bounds what a task holds in memory.

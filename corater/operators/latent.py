@@ -20,6 +20,8 @@ from corater.sources import filesystem
 from corater.sources.sinks import publish
 from corater.sources.workspace import materialize
 
+RATINGS_PER_BLOCK = 50_000
+
 
 @dataclass(frozen=True)
 class FactorSettings:
@@ -119,13 +121,14 @@ def _factorize(
         users.sparkSession, lambda: replicas(users, "user"), lambda: replicas(businesses, "item")
     )
     # Replicas are chosen by the row. Chosen by the partner, they would cut the matrix into unrelated blocks.
-    observations = (
+    observations = materialize(
         residuals.withColumn("user_replica", F.pmod(F.xxhash64(F.lit(1), "line_no"), n_replicas("user")))
         .withColumn("item_replica", F.pmod(F.xxhash64(F.lit(2), "line_no"), n_replicas("item")))
         .join(user_replicas, ["user", "user_replica"])
         .join(item_replicas, ["item", "item_replica"])
         .select("user_no", "item_no", F.col("residual").alias("rating"))
     )
+    n_blocks = min(observations.count() // RATINGS_PER_BLOCK + 1, shuffle_partitions(observations))
     fitted = ALS(
         userCol="user_no",
         itemCol="item_no",
@@ -133,9 +136,9 @@ def _factorize(
         maxIter=settings.n_sweeps,
         regParam=settings.regularization,
         seed=settings.seed,
-        numUserBlocks=shuffle_partitions(residuals),
-        numItemBlocks=shuffle_partitions(residuals),
-    ).fit(materialize(observations))
+        numUserBlocks=n_blocks,
+        numItemBlocks=n_blocks,
+    ).fit(observations)
     averaged = F.array(*(F.avg(F.col("features")[at]) for at in range(settings.rank))).alias("factors")
     sides = ("user", user_replicas, fitted.userFactors), ("item", item_replicas, fitted.itemFactors)
     return [

@@ -1,6 +1,6 @@
 """Cleaning, means and histories of a rating table (``line_no, user_id, business_id, stars``)."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corater.functions.validity import has_ids, has_stars
@@ -33,7 +33,7 @@ def latest_ratings(ratings: DataFrame) -> DataFrame:
 def followed_by_events(ratings: DataFrame, events: DataFrame) -> DataFrame:
     """Ratings with events appended as later lines, by time and then event id. ``line_no`` becomes a struct."""
 
-    def lines(rows: DataFrame, source: int, time, serial: str) -> DataFrame:
+    def lines(rows: DataFrame, source: int, time: Column, serial: str) -> DataFrame:
         order = F.struct(F.lit(source).alias("source"), time.alias("time"), F.col(serial).alias("serial"))
         return rows.select(order.alias("line_no"), *PAIR, "stars")
 

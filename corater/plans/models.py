@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corater.operators import evaluation, hybrid
-from corater.operators.attribution import explain_predictions
+from corater.operators.attribution import error_reductions, explain_predictions
 from corater.operators.biases import Biases
 from corater.operators.latent import LatentModel, nearest_by_cosine
 from corater.operators.matrix import RatingMatrix
@@ -20,11 +20,16 @@ def train_rating_model(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Train and save the tree model; report each feature's importance and the fit of the model as reloaded."""
     training = BinnedRatings.build(read_table(spark, data_dir, "ratings"), read_profiles(spark, data_dir))
     path = output_folder(spark, output_dir, "model")
-    RatingModel.train(training).save(spark, path)
+    model = RatingModel.train(training)
+    model.save(spark, path)
     saved = RatingModel.load(spark, path)
+    if not saved.agrees_with(model, training):
+        raise RuntimeError(f"The model at {path} does not predict what the trained one does")
+    reductions = error_reductions(spark, path)
+    total = sum(reductions.values()) or 1.0
     fit = training.n_ratings, training.rmse_of_constant(training.mean_stars), saved.rmse_by_tree_count(training)[-1]
     return spark.createDataFrame(
-        [(feature, importance, *fit) for feature, importance in saved.importances().items()],
+        [(feature, reduction / total, *fit) for feature, reduction in reductions.items()],
         "feature string, importance double, n_train bigint, mean_rmse double, train_rmse double",
     )
 

@@ -28,8 +28,10 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if context.master != "local" and not context.master.startswith("local["):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="corater-"))
-        folder = context.getCheckpointDir()
+        folder = tempfile.mkdtemp(prefix="corater-")
+    if not context.getCheckpointDir():
+        # MLlib cuts its own lineage there, but sees the setting only if it was made before the session started.
+        context.setCheckpointDir(folder)
     return filesystem.join(folder, "corater")
 
 

@@ -57,8 +57,9 @@ class UpsertRatings(StreamJob):
 
     def apply(self, batch: DataFrame, label: str) -> None:
         version = F.struct("rated_at", "event_id", "stars")
-        arrived = batch.groupBy(*PAIR).agg(F.max(version).alias("arrived"))
-        stored = self.table.matching(batch).where(F.col("event_id").isNotNull()).select(*PAIR, version.alias("stored"))
+        arrived = materialize(batch.groupBy(*PAIR).agg(F.max(version).alias("arrived")))
+        from_events = self.table.matching(arrived).where(F.col("event_id").isNotNull())
+        stored = from_events.select(*PAIR, version.alias("stored"))
         is_newer = F.col("stored").isNull() | (F.col("arrived") > F.col("stored"))
         self.table.merge(arrived.join(stored, PAIR, "left").where(is_newer).select(*PAIR, "arrived.*"), label=label)
 

@@ -70,9 +70,13 @@ def test_scratch_tables_live_in_the_shared_folder_until_their_scope_ends(spark):
 
 
 def test_a_cluster_must_name_its_shared_folder():
+    told = []
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=told.append)
+
     def cluster(**conf):
-        return SimpleNamespace(conf=conf, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+        return SimpleNamespace(conf=conf, sparkContext=context)
 
     assert workspace.shared_folder(cluster(**{"spark.checkpoint.dir": "hdfs:///work/"})) == "hdfs:///work/corater"
+    assert told == ["hdfs:///work/"]
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.shared_folder(cluster())
