@@ -26,6 +26,7 @@ NEAR_TIE = 1e-8
 REQUEST = ["user", "degree", "item", "size", "mean"]
 NEIGHBOUR = ["neighbour", "neighbour_size", "neighbour_mean", "stars"]
 _LANE = ["user", "direction"]
+_STRIDE = 32
 
 
 def known_requests(located: DataFrame) -> DataFrame:
@@ -130,17 +131,10 @@ def _closest_by_mean(requests: DataFrame, histories: DataFrame) -> DataFrame:
     """
     direction = F.explode(F.array(F.lit(1), F.lit(-1))).alias("direction")
     entries = requests.select(*REQUEST, "reach").unionByName(histories, allowMissingColumns=True)
-    along = F.col("direction") * F.coalesce("mean", "neighbour_mean") + 0.0
+    along = F.col("direction") * F.coalesce("mean", "neighbour_mean")
     is_rated = F.col("neighbour").isNotNull()
-    placed = materialize(
-        count_so_far(
-            entries.select("*", direction),
-            _LANE,
-            [along, F.col("neighbour").asc_nulls_first(), "item"],
-            is_rated,
-            "place",
-        )
-    )
+    order = [along, F.col("neighbour").asc_nulls_first(), "item"]
+    placed = materialize(count_so_far(entries.select("*", direction), _LANE, order, is_rated, "place"))
     rated = placed.where(is_rated).select(*_LANE, "place", *NEIGHBOUR)
     starts = placed.where(~is_rated).select(*REQUEST, "direction", "place", "reach")
     near_ties = _nearly_tied_runs(rated)
@@ -149,8 +143,16 @@ def _closest_by_mean(requests: DataFrame, histories: DataFrame) -> DataFrame:
         last = starts.withColumn("place", F.col("place") + F.col("reach")).join(rated, [*_LANE, "place"])
         overtaking = last.withColumn("slot", _slot()).join(near_ties, [*_LANE, "slot"])
         starts = starts.union(overtaking.select(*REQUEST, "direction", "start", F.least("reach", "length")))
-    ahead = F.explode(F.sequence(F.col("place") + 1, F.col("place") + F.col("reach")))
-    return spread(starts).withColumn("place", ahead).join(rated, [*_LANE, "place"]).select(*REQUEST, *NEIGHBOUR)
+    # The hint keeps the optimizer, which does not count exploded rows, from broadcasting them.
+    return _places_ahead(starts).join(rated.hint("merge"), [*_LANE, "place"]).select(*REQUEST, *NEIGHBOUR)
+
+
+def _places_ahead(starts: DataFrame) -> DataFrame:
+    """One row for each of the ``reach`` places after ``place``. A long reach is cut up and spread over tasks."""
+    place = F.col("place")
+    pieces = starts.withColumn("end", place + F.col("reach"))
+    pieces = pieces.withColumn("place", F.explode(F.sequence(place + 1, "end", F.lit(_STRIDE))))
+    return spread(pieces).withColumn("place", F.explode(F.sequence(place, F.least(place + _STRIDE - 1, "end"))))
 
 
 def _nearly_tied_runs(rated: DataFrame) -> DataFrame:

@@ -128,14 +128,8 @@ def measure_in_bulk(pairs: DataFrame, firsts: DataFrame, cells: DataFrame, **ter
     is_busy = F.col("degree") >= BUSY_DEGREE
     cells = cells if "value" in cells.columns else cells.withColumn("value", F.lit(1))
     quiet, busy = lookup(cells.where(~is_busy), _flagged(firsts), "item"), cells.where(is_busy)
-    in_order = F.col("item_1") <= F.col("item_2")
-
-    def by_item(rows: DataFrame, measure: str) -> DataFrame:
-        sides = [(f"{name}_{one}", f"{name}_{other}") for name in ("item", measure) for one, other in ("12", "21")]
-        return rows.select(*(_pick(in_order, own, mirrored).alias(own) for own, mirrored in sides))
-
-    through_quiet = by_item(_meet(quiet.where("in_focus"), quiet, _once_each(firsts)), "value")
-    through_busy = _walk_smaller(by_item(pairs, "size").distinct(), busy, "inner")
+    through_quiet = _low_item_first(_meet(quiet.where("in_focus"), quiet, _once_each(firsts)), "value")
+    through_busy = _walk_smaller(_low_item_first(pairs, "size").distinct(), busy, "inner")
     return (
         through_quiet.union(through_busy.select(*through_quiet.columns))
         .groupBy(F.col("item_1").alias("low"), F.col("item_2").alias("high"))
@@ -253,6 +247,17 @@ def _walk(pairs: DataFrame, walked: DataFrame, probed: DataFrame, how: str = "le
     )
 
 
+def _low_item_first(pairs: DataFrame, kept: str) -> DataFrame:
+    """Both items and both sides of one more column, swapped where needed so that ``item_1 <= item_2``."""
+    in_order = F.col("item_1") <= F.col("item_2")
+    return pairs.select(
+        F.least(*ITEM_PAIR).alias("item_1"),
+        F.greatest(*ITEM_PAIR).alias("item_2"),
+        _pick(in_order, f"{kept}_1", f"{kept}_2").alias(f"{kept}_1"),
+        _pick(in_order, f"{kept}_2", f"{kept}_1").alias(f"{kept}_2"),
+    )
+
+
 def _flagged(focus: DataFrame) -> DataFrame:
     return focus.select("item", F.lit(True).alias("in_focus"))
 

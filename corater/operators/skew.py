@@ -75,15 +75,13 @@ def tiled_join(first: DataFrame, second: DataFrame, key: Sequence[str], size: st
     n_strips = _shard_count(size, 2 * math.isqrt(partitions) + 2)
     tile = [*key, "_row", "_column"]
 
-    def spread(side: DataFrame, own: str, other: str, suffix: str) -> DataFrame:
+    def on_tiles(side: DataFrame, own: str, other: str, suffix: str) -> DataFrame:
         renamed = (F.col(name).alias(name + suffix) for name in side.columns if name not in (*key, size))
-        placed = side.select(
-            *key, *renamed, shard_of(member, n_strips).alias(own), _each_shard(n_strips).alias(other)
-        )
+        placed = side.select(*key, *renamed, shard_of(member, n_strips).alias(own), _each_shard(n_strips).alias(other))
         return placed.repartition(partitions, *tile)
 
-    left = spread(first, "_row", "_column", "_1")
-    right = spread(second, "_column", "_row", "_2")
+    left = on_tiles(first, "_row", "_column", "_1")
+    right = on_tiles(second, "_column", "_row", "_2")
     return left.join(right.hint("merge"), tile).drop("_row", "_column")
 
 
