@@ -56,6 +56,7 @@ def build_parser() -> argparse.ArgumentParser:
     add("model", batch.predict_from_profiles, FOLDER_PATHS, "predict with boosted trees on profile features")
     add("hybrid", batch.predict_from_both, FOLDER_PATHS, "predict with a mix of neighbours and trees")
     add("delivery", delivery.predict_from_delivery, FOLDER_PATHS, "like hybrid, with quarantine and restart")
+    add("evaluate", batch.evaluate_predictions, ("prediction_path", "truth_path", "output_path"), "measure the error")
     add("load-ratings", loading.load_ratings, LOAD_PATHS, "validate a ratings CSV into a table")
     add("load-requests", loading.load_requests, LOAD_PATHS, "validate a requests CSV into a table")
     for kind, profile in (("users", USER_PROFILE), ("businesses", BUSINESS_PROFILE)):
@@ -95,5 +96,7 @@ def _add_options(command: argparse.ArgumentParser, parameters: Mapping[str, insp
     if "layout" in parameters:
         for field in fields(batch.FolderLayout):
             option(field.name, field.default, "file name in the folder")
+    if "model_path" in parameters:
+        command.add_argument("--model-path", help="use this saved tree model instead of training one")
     if "single_file" in parameters:
         command.add_argument("--single-file", action="store_true", help="write one file; for small results only")

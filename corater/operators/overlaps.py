@@ -109,12 +109,13 @@ def measure_named_sets(pairs: DataFrame, memberships: DataFrame, *aggregates: Co
 
     ``pairs`` is read twice. Only the sets that it names are counted and shuffled.
     """
-    named = pairs.select(F.explode(F.array(*ITEM_PAIR)).alias("item")).distinct()
-    members = materialize(lookup(memberships, named, "item", "left_semi"))
-    sizes = materialize(members.groupBy("item").agg(F.count("*").alias("size")))
-    sized = pairs.join(sizes.toDF("item_1", "size_1"), "item_1", "left")
-    sized = sized.join(sizes.toDF("item_2", "size_2"), "item_2", "left").fillna(0, ["size_1", "size_2"])
-    return measure_overlap(sized, members.join(sizes, "item"), *aggregates)
+    return measure_overlap(*_sized(pairs, memberships), *aggregates)
+
+
+def common_members(pairs: DataFrame, memberships: DataFrame) -> DataFrame:
+    """Each given pair with each ``member`` of both its sets, and that member's ``value_1`` and ``value_2``."""
+    sized_pairs, cells = _sized(pairs, memberships)
+    return _walk_smaller(spread(sized_pairs), cells, "inner").select(*pairs.columns, "member", "value_1", "value_2")
 
 
 def measure_in_bulk(pairs: DataFrame, firsts: DataFrame, cells: DataFrame, **terms: Column) -> DataFrame:
@@ -215,6 +216,16 @@ def _meet(first: DataFrame, second: DataFrame, pairable: Column) -> DataFrame:
     return tiled_join(first, second, ["member"], "degree", "item").where(pairable)
 
 
+def _sized(pairs: DataFrame, memberships: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The pairs with both sizes, and the memberships of the sets that they name with theirs."""
+    named = pairs.select(F.explode(F.array(*ITEM_PAIR)).alias("item")).distinct()
+    members = materialize(lookup(memberships, named, "item", "left_semi"))
+    sizes = materialize(members.groupBy("item").agg(F.count("*").alias("size")))
+    for side in ("_1", "_2"):
+        pairs = pairs.join(sizes.toDF(f"item{side}", f"size{side}"), f"item{side}", "left")
+    return pairs.fillna(0, ["size_1", "size_2"]), members.join(sizes, "item")
+
+
 def _walk_smaller(pairs: DataFrame, cells: DataFrame, how: str = "left") -> DataFrame:
     walks = {"_walks_first": F.col("size_1") <= F.col("size_2"), "_n_steps": F.least("size_1", "size_2")}
     return _walk(pairs.withColumns(walks), cells.withColumn("_n_steps", F.col("size")), cells, how)

@@ -7,6 +7,8 @@ TRAINING = f"training AS (SELECT * FROM ratings WHERE {IS_USABLE})"
 HELD_OUT = f"held_out AS (SELECT * FROM validation_ratings WHERE {IS_USABLE})"
 EVENTS = f"feed_events AS (SELECT DISTINCT * FROM rating_feed WHERE {IS_USABLE} AND rated_at IS NOT NULL)"
 RATED = f"rated AS (SELECT DISTINCT user_id, business_id FROM ratings WHERE {HAS_IDS})"
+LATEST = f"""{TRAINING},
+latest AS (SELECT user_id, business_id, arg_max(stars, line_no) AS stars FROM training GROUP BY ALL)"""
 
 TRAINING_THEN_EVENTS = f"""{TRAINING}, {EVENTS},
 history AS (

@@ -1,6 +1,6 @@
 """The results of :mod:`corater.plans.inputs` as DuckDB SQL."""
 
-from corater.plans.common_sql import BUSINESS_PROFILES, HAS_IDS, RATED, TRAINING, USER_PROFILES
+from corater.plans.common_sql import BUSINESS_PROFILES, HAS_IDS, LATEST, RATED, TRAINING, USER_PROFILES
 
 MATRIX_CARDINALITIES = f"""
 SELECT count(*) AS n_rows, count(DISTINCT user_id) AS n_users, count(DISTINCT business_id) AS n_businesses,
@@ -33,8 +33,7 @@ FROM training GROUP BY user_id
 """
 
 BUSINESS_HISTORIES = f"""
-WITH {TRAINING},
-latest AS (SELECT user_id, business_id, arg_max(stars, line_no) AS stars FROM training GROUP BY ALL),
+WITH {LATEST},
 paged AS (
     SELECT *, (row_number() OVER (PARTITION BY business_id ORDER BY user_id) + 999) // 1000 AS page_no,
            count(*) OVER (PARTITION BY business_id) AS n_raters

@@ -89,6 +89,13 @@ def similar_pair_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_business_pairs(measured, "similarity", "n_scored", "mean_gap", "mean_abs_gap")
 
 
+def similar_pair_co_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The users behind each similar pair and their stars for both sides, to tell a duplicate from a coincidence."""
+    ratings = read_table(spark, data_dir, "ratings")
+    pairs = jaccard.similar_pairs(SetFamily.of_businesses(ratings))
+    return as_business_pairs(jaccard.co_ratings(pairs, latest_ratings(ratings)), "user_id", "stars_1", "stars_2")
+
+
 def similar_business_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of businesses that are linked, directly or through others, by similar raters."""
     return jaccard.clusters(_rater_sets(spark, data_dir)).withColumnRenamed("id", "business_id")

@@ -1,6 +1,6 @@
 """The exact results of :mod:`corater.plans.similarity` as DuckDB SQL."""
 
-from corater.plans.common_sql import HAS_IDS, RATED, TRAINING, set_overlaps
+from corater.plans.common_sql import HAS_IDS, LATEST, RATED, set_overlaps
 
 _PAIRS = f"{RATED}, {set_overlaps('pairs', 'rated')}"
 _BOTH_WAYS = """both_ways AS (
@@ -50,8 +50,7 @@ SELECT id_1 AS user_id_1, id_2 AS user_id_2, similarity FROM pairs WHERE similar
 """
 
 PAIR_AGREEMENT = f"""
-WITH {_PAIRS}, {TRAINING},
-latest AS (SELECT user_id, business_id, arg_max(stars, line_no) AS stars FROM training GROUP BY ALL)
+WITH {_PAIRS}, {LATEST}
 SELECT id_1 AS business_id_1, id_2 AS business_id_2, similarity, count(b.stars) AS n_scored,
        avg(a.stars - b.stars) AS mean_gap, avg(abs(a.stars - b.stars)) AS mean_abs_gap
 FROM pairs
@@ -60,6 +59,13 @@ LEFT JOIN latest b ON b.business_id = id_2 AND b.user_id = a.user_id
 WHERE similarity >= 0.5 GROUP BY ALL
 """
 
+PAIR_CO_RATINGS = f"""
+WITH {_PAIRS}, {LATEST}
+SELECT id_1 AS business_id_1, id_2 AS business_id_2, a.user_id, a.stars AS stars_1, b.stars AS stars_2
+FROM pairs JOIN latest a ON a.business_id = id_1 JOIN latest b ON b.business_id = id_2 AND b.user_id = a.user_id
+WHERE similarity >= 0.5
+"""
+
 BUSINESS_CLUSTERS = f"""
 WITH RECURSIVE {_PAIRS}, {_BOTH_WAYS},
 links AS MATERIALIZED (SELECT id, other FROM both_ways WHERE similarity >= 0.5),

@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 def start_session(name: str = "corater", settings: dict[str, str] | None = None) -> SparkSession:
     """A session for these jobs. Master, memory and partition counts come from ``settings`` or ``spark-submit``."""
-    return (
+    spark = (
         SparkSession.builder.appName(name)
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -21,6 +21,14 @@ def start_session(name: str = "corater", settings: dict[str, str] | None = None)
         .config(map=settings or {})
         .getOrCreate()
     )
+    if is_local(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in this one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

@@ -5,6 +5,7 @@ import gzip
 import pytest
 from pyspark.sql import functions as F
 
+from corater.operators.ratings import usable
 from corater.sources import sinks, text_files
 from tests.support import MANY_TASKS, assert_rows, csv_lines, settings
 
@@ -29,6 +30,12 @@ def test_headed_csv_is_read_by_position(spark, tmp_path):
     assert_rows(text_files.read_requests(spark, str(path)), [row[:3] for row in expected])
 
 
+def test_filters_do_not_parse_a_line_again(spark, tmp_path, capsys):
+    (tmp_path / "ratings.csv").write_text("user,business,stars\n")
+    usable(text_files.read_ratings(spark, str(tmp_path / "ratings.csv"), keep_order=False)).explain()
+    assert capsys.readouterr().out.count("from_csv") == 1
+
+
 @pytest.mark.parametrize("content", ["", "user_id,business_id\n"])
 def test_file_without_records(spark, tmp_path, content):
     (tmp_path / "requests.csv").write_text(content)

@@ -6,11 +6,13 @@ import pytest
 
 from corater import cli
 from corater.jobs import delivery, loading
+from corater.operators.tree_model import RatingModel, TreeSettings
 from corater.plans import inputs_sql
 from corater.plans.common_sql import BUSINESS_PROFILES, DELIVERED_LINES
+from corater.plans.inputs import read_profiles
 from corater.session import concurrently
 from tests.odd_tables import make_tables
-from tests.support import assert_matches_sql, assert_rows, csv_lines, run_sql
+from tests.support import assert_matches_sql, assert_rows, csv_lines, ratings_of, run_sql
 
 FILES = {
     "train.csv": [
@@ -68,6 +70,29 @@ def test_hybrid_file_is_the_mix_of_the_other_two(spark, folder):
     assert mixed == [(*a[:2], pytest.approx(0.1 * a[2] + 0.9 * b[2])) for a, b in both]
 
 
+def test_a_saved_model_is_used_instead_of_training(spark, folder, odd_dir):
+    always_two = RatingModel.fit(ratings_of(spark, [("u", "b", 2)]), read_profiles(spark, odd_dir), TreeSettings(1))
+    always_two.save(spark, f"{folder}/saved")
+    options = "--model-path", folder / "saved"
+
+    run("hybrid", folder, folder / "requests.csv", folder / "hybrid", *options, "--cf-weight", 0.5)
+    (folder / "train.csv").unlink()
+    run("model", folder, folder / "requests.csv", folder / "model", *options)
+
+    assert predictions_in(folder / "model") == [(*row[:2], 2.0) for row in FROM_NEIGHBOURS]
+    assert predictions_in(folder / "hybrid") == [(*row[:2], row[2] / 2 + 1) for row in FROM_NEIGHBOURS]
+
+
+def test_evaluation_counts_each_true_rating_once(spark, tmp_path):
+    (tmp_path / "guess.csv").write_text("user_id, business_id, prediction\nu,a,4\nu,a,4\nu,b,1\nu,c,NaN\nv,a,3\n")
+    (tmp_path / "truth.csv").write_text("user,business,stars\nu,a,4\nu,b,3\nu,c,5\nu,d,5\nv,a,\n")
+    run("evaluate", tmp_path / "guess.csv", tmp_path / "truth.csv", tmp_path / "report")
+    assert csv_lines(tmp_path / "report") == [
+        "n,n_unanswered,rmse,mae,n_off_by_1,n_off_by_2,n_off_by_3,n_off_by_4",
+        f"2,2,{2**0.5},1.0,1,1,0,0",
+    ]
+
+
 @pytest.mark.parametrize("command", ["model", "hybrid", "delivery"])
 def test_a_missing_file_fails_before_anything_is_written(spark, folder, command):
     (folder / "user.json").unlink()
@@ -92,7 +117,7 @@ def test_delivery_resumes_without_redoing_stages(spark, folder, monkeypatch):
     assert not (folder / "out").exists()
 
     monkeypatch.setattr(loading, "read_lines", stop)
-    monkeypatch.setattr(delivery.RatingModel, "fit", stop)
+    monkeypatch.setattr(RatingModel, "fit", stop)
     run(*arguments)
 
     assert predictions_in(folder / "out") == FROM_NEIGHBOURS
