@@ -58,6 +58,13 @@ def test_predictions_are_written_in_request_order_across_parts(spark, tmp_path):
     assert (tmp_path / "one.csv").read_text().splitlines() == expected
 
 
+def test_awkward_ids_survive_a_prediction_file(spark, tmp_path):
+    rows = [(1, " u", "b ", 1 / 3), (2, "", None, -1e-7), (3, 'say "hi", twice', "é", 4.0)]
+    predictions = spark.createDataFrame(rows, "line_no long, user_id string, business_id string, prediction double")
+    sinks.write_predictions(predictions, str(tmp_path / "out"))
+    assert_rows(text_files.read_predictions(spark, str(tmp_path / "out")), [row[1:] for row in rows])
+
+
 def test_a_rerun_replaces_the_output_and_keeps_the_old_one_aside(spark, tmp_path):
     sinks.write_table(spark.range(3), str(tmp_path / "table"))
     assert sinks.write_table(spark.range(5), str(tmp_path / "table")).count() == 5

@@ -52,6 +52,12 @@ def test_worked_case_asked_twice(predictions, name):
     assert answers == [(segment, pytest.approx(expected))] * 2
 
 
+def test_precomputed_correlations_give_the_same_neighbours(spark, odd_dir, as_if_huge):
+    predictor = ItemCF.fit(read_table(spark, odd_dir, "ratings")).with_all_correlations()
+    neighbours = predictor.explain(read_table(spark, odd_dir, "rating_requests"))
+    assert_matches_sql(neighbours, odd_dir, neighbours_sql.TOP_NEIGHBOURS)
+
+
 def folder_of(tmp_path, ratings, requests) -> str:
     tables = {"ratings": ratings, "rating_requests": requests}
     return write_tables(tmp_path, {name: [(n, *row) for n, row in enumerate(rows)] for name, rows in tables.items()})
