@@ -1,6 +1,7 @@
 """The Parquet tables of a data folder, and their schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from corater.sources import filesystem
 
@@ -31,9 +32,16 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int = BYTES_PER_BATCH
 ) -> DataFrame:
     """Read a table as a stream of its files, cutting a backlog into batches of about the given size."""
-    path = filesystem.join(data_dir, f"{name}.parquet")
+    return stream_files(spark, filesystem.join(data_dir, f"{name}.parquet"), SCHEMAS[name], bytes_per_batch)
+
+
+def stream_files(
+    spark: SparkSession, path: str, schema: StructType | str, bytes_per_batch: int = BYTES_PER_BATCH
+) -> DataFrame:
+    """Read one Parquet file, or a folder that more of them may arrive in, as a stream."""
     filesystem.require_files(spark, path)
     if not filesystem.is_folder(spark, path):
         # The file source takes a folder or a pattern, so a single file is named by a pattern.
-        path = filesystem.join(data_dir, f"{{{name}.parquet}}")
-    return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", bytes_per_batch).parquet(path)
+        folder, slash, name = path.rpartition("/")
+        path = f"{folder}{slash}{{{name}}}"
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch).parquet(path)

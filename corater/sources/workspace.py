@@ -46,13 +46,18 @@ def output_folder(spark: SparkSession, output_dir: str | None, name: str) -> str
     return filesystem.join(output_dir, name) if output_dir else new_folder(spark, name)
 
 
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path that is cleared when the enclosing :func:`scratch_scope` ends, or else the application."""
+    return filesystem.join(_scope.get() or _scratch_of_application(spark), uuid.uuid4().hex)
+
+
 def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once, cutting their lineage, and read them back in ``reader`` or their own session.
 
     The table lasts until the enclosing :func:`scratch_scope` ends, or else until the application does.
     """
     spark = reader or rows.sparkSession
-    path = filesystem.join(_scope.get() or _scratch_of_application(spark), uuid.uuid4().hex)
+    path = scratch_path(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -26,6 +26,8 @@ class StreamJob(ABC):
     that number, so the writes that had finished are skipped and the others are made.
     """
 
+    output_mode = "append"
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
@@ -34,9 +36,9 @@ class StreamJob(ABC):
         """Start consuming: a batch at each interval, like ``'1 minute'``, or else until the backlog is done."""
         self.set_up()
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.prepare(stream).writeStream.foreachBatch(self._handle).trigger(**trigger)
+        writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(self._handle)
         with _state_defaults(stream.sparkSession):
-            return writer.option("checkpointLocation", self.path("checkpoint")).start()
+            return writer.trigger(**trigger).option("checkpointLocation", self.path("checkpoint")).start()
 
     def drain(self, stream: DataFrame) -> DataFrame:
         """Consume all that the stream holds now and return the result."""
