@@ -1,4 +1,8 @@
-"""Isolation forests (Liu, Ting and Zhou, ICDM 2008): unusual points are cut off by few random splits."""
+"""Isolation forests (Liu, Ting and Zhou, ICDM 2008): unusual points are cut off by few random splits.
+
+A split picks its feature in proportion to the feature's range (Guha et al., ICML 2016), so that a tiny deviation in
+a feature that hardly varies does not isolate a point. The features should therefore be on one scale.
+"""
 
 from dataclasses import dataclass
 
@@ -45,12 +49,12 @@ class IsolationForest:
 
     def _split(self, tree: int, node: int, points: np.ndarray, random: np.random.Generator) -> None:
         width, depth = self.features.shape[1], node.bit_length() - 1
-        varying = np.flatnonzero(np.ptp(points, axis=0)) if len(points) else ()
-        if node >= width or not len(varying):
+        ranges = np.ptp(points, axis=0) if len(points) else np.zeros(1)
+        if node >= width or not ranges.any():
             leaf = node << (width.bit_length() - 1 - depth)
             self.path_lengths[tree, leaf - width] = depth + expected_path_length(len(points))
             return
-        feature = self.features[tree, node] = varying[random.integers(len(varying))]
+        feature = self.features[tree, node] = random.choice(len(ranges), p=ranges / ranges.sum())
         values = points[:, feature]
         threshold = self.thresholds[tree, node] = random.uniform(values.min(), values.max())
         self._split(tree, 2 * node, points[values < threshold], random)

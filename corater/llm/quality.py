@@ -43,15 +43,16 @@ class ForestSettings:
     """How the forest is grown and where its threshold is put.
 
     The trees draw their points from at most ``sample_rows`` documents: labelled ones, topped up with others if there
-    are too few. Dropping a good document costs ``drop_cost`` times as much as keeping a bad one. Without labels of
-    both kinds, the threshold is ``default_threshold``.
+    are too few. Trees are small because junk comes in families, whose members would hide one another in a large one.
+    Dropping a good document costs ``drop_cost`` times as much as keeping a bad one. Without labels of both kinds,
+    the threshold is ``default_threshold``.
     """
 
-    n_trees: int = 200
-    rows_per_tree: int = 128
-    sample_rows: int = 20_000
-    drop_cost: float = 2.0
-    default_threshold: float = 0.7
+    n_trees: int = 400
+    rows_per_tree: int = 24
+    sample_rows: int = 10_000
+    drop_cost: float = 3.0
+    default_threshold: float = 0.67
     seed: int = 0
 
 
@@ -74,9 +75,7 @@ def judge_quality(
         verdicts = labels.groupBy("doc_id").agg((F.min("quality") > 0).alias("good"))
         passing = materialize(passing.join(materialize(verdicts), "doc_id", "left"))
 
-    draw = F.col("good").isNull(), F.xxhash64(F.lit(settings.seed), "doc_id", "features")
-    sample = passing.orderBy(*draw).limit(settings.sample_rows).select("features").collect()
-    points = np.array([row.features for row in sample])
+    points = _draw_points(passing, settings)
     score = _scorer(IsolationForest.grow(points, settings.n_trees, settings.rows_per_tree, settings.seed))
     threshold = _calibrate(passing.where(F.col("good").isNotNull()).withColumn("score", score), settings)
     return (
@@ -100,9 +99,9 @@ def rule_statistics(docs: DataFrame) -> DataFrame:
 
 
 def _features() -> Column:
-    """Rates rather than counts, since a text is no worse for being long."""
+    """Shares between 0 and 1 rather than counts, since a text is no worse for being long."""
     rates = [
-        ("word_chars", "n_words"),
+        ("n_words", "word_chars"),
         ("n_symbols", "word_chars"),
         ("n_capitals", "word_chars"),
         ("n_punctuation", "word_chars"),
@@ -114,6 +113,15 @@ def _features() -> Column:
     return F.array(*(F.col(part) / F.greatest(whole, F.lit(1)) for part, whole in rates))
 
 
+def _draw_points(passing: DataFrame, settings: ForestSettings) -> np.ndarray:
+    """The rows of least seeded hash, labelled ones first. Tasks send only those that have a chance."""
+    unlabelled, draw = F.col("good").isNull(), F.xxhash64(F.lit(settings.seed), "doc_id", "features") / 2.0**64 + 0.5
+    n_labelled, n_unlabelled = passing.agg(F.count("good"), F.count_if(unlabelled)).first()
+    hopeful = passing.where(draw * F.when(unlabelled, n_unlabelled).otherwise(n_labelled) <= 2 * settings.sample_rows)
+    sample = hopeful.orderBy(unlabelled, draw).limit(settings.sample_rows).select("features").collect()
+    return np.array([row.features for row in sample])
+
+
 def _scorer(forest: IsolationForest) -> Column:
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
