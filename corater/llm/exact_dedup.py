@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corater.llm.decisions import join_decisions
 from corater.llm.expressions import WHITE_SPACE, or_empty
 from corater.operators.skew import lookup
 from corater.sources.dataset import BYTES_PER_BATCH, stream_files
@@ -19,9 +20,6 @@ from corater.sources.stored_tables import AppendTable
 from corater.sources.workspace import materialize, scratch_path
 from corater.streaming.job import StreamJob
 
-# Up to this many hashes of places, 8 bytes each, are broadcast so that only the texts wanted are shuffled.
-BROADCAST_PLACES = 2_000_000
-
 _SIGHTING = "doc_id bigint, n_code_points int, digest string, place struct<file: string, row: bigint>, seen_at bigint"
 
 
@@ -99,8 +97,9 @@ class ExactDeduplicator(StreamJob):
         )
         sightings = materialize(batch.where(F.col("first").isNull()).drop("first").join(state, "digest"))
         hits = sightings.where(F.col("place") != F.col("first_place")).select("place", "first_place")
-        wanted = hits.select(F.explode(F.array("place", "first_place")).alias("place")).distinct()
-        texts = materialize(self._fetch(wanted).select("place", without_white_space("document.text").alias("variant")))
+        wanted = materialize(hits.select(F.explode(F.array("place", "first_place")).alias("place")).distinct())
+        fetched = join_decisions(self._files_of(wanted), wanted, "place", "left_semi")
+        texts = materialize(fetched.select("place", without_white_space("document.text").alias("variant")))
         variants = (
             hits.join(texts, "place")
             .join(texts.toDF("first_place", "first_text"), "first_place")
@@ -128,22 +127,19 @@ class ExactDeduplicator(StreamJob):
 
     def kept_documents(self) -> DataFrame:
         """The documents that are kept, with all the columns of their files."""
-        return self._fetch(self.result().where("kept").select("place")).select("document.*")
+        verdicts = materialize(self.result().select("place", "kept"))
+        dropped = verdicts.where(~F.col("kept")).select("place")
+        return join_decisions(self._files_of(verdicts), dropped, "place", "left_anti").select("document.*")
 
     def _documents(self) -> DataFrame:
         return self.spark.read.parquet(self.source)
 
-    def _fetch(self, places: DataFrame) -> DataFrame:
-        """``place, document`` for distinct places. Only the files that hold one are read."""
-        places, documents = materialize(places), self._documents()
-        per_file = dict(places.groupBy("place.file").count().collect())
-        found = documents.where(_file(documents).isin(list(per_file))).select(
+    def _files_of(self, places: DataFrame) -> DataFrame:
+        """``place, document`` for all rows of the files that hold one of the places. No other file is read."""
+        documents, files = self._documents(), [file for (file,) in places.select("place.file").distinct().collect()]
+        return documents.where(_file(documents).isin(files)).select(
             _place(documents).alias("place"), F.struct(*documents).alias("document")
         )
-        if sum(per_file.values()) <= BROADCAST_PLACES:
-            hashes = F.broadcast(places.select(F.xxhash64("place").alias("wanted")))
-            found = found.join(hashes, F.xxhash64("place") == F.col("wanted"), "left_semi")
-        return found.join(places.hint("shuffle_hash"), "place", "left_semi")
 
 
 def _place(documents: DataFrame) -> Column:

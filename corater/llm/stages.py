@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corater.llm import language_id, mixing, packing, simhash
+from corater.llm.decisions import join_decisions
 from corater.llm.exact_dedup import ExactDeduplicator
 from corater.llm.tables import DOCUMENT_COLUMNS
 from corater.sources.workspace import materialize
@@ -67,9 +68,10 @@ def _take(docs: DataFrame, decisions: DataFrame, most: int | None = None) -> Dat
     changes = materialize(plan.where(F.col("wanted") != F.col("n")))
     rows = docs.select(*DOCUMENT_COLUMNS).withColumn("key", _key())
     each = F.coalesce(F.expr("wanted DIV n"), F.lit(1))
-    taken = rows.join(changes.hint("shuffle_hash"), "key", "left").select(*DOCUMENT_COLUMNS, each.alias("copies"))
+    taken = join_decisions(rows, changes, "key", "left").select(*DOCUMENT_COLUMNS, each.alias("copies"))
+    # Identical rows cannot be told apart, so copies that do not divide evenly among them come from one more row.
     uneven = changes.select("key", (F.col("wanted") % F.col("n")).alias("copies")).where(F.col("copies") > 0)
     if not uneven.isEmpty():
-        taken = taken.union(rows.join(uneven, "key").select(*taken.columns).distinct())
+        taken = taken.union(join_decisions(rows, uneven, "key", "inner").select(*taken.columns).distinct())
     repeats = F.explode(F.array_repeat(F.lit(True), F.col("copies").cast("int")))
     return taken.withColumn("repeat", repeats).select(*DOCUMENT_COLUMNS)

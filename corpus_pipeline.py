@@ -1,9 +1,12 @@
 """From raw documents to packed training sequences. Each stage's result is written out before the next reads it."""
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from corater.llm import stages
 from corater.llm.tables import read_table
+from corater.session import start_session
 from corater.sources import filesystem
 from corater.sources.sinks import write_table
 from corater.sources.workspace import scratch_path, scratch_scope
@@ -32,3 +35,16 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
                 write_table(stage(spark, docs, sf_dir), path)
         docs = spark.read.parquet(path)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line or ``spark-submit``."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output_dir", help="gets a table for each stage")
+    arguments = parser.parse_args()
+    run(start_session("corpus-pipeline"), arguments.data_dir, arguments.output_dir)
+
+
+if __name__ == "__main__":
+    main()
