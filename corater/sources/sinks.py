@@ -18,20 +18,23 @@ def publish(spark: SparkSession, path: str, write: Callable[[str], str | None])
     """Have ``write`` fill a new folder beside ``path``, then rename that folder into place.
 
     ``write`` may return one file in the folder, to publish that file alone. An earlier output is not deleted
-    but kept under ``<path>.superseded``, from where it can be restored or cleared.
+    but kept under ``<path>.superseded``, from where it can be restored or cleared. It is put back if the new one
+    cannot take its place; only a process that dies between the two renames leaves the path empty.
     """
     path = path.rstrip("/")
     require_replaceable(spark, path)
     run = f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
-    staging = f"{path}.writing-{run}"
+    staging, aside = f"{path}.writing-{run}", filesystem.join(f"{path}.superseded", run)
     system, location = filesystem.locate(spark, staging)
     try:
         written = write(staging) or staging
         system.createNewFile(filesystem.locate(spark, filesystem.join(staging, filesystem.SUCCESS_MARKER))[1])
         if filesystem.exists(spark, path):
-            filesystem.move(spark, path, filesystem.join(f"{path}.superseded", run))
+            filesystem.move(spark, path, aside)
         filesystem.move(spark, written, path)
     finally:
+        if not filesystem.exists(spark, path) and filesystem.exists(spark, aside):
+            filesystem.move(spark, aside, path)
         system.delete(location, True)
 
 

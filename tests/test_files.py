@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from corater.operators.ratings import usable
-from corater.sources import sinks, text_files
-from tests.support import MANY_TASKS, assert_rows, csv_lines, settings
+from corater.sources import filesystem, sinks, text_files
+from tests.support import MANY_TASKS, assert_rows, csv_lines, rows_of, settings
 
 
 def test_lines_are_numbered_across_files_and_splits(spark, tmp_path):
@@ -19,13 +19,15 @@ def test_lines_are_numbered_across_files_and_splits(spark, tmp_path):
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "3000", "spark.sql.files.openCostInBytes": "0"}):
         assert text_files.read_header(spark, str(tmp_path)) == "line 1"
         assert_rows(text_files.read_lines(spark, str(tmp_path), lambda rows: rows), list(enumerate(lines, 1)))
+        assert [row.user_id for row in sorted(text_files.read_ratings(spark, str(tmp_path)).collect())] == lines[1:]
 
 
 def test_headed_csv_is_read_by_position(spark, tmp_path):
     path = tmp_path / "ratings.csv"
     path.write_text('who,what,how\n u1,b1,4.0 \r\n\nwho,what,how\n"u,""2"" "," b2",3,extra\n,b3,n/a\n"",b4\n')
-    expected = [(2, "u1", "b1", 4.0), (5, 'u,"2" ', " b2", 3.0), (6, None, "b3", None), (7, "", "b4", None)]
-    assert_rows(text_files.read_ratings(spark, str(path)), expected)
+    expected = [(2, " u1", "b1", 4.0), (5, 'u,"2" ', " b2", 3.0), (6, None, "b3", None), (7, "", "b4", None)]
+    in_order = text_files.read_ratings(spark, str(path)).orderBy("line_no").drop("line_no")
+    assert rows_of(in_order) == [row[1:] for row in expected]
     assert_rows(text_files.read_ratings(spark, str(path), keep_order=False), [row[1:] for row in expected])
     assert_rows(text_files.read_requests(spark, str(path)), [row[:3] for row in expected])
 
@@ -84,6 +86,21 @@ def test_a_failed_write_leaves_the_old_output_and_nothing_else(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "table")).count() == 3
 
 
+def test_the_old_output_comes_back_if_the_new_one_cannot_be_renamed(spark, tmp_path):
+    sinks.write_table(spark.range(3), str(tmp_path / "table"))
+    move = filesystem.move
+
+    def refuse_new_output(session, source, target):
+        if ".writing-" in source:
+            raise OSError
+        move(session, source, target)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(filesystem, "move", refuse_new_output)
+        sinks.write_table(spark.range(9), str(tmp_path / "table"))
+    assert spark.read.parquet(str(tmp_path / "table")).count() == 3
+
+
 def test_a_folder_of_other_files_is_not_replaced(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep")
     with pytest.raises(FileExistsError):

@@ -70,6 +70,14 @@ def test_hybrid_file_is_the_mix_of_the_other_two(spark, folder):
     assert mixed == [(*a[:2], pytest.approx(0.1 * a[2] + 0.9 * b[2])) for a, b in both]
 
 
+def test_unquoted_ids_keep_their_white_space(spark, tmp_path):
+    (tmp_path / "train.csv").write_bytes(b"user,business,stars\r\n u1,b1,1\r\nu1,b2,5\r\nu2,b2 ,2\r\n")
+    (tmp_path / "requests.csv").write_bytes(b"user,business\r\n u1,new\r\nu1,new\r\nnew,b2 \r\nnew,b2")
+    run("item-cf", tmp_path / "train.csv", tmp_path / "requests.csv", tmp_path / "out")
+    expected = [(" u1", "new", 1.0), ("u1", "new", 5.0), ("new", "b2 ", 2.0), ("new", "b2", 5.0)]
+    assert predictions_in(tmp_path / "out") == expected
+
+
 def test_a_saved_model_is_used_instead_of_training(spark, folder, odd_dir):
     always_two = RatingModel.fit(ratings_of(spark, [("u", "b", 2)]), read_profiles(spark, odd_dir), TreeSettings(1))
     always_two.save(spark, f"{folder}/saved")
