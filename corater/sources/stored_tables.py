@@ -1,12 +1,13 @@
 """Parquet tables that take repeated batches of changes and survive a stop at any point.
 
 Each batch is written to a numbered subfolder of its own and counts only once Spark has marked that folder
-finished. A batch may carry a label; a label that has been written is skipped, which makes replays harmless.
-A table expects one writer at a time.
+finished. A batch may carry a label; one of the latest labels is skipped if it comes again, which makes replays
+harmless. A table expects one writer at a time.
 """
 
 import re
 from collections.abc import Sequence
+from itertools import count, islice
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,9 +18,10 @@ from corater.sources import filesystem
 from corater.sources.workspace import materialize
 
 CHANGES_PER_SNAPSHOT = 8
+PARTS_PER_BUNDLE = 8
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
-_FOLDER_NAME = re.compile(r"(\d{10})-(rows|changes)-(.*)")
+_FOLDER_NAME = re.compile(r"(\d{10})-(rows|changes|bundle)-(.*)")
 
 
 class _Part(NamedTuple):
@@ -36,6 +38,16 @@ class _StoredTable:
         self.schema = schema
         self._fields = StructType.fromDDL(schema).fields
         self.columns = [field.name for field in self._fields]
+        self._own_paths: set[str] = set()
+
+    def create(self, rows: DataFrame, label: str | None = None) -> None:
+        """Write the first batch. A table that exists is left as it is."""
+        if not self.exists():
+            self._write(rows.select(*self.columns), "rows", label)
+
+    def as_created(self) -> DataFrame:
+        """The first batch, which is kept whatever follows."""
+        return self._read_rows(self._first_part())
 
     def exists(self) -> bool:
         """Whether any batch has been written to the end."""
@@ -49,19 +61,32 @@ class _StoredTable:
         names = (_FOLDER_NAME.fullmatch(name) for name in filesystem.list_names(self.spark, self.path))
         return [_Part(int(m[1]), m[2], m[3], filesystem.join(self.path, m[0])) for m in names if m]
 
+    def _first_part(self) -> list[_Part]:
+        return list(islice(filter(self._is_finished, self._parts()), 1))
+
     def _is_finished(self, part: _Part) -> bool:
         return filesystem.exists(self.spark, filesystem.join(part.path, filesystem.SUCCESS_MARKER))
 
-    def _write(self, rows: DataFrame, kind: str, label: str | None) -> str:
+    def _write(self, rows: DataFrame, kind: str, label: str | None) -> None:
         number = max((part.number for part in self._parts()), default=0) + 1
         path = filesystem.join(self.path, f"{number:010d}-{kind}-{label or ''}")
         if kind == "changes":
             rows = rows.withColumn("_number", F.lit(number))
         rows.write.options(**MARK_SUCCESS).parquet(path)
-        return path
+        self._own_paths.add(path)
+
+    def _drop_own_parts_except(self, live: Sequence[_Part]) -> None:
+        """Free what this writer wrote and has since replaced.
+
+        Called before the next replacement is written, so the last generation stays for readers in flight.
+        """
+        for path in self._own_paths - {part.path for part in (*self._first_part(), *live)}:
+            system, location = filesystem.locate(self.spark, path)
+            system.delete(location, True)
+            self._own_paths.remove(path)
 
     def _read_rows(self, parts: Sequence[_Part]) -> DataFrame:
-        paths = [part.path for part in parts if part.kind == "rows"]
+        paths = [part.path for part in parts if part.kind != "changes"]
         if paths:
             return self.spark.read.schema(self.schema).parquet(*paths)
         nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self._fields)
@@ -69,16 +94,49 @@ class _StoredTable:
 
 
 class AppendTable(_StoredTable):
-    """A table that only grows."""
+    """A table that only grows.
+
+    Every ``PARTS_PER_BUNDLE`` batches are rewritten as one bundle, as many bundles as a larger one, and so on.
+    So the folders to read, and the times that a row is rewritten, grow with the logarithm of the number of batches.
+    """
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add a batch of rows, unless its label has been written already."""
         if not self.has(label):
+            self._bundle()
             self._write(rows.select(*self.columns), "rows", label)
 
     def read(self) -> DataFrame:
         """The rows of all batches finished so far."""
-        return self._read_rows([part for part in self._parts() if self._is_finished(part)])
+        return self._read_rows(self._live_parts())
+
+    def _live_parts(self) -> list[_Part]:
+        """The finished parts that no later bundle covers."""
+        live: list[_Part] = []
+        for part in reversed(self._parts()):
+            if (not live or part.number < _first_covered(live[0])) and self._is_finished(part):
+                live.insert(0, part)
+        return live
+
+    def _bundle(self) -> None:
+        live = self._live_parts()
+        start = len(live)
+        for level in count():
+            peers = [part for part in live[:start] if _level(part) <= level]
+            if len(peers) + (start < len(live)) < PARTS_PER_BUNDLE:
+                break
+            start -= len(peers)
+        if live[start:]:
+            self._drop_own_parts_except(live)
+            self._write(self._read_rows(live[start:]), "bundle", f"{_first_covered(live[start])}.{level}")
+
+
+def _first_covered(part: _Part) -> int:
+    return int(part.label.split(".")[0]) if part.kind == "bundle" else part.number
+
+
+def _level(part: _Part) -> int:
+    return int(part.label.split(".")[1]) if part.kind == "bundle" else 0
 
 
 class KeyedTable(_StoredTable):
@@ -91,12 +149,6 @@ class KeyedTable(_StoredTable):
     def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]):
         super().__init__(spark, path, schema)
         self.key = list(key)
-        self._own_paths: list[str] = []
-
-    def create(self, rows: DataFrame, label: str | None = None) -> None:
-        """Write the first snapshot. A table that exists is left as it is."""
-        if not self.exists():
-            self._own_paths.append(self._write(rows.select(*self.columns), "rows", label))
 
     def merge(self, upserts: DataFrame, deletes: DataFrame | None = None, label: str | None = None) -> None:
         """Insert or replace ``upserts`` and remove the keys in ``deletes``, all at once. No key may repeat."""
@@ -109,11 +161,11 @@ class KeyedTable(_StoredTable):
         if deletes is not None:
             removals = deletes.select(*self.key, F.lit(True).alias("_deleted"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        self._own_paths.append(self._write(changes, "changes", label))
+        self._write(changes, "changes", label)
         live = self._live_parts()
         if len(live) > CHANGES_PER_SNAPSHOT:
-            self._own_paths.append(self._write(self.read(), "rows", None))
-            self._drop_own_parts_before(live[0])
+            self._drop_own_parts_except(live)
+            self._write(self.read(), "rows", None)
 
     def replace(self, stale: DataFrame, fresh: DataFrame, label: str | None = None) -> None:
         """Put the recomputed rows ``fresh`` in place of the stored rows ``stale``, writing only the differences."""
@@ -148,10 +200,3 @@ class KeyedTable(_StoredTable):
                 if part.kind == "rows":
                     break
         return live
-
-    def _drop_own_parts_before(self, previous_snapshot: _Part) -> None:
-        """Free what this writer wrote two snapshots ago; the last generation stays for readers in flight."""
-        for path in [path for path in self._own_paths if path < previous_snapshot.path]:
-            system, location = filesystem.locate(self.spark, path)
-            system.delete(location, True)
-            self._own_paths.remove(path)

@@ -26,6 +26,21 @@ def test_a_replayed_batch_is_appended_once(spark, tmp_path):
     assert_rows(table.read(), [(0, 5), (0, 6)])
 
 
+def test_appended_batches_are_bundled_and_the_first_is_kept(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_tables, "PARTS_PER_BUNDLE", 3)
+    table = AppendTable(spark, str(tmp_path), SCHEMA)
+    for step in range(20):
+        earlier = table.read()
+        for _ in range(2):
+            table.append(rows(spark, step, step + 1, 0), f"batch{step}")
+        assert earlier.count() == step
+        assert len({Path(file).parent for file in table.read().inputFiles()}) <= 6
+
+    assert_rows(table.read(), [(step, 0) for step in range(20)])
+    assert_rows(table.as_created(), [(0, 0)])
+    assert len(list(tmp_path.iterdir())) <= 10
+
+
 def test_an_unfinished_batch_is_invisible_and_can_be_written_again(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["id"])
     table.merge(rows(spark, 0, 2, 1), label="first")
