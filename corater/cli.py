@@ -56,6 +56,7 @@ def build_parser() -> argparse.ArgumentParser:
     add("model", batch.predict_from_profiles, FOLDER_PATHS, "predict with boosted trees on profile features")
     add("hybrid", batch.predict_from_both, FOLDER_PATHS, "predict with a mix of neighbours and trees")
     add("delivery", delivery.predict_from_delivery, FOLDER_PATHS, "like hybrid, with quarantine and restart")
+    add("recommend", batch.shortlist_and_rank, ("folder", "output_path"), "write each user's ten best businesses")
     add("evaluate", batch.evaluate_predictions, ("prediction_path", "truth_path", "output_path"), "measure the error")
     add("load-ratings", loading.load_ratings, LOAD_PATHS, "validate a ratings CSV into a table")
     add("load-requests", loading.load_requests, LOAD_PATHS, "validate a requests CSV into a table")

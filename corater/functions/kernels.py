@@ -1,13 +1,21 @@
 """NumPy routines that run inside tasks, each on one partition or one batch of rows."""
 
 import sys
+from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 from pyspark import cloudpickle
 
 # Shipped with the tasks that use them, so that executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# The most entries of a rows-by-columns matrix that a routine holds at once.
+MATRIX_ENTRIES = 2**20
+
+Triple = tuple[np.ndarray, np.ndarray, np.ndarray]
+Sides = tuple[np.ndarray, np.ndarray]
+
 
 def least_reachable(n_nodes: int, tails: np.ndarray, heads: np.ndarray) -> np.ndarray:
     """For nodes numbered from 0, the least node that each is connected to by the given edges."""
@@ -20,14 +28,75 @@ def least_reachable(n_nodes: int, tails: np.ndarray, heads: np.ndarray) -> np.nd
     return label
 
 
-def closest_in_block(vectors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, other row and dot product of each row's ``k`` largest dot products with the other rows."""
-    k = min(k, len(vectors) - 1)
-    products = vectors @ vectors.T
-    np.fill_diagonal(products, -np.inf)
-    others = np.argpartition(-products, k, axis=1)[:, :k].ravel()
-    rows = np.repeat(np.arange(len(vectors)), k)
-    return rows, others, products[rows, others]
+def peel(degrees: np.ndarray, tails: np.ndarray, heads: np.ndarray, k: int) -> np.ndarray:
+    """Which nodes fall below ``k`` as others fall, going by the given part of their distinct edges."""
+    degrees, tails, heads = degrees.copy(), np.r_[tails, heads], np.r_[heads, tails]
+    n_arcs = np.bincount(tails, minlength=len(degrees))
+    neighbours, ends = heads[np.argsort(tails)], np.cumsum(n_arcs)
+    falling = np.flatnonzero(degrees < k)
+    while len(falling):
+        counts = n_arcs[falling]
+        hit = neighbours[np.arange(counts.sum()) + np.repeat(ends[falling] - np.cumsum(counts), counts)]
+        standing, losses = np.unique(hit[degrees[hit] >= k], return_counts=True)
+        degrees[standing] -= losses
+        falling = standing[degrees[standing] < k]
+    return degrees < k
+
+
+def largest_products(queries: np.ndarray, targets: np.ndarray, k: int) -> Triple:
+    """Query, target and value of each query's ``k`` largest dot products."""
+    return _best_of(((rows, queries[rows] @ targets.T) for rows in _row_blocks(len(queries), len(targets))), k)
+
+
+def best_correlated(first: np.ndarray, second: np.ndarray, skipped: Sides, min_common: int, k: int) -> Triple:
+    """Row, other row and value of each row's ``k`` largest correlations, over the columns where neither is NaN.
+
+    The value is 0 for ``skipped`` pairs and for those with too few columns in common or without variation.
+    """
+    has_x, has_y = ((~np.isnan(side)).astype(float) for side in (first, second))
+    x, y = np.nan_to_num(first), np.nan_to_num(second)
+    squares = y * y
+
+    def correlate(rows: slice) -> np.ndarray:
+        scale = np.sqrt(((x[rows] * x[rows]) @ has_y.T) * (has_x[rows] @ squares.T))
+        scale[(scale == 0) | (has_x[rows] @ has_y.T < min_common)] = np.inf
+        here = (skipped[0] >= rows.start) & (skipped[0] < rows.stop)
+        scale[skipped[0][here] - rows.start, skipped[1][here]] = np.inf
+        return x[rows] @ y.T / scale
+
+    return _best_of(((rows, correlate(rows)) for rows in _row_blocks(len(x), len(y))), k)
+
+
+def count_band_sharers(masks: Sides, copies: Sides, same_sets: bool, n_bands: int, band_size: int) -> int:
+    """How many pairs of owners, one from each side, have the same winners throughout a band.
+
+    ``masks[side][set, member]`` has a bit for each position that the member wins; other winners match nothing.
+    """
+    n_first, stacked = len(masks[0]), np.vstack(masks)
+    names = np.arange(1, stacked.shape[1] + 1)
+    winners = np.stack([(stacked >> position & 1) @ names for position in range(n_bands * band_size)], axis=1)
+    bands = np.split(winners, n_bands, axis=1)
+    buckets = np.stack([(np.unique(band, axis=0, return_inverse=True)[1] + 1) * band.all(axis=1) for band in bands])
+    first, second = np.split(buckets.astype(np.int32), [n_first], axis=1)
+    weights, other_weights = copies[0][first.any(axis=0)], copies[1][second.any(axis=0)]
+    first, second = first.compress(first.any(axis=0), axis=1), second.compress(second.any(axis=0), axis=1)
+    second[second == 0] = -1
+    total = 0
+    for rows in _row_blocks(len(weights), len(other_weights)):
+        shared = np.zeros((len(weights[rows]), len(other_weights)), bool)
+        for ours, theirs in zip(first, second, strict=True):
+            shared |= ours[rows, None] == theirs
+        total += int(weights[rows] @ (shared @ other_weights))
+    return (total - int(weights.sum())) // 2 if same_sets else total
+
+
+def dense_rows(first: pd.DataFrame, second: pd.DataFrame, absent: float = np.nan) -> Sides:
+    """Two frames of lists ``members`` and ``values`` as matrices with the same column for each member."""
+    both = pd.concat([first, second])
+    members, columns = np.unique(np.concatenate(both["members"].tolist()), return_inverse=True)
+    matrix = np.full((len(both), len(members)), absent)
+    matrix[np.repeat(np.arange(len(both)), both["members"].map(len)), columns] = np.concatenate(both["values"].tolist())
+    return matrix[: len(first)], matrix[len(first) :]
 
 
 def sum_leaf_credits(points: np.ndarray, lower: np.ndarray, upper: np.ndarray, credit: np.ndarray) -> np.ndarray:
@@ -37,3 +106,20 @@ def sum_leaf_credits(points: np.ndarray, lower: np.ndarray, upper: np.ndarray, c
     for leaf, by_pattern in enumerate(credit):
         total += by_pattern[((points > lower[leaf]) & (points <= upper[leaf])) @ bits]
     return total
+
+
+def _row_blocks(n_rows: int, n_columns: int) -> Iterator[slice]:
+    height = max(1, MATRIX_ENTRIES // max(1, n_columns))
+    return (slice(start, start + height) for start in range(0, n_rows, height))
+
+
+def _best_of(blocks: Iterator[tuple[slice, np.ndarray]], k: int) -> Triple:
+    """The ``k`` largest scores of each row, compared at nine decimals, ties to the first column."""
+    found = []
+    for rows, scores in blocks:
+        height, width = scores.shape
+        order = np.arange(width) - np.rint(scores * 1e9).astype(np.int64) * width
+        columns = np.argpartition(order, min(k, width) - 1, axis=1)[:, :k]
+        best = np.take_along_axis(scores, columns, axis=1)
+        found.append((np.repeat(rows.start + np.arange(height), best.shape[1]), columns.ravel(), best.ravel()))
+    return tuple(map(np.concatenate, zip(*found, strict=True)))

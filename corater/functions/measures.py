@@ -14,6 +14,11 @@ def jaccard(n_common: Column, size_1: Column, size_2: Column) -> Column:
     return n_common / (size_1 + size_2 - n_common)
 
 
+def dot(one: Column, other: Column) -> Column:
+    """The dot product of two arrays."""
+    return F.aggregate(F.zip_with(one, other, lambda x, y: x * y), F.lit(0.0), lambda total, term: total + term)
+
+
 def snap_to_zero(value: Column) -> Column:
     """Treat what is left over when terms cancel as exactly zero."""
     return F.when(F.abs(value) <= ZERO_TOLERANCE, 0.0).otherwise(value)

@@ -51,6 +51,11 @@ def json_string(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
 
 
+def json_strings(value: Column) -> Column:
+    """The strings in a variant that was written as a JSON list; null if it is no list."""
+    return F.array_compact(F.transform(value.try_cast("array<variant>"), json_string))
+
+
 def json_integer(value: Column) -> Column:
     """A variant's value if it was written as an integer that fits 64 bits, else null."""
     return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))

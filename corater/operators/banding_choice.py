@@ -6,11 +6,15 @@ to its winning members, each with a bit mask of the positions that it wins, and
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corater.functions.hashing import minhash_winners
+from corater.functions.kernels import count_band_sharers, dense_rows
 from corater.operators import jaccard, overlaps
+from corater.operators.heavy_members import HeavyMembers
 from corater.operators.minhash import Banding
 from corater.operators.set_family import SetFamily, n_owner_pairs, similarity
 from corater.operators.skew import lookup, tiled_join
@@ -67,32 +71,73 @@ def _winning_members(family: SetFamily, n_hashes: int, seed: int) -> DataFrame:
 def _candidate_counts(wins: DataFrame, bandings: Sequence[Banding]) -> DataFrame:
     """Rows that add up to each banding's number of candidate pairs, without shuffling those pairs.
 
-    Each member counts the candidates that it makes alone, mask by mask. That is wrong only for the sets with
-    several winners in common, and for those the count is corrected.
+    Each member counts the candidates that it makes alone; among the sets with several heavy winners, the heavy
+    members count theirs together. That is wrong only for pairs with further winners in common, and is corrected.
     """
-    masks = wins.groupBy("member", "degree", "value").agg(F.sum("copies").alias("copies"))
-    masks = materialize(masks.withColumn("item", F.col("value")))
-    alone = {_count_name(banding): _fills_a_band(_won_in_both(), banding) for banding in bandings}
-    counted = (
-        tiled_join(masks, masks, ["member"], "degree", "item")
-        .where((F.col("item_1") <= F.col("item_2")) & (_won_in_both() != 0))
-        .select(*((n_owner_pairs() * fills).alias(name) for name, fills in alone.items()))
+    heavy = HeavyMembers.find(wins, 2)
+    is_heavy = F.lit(False) if heavy is None else heavy.includes()
+    split = wins.withColumn("value", F.struct(F.col("value").alias("mask"), is_heavy.alias("is_heavy")))
+    won, by_heavy = F.col("value_1.mask").bitwiseAND(F.col("value_2.mask")), F.col("value_1.is_heavy")
+    alone = {_count_name(banding): F.when(~by_heavy, _fills_a_band(won, banding)) for banding in bandings}
+    several = overlaps.pairs_sharing(
+        split, 2, None, heavy and heavy.level, agreement=won, through_heavy=F.when(by_heavy, won).otherwise(0), **alone
     )
-    errors = (_fills_a_band(F.col("agreement"), banding) - F.col(_count_name(banding)) for banding in bandings)
-    several = overlaps.pairs_sharing(wins, 2, agreement=_won_in_both(), **alone)
-    return counted.union(several.select(*(n_owner_pairs() * error for error in errors)))
+
+    def correction(banding: Banding) -> Column:
+        counted = F.col(_count_name(banding)) + _fills_a_band(F.col("through_heavy"), banding)
+        return (n_owner_pairs() * (_fills_a_band(F.col("agreement"), banding) - counted)).alias(_count_name(banding))
+
+    corrections = several.select(*map(correction, bandings))
+    if heavy is None:
+        return corrections.union(_counts_by_member(wins.withColumn("in_tiles", F.lit(False)), bandings))
+    marked = wins.join(heavy.sets.select("item", "n_heavy"), "item", "left")
+    by_member = _counts_by_member(marked.withColumn("in_tiles", is_heavy & F.col("n_heavy").isNotNull()), bandings)
+    return corrections.union(by_member).union(_counts_in_tiles(heavy, bandings))
+
+
+def _counts_by_member(wins: DataFrame, bandings: Sequence[Banding]) -> DataFrame:
+    """A member's sets are classed by the bands that it fills in them, and only the classes are compared."""
+    filled = F.posexplode(F.array(*(_filled_bands(F.col("value"), banding) for banding in bandings)))
+    classes = materialize(
+        wins.select("member", "degree", "in_tiles", "copies", filled.alias("banding", "value"))
+        .where(F.col("value") != 0)
+        .groupBy("member", "degree", "banding", "value", "in_tiles")
+        .agg(F.sum("copies").alias("copies"))
+        .withColumn("item", F.when(F.col("in_tiles"), -F.col("value")).otherwise(F.col("value")))
+    )
+    return (
+        tiled_join(classes.where(~F.col("in_tiles")), classes, ["member", "banding"], "degree", "item")
+        .where((F.col("item_1") >= F.col("item_2")) & (_won_in_both() != 0))
+        .select(*(F.when(F.col("banding") == number, n_owner_pairs()) for number in range(len(bandings))))
+    )
+
+
+def _counts_in_tiles(heavy: HeavyMembers, bandings: Sequence[Banding]) -> DataFrame:
+    shapes = {_count_name(banding): (banding.n_bands, banding.band_size) for banding in bandings}
+
+    def count(rows: pd.DataFrame, columns: pd.DataFrame, _: pd.DataFrame) -> pd.DataFrame:
+        masks, copies = dense_rows(rows, columns, np.int64(0)), (rows["copies"].to_numpy(), columns["copies"].to_numpy())
+        same_sets = rows["item"].iloc[0] == columns["item"].iloc[0]
+        return pd.DataFrame({name: [count_band_sharers(masks, copies, same_sets, *shapes[name])] for name in shapes})
+
+    return heavy.map_tiles(count, ", ".join(f"{name} bigint" for name in shapes), mirrored=False)
 
 
 def _won_in_both() -> Column:
     return F.col("value_1").bitwiseAND(F.col("value_2"))
 
 
-def _fills_a_band(agreement: Column, banding: Banding) -> Column:
-    """1 if all bits of some band are set, else 0."""
+def _filled_bands(mask: Column, banding: Banding) -> Column:
+    """The first bit of each band whose bits are all set."""
     starts = F.lit(sum(1 << band * banding.band_size for band in range(banding.n_bands))).cast("bigint")
     for step in range(banding.band_size):
-        starts = starts.bitwiseAND(F.shiftright(agreement, step))
-    return (starts != 0).cast("int")
+        starts = starts.bitwiseAND(F.shiftright(mask, step))
+    return starts
+
+
+def _fills_a_band(agreement: Column, banding: Banding) -> Column:
+    """1 if all bits of some band are set, else 0."""
+    return (_filled_bands(agreement, banding) != 0).cast("int")
 
 
 def _count_name(banding: Banding) -> str:

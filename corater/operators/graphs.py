@@ -7,12 +7,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corater.functions.kernels import least_reachable
+from corater.functions.kernels import least_reachable, peel
 from corater.sources.workspace import materialize
 
-# Up to this many node ids, 8 bytes each, are broadcast instead of shuffling the edges to meet them.
-BROADCAST_NODES = 1_000_000
-
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node, component`` for each node of a two-column table of edges. A component is named by one member.
@@ -77,23 +74,37 @@ def _merge_within_tasks(edges: DataFrame, seed: int) -> DataFrame:
 def k_core(edges: DataFrame, k: int) -> DataFrame:
     """``node, degree`` of the largest subgraph, of distinct edges, in which all degrees are ``k`` or more.
 
-    The edges are written once. Each step rewrites only the degrees, lowering those next to the nodes that fell.
+    In each step, every task removes nodes for as long as its own edges show that another has to go, and the graph
+    then shrinks by all of them. So a cascade takes a new step only where it crosses from one task to another.
     """
-    arcs = materialize(_arcs(edges.toDF("node", "other")))
-    degrees = materialize(arcs.groupBy("node").agg(F.count("*").alias("degree")))
-    falls = F.col("degree") < k
-    while n_fallen := degrees.where(falls).count():
-        fallen = degrees.where(falls).select(F.col("node").alias("other"))
-        lost = arcs.join(F.broadcast(fallen) if n_fallen <= BROADCAST_NODES else fallen, "other", "left_semi")
-        # A node that fell earlier has only losses, and one left with nothing has no neighbour to affect.
-        degrees = materialize(
-            degrees.where(~falls)
-            .union(lost.select("node", F.lit(-1)))
-            .groupBy("node")
-            .agg(F.sum("degree").alias("degree"))
-            .where(F.col("degree") > 0)
-        )
-    return degrees
+    edges = materialize(edges.toDF("node", "other"))
+    while True:
+        degrees = materialize(_arcs(edges).groupBy("node").agg(F.count("*").alias("degree")))
+        if degrees.where(F.col("degree") < k).isEmpty():
+            return degrees
+        fallen = materialize(_peel_within_tasks(edges, degrees, k))
+        edges = materialize(edges.join(fallen.toDF("other"), "other", "left_anti").join(fallen, "node", "left_anti"))
+
+
+def _peel_within_tasks(edges: DataFrame, degrees: DataFrame, k: int) -> DataFrame:
+    def fall(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        frames = list(batches)
+        if not frames:
+            return
+        arcs = pd.concat(frames)
+        nodes, first_seen, ends = np.unique(np.r_[arcs.node, arcs.other], return_index=True, return_inverse=True)
+        low, high = np.sort(ends.reshape(2, -1), axis=0)
+        distinct = np.divmod(np.unique(low * len(nodes) + high), len(nodes))
+        yield pd.DataFrame({"node": nodes[peel(np.r_[arcs.degree, arcs.other_degree][first_seen], *distinct, k)]})
+
+    return (
+        _arcs(edges)
+        .join(degrees.toDF("other", "other_degree"), "other")
+        .join(degrees, "node")
+        .hint("rebalance", "node")
+        .mapInPandas(fall, "node bigint")
+        .distinct()
+    )
 
 
 def _arcs(edges: DataFrame) -> DataFrame:

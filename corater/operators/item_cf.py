@@ -6,8 +6,7 @@ weighted mean of the user's stars over the neighbours of largest weight. Weights
 clamped, so a prediction can leave the scale.
 """
 
-from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,9 +14,11 @@ from pyspark.sql import functions as F
 from corater.functions.measures import at_nine_decimals, mean_gap_weight, snap_to_zero
 from corater.operators import neighbourhoods
 from corater.operators.matrix import NO_NEIGHBOUR_STARS, RatingMatrix, cold_start_segment, or_cold_start
+from corater.operators.pair_sums import PairSums
 from corater.operators.pearson import MIN_COMMON_RATERS, correlations, history_correlations
 from corater.operators.ratings import mean_stars
 from corater.operators.skew import lookup, top_per_group
+from corater.sources import filesystem
 from corater.sources.workspace import materialize
 
 N_NEIGHBOURS = 15
@@ -27,24 +28,18 @@ N_NEIGHBOURS = 15
 class ItemCF:
     """A rating matrix and the settings to predict from it.
 
-    Correlations are computed for the requests at hand, each once however many requests need it, unless
-    ``all_correlations`` has been filled in by :meth:`with_all_correlations`.
+    Correlations are computed for the requests at hand, each once however many requests need it.
     """
 
     matrix: RatingMatrix
     n_neighbours: int = N_NEIGHBOURS
     min_common: int = MIN_COMMON_RATERS
-    all_correlations: DataFrame | None = None
 
     @classmethod
     def fit(cls, ratings: DataFrame, n_neighbours: int = N_NEIGHBOURS, min_common: int = MIN_COMMON_RATERS) -> "ItemCF":
         """Prepare to answer requests from the usable rows of ``ratings``."""
         return cls(RatingMatrix.build(ratings), n_neighbours, min_common)
 
-    def with_all_correlations(self) -> "ItemCF":
-        """Compute every correlation now, which pays off when many batches of requests will follow."""
-        return replace(self, all_correlations=materialize(correlations(self.matrix, self.min_common)))
-
     def predict(self, requests: DataFrame) -> DataFrame:
         """Append ``segment, n_neighbours, prediction`` to every request. A repeated pair is scored once.
 
@@ -80,20 +75,48 @@ class ItemCF:
         """The neighbours that may be among the heaviest, with ``n_common`` and ``correlation`` from ``min_common``."""
         known = neighbourhoods.known_requests(located)
         ordinary, costly = neighbourhoods.split_off(known, neighbourhoods.costly_users(known))
-        needed = self._all_correlations_or(lambda: history_correlations(ordinary, self.matrix, self.min_common))
-        found = neighbourhoods.with_pair_measures(neighbourhoods.whole_histories(ordinary, self.matrix), needed)
+        found = neighbourhoods.whole_histories(ordinary, self.matrix)
+        found = neighbourhoods.with_pair_measures(found, materialize(self._along_histories(ordinary)))
         if costly is None:
             return found
-        asked = costly.select("item").distinct()
-        links = self._all_correlations_or(lambda: correlations(self.matrix, self.min_common, asked))
+        links = materialize(self._of_items(costly.select("item").distinct()))
         chosen = neighbourhoods.by_link_or_mean(costly, self.matrix, links, self.n_neighbours)
         return found.unionByName(neighbourhoods.with_pair_measures(chosen, links))
 
     def _top_neighbours(self, located: DataFrame) -> DataFrame:
         return heaviest(self.candidates(located).withColumn("weight", weight(self.min_common)), self.n_neighbours)
 
-    def _all_correlations_or(self, just_enough: Callable[[], DataFrame]) -> DataFrame:
-        return materialize(just_enough()) if self.all_correlations is None else self.all_correlations
+    def _along_histories(self, requests: DataFrame) -> DataFrame:
+        return history_correlations(requests, self.matrix, self.min_common)
+
+    def _of_items(self, items: DataFrame) -> DataFrame:
+        return correlations(self.matrix, self.min_common, items)
+
+
+@dataclass(frozen=True, kw_only=True)
+class StoredItemCF(ItemCF):
+    """A predictor for many batches of requests, which measures each pair of businesses once and keeps its ``sums``.
+
+    New pairs are measured in the ``whole`` matrix, so ``matrix`` needs only the cells of the users who ask.
+    """
+
+    sums: PairSums
+    whole: RatingMatrix
+
+    @classmethod
+    def open(cls, folder: str, ratings: DataFrame) -> "StoredItemCF":
+        """The predictor in ``folder``. It is fitted on ``ratings`` only if the folder does not hold one yet."""
+        spark, path = ratings.sparkSession, filesystem.join(folder, "matrix")
+        if not filesystem.exists(spark, path):
+            RatingMatrix.build(ratings).save(path)
+        matrix = RatingMatrix.load(spark, path)
+        return cls(matrix, sums=PairSums(spark, folder, "bigint"), whole=matrix)
+
+    def _along_histories(self, requests: DataFrame) -> DataFrame:
+        return self.sums.along_histories(neighbourhoods.whole_histories(requests, self.matrix), self.whole)
+
+    def _of_items(self, items: DataFrame) -> DataFrame:
+        return self.sums.of_items(items, self.whole)
 
 
 def predict_item_cf(ratings: DataFrame, requests: DataFrame) -> DataFrame:

@@ -1,42 +1,34 @@
-"""A low-rank model of the ratings, for where no profiles exist, and nearest businesses by its factors."""
+"""A low-rank model of the ratings, for where no profiles exist.
+
+It is fitted by alternating least squares with regularization weighted by rating counts (Zhou et al., AAIM 2008). An
+id's normal equations are sums over its ratings, so every task adds up its own part and no id is ever gathered.
+"""
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.recommendation import ALS
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corater.functions.kernels import closest_in_block
+from corater.functions.measures import dot
 from corater.operators.biases import Biases
 from corater.operators.matrix import RatingMatrix, cold_start_segment, or_cold_start
-from corater.operators.numbering import number_within
-from corater.operators.ratings import usable
-from corater.operators.skew import shuffle_partitions, top_per_group
-from corater.session import concurrently
 from corater.sources import filesystem
 from corater.sources.sinks import publish
 from corater.sources.workspace import materialize
 
-RATINGS_PER_BLOCK = 50_000
-
 
 @dataclass(frozen=True)
 class FactorSettings:
-    """Settings of alternating least squares on what the biases leave unexplained.
-
-    ALS solves each id in one task, which receives the factors of all its partners. An id with more than
-    ``ratings_per_replica`` ratings is therefore fitted as several replicas, whose factors are averaged.
-    """
+    """Settings of alternating least squares on what the biases leave unexplained."""
 
     rank: int = 8
     n_sweeps: int = 8
     n_bias_sweeps: int = 3
     regularization: float = 0.2
     seed: int = 20
-    ratings_per_replica: int = 100_000
 
 
 @dataclass(frozen=True)
@@ -55,22 +47,22 @@ class LatentModel:
         """Train on every usable rating."""
         matrix = RatingMatrix.build(ratings)
         biases = Biases.fit(matrix, settings.n_bias_sweeps)
-        user_terms = biases.users.select("user", "n_rated", "bias").toDF("user", "user_rows", "user_bias")
-        level = biases.global_mean + F.col("bias")
-        business_terms = biases.businesses.select("item", "n_rated", level).toDF("item", "item_rows", "level")
-        users = materialize(matrix.users.join(user_terms, "user"))
-        businesses = materialize(matrix.businesses.join(business_terms, "item"))
-        residuals = (
-            usable(ratings)
-            .join(users, "user_id")
-            .join(businesses, "business_id")
-            .withColumn("residual", F.col("stars") - F.col("user_bias") - F.col("level"))
-        )
-        user_factors, business_factors = _factorize(users, businesses, residuals, settings)
-        users = users.join(user_factors, "user").withColumnRenamed("factors", "user_factors")
+        levels = biases.businesses.select("item", (biases.global_mean + F.col("bias")).alias("level"))
+        user_biases = biases.users.select("user", F.col("bias").alias("user_bias"))
+        residual = F.col("sum_stars") - F.col("n_ratings") * (F.col("user_bias") + F.col("level"))
+        cells = matrix.cells.join(user_biases, "user").join(levels, "item")
+        cells = materialize(cells.select("user", "item", "n_ratings", residual.alias("residual")))
+
+        draws = (F.xxhash64(F.lit(settings.seed), "business_id", F.lit(at)) / 2.0**63 for at in range(settings.rank))
+        by_item = materialize(matrix.businesses.select("item", F.array(*draws).alias("factors")))
+        for _ in range(settings.n_sweeps):
+            by_user = materialize(_least_squares(cells.join(by_item, "item"), "user", settings))
+            by_item = materialize(_least_squares(cells.join(by_user, "user"), "item", settings))
+        users = matrix.users.join(user_biases, "user").join(by_user.toDF("user", "user_factors"), "user")
+        businesses = matrix.businesses.join(levels, "item").join(by_item, "item")
         return cls(
             users.select("user_id", "user_mean", "user_bias", "user_factors"),
-            businesses.join(business_factors, "item").select("business_id", "mean", "level", "factors"),
+            businesses.select("business_id", "mean", "level", "factors"),
         )
 
     @classmethod
@@ -89,7 +81,7 @@ class LatentModel:
 
     def predict(self, requests: DataFrame) -> DataFrame:
         """Append ``segment`` and ``prediction``; requests with a new id get the cold-start answers."""
-        estimate = F.col("level") + F.col("user_bias") + _dot(F.col("user_factors"), F.col("factors"))
+        estimate = F.col("level") + F.col("user_bias") + dot(F.col("user_factors"), F.col("factors"))
         return (
             requests.join(self.users, "user_id", "left")
             .join(self.businesses, "business_id", "left")
@@ -101,96 +93,24 @@ class LatentModel:
         )
 
 
-def _factorize(
-    users: DataFrame, businesses: DataFrame, residuals: DataFrame, settings: FactorSettings
-) -> list[DataFrame]:
-    """``user, factors`` and ``item, factors``."""
-    if users.isEmpty():
-        return [residuals.select(key, F.array(F.lit(0.0)).alias("factors")) for key in ("user", "item")]
-
-    def n_replicas(key: str) -> Column:
-        return F.ceil(F.col(f"{key}_rows") / settings.ratings_per_replica)
+def _least_squares(cells: DataFrame, key: str, settings: FactorSettings) -> DataFrame:
+    """The best ``factors`` for each ``key``, from cells that carry the factors of the other side."""
+    rank, regularization = settings.rank, settings.regularization
+    upper = np.triu_indices(rank)
+    products = ", ".join(f"sum(n_ratings * factors[{i}] * factors[{j}])" for i, j in zip(*upper, strict=True))
+    pulls = ", ".join(f"sum(residual * factors[{i}])" for i in range(rank))
 
-    def replicas(ids: DataFrame, key: str) -> DataFrame:
-        each = ids.select(key, F.explode(F.sequence(F.lit(0), n_replicas(key) - 1)).alias(f"{key}_replica"))
-        # ALS takes 32-bit ids; starting at the lowest leaves room for four billion a side.
-        number = (F.col("position") - 2**31).try_cast("int").alias(f"{key}_no")
-        return materialize(number_within(each, [], each.columns).select(*each.columns, number))
-
-    user_replicas, item_replicas = concurrently(
-        users.sparkSession, lambda: replicas(users, "user"), lambda: replicas(businesses, "item")
-    )
-    # Replicas are chosen by the row. Chosen by the partner, they would cut the matrix into unrelated blocks.
-    observations = materialize(
-        residuals.withColumn("user_replica", F.pmod(F.xxhash64(F.lit(1), "line_no"), n_replicas("user")))
-        .withColumn("item_replica", F.pmod(F.xxhash64(F.lit(2), "line_no"), n_replicas("item")))
-        .join(user_replicas, ["user", "user_replica"])
-        .join(item_replicas, ["item", "item_replica"])
-        .select("user_no", "item_no", F.col("residual").alias("rating"))
-    )
-    n_blocks = min(observations.count() // RATINGS_PER_BLOCK + 1, shuffle_partitions(observations))
-    fitted = ALS(
-        userCol="user_no",
-        itemCol="item_no",
-        rank=settings.rank,
-        maxIter=settings.n_sweeps,
-        regParam=settings.regularization,
-        seed=settings.seed,
-        numUserBlocks=n_blocks,
-        numItemBlocks=n_blocks,
-    ).fit(observations)
-    averaged = F.array(*(F.avg(F.col("features")[at]) for at in range(settings.rank))).alias("factors")
-    sides = ("user", user_replicas, fitted.userFactors), ("item", item_replicas, fitted.itemFactors)
-    return [
-        ids.join(factors.withColumnRenamed("id", f"{key}_no"), f"{key}_no").groupBy(key).agg(averaged)
-        for key, ids, factors in sides
-    ]
-
-
-def nearest_by_cosine(
-    vectors: DataFrame, k: int = 10, n_orderings: int = 6, block_size: int = 1024, seed: int = 20
-) -> DataFrame:
-    """``id, rank_no, similar_id, similarity``: about the ``k`` nearest rows of a two-column table of vectors.
-
-    The rows are sorted several times by the sides of random hyperplanes that they lie on, which brings close
-    directions together, and each is compared only within its block of a sorted run (Ravichandran, Pantel and Hovy,
-    ACL 2005). Work per row is fixed, however dense a region is. Similarities are exact, but a neighbour can be
-    missed. A zero vector has no direction and takes no part.
-    """
-    length = F.sqrt(_dot(F.col("vector"), F.col("vector")))
-    directions = (
-        vectors.toDF("id", "vector")
-        .withColumn("length", length)
-        .where(F.col("length") > 0)
-        .select("id", F.transform("vector", lambda value: value / F.col("length")).alias("vector"))
-    )
-
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def solve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            points = np.stack(rows.vector)
-            for ordering in range(n_orderings):
-                planes = np.random.default_rng([seed, ordering]).standard_normal((points.shape[1], 62))
-                yield rows.assign(ordering=ordering, code=(points @ planes > 0) @ (1 << np.arange(62)))
-
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for run in (run for rows in batches for _, run in rows.groupby("ordering")):
-            ids, points = run.id.to_numpy(), np.stack(run.vector)
-            for block in np.array_split(np.arange(len(run)), -(-len(run) // block_size)):
-                one, other, cosine = closest_in_block(points[block], k)
-                yield pd.DataFrame({"id": ids[block][one], "similar_id": ids[block][other], "similarity": cosine})
-
-    coded = materialize(directions.mapInPandas(encode, "id string, vector array<double>, ordering int, code bigint"))
-    found = (
-        coded.repartitionByRange(shuffle_partitions(vectors), "ordering", "code", "id")
-        .sortWithinPartitions("ordering", "code", "id")
-        .mapInPandas(compare, "id string, similar_id string, similarity double")
-        .groupBy("id", "similar_id")
-        .agg(F.least(F.max("similarity"), F.lit(1.0)).alias("similarity"))
+            systems = np.zeros((len(rows), rank, rank))
+            systems[:, upper[0], upper[1]] = systems[:, upper[1], upper[0]] = np.stack(rows["products"])
+            systems += regularization * rows["n"].to_numpy()[:, None, None] * np.eye(rank)
+            factors = np.linalg.solve(systems, np.stack(rows["pulls"])[..., None])[..., 0]
+            yield pd.DataFrame({key: rows[key], "factors": list(factors)})
+
+    equations = cells.groupBy(key).agg(
+        F.sum("n_ratings").alias("n"),
+        F.expr(f"array({products})").alias("products"),
+        F.expr(f"array({pulls})").alias("pulls"),
     )
-    return top_per_group(found, ["id"], [F.desc("similarity"), "similar_id"], k).select(
-        "id", "rank_no", "similar_id", "similarity"
-    )
-
-
-def _dot(one: Column, other: Column) -> Column:
-    return F.aggregate(F.zip_with(one, other, lambda x, y: x * y), F.lit(0.0), lambda total, term: total + term)
+    return equations.mapInPandas(solve, f"{key} bigint, factors array<double>")

@@ -1,14 +1,16 @@
 """The user-business rating matrix on integer keys, and the answers for ids that it lacks."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corater.operators.graphs import k_core
 from corater.operators.numbering import with_keys
 from corater.operators.ratings import PAIR, usable
 from corater.session import concurrently
+from corater.sources import filesystem
+from corater.sources.sinks import publish
 from corater.sources.workspace import materialize
 
 # The prediction when neither id has ratings, and when both have but no neighbour carries any weight.
@@ -55,6 +57,20 @@ class RatingMatrix:
         cells = pairs.join(users, "user_id").join(businesses, "business_id").drop(*PAIR, "user_mean")
         return cls(users, businesses, materialize(cells))
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "RatingMatrix":
+        """Read a matrix written by :meth:`save`."""
+        return cls(*(spark.read.parquet(filesystem.join(path, table.name)) for table in fields(cls)))
+
+    def save(self, path: str) -> None:
+        """Publish the three tables together."""
+
+        def write(folder: str) -> None:
+            for table in fields(self):
+                getattr(self, table.name).write.parquet(filesystem.join(folder, table.name))
+
+        publish(self.cells.sparkSession, path, write)
+
     def rater_cells(self, *extra: Column) -> DataFrame:
         """The businesses as sets of raters, in the form that :mod:`corater.operators.overlaps` takes."""
         return self.cells.select("item", "size", F.col("user").alias("member"), "degree", *extra)
@@ -63,10 +79,6 @@ class RatingMatrix:
         """Add the columns of each request's user and business, null for an unknown id, and write the result."""
         return materialize(requests.join(self.users, "user_id", "left").join(self.businesses, "business_id", "left"))
 
-    def items_of(self, rows: DataFrame) -> DataFrame:
-        """The distinct ``item`` keys of the known businesses that ``rows`` name."""
-        return self.businesses.join(rows.select("business_id").distinct(), "business_id").select("item")
-
     def with_business_id(self, rows: DataFrame, key: str, name: str) -> DataFrame:
         """Add, as ``name``, the business id that the column ``key`` stands for."""
         return rows.join(self.businesses.select(F.col("item").alias(key), F.col("business_id").alias(name)), key)

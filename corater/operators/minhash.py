@@ -17,7 +17,7 @@ from corater.operators.set_family import SET_COLUMNS, SET_PAIR_COLUMNS, SetFamil
 from corater.operators.skew import lookup, tiled_join
 from corater.sources.workspace import materialize
 
-# A bucket with more members is not paired up; its members go through the exact search instead.
+# A bucket with more members is not paired up; its members go through the exact search, for the same result.
 CROWDED_BUCKET = 2048
 
 
@@ -82,20 +82,31 @@ def similar_pairs(family: SetFamily, threshold: float = 0.5, banding: Banding =
     """The pairs of owners that share a bucket and whose exact similarity is ``threshold`` or more.
 
     A user who rated very many businesses crowds buckets with sets that have little else in common. Those sets
-    are searched exactly, which withholds such a user and finds all that pairing up the bucket would.
+    are searched exactly, which withholds such a user, and the pairs found then have to share a bucket too.
     """
     buckets = _buckets_of(family, banding)
     is_crowded = F.col("n_members") > CROWDED_BUCKET
     candidates = candidate_pairs(buckets.where(~is_crowded), overlaps.may_reach(threshold)).drop("n_bands")
     scored = overlaps.measure_overlap(candidates, family.cells)
     found = scored.where(F.col("n_common") >= overlaps.required_overlap(threshold))
-    crowd = buckets.where(is_crowded).select("item")
+    crowd = buckets.where(is_crowded)
     if not crowd.isEmpty():
         cells = materialize(family.cells_with_degrees.join(crowd, "item", "left_semi"))
-        found = found.unionByName(overlaps.pairs_reaching(cells, threshold)).distinct()
+        found = found.unionByName(_sharing_a_bucket(overlaps.pairs_reaching(cells, threshold), crowd)).distinct()
     return family.owner_pairs(found.unionByName(family.twins()))
 
 
+def _sharing_a_bucket(pairs: DataFrame, buckets: DataFrame) -> DataFrame:
+    # A set's list has at most one entry per band.
+    lists = materialize(buckets.groupBy("item").agg(F.collect_list(F.struct("band", "bucket")).alias("buckets")))
+    return (
+        pairs.join(lists.toDF("item_1", "buckets_1"), "item_1")
+        .join(lists.toDF("item_2", "buckets_2"), "item_2")
+        .where(F.arrays_overlap("buckets_1", "buckets_2"))
+        .select(*pairs.columns)
+    )
+
+
 def _buckets_of(family: SetFamily, banding: Banding) -> DataFrame:
     signed = materialize(signatures(family.cells, SET_COLUMNS, "member", banding))
     return materialize(shared_buckets(band_entries(signed, banding), "item"))

@@ -41,34 +41,41 @@ class _Search:
     required_of_first: Column
     required_of_second: Column
     busy_degree: int
+    heavy_level: int | None = None
 
 
-def pairs_sharing(cells: DataFrame, min_common: int, focus: DataFrame | None = None, **terms: Column) -> DataFrame:
+def pairs_sharing(
+    cells: DataFrame, min_common: int, focus: DataFrame | None = None, heavy_level: int | None = None, **terms: Column
+) -> DataFrame:
     """Every pair of sets with ``min_common`` or more common members, a set with itself included.
 
     Each pair comes once, in either order, with ``n_common`` and the sum over its common members of each term,
     an expression in ``value_1`` and ``value_2``. With a ``focus`` of distinct items, only the pairs that involve
-    one of them are generated.
+    one of them are generated. Members from ``heavy_level`` up are always withheld, so the pairs that share no other
+    are left out; :mod:`corater.operators.heavy_members` has ways to deal with those without listing them.
     """
     required = F.lit(min_common)
-    search = _Search(_once_each(focus), required, required, required, BUSY_DEGREE)
+    search = _Search(_once_each(focus), required, required, required, BUSY_DEGREE, heavy_level)
     return _find_pairs(cells.where(F.col("size") >= min_common), search, focus, terms)
 
 
-def pairs_reaching(cells: DataFrame, threshold: float) -> DataFrame:
+def pairs_reaching(cells: DataFrame, threshold: float, focus: DataFrame | None = None) -> DataFrame:
     """Every pair of different sets whose Jaccard similarity is ``threshold`` or more, with ``n_common``.
 
-    The cells must carry their set's ``bitmap``; see :func:`may_reach`.
+    The cells must carry their set's ``bitmap``; see :func:`may_reach`. The smaller set comes first, unless there is
+    a ``focus`` of distinct items: then only the pairs that involve one of them are generated, in either order.
     """
     top, bottom = _as_fraction(threshold)
+    with_larger, with_any = 2 * top * F.col("size") / (top + bottom), top * F.col("size") / bottom
+    once = smaller_first() if focus is None else _once_each(focus) & (F.col("item_1") != F.col("item_2"))
     search = _Search(
-        pairable=smaller_first() & may_reach(threshold),
+        pairable=once & may_reach(threshold),
         required=required_overlap(threshold),
-        required_of_first=2 * top * F.col("size") / (top + bottom),
-        required_of_second=top * F.col("size") / bottom,
+        required_of_first=with_larger if focus is None else with_any,
+        required_of_second=with_any,
         busy_degree=BUSY_DEGREE_UNDER_THRESHOLD,
     )
-    return _find_pairs(cells, search, None, {})
+    return _find_pairs(cells, search, focus, {})
 
 
 def smaller_first() -> Column:
@@ -94,6 +101,11 @@ def may_reach(threshold: float) -> Column:
     return most_common >= required_overlap(threshold)
 
 
+def level() -> Column:
+    """A member's degree on a logarithmic scale, so that even a huge set has only some thousand levels to sort."""
+    return F.floor(256 * F.log2("degree")).cast("int")
+
+
 def measure_overlap(pairs: DataFrame, cells: DataFrame, *aggregates: Column) -> DataFrame:
     """Add ``n_common``, possibly 0, to given distinct pairs that carry ``size_1`` and ``size_2``.
 
@@ -143,6 +155,18 @@ def with_unordered_key(pairs: DataFrame, one: str = "item_1", other: str = "item
     return pairs.withColumns({"low": F.least(one, other), "high": F.greatest(one, other)})
 
 
+def involving(pairs: DataFrame, names: DataFrame) -> DataFrame:
+    """The rows whose first or second column holds a value that the single column of ``names`` has."""
+    flagged = materialize(names.distinct().withColumn("flag", F.lit(True)))
+    first, second = pairs.columns[:2]
+    return (
+        pairs.join(flagged.toDF(first, "_via_1"), first, "left")
+        .join(flagged.toDF(second, "_via_2"), second, "left")
+        .where(F.col("_via_1") | F.col("_via_2"))
+        .select(*pairs.columns)
+    )
+
+
 def both_ways(pairs: DataFrame) -> DataFrame:
     """Each pair from either side, with its ``_1`` and ``_2`` columns swapped. A set with itself comes once."""
     mirror = {"_1": "_2", "_2": "_1"}
@@ -160,11 +184,11 @@ def _find_pairs(cells: DataFrame, search: _Search, focus: DataFrame | None, term
     def shown_as(side: str) -> DataFrame:
         cut = F.coalesce(f"cut_as_{side}", F.lit(2**30))
         withheld = F.coalesce(f"withheld_as_{side}", F.lit(0))
-        return cells.join(cuts, "item", "left").withColumns({"cut": cut, "withheld": withheld}).where(_level() < cut)
+        return cells.join(cuts, "item", "left").withColumns({"cut": cut, "withheld": withheld}).where(level() < cut)
 
     def withheld_as(side: str) -> DataFrame:
         walks = {"_walks_first": F.lit(side == "first"), "_n_steps": F.col(f"withheld_as_{side}")}
-        return busy.join(cuts, "item").where(_level() >= F.col(f"cut_as_{side}")).withColumns(walks)
+        return busy.join(cuts, "item").where(level() >= F.col(f"cut_as_{side}")).withColumns(walks)
 
     # A common member that the join missed lies at or above the lower cut, so that side withheld it.
     lower_is_first = F.col("cut_1") <= F.col("cut_2")
@@ -193,9 +217,11 @@ def _find_pairs(cells: DataFrame, search: _Search, focus: DataFrame | None, term
 def _cuts(busy: DataFrame, search: _Search) -> DataFrame:
     """For each set that can withhold members: from which level up, and how many that is, on either side."""
     busier = F.col("n_at_or_above")
-    spare = {"first": busier < search.required_of_first, "second": busier < search.required_of_second}
+    is_heavy = F.lit(False) if search.heavy_level is None else F.col("level") >= search.heavy_level
+    required = {"first": search.required_of_first, "second": search.required_of_second}
+    spare = {side: is_heavy | (busier < overlap) for side, overlap in required.items()}
     return (
-        busy.groupBy("item", "size", _level().alias("level"))
+        busy.groupBy("item", "size", level().alias("level"))
         .count()
         .withColumn("n_at_or_above", F.sum("count").over(Window.partitionBy("item").orderBy(F.desc("level"))))
         .where(spare["first"] | spare["second"])
@@ -207,11 +233,6 @@ def _cuts(busy: DataFrame, search: _Search) -> DataFrame:
     )
 
 
-def _level() -> Column:
-    """A member's degree on a logarithmic scale, so that even a huge set has only some thousand levels to sort."""
-    return F.floor(256 * F.log2("degree")).cast("int")
-
-
 def _meet(first: DataFrame, second: DataFrame, pairable: Column) -> DataFrame:
     return tiled_join(first, second, ["member"], "degree", "item").where(pairable)
 

@@ -1,13 +1,18 @@
 """Rating correlations between businesses, and recommendations drawn from them."""
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corater.functions.measures import at_nine_decimals, deviation, pearson
+from corater.functions.kernels import best_correlated, dense_rows
+from corater.functions.measures import ZERO_TOLERANCE, at_nine_decimals, deviation, pearson
 from corater.operators import overlaps
+from corater.operators.heavy_members import HeavyMembers
 from corater.operators.matrix import RatingMatrix
 from corater.operators.neighbourhoods import history_overlaps
 from corater.operators.skew import fan_out, top_per_group
+from corater.sources.workspace import materialize
 
 MIN_COMMON_RATERS = 3
 
@@ -31,29 +36,49 @@ def history_correlations(requests: DataFrame, matrix: RatingMatrix, min_common:
     return _correlate(sums.where(F.col("n_common") >= min_common))
 
 
-def weight_table(
-    matrix: RatingMatrix, min_common: int = MIN_COMMON_RATERS, focus: DataFrame | None = None
-) -> DataFrame:
+def weight_table(matrix: RatingMatrix, min_common: int = MIN_COMMON_RATERS) -> DataFrame:
     """``business_id_1 < business_id_2, n_common, weight`` for the pairs that have a correlation."""
-    pairs = _between_different(correlations(matrix, min_common, focus))
+    pairs = between_different(correlations(matrix, min_common))
     named = matrix.with_business_id(matrix.with_business_id(pairs, "low", "business_id_1"), "high", "business_id_2")
     return named.select("business_id_1", "business_id_2", "n_common", F.col("correlation").alias("weight"))
 
 
+def between_different(pairs: DataFrame) -> DataFrame:
+    """The correlations that exist and are not those of a business with itself."""
+    return pairs.where((F.col("low") != F.col("high")) & F.col("correlation").isNotNull())
+
+
+def best_partners(matrix: RatingMatrix, k: int, min_common: int = MIN_COMMON_RATERS) -> DataFrame:
+    """``item_1, item_2, weight, rank_no``: each item's ``k`` largest positive correlations, ties to the smaller item.
+
+    Pairs that only heavy users have in common are scored inside tiles, which give out just their best ``k``.
+    """
+    cells = matrix.rater_cells(_deviation())
+    heavy = HeavyMembers.find(cells, min_common)
+    sums = overlaps.pairs_sharing(cells, min_common, None, heavy and heavy.level, **_products())
+    listed = _correlate(overlaps.with_unordered_key(sums)).drop("n_common").toDF(*overlaps.ITEM_PAIR, "weight")
+    pairs = overlaps.both_ways(listed if heavy is None else materialize(listed))
+
+    def best_in_tile(rows: pd.DataFrame, columns: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
+        items, others = rows["item"].to_numpy(), columns["item"].to_numpy()
+        same = np.intersect1d(items, others)
+        skipped = items.searchsorted(np.r_[known["item_1"], same]), others.searchsorted(np.r_[known["item_2"], same])
+        row, column, weight = best_correlated(*dense_rows(rows, columns), skipped, min_common, k)
+        return pd.DataFrame({"item_1": items[row], "item_2": others[column], "weight": weight})
+
+    if heavy is not None:
+        pairs = pairs.union(heavy.map_tiles(best_in_tile, pairs.schema, pairs))
+    positive = pairs.where((F.col("item_1") != F.col("item_2")) & (F.col("weight") > ZERO_TOLERANCE))
+    return top_per_group(positive, ["item_1"], [at_nine_decimals(F.col("weight")).desc(), "item_2"], k)
+
+
 def recommend(matrix: RatingMatrix, n_recommendations: int = 10, n_partners: int = 15) -> DataFrame:
     """Each user's best unrated businesses: ``user_id, rank_no, business_id, score, n_sources``.
 
     Every business that the user rated votes for its ``n_partners`` most positively correlated ones, with the
     correlation times the user's stars.
     """
-    positive = _between_different(correlations(matrix)).where(F.col("correlation") > 0)
-    partners = top_per_group(
-        overlaps.both_ways(positive.select("low", "high", "correlation").toDF(*overlaps.ITEM_PAIR, "weight")),
-        ["item_1"],
-        [at_nine_decimals(F.col("weight")).desc(), "item_2"],
-        n_partners,
-    )
-    lists = partners.groupBy(F.col("item_1").alias("item")).agg(
+    lists = best_partners(matrix, n_partners).groupBy(F.col("item_1").alias("item")).agg(
         F.collect_list(F.struct(F.col("item_2").alias("candidate"), "weight")).alias("partners")
     )
     sized_lists = lists.join(matrix.businesses.select("item", "size"), "item")
@@ -80,7 +105,3 @@ def _products() -> dict[str, Column]:
 def _correlate(sums: DataFrame) -> DataFrame:
     correlation = pearson(F.col("sum_xy"), F.col("sum_xx"), F.col("sum_yy"))
     return sums.select("low", "high", "n_common", correlation.alias("correlation"))
-
-
-def _between_different(pairs: DataFrame) -> DataFrame:
-    return pairs.where((F.col("low") != F.col("high")) & F.col("correlation").isNotNull())

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corater.functions.parsing import json_integer, json_number, json_string, parse_json_object
+from corater.functions.parsing import json_integer, json_number, json_string, json_strings, parse_json_object
 from corater.operators import raw_lines
 from corater.session import concurrently
 from corater.sources.workspace import materialize
@@ -16,7 +16,7 @@ FEATURE_FIELDS = (
     "user_review_count bigint, user_average_stars double, business_stars double, business_review_count bigint"
 )
 
-_READERS = {"string": json_string, "bigint": json_integer, "double": json_number}
+_READERS = {"string": json_string, "bigint": json_integer, "double": json_number, "array<string>": json_strings}
 
 
 @dataclass(frozen=True)

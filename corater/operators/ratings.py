@@ -1,6 +1,6 @@
 """Cleaning, means and histories of a rating table (``line_no, user_id, business_id, stars``)."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corater.functions.validity import has_ids, has_stars
@@ -30,16 +30,12 @@ def latest_ratings(ratings: DataFrame) -> DataFrame:
     return usable(ratings).groupBy(*PAIR).agg(F.max_by("stars", "line_no").alias("stars"))
 
 
-def followed_by_events(ratings: DataFrame, events: DataFrame) -> DataFrame:
-    """Ratings with events appended as later lines, by time and then event id. ``line_no`` becomes a struct."""
-
-    def lines(rows: DataFrame, source: int, time: Column, serial: str) -> DataFrame:
-        order = F.struct(F.lit(source).alias("source"), time.alias("time"), F.col(serial).alias("serial"))
-        return rows.select(order.alias("line_no"), *PAIR, "stars")
-
-    return lines(ratings, 0, F.lit(0).cast("bigint"), "line_no").unionByName(
-        lines(events, 1, F.unix_micros("rated_at"), "event_id")
-    )
+def in_arrival_order(rows: DataFrame) -> DataFrame:
+    """Ratings or events with a ``line_no`` that sorts all ratings first, and then events by time and event id."""
+    is_feed = "event_id" in rows.columns
+    time, serial = (F.unix_micros("rated_at"), "event_id") if is_feed else (F.lit(0).cast("bigint"), "line_no")
+    order = F.struct(F.lit(int(is_feed)).alias("source"), time.alias("time"), F.col(serial).alias("serial"))
+    return rows.select(order.alias("line_no"), *PAIR, "stars")
 
 
 def by_kind(rows: DataFrame, *carried: str) -> DataFrame:

@@ -43,6 +43,12 @@ def user_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings.user_histories(read_table(spark, data_dir, "ratings"))
 
 
+def user_history_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's businesses and latest stars, in pages, for when a history may not fit one record."""
+    pages = ratings.history_pages(read_table(spark, data_dir, "ratings"), "user_id", "business_id")
+    return pages.withColumnsRenamed({"n_partners": "n_businesses", "entries": "businesses"})
+
+
 def business_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each business's raters and their stars, in pages, because one business can have millions."""
     pages = ratings.history_pages(read_table(spark, data_dir, "ratings"), "business_id", "user_id")

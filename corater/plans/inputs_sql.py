@@ -32,16 +32,22 @@ SELECT user_id, count(*) AS n_ratings, list(struct_pack(business_id, stars) ORDE
 FROM training GROUP BY user_id
 """
 
-BUSINESS_HISTORIES = f"""
+
+def _history_pages(owner: str, partner: str, entries: str) -> str:
+    return f"""
 WITH {LATEST},
 paged AS (
-    SELECT *, (row_number() OVER (PARTITION BY business_id ORDER BY user_id) + 999) // 1000 AS page_no,
-           count(*) OVER (PARTITION BY business_id) AS n_raters
+    SELECT *, (row_number() OVER (PARTITION BY {owner} ORDER BY {partner}) + 999) // 1000 AS page_no,
+           count(*) OVER (PARTITION BY {owner}) AS n_{entries}
     FROM latest)
-SELECT business_id, page_no, n_raters, list(struct_pack(user_id, stars) ORDER BY user_id) AS raters
-FROM paged GROUP BY business_id, page_no, n_raters
+SELECT {owner}, page_no, n_{entries}, list(struct_pack({partner}, stars) ORDER BY {partner}) AS {entries}
+FROM paged GROUP BY ALL
 """
 
+
+BUSINESS_HISTORIES = _history_pages("business_id", "user_id", "raters")
+USER_HISTORY_PAGES = _history_pages("user_id", "business_id", "businesses")
+
 INPUT_AUDIT = f"""
 WITH {USER_PROFILES}, {BUSINESS_PROFILES},
 inputs AS (

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from corater.operators import evaluation, hybrid
 from corater.operators.attribution import error_reductions, explain_predictions
 from corater.operators.biases import Biases
-from corater.operators.latent import LatentModel, nearest_by_cosine
+from corater.operators.cosine_search import nearest_by_cosine
+from corater.operators.latent import LatentModel
 from corater.operators.matrix import RatingMatrix
 from corater.operators.ratings import PAIR, usable
 from corater.operators.tree_model import BinnedRatings, RatingModel

@@ -154,3 +154,23 @@ duels AS (
     FROM scored a JOIN scored b USING (user_id) GROUP BY user_id)
 SELECT user_id, n_businesses, n_comparable, n_concordant, top_pick, regret FROM picks JOIN duels USING (user_id)
 """
+
+LOCAL_FAVOURITES = f"""
+WITH {TRAINING},
+profiles AS (
+    SELECT doc ->> 'business_id' AS business_id, doc
+    FROM (SELECT line_no, CASE WHEN json_valid(line) THEN line END::JSON AS doc FROM business_lines)
+    WHERE json_type(doc, 'business_id') = 'VARCHAR'
+    QUALIFY line_no = max(line_no) OVER (PARTITION BY business_id)),
+entries AS (
+    SELECT DISTINCT business_id, doc ->> 'city' AS city, entry ->> '$' AS category
+    FROM (SELECT *, unnest(json_extract(doc, '$.categories[*]')) AS entry FROM profiles)
+    WHERE json_type(doc, 'city') = 'VARCHAR' AND json_type(entry) = 'VARCHAR'),
+scores AS (
+    SELECT business_id, count(*) AS n_ratings, (sum(stars) + 5 * 3.75) / (count(*) + 5) AS score
+    FROM training GROUP BY ALL)
+SELECT city, category,
+       row_number() OVER (PARTITION BY city, category ORDER BY round(score, 9) DESC, business_id)::INTEGER AS rank_no,
+       business_id, n_ratings, score
+FROM entries JOIN scores USING (business_id) QUALIFY rank_no <= 10
+"""

@@ -5,7 +5,7 @@ Called again with the same ``output_dir``, each resumes from its checkpoint and
 
 from pyspark.sql import DataFrame, SparkSession
 
-from corater.operators.item_cf import ItemCF
+from corater.operators.item_cf import StoredItemCF
 from corater.operators.profiles import BUSINESS_PROFILE, USER_PROFILE
 from corater.operators.tree_model import RatingModel
 from corater.plans.inputs import read_profiles
@@ -51,8 +51,8 @@ def stream_similar_businesses(spark: SparkSession, data_dir: str, output_dir: st
 
 def stream_prediction_error(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The neighbour predictor's daily error and cold-start count against the ratings that arrive."""
-    predictor = ItemCF.fit(read_table(spark, data_dir, "ratings"))
-    job = feed.PredictionError(spark, output_folder(spark, output_dir, "daily_errors"), predictor)
+    folder = output_folder(spark, output_dir, "daily_errors")
+    job = feed.PredictionError(spark, folder, _predictor_in(folder, spark, data_dir))
     return job.drain(stream_table(spark, data_dir, "rating_feed"))
 
 
@@ -70,8 +70,8 @@ def stream_business_profiles(spark: SparkSession, data_dir: str, output_dir: str
 
 def stream_score_item_cf(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """A neighbour prediction for every request of a stream."""
-    predictor = ItemCF.fit(read_table(spark, data_dir, "ratings"))
-    job = ScoreWithNeighbours(spark, output_folder(spark, output_dir, "neighbour_scoring"), predictor)
+    folder = output_folder(spark, output_dir, "neighbour_scoring")
+    job = ScoreWithNeighbours(spark, folder, _predictor_in(folder, spark, data_dir))
     return job.drain(stream_table(spark, data_dir, "rating_requests"))
 
 
@@ -83,3 +83,7 @@ def stream_score_model(spark: SparkSession, data_dir: str, output_dir: str | Non
         RatingModel.fit(read_table(spark, data_dir, "ratings"), profiles).save(spark, model_path)
     job = ScoreWithModel(spark, output_folder(spark, output_dir, "model_scoring"), model_path, profiles)
     return job.drain(stream_table(spark, data_dir, "rating_requests"))
+
+
+def _predictor_in(job_folder: str, spark: SparkSession, data_dir: str) -> StoredItemCF:
+    return StoredItemCF.open(filesystem.join(job_folder, "predictor"), read_table(spark, data_dir, "ratings"))

@@ -4,6 +4,7 @@ import json
 import math
 import random
 from datetime import datetime, timedelta, timezone
+from itertools import cycle
 from pathlib import Path
 
 import pyarrow as pa
@@ -110,10 +111,14 @@ def _csv_lines(draw: random.Random, rows: list[tuple], n_fields: int) -> list[st
 
 
 def _json_lines(draw: random.Random, id_key: str, stars_key: str, ids: list[str]) -> list[str]:
+    cities = cycle(["Zürich", "Zürich", "Zu\u0308rich", "Zürich", "", None, 7])
+    categories = cycle([["Café", "Bar", "Café"], ["Bar", 1, None, ["Inn"], ""], '["Bar"]', [], None, ["Bar", "bar"]])
+
     def line(one_id) -> str:
         stars = draw.choice([draw.randint(2, 10) / 2] * 6 + [4, None, "4.5"])
         count = draw.choice([draw.randint(0, 40)] * 6 + [None, "7", 7.5])
         record = {id_key: one_id, "nested": {stars_key: 1, "review_count": 1}, stars_key: stars, "review_count": count}
+        record |= {"city": next(cities), "categories": next(categories)}
         return json.dumps(record, ensure_ascii=draw.random() < 0.5)
 
     lines = [line(one_id) for one_id in [*draw.choices(ids, k=2 * len(ids)), "profile-only", None, 17]]

@@ -1,17 +1,23 @@
 """Building small inputs, and comparing DataFrames with expected rows and with DuckDB."""
 
+import json
 import math
+import uuid
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 
 import duckdb
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from corater.operators import graphs, minhash, neighbourhoods, overlaps, skew
+from corater.operators import heavy_members, minhash, neighbourhoods, overlaps, skew
 from corater.plans.common_sql import HAS_IDS
+from corater.session import concurrently
 from corater.sources.dataset import SCHEMAS
 
 MANY_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -54,6 +60,49 @@ def settings(spark: SparkSession, values: dict[str, str]):
             spark.conf.set(name, value)
 
 
+@dataclass
+class Work:
+    """How many jobs Spark ran, and how many rows they shuffled or wrote."""
+
+    n_jobs: int = 0
+    n_rows: int = 0
+
+
+def measure(spark: SparkSession, folder: Path, *steps: Callable[[], object]) -> list[Work]:
+    """Run steps side by side, and count the work of each from an event log written to ``folder``."""
+    context, name = spark.sparkContext, uuid.uuid4().hex
+    work = {f"{name}-{number}": Work() for number in range(len(steps))}
+
+    def run(group: str, step: Callable[[], object]) -> None:
+        context.setJobGroup(group, "measured step")
+        step()
+
+    jvm, core = spark._jvm, context._jsc.sc()
+    plain_text = core.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    place = jvm.java.net.URI(folder.as_uri())
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(name, jvm.scala.Option.empty(), place, plain_text)
+    log.start()
+    core.listenerBus().addToEventLogQueue(log)
+    try:
+        concurrently(spark, *(partial(run, *pair) for pair in zip(work, steps, strict=True)))
+        core.listenerBus().waitUntilEmpty(120_000)
+    finally:
+        core.removeSparkListener(log)
+        log.stop()
+
+    owners = {}
+    with (folder / name).open(encoding="utf-8") as lines:
+        for event in map(json.loads, lines):
+            if event["Event"] == "SparkListenerJobStart":
+                owner = work.get(event["Properties"].get("spark.jobGroup.id"), Work())
+                owner.n_jobs += 1
+                owners |= dict.fromkeys(event["Stage IDs"], owner)
+            elif (metrics := event.get("Task Metrics")) and event["Stage ID"] in owners:
+                shuffled = metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+                owners[event["Stage ID"]].n_rows += shuffled + metrics["Output Metrics"]["Records Written"]
+    return list(work.values())
+
+
 @contextmanager
 def low_skew_limits():
     """Shrink the limits at which groups count as hot, so that small tables take the paths meant for skew."""
@@ -64,7 +113,8 @@ def low_skew_limits():
         patch.setattr(neighbourhoods, "COSTLY_USER_ROWS", 500)
         patch.setattr(neighbourhoods, "COSTLY_TOTAL_ROWS", 500)
         patch.setattr(minhash, "CROWDED_BUCKET", 3)
-        patch.setattr(graphs, "BROADCAST_NODES", 5)
+        patch.setattr(heavy_members, "HEAVY_DEGREE", 9)
+        patch.setattr(heavy_members, "SETS_PER_STRIP", 10)
         yield
 
 

@@ -1,10 +1,11 @@
 """Components and cores of graphs that need several steps."""
 
 import random
-from itertools import combinations, pairwise
+from collections import Counter
+from itertools import chain, combinations, pairwise
 
 from corater.operators.graphs import connected_components, k_core
-from tests.support import MANY_TASKS, assert_rows, rows_of, settings
+from tests.support import MANY_TASKS, assert_rows, measure, rows_of, settings
 
 
 def edges_of(spark, pairs):
@@ -12,15 +13,15 @@ def edges_of(spark, pairs):
 
 
 def test_components_of_a_chain_and_a_hub_cut_across_tasks(spark):
-    chain = random.Random(3).sample(range(2**60, 2**60 + 500), 500)
+    path = random.Random(3).sample(range(2**60, 2**60 + 500), 500)
     hub = list(range(-300, 0))
-    pairs = [*pairwise(chain), *((hub[0], spoke) for spoke in hub), (1, 2), (2, 1), (7, 7)]
+    pairs = [*pairwise(path), *((hub[0], spoke) for spoke in hub), (1, 2), (2, 1), (7, 7)]
 
     with settings(spark, MANY_TASKS):
         labels = rows_of(connected_components(edges_of(spark, pairs)))
 
     groups = {name: sorted(node for node, label in labels if label == name) for name in dict(labels).values()}
-    assert sorted(groups.values()) == [hub, [1, 2], sorted(chain)]
+    assert sorted(groups.values()) == [hub, [1, 2], sorted(path)]
     assert all(name in members for name, members in groups.items())
 
 
@@ -30,5 +31,20 @@ def test_core_is_what_remains_after_a_cascade(spark):
     assert_rows(k_core(edges_of(spark, [*clique, *tail, (20, 21)]), 2), [(node, 3) for node in range(4)])
 
 
+def test_a_cascade_of_a_thousand_layers_takes_tens_of_jobs(spark, tmp_path):
+    edges = edges_of(spark, [*combinations(range(4), 2), *pairwise(range(3, 1004))])
+    (work,) = measure(spark, tmp_path, lambda: assert_rows(k_core(edges, 2), [(node, 3) for node in range(4)]))
+    assert 0 < work.n_jobs < 50
+
+
+def test_core_cut_across_tasks_equals_removing_nodes_one_by_one(spark):
+    pairs = left = random.Random(4).sample(list(combinations(range(150), 2)), 420)
+    while weak := {node for node, degree in Counter(chain(*left)).items() if degree < 4}:
+        left = [pair for pair in left if weak.isdisjoint(pair)]
+    with settings(spark, MANY_TASKS):
+        assert_rows(k_core(edges_of(spark, pairs), 4), list(Counter(chain(*left)).items()))
+    assert 0 < len(left) < len(pairs)
+
+
 def test_core_may_be_empty(spark):
     assert k_core(edges_of(spark, list(combinations(range(4), 2))), 4).isEmpty()

@@ -6,8 +6,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from corater.operators import neighbourhoods
-from corater.operators.item_cf import ItemCF, predict_item_cf
+from corater.operators import neighbourhoods, pair_sums
+from corater.operators.item_cf import ItemCF, StoredItemCF, predict_item_cf
 from corater.operators.jaccard_cf import predict_jaccard_cf
 from corater.operators.pearson import history_correlations
 from corater.plans import neighbours_sql
@@ -52,10 +52,18 @@ def test_worked_case_asked_twice(predictions, name):
     assert answers == [(segment, pytest.approx(expected))] * 2
 
 
-def test_precomputed_correlations_give_the_same_neighbours(spark, odd_dir, as_if_huge):
-    predictor = ItemCF.fit(read_table(spark, odd_dir, "ratings")).with_all_correlations()
-    neighbours = predictor.explain(read_table(spark, odd_dir, "rating_requests"))
-    assert_matches_sql(neighbours, odd_dir, neighbours_sql.TOP_NEIGHBOURS)
+@pytest.mark.parametrize("steps_per_cell", [0, 1000], ids=["in bulk", "pair by pair"])
+def test_stored_predictor_measures_each_pair_once(spark, odd_dir, tmp_path, as_if_huge, monkeypatch, steps_per_cell):
+    monkeypatch.setattr(pair_sums, "STEPS_PER_CELL", steps_per_cell)
+    ratings, requests = read_table(spark, odd_dir, "ratings"), read_table(spark, odd_dir, "rating_requests")
+    StoredItemCF.open(str(tmp_path), ratings).predict(requests.where("line_no % 2 = 0"))
+
+    reopened = StoredItemCF.open(str(tmp_path), ratings.where("false"))
+    assert_matches_sql(reopened.explain(requests), odd_dir, neighbours_sql.TOP_NEIGHBOURS)
+
+    files = reopened.sums.pairs.read().inputFiles()
+    reopened.predict(requests)
+    assert reopened.sums.pairs.read().inputFiles() == files
 
 
 def folder_of(tmp_path, ratings, requests) -> str:

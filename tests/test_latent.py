@@ -7,16 +7,20 @@ import pytest
 from pyspark.sql import functions as F
 
 from corater.functions.measures import rmse
-from corater.operators.latent import FactorSettings, LatentModel, nearest_by_cosine
+from corater.operators import cosine_search
+from corater.operators.cosine_search import nearest_by_cosine
+from corater.operators.latent import FactorSettings, LatentModel
 from corater.plans import models, neighbours_sql
-from tests.support import assert_rows, rater_sets, ratings_of, rows_of, run_sql, run_together
+from tests.support import MANY_TASKS, assert_rows, rater_sets, ratings_of, rows_of, run_sql, run_together, settings
 
+VECTORS = "id string, vector array<double>"
 
-def test_factors_recover_tastes_that_biases_cannot_even_with_ids_split(spark):
+
+def test_factors_recover_tastes_that_biases_cannot(spark):
     draw = random.Random(5)
     rows = [(f"u{u}", f"b{b}", 5 if (u + b) % 2 else 1) for u in range(120) for b in range(40)]
     draw.shuffle(rows)
-    model = LatentModel.fit(ratings_of(spark, rows[400:]), FactorSettings(ratings_per_replica=30))
+    model = LatentModel.fit(ratings_of(spark, rows[400:]))
 
     assert model.predict(ratings_of(spark, rows[:400])).agg(rmse(F.col("prediction"))).first()[0] < 0.6
     nearest = rows_of(nearest_by_cosine(model.businesses.select("business_id", "factors")))
@@ -24,18 +28,45 @@ def test_factors_recover_tastes_that_biases_cannot_even_with_ids_split(spark):
     assert all(int(one[1:]) % 2 == int(other[1:]) % 2 for one, _, other, _ in nearest)
 
 
-def test_cosine_search_finds_nearly_all_true_neighbours(spark):
-    points = np.random.default_rng(0).standard_normal((4000, 8))
-    rows = [(str(n), point.tolist()) for n, point in enumerate(points)] + [("no direction", [0.0] * 8)]
-    found = rows_of(nearest_by_cosine(spark.createDataFrame(rows, "id string, vector array<double>"), block_size=256))
+def test_a_hot_business_gets_its_least_squares_factors_however_it_is_split(spark):
+    draw, short = random.Random(6), FactorSettings(n_sweeps=2, n_bias_sweeps=1)
+    rows = [(f"u{n % 200}", "hot" if n % 3 == 0 else f"b{draw.randrange(30)}", draw.randint(1, 5)) for n in range(900)]
+    model = LatentModel.fit(ratings_of(spark, rows), short)
+    with settings(spark, MANY_TASKS):
+        assert_rows(LatentModel.fit(ratings_of(spark, rows).repartition(7), short).businesses, model.businesses)
+
+    users = {row.user_id: row for row in model.users.collect()}
+    hot = model.businesses.where("business_id = 'hot'").first()
+    given = [(users[user], stars) for user, business, stars in rows if business == "hot"]
+    factors = np.array([user.user_factors for user, _ in given])
+    residuals = [stars - user.user_bias - hot.level for user, stars in given]
+    ridge = short.regularization * len(given) * np.eye(short.rank)
+    assert hot.factors == pytest.approx(np.linalg.solve(factors.T @ factors + ridge, factors.T @ residuals))
+
+
+@pytest.mark.parametrize(("n_rows", "n_tasks", "batch_rows"), [(1500, 4, 10_000), (300, 200, 7), (8, 4, 7)])
+def test_cosine_search_equals_comparing_all_pairs(spark, n_rows, n_tasks, batch_rows):
+    points = np.random.default_rng(0).standard_normal((n_rows, 8))
+    points[::3] = points[0] * np.arange(1, len(points[::3]) + 1)[:, None]
+    points[1::6] = np.sign(points[1::6])
+    rows = [(f"{n:04d}", point.tolist()) for n, point in enumerate(points)] + [("no direction", [0.0] * 8)]
+    layout = {"spark.sql.shuffle.partitions": n_tasks, "spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}
+    with settings(spark, layout):
+        found = rows_of(nearest_by_cosine(spark.createDataFrame(rows, VECTORS), rows_per_cell=64))
 
     points /= np.linalg.norm(points, axis=1, keepdims=True)
-    cosines = points @ points.T - 3 * np.eye(len(points))
-    tenth_best = np.sort(cosines, axis=1)[:, -10]
-    ones, others = (np.array([int(row[at]) for row in found]) for at in (0, 2))
-    assert len(found) == 10 * len(points)
-    assert np.allclose([row[3] for row in found], cosines[ones, others])
-    assert (cosines[ones, others] >= tenth_best[ones]).mean() > 0.9
+    cosines = points @ points.T - 3 * np.eye(n_rows)
+    best = np.argsort(-np.rint(cosines * 1e9), axis=1, kind="stable")[:, : min(10, n_rows - 1)]
+    expected = [(f"{n:04d}", at + 1, f"{m:04d}", float(cosines[n, m])) for (n, at), m in np.ndenumerate(best)]
+    assert_rows(found, expected)
+
+
+def test_cosine_search_probes_few_cells(spark, monkeypatch):
+    search, n_probes = cosine_search._best_in_cells, []
+    monkeypatch.setattr(cosine_search, "_best_in_cells", lambda *args: n_probes.append(args[0].count()) or search(*args))
+    rows = [(str(n), point.tolist()) for n, point in enumerate(np.random.default_rng(0).standard_normal((6400, 3)))]
+    assert nearest_by_cosine(spark.createDataFrame(rows, VECTORS), rows_per_cell=100).count() == 64_000
+    assert sum(n_probes) < 3 * len(rows)
 
 
 @pytest.mark.parametrize("folder", ["odd_dir", "empty_dir"])

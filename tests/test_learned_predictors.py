@@ -1,14 +1,17 @@
 """The learned predictors at full size, by held-out accuracy and by how their reports must agree."""
 
 import math
+from pathlib import Path
 from statistics import mean
 
+import pyarrow.parquet as pq
 import pytest
 
 from corater.operators.attribution import CONTRIBUTIONS
 from corater.operators.profiles import FEATURES
 from corater.plans import models, neighbours_sql, streams, streams_sql
 from corater.plans.common_sql import HELD_OUT
+from corater.sources.dataset import SCHEMAS
 from tests.support import assert_rows, rows_of, run_sql, run_together
 
 QUERIES = (
@@ -24,15 +27,34 @@ QUERIES = (
 )
 
 
+def with_half_of_validation(data_dir: str, folder: Path, half: int) -> str:
+    for name in SCHEMAS.keys() - {"validation_ratings"}:
+        (folder / f"{name}.parquet").symlink_to(Path(data_dir, f"{name}.parquet"))
+    rows = run_sql(data_dir, f"FROM validation_ratings WHERE hash(user_id, business_id) % 2 = {half}")
+    pq.write_table(rows, folder / "validation_ratings.parquet")
+    return str(folder)
+
+
+@pytest.fixture(scope="module")
+def tuning_dir(medium_dir, tmp_path_factory):
+    """What the queries see: the sample tables with half of the validation pairs."""
+    return with_half_of_validation(medium_dir, tmp_path_factory.mktemp("tuning"), 0)
+
+
+@pytest.fixture(scope="module")
+def unseen_dir(medium_dir, tmp_path_factory):
+    return with_half_of_validation(medium_dir, tmp_path_factory.mktemp("unseen"), 1)
+
+
 @pytest.fixture(scope="module")
-def result_of(spark, medium_dir):
-    results = run_together(spark, medium_dir, QUERIES)
+def result_of(spark, tuning_dir):
+    results = run_together(spark, tuning_dir, QUERIES)
     return lambda query: results[query].result().to_pylist()
 
 
 @pytest.fixture(scope="module")
-def baselines(medium_dir):
-    return {row[0]: row[3] for row in rows_of(run_sql(medium_dir, neighbours_sql.BASELINE_ERRORS))}
+def baselines(tuning_dir):
+    return {row[0]: row[3] for row in rows_of(run_sql(tuning_dir, neighbours_sql.BASELINE_ERRORS))}
 
 
 @pytest.fixture(scope="module")
@@ -62,12 +84,12 @@ def test_tuning_marks_the_lowest_error_and_more_trees_fit_better(result_of, base
     assert all(grid[depth, 50]["train_rmse"] <= grid[depth, 25]["train_rmse"] for depth in (3, 5, 7))
 
 
-def test_segment_errors_add_up_and_the_model_beats_the_mean(result_of, overall, baselines, medium_dir):
+def test_segment_errors_add_up_and_the_model_beats_the_mean(result_of, overall, baselines, tuning_dir):
     parts = [row for row in result_of(models.compare_predictors) if row["segment"] != "all"]
     assert {row["segment"] for row in parts} == {"known", "new_user", "new_business", "both_new"}
     for error in ("mean_rmse", "cf_rmse", "model_rmse", "hybrid_rmse"):
         assert sum(row["n"] * row[error] ** 2 for row in parts) == pytest.approx(overall["n"] * overall[error] ** 2)
-    neighbour_errors = {row[0]: row[2] for row in rows_of(run_sql(medium_dir, neighbours_sql.NEIGHBOUR_ERRORS))}
+    neighbour_errors = {row[0]: row[2] for row in rows_of(run_sql(tuning_dir, neighbours_sql.NEIGHBOUR_ERRORS))}
     assert overall["cf_rmse"] == pytest.approx(neighbour_errors["all"])
     assert overall["mean_rmse"] == pytest.approx(baselines["global_mean"])
     assert overall["model_rmse"] <= 0.9 * overall["mean_rmse"]
@@ -80,20 +102,20 @@ def test_weight_searches_agree_with_the_comparison(result_of, overall):
     assert [fixed["rmse"], pooled] == pytest.approx([overall["hybrid_rmse"]] * 2)
 
 
-def test_adaptive_hybrid_applies_the_learned_weights(result_of, overall, medium_dir):
+def test_adaptive_hybrid_applies_the_learned_weights(result_of, overall, tuning_dir, unseen_dir):
     weights = {row["support"]: row["cf_weight"] for row in result_of(models.learn_blend_weights)}
     answers = result_of(models.predict_adaptive_hybrid)
     for row in answers:
         w = weights[row["support"]]
         assert row["prediction"] == pytest.approx(w * row["cf_prediction"] + (1 - w) * row["model_prediction"])
     from_neighbours = [(row["line_no"], row["user_id"], row["business_id"], row["cf_prediction"]) for row in answers]
-    assert_rows(from_neighbours, run_sql(medium_dir, streams_sql.NEIGHBOUR_PREDICTIONS))
-    assert held_out_rmse(medium_dir, answers) <= 0.9 * overall["mean_rmse"]
+    assert_rows(from_neighbours, run_sql(tuning_dir, streams_sql.NEIGHBOUR_PREDICTIONS))
+    assert held_out_rmse(unseen_dir, answers) <= 0.9 * overall["mean_rmse"]
 
 
-def test_streamed_and_explained_predictions_agree(result_of, baselines, medium_dir):
+def test_streamed_and_explained_predictions_agree(result_of, baselines, tuning_dir):
     streamed = result_of(streams.stream_score_model)
-    assert held_out_rmse(medium_dir, streamed) <= 0.9 * baselines["global_mean"]
+    assert held_out_rmse(tuning_dir, streamed) <= 0.9 * baselines["global_mean"]
     added_up = [
         (row["line_no"], row["base_value"] + sum(row[name] for name in CONTRIBUTIONS))
         for row in result_of(models.explain_model_predictions)
@@ -101,8 +123,8 @@ def test_streamed_and_explained_predictions_agree(result_of, baselines, medium_d
     assert_rows(added_up, [(row["line_no"], row["prediction"]) for row in streamed])
 
 
-def test_latent_factors_beat_every_baseline_and_fall_back_on_means(result_of, baselines, medium_dir):
+def test_latent_factors_beat_every_baseline_and_fall_back_on_means(result_of, baselines, tuning_dir):
     answers = result_of(models.predict_latent_factors)
-    assert held_out_rmse(medium_dir, answers) <= 0.95 * min(baselines.values())
+    assert held_out_rmse(tuning_dir, answers) <= 0.95 * min(baselines.values())
     cold = [row for row in answers if row["segment"] != "known"]
-    assert_rows(cold, run_sql(medium_dir, neighbours_sql.COLD_START_PREDICTIONS))
+    assert_rows(cold, run_sql(tuning_dir, neighbours_sql.COLD_START_PREDICTIONS))
