@@ -1,6 +1,7 @@
 """NumPy routines that run inside tasks, each on one partition or one batch of rows."""
 
 import sys
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -67,27 +68,39 @@ def best_correlated(first: np.ndarray, second: np.ndarray, skipped: Sides, min_c
     return _best_of(((rows, correlate(rows)) for rows in _row_blocks(len(x), len(y))), k)
 
 
-def count_band_sharers(masks: Sides, copies: Sides, same_sets: bool, n_bands: int, band_size: int) -> int:
-    """How many pairs of owners, one from each side, have the same winners throughout a band.
+def tally_band_sharers(
+    first: pd.DataFrame, second: pd.DataFrame, shapes: list[tuple[int, int]], threshold: float
+) -> pd.DataFrame:
+    """Count pairs of owners between two frames of sets, or within one given twice, going by their listed members.
 
-    ``masks[side][set, member]`` has a bit for each position that the member wins; other winners match nothing.
+    ``values`` are masks of the signature positions that the members win, and a shape is a number and a size of bands.
+    Gives a row per ``similarity`` from the threshold up with its ``n_true``, and one whose ``n_candidates`` and
+    ``n_found`` say, by shape, how many pairs and how many true pairs agree throughout a band.
     """
-    n_first, stacked = len(masks[0]), np.vstack(masks)
-    names = np.arange(1, stacked.shape[1] + 1)
-    winners = np.stack([(stacked >> position & 1) @ names for position in range(n_bands * band_size)], axis=1)
-    bands = np.split(winners, n_bands, axis=1)
-    buckets = np.stack([(np.unique(band, axis=0, return_inverse=True)[1] + 1) * band.all(axis=1) for band in bands])
-    first, second = np.split(buckets.astype(np.int32), [n_first], axis=1)
-    weights, other_weights = copies[0][first.any(axis=0)], copies[1][second.any(axis=0)]
-    first, second = first.compress(first.any(axis=0), axis=1), second.compress(second.any(axis=0), axis=1)
-    second[second == 0] = -1
-    total = 0
-    for rows in _row_blocks(len(weights), len(other_weights)):
-        shared = np.zeros((len(weights[rows]), len(other_weights)), bool)
-        for ours, theirs in zip(first, second, strict=True):
-            shared |= ours[rows, None] == theirs
-        total += int(weights[rows] @ (shared @ other_weights))
-    return (total - int(weights.sum())) // 2 if same_sets else total
+    masks = dense_rows(first, second, np.int64(-1))
+    has_x, has_y = ((side >= 0).astype(float) for side in masks)
+    buckets = [_band_buckets(masks, *shape) for shape in shapes]
+    copies, sizes = first["copies"].to_numpy(), first["size"].to_numpy()
+    within_one = first["item"].iloc[0] == second["item"].iloc[0]
+    n_true, (n_found, n_candidates) = Counter(), np.zeros((2, len(shapes)), np.int64)
+    for rows in _row_blocks(len(first), len(second)):
+        n_pairs = copies[rows, None] * second["copies"].to_numpy()
+        if within_one:
+            n_pairs[:, rows] -= np.diag(copies[rows])
+        n_common = has_x[rows] @ has_y.T
+        similarity = n_common / (sizes[rows, None] + second["size"].to_numpy() - n_common)
+        true = np.flatnonzero(similarity >= threshold)
+        n_true.update(pd.Series(n_pairs.take(true)).groupby(similarity.take(true)).sum().to_dict())
+        for number, bands in enumerate(buckets):
+            agreed = np.zeros(n_pairs.shape, bool)
+            for ours, theirs in bands:
+                agreed |= ours[rows, None] == theirs
+            n_candidates[number] += np.vdot(n_pairs, agreed)
+            n_found[number] += n_pairs.take(true) @ agreed.take(true)
+    times, nothing = 1 + within_one, np.zeros_like(n_found)
+    tallies = [(value, n // times, nothing, nothing) for value, n in n_true.items()]
+    tallies.append((0.0, 0, n_found // times, n_candidates // times))
+    return pd.DataFrame(tallies, columns=["similarity", "n_true", "n_found", "n_candidates"])
 
 
 def dense_rows(first: pd.DataFrame, second: pd.DataFrame, absent: float = np.nan) -> Sides:
@@ -108,6 +121,20 @@ def sum_leaf_credits(points: np.ndarray, lower: np.ndarray, upper: np.ndarray, c
     return total
 
 
+def _band_buckets(masks: Sides, n_bands: int, band_size: int) -> list[Sides]:
+    """For each band, a number per set of either side that is equal where the listed members win it alike."""
+    won = np.vstack(masks).clip(min=0)
+    names = np.arange(1, won.shape[1] + 1)
+    winners = np.stack([(won >> position & 1) @ names for position in range(n_bands * band_size)], axis=1)
+    bands = []
+    for band in np.split(winners, n_bands, axis=1):
+        numbers = (np.unique(band, axis=0, return_inverse=True)[1] + 2) * band.all(axis=1)
+        ours, theirs = np.split(numbers.astype(np.min_scalar_type(numbers.max())), [len(masks[0])])
+        # A band with another winner is 0 on one side and 1 on the other, so that it matches nothing.
+        bands.append((ours, theirs.clip(min=1)))
+    return bands
+
+
 def _row_blocks(n_rows: int, n_columns: int) -> Iterator[slice]:
     height = max(1, MATRIX_ENTRIES // max(1, n_columns))
     return (slice(start, start + height) for start in range(0, n_rows, height))

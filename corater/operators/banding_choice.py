@@ -1,23 +1,25 @@
 """Recall against candidate count for different ways to cut the same signatures into bands.
 
-Two signatures agree at a position when the same member gives both their least hash there. So each set is reduced
-to its winning members, each with a bit mask of the positions that it wins, and every banding is read off the masks.
+Two signatures agree at a position when the same member gives both their least hash there. So each membership gets
+a bit mask of the positions that it wins, and every banding is read off the masks. Pairs are counted, not listed,
+as if they shared a single member, or only heavy ones; just those that share more are listed to correct the counts.
 """
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corater.functions.hashing import minhash_winners
-from corater.functions.kernels import count_band_sharers, dense_rows
-from corater.operators import jaccard, overlaps
+from corater.functions.kernels import tally_band_sharers
+from corater.functions.measures import jaccard
+from corater.operators import overlaps
 from corater.operators.heavy_members import HeavyMembers
 from corater.operators.minhash import Banding
-from corater.operators.set_family import SetFamily, n_owner_pairs, similarity
-from corater.operators.skew import lookup, tiled_join
+from corater.operators.set_family import SetFamily, n_owner_pairs
+from corater.operators.skew import tiled_join
 from corater.sources.workspace import materialize
 
 BANDINGS = (Banding(50, 1), Banding(25, 2), Banding(10, 5), Banding(5, 10))
@@ -28,103 +30,115 @@ def compare_bandings(family: SetFamily, bandings: Sequence[Banding] = BANDINGS,
     n_hashes, seed = bandings[0].n_hashes, bandings[0].seed
     if n_hashes > 63 or any((banding.n_hashes, banding.seed) != (n_hashes, seed) for banding in bandings):
         raise ValueError("The bandings must cut the same signatures, of at most 63 values")
-    wins = _winning_members(family, n_hashes, seed)
-    true_pairs = jaccard.similar_sets(family, threshold).select(
-        *overlaps.ITEM_PAIR, "size_1", "size_2", similarity().alias("similarity"), n_owner_pairs().alias("n_true")
-    )
-    tallies = overlaps.measure_overlap(true_pairs, wins, F.sum(_won_in_both()).alias("agreement")).unionByName(
-        _candidate_counts(wins, bandings), allowMissingColumns=True
-    )
+    cells = _with_masks(family.cells_with_degrees, n_hashes, seed)
+    heavy = HeavyMembers.find(cells, 1)
+    heavy_level, is_heavy = (heavy.level, heavy.includes()) if heavy else (None, F.lit(False))
+    cells = cells.withColumn("value", F.struct(F.col("value").alias("mask"), is_heavy.alias("is_heavy")))
+    wins = cells.where(F.col("value.mask") != 0).drop("bitmap")
+    true_pairs = overlaps.pairs_reaching(family.cells_with_degrees, threshold, heavy_level=heavy_level)
+    tallies = [
+        _tally_true_pairs(true_pairs.unionByName(family.twins()), cells, bandings, threshold),
+        _tally_by_member(wins.where(~is_heavy), bandings),
+        _correct_for_several_winners(wins, bandings, heavy_level),
+        *([_tally_in_tiles(heavy, bandings, threshold)] if heavy else []),
+    ]
 
     def total(count: Column) -> Column:
         return F.coalesce(F.sum(count), F.lit(0))
 
-    def report(banding: Banding) -> Column:
-        n_true = total(F.col("n_true"))
-        n_found = total(F.col("n_true") * _fills_a_band(F.col("agreement"), banding))
+    def report(number: int, banding: Banding) -> Column:
+        n_true, n_found = total(F.col("n_true")), total(F.col("n_found")[number])
         n_expected = F.sum(F.col("n_true") * banding.chance_of_finding(F.col("similarity")))
         return F.struct(
             F.lit(banding.n_bands).alias("n_bands"),
             F.lit(banding.band_size).alias("band_size"),
             n_true.alias("n_true"),
             F.try_divide(n_expected, n_true).alias("expected_recall"),
-            total(F.col(_count_name(banding))).alias("n_candidates"),
+            total(F.col("n_candidates")[number]).alias("n_candidates"),
             n_found.alias("n_found"),
             F.try_divide(n_found, n_true).alias("recall"),
         )
 
-    return tallies.agg(F.array(*map(report, bandings)).alias("rows")).select(F.inline("rows"))
+    rows = F.array(*(report(number, banding) for number, banding in enumerate(bandings)))
+    together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tallies)
+    return together.agg(rows.alias("rows")).select(F.inline("rows"))
 
 
-def _winning_members(family: SetFamily, n_hashes: int, seed: int) -> DataFrame:
-    """Cells of the members that win a position of their set's signature, with those positions as ``value``."""
-    wins = materialize(
-        family.cells_with_degrees.groupBy("item", "size", "copies")
+def _with_masks(cells: DataFrame, n_hashes: int, seed: int) -> DataFrame:
+    """The cells with hashed members, and as ``value`` the positions of its set's signature that each wins."""
+    masks = (
+        cells.groupBy("item")
         .agg(minhash_winners("member", n_hashes, seed).alias("winners"))
-        .select("item", "size", "copies", F.posexplode("winners").alias("position", "member"))
-        .groupBy("item", "size", "copies", "member")
+        .select("item", F.posexplode("winners").alias("position", "member"))
+        .groupBy("item", "member")
         .agg(F.expr("bit_or(shiftleft(1L, position))").alias("value"))
     )
-    return materialize(lookup(wins, wins.groupBy("member").agg(F.count("*").alias("degree")), "member", "inner"))
-
-
-def _candidate_counts(wins: DataFrame, bandings: Sequence[Banding]) -> DataFrame:
-    """Rows that add up to each banding's number of candidate pairs, without shuffling those pairs.
-
-    Each member counts the candidates that it makes alone; among the sets with several heavy winners, the heavy
-    members count theirs together. That is wrong only for pairs with further winners in common, and is corrected.
-    """
-    heavy = HeavyMembers.find(wins, 2)
-    is_heavy = F.lit(False) if heavy is None else heavy.includes()
-    split = wins.withColumn("value", F.struct(F.col("value").alias("mask"), is_heavy.alias("is_heavy")))
-    won, by_heavy = F.col("value_1.mask").bitwiseAND(F.col("value_2.mask")), F.col("value_1.is_heavy")
-    alone = {_count_name(banding): F.when(~by_heavy, _fills_a_band(won, banding)) for banding in bandings}
-    several = overlaps.pairs_sharing(
-        split, 2, None, heavy and heavy.level, agreement=won, through_heavy=F.when(by_heavy, won).otherwise(0), **alone
-    )
+    hashed = cells.withColumn("member", F.xxhash64(F.lit(seed).cast("bigint"), "member"))
+    return materialize(hashed.join(masks, ["item", "member"], "left").fillna(0, ["value"]))
 
-    def correction(banding: Banding) -> Column:
-        counted = F.col(_count_name(banding)) + _fills_a_band(F.col("through_heavy"), banding)
-        return (n_owner_pairs() * (_fills_a_band(F.col("agreement"), banding) - counted)).alias(_count_name(banding))
 
-    corrections = several.select(*map(correction, bandings))
-    if heavy is None:
-        return corrections.union(_counts_by_member(wins.withColumn("in_tiles", F.lit(False)), bandings))
-    marked = wins.join(heavy.sets.select("item", "n_heavy"), "item", "left")
-    by_member = _counts_by_member(marked.withColumn("in_tiles", is_heavy & F.col("n_heavy").isNotNull()), bandings)
-    return corrections.union(by_member).union(_counts_in_tiles(heavy, bandings))
+def _tally_true_pairs(pairs: DataFrame, cells: DataFrame, bandings: Sequence[Banding], threshold: float) -> DataFrame:
+    """Count the listed pairs as they are, and take back what the tiles count for them."""
+    n_heavy = F.count_if("value_1.is_heavy").alias("n_heavy")
+    agreements = (F.sum(term).alias(name) for name, term in _agreements().items())
+    sized = pairs.select(*overlaps.ITEM_PAIR, "size_1", "size_2", n_owner_pairs().alias("n"))
+    views = F.stack(F.lit(2), "n_common", "agreement", "n", "n_heavy", "through_heavy", -F.col("n"))
+    n_found = F.array(*(F.col("n_true") * _fills_a_band(F.col("agreed"), banding) for banding in bandings))
+    return (
+        overlaps.measure_overlap(sized, cells, n_heavy, *agreements)
+        .select("size_1", "size_2", views.alias("shared", "agreed", "n_true"))
+        .withColumn("similarity", jaccard(F.col("shared"), F.col("size_1"), F.col("size_2")))
+        .where(F.col("similarity") >= threshold)
+        .select("similarity", "n_true", n_found.alias("n_found"))
+    )
 
 
-def _counts_by_member(wins: DataFrame, bandings: Sequence[Banding]) -> DataFrame:
-    """A member's sets are classed by the bands that it fills in them, and only the classes are compared."""
-    filled = F.posexplode(F.array(*(_filled_bands(F.col("value"), banding) for banding in bandings)))
+def _tally_by_member(wins: DataFrame, bandings: Sequence[Banding]) -> DataFrame:
+    """The candidates that each member makes alone. Its sets are classed by the bands that it fills in them."""
+    filled = F.posexplode(F.array(*(_filled_bands(F.col("value.mask"), banding) for banding in bandings)))
     classes = materialize(
-        wins.select("member", "degree", "in_tiles", "copies", filled.alias("banding", "value"))
-        .where(F.col("value") != 0)
-        .groupBy("member", "degree", "banding", "value", "in_tiles")
+        wins.select("member", "degree", "copies", filled.alias("banding", "item"))
+        .where(F.col("item") != 0)
+        .groupBy("member", "degree", "banding", "item")
         .agg(F.sum("copies").alias("copies"))
-        .withColumn("item", F.when(F.col("in_tiles"), -F.col("value")).otherwise(F.col("value")))
     )
+    counts = (F.sum(F.when(F.col("banding") == number, n_owner_pairs())) for number in range(len(bandings)))
     return (
-        tiled_join(classes.where(~F.col("in_tiles")), classes, ["member", "banding"], "degree", "item")
-        .where((F.col("item_1") >= F.col("item_2")) & (_won_in_both() != 0))
-        .select(*(F.when(F.col("banding") == number, n_owner_pairs()) for number in range(len(bandings))))
+        tiled_join(classes, classes, ["member", "banding"], "degree", "item")
+        .where((F.col("item_1") <= F.col("item_2")) & (F.col("item_1").bitwiseAND(F.col("item_2")) != 0))
+        .agg(F.array(*counts).alias("n_candidates"))
+    )
+
+
+def _correct_for_several_winners(wins: DataFrame, bandings: Sequence[Banding], heavy_level: int | None) -> DataFrame:
+    alone = {
+        f"n_alone_{number}": _fills_a_band(_won_in_both(), banding) * (~F.col("value_1.is_heavy")).cast("int")
+        for number, banding in enumerate(bandings)
+    }
+    errors = (
+        _fills_a_band(F.col("agreement"), banding) - _fills_a_band(F.col("through_heavy"), banding) - F.col(name)
+        for name, banding in zip(alone, bandings, strict=True)
     )
+    several = overlaps.pairs_sharing(wins, 2, None, heavy_level, **_agreements(), **alone)
+    return several.select(F.array(*(n_owner_pairs() * error for error in errors)).alias("n_candidates"))
+
 
+def _tally_in_tiles(heavy: HeavyMembers, bandings: Sequence[Banding], threshold: float) -> DataFrame:
+    shapes = [(banding.n_bands, banding.band_size) for banding in bandings]
 
-def _counts_in_tiles(heavy: HeavyMembers, bandings: Sequence[Banding]) -> DataFrame:
-    shapes = {_count_name(banding): (banding.n_bands, banding.band_size) for banding in bandings}
+    def tally(rows: pd.DataFrame, columns: pd.DataFrame, _: pd.DataFrame) -> pd.DataFrame:
+        return tally_band_sharers(rows, columns, shapes, threshold)
 
-    def count(rows: pd.DataFrame, columns: pd.DataFrame, _: pd.DataFrame) -> pd.DataFrame:
-        masks, copies = dense_rows(rows, columns, np.int64(0)), (rows["copies"].to_numpy(), columns["copies"].to_numpy())
-        same_sets = rows["item"].iloc[0] == columns["item"].iloc[0]
-        return pd.DataFrame({name: [count_band_sharers(masks, copies, same_sets, *shapes[name])] for name in shapes})
+    schema = "similarity double, n_true bigint, n_found array<bigint>, n_candidates array<bigint>"
+    return heavy.map_tiles(tally, schema, mirrored=False)
 
-    return heavy.map_tiles(count, ", ".join(f"{name} bigint" for name in shapes), mirrored=False)
+
+def _agreements() -> dict[str, Column]:
+    return {"agreement": _won_in_both(), "through_heavy": _won_in_both() * F.col("value_1.is_heavy").cast("int")}
 
 
 def _won_in_both() -> Column:
-    return F.col("value_1").bitwiseAND(F.col("value_2"))
+    return F.col("value_1.mask").bitwiseAND(F.col("value_2.mask"))
 
 
 def _filled_bands(mask: Column, banding: Banding) -> Column:
@@ -138,7 +152,3 @@ def _filled_bands(mask: Column, banding: Banding) -> Column:
 def _fills_a_band(agreement: Column, banding: Banding) -> Column:
     """1 if all bits of some band are set, else 0."""
     return (_filled_bands(agreement, banding) != 0).cast("int")
-
-
-def _count_name(banding: Banding) -> str:
-    return f"n_in_{banding.n_bands}_bands"

@@ -59,11 +59,14 @@ def pairs_sharing(
     return _find_pairs(cells.where(F.col("size") >= min_common), search, focus, terms)
 
 
-def pairs_reaching(cells: DataFrame, threshold: float, focus: DataFrame | None = None) -> DataFrame:
+def pairs_reaching(
+    cells: DataFrame, threshold: float, focus: DataFrame | None = None, heavy_level: int | None = None
+) -> DataFrame:
     """Every pair of different sets whose Jaccard similarity is ``threshold`` or more, with ``n_common``.
 
     The cells must carry their set's ``bitmap``; see :func:`may_reach`. The smaller set comes first, unless there is
     a ``focus`` of distinct items: then only the pairs that involve one of them are generated, in either order.
+    ``heavy_level`` is as in :func:`pairs_sharing`.
     """
     top, bottom = _as_fraction(threshold)
     with_larger, with_any = 2 * top * F.col("size") / (top + bottom), top * F.col("size") / bottom
@@ -74,6 +77,7 @@ def pairs_reaching(cells: DataFrame, threshold: float, focus: DataFrame | None =
         required_of_first=with_larger if focus is None else with_any,
         required_of_second=with_any,
         busy_degree=BUSY_DEGREE_UNDER_THRESHOLD,
+        heavy_level=heavy_level,
     )
     return _find_pairs(cells, search, focus, {})
 
