@@ -15,11 +15,14 @@ from pyspark.sql import functions as F
 from corater.llm.decisions import join_decisions
 from corater.llm.expressions import WHITE_SPACE, or_empty
 from corater.operators.skew import lookup
-from corater.sources.dataset import BYTES_PER_BATCH, stream_files
+from corater.sources.dataset import stream_files
 from corater.sources.stored_tables import AppendTable
 from corater.sources.workspace import materialize, scratch_path
 from corater.streaming.job import StreamJob
 
+# Large, because every batch reads the files that hold its hits, and those tend to be all over the corpus.
+BYTES_PER_BATCH = 1024**4
+
 _SIGHTING = "doc_id bigint, n_code_points int, digest string, place struct<file: string, row: bigint>, seen_at bigint"
 
 

@@ -84,7 +84,8 @@ def test_without_labels_everything_is_allowed(spark):
 def test_later_trees_correct_earlier_ones(spark):
     rows = spark.range(400).selectExpr("int(id % 20) a", "int(id div 20) b").withColumn("y", F.expr("a + b > 19"))
     model = BoostedTrees.fit(rows, ["a", "b"], "y", n_trees=6, max_depth=1)
-    misses = (F.abs(F.col("y").cast("int") - BoostedTrees(model.start, model.trees[:n]).probability()) for n in range(7))
+    shortened = (BoostedTrees(model.start, model.trees[:n]) for n in range(7))
+    misses = (F.abs(F.col("y").cast("int") - trees.probability()) for trees in shortened)
     losses = list(rows.agg(*(F.avg(-F.log(1 - miss)) for miss in misses)).first())
     assert losses == sorted(losses, reverse=True) and losses[-1] < 0.5 * losses[0]
 
