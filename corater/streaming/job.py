@@ -29,6 +29,7 @@ class StreamJob(ABC):
     """
 
     output_mode = "append"
+    state_settings = STATE_DEFAULTS
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -39,7 +40,7 @@ class StreamJob(ABC):
         self.set_up()
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(self._handle)
-        with _state_defaults(stream.sparkSession):
+        with _defaults(stream.sparkSession, self.state_settings):
             return writer.trigger(**trigger).option("checkpointLocation", self.path("checkpoint")).start()
 
     def drain(self, stream: DataFrame) -> DataFrame:
@@ -75,11 +76,11 @@ class StreamJob(ABC):
 
 
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
+def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Apply the defaults that the caller has not overridden, just while a query copies its settings."""
-    unset = [name for name in STATE_DEFAULTS if spark.conf.get(name, None) is None]
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, STATE_DEFAULTS[name])
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:
