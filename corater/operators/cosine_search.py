@@ -91,7 +91,8 @@ def _best_in_cells(seekers: DataFrame, points: DataFrame, k: int) -> DataFrame:
             return pd.DataFrame()
         targets = targets.sort_values("similar_id")
         query, target, cosine = largest_products(np.stack(queries["vector"]), np.stack(targets["direction"]), k)
-        found = queries.iloc[query].assign(similar_id=targets["similar_id"].array[target], similarity=cosine.clip(-1, 1))
+        others = targets["similar_id"].array[target]
+        found = queries.iloc[query].assign(similar_id=others, similarity=cosine.clip(-1, 1))
         return found.loc[found["similarity"] >= found.get("bound", -1) - _NEAR_TIE, ["id", "similar_id", "similarity"]]
 
     targets = points.select("cell", "id", "vector").toDF("target_cell", "similar_id", "direction")

@@ -40,9 +40,9 @@ def _cheaper_through_raters(known: DataFrame, matrix: RatingMatrix, k: int) -> D
 
 
 def _from_whole_histories(requests: DataFrame, matrix: RatingMatrix) -> DataFrame:
-    counts = materialize(neighbourhoods.history_overlaps(requests, matrix))
-    neighbours = neighbourhoods.with_pair_measures(neighbourhoods.whole_histories(requests, matrix), counts)
-    return neighbours.where(F.col("n_common").isNotNull())
+    neighbours = materialize(neighbourhoods.whole_histories(requests, matrix))
+    counts = materialize(neighbourhoods.history_overlaps(neighbours, matrix))
+    return neighbourhoods.with_pair_measures(neighbours, counts).where(F.col("n_common").isNotNull())
 
 
 def _from_common_raters(requests: DataFrame, matrix: RatingMatrix, k: int) -> DataFrame:

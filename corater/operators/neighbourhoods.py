@@ -39,10 +39,10 @@ def whole_histories(requests: DataFrame, matrix: RatingMatrix) -> DataFrame:
     return fan_out(spread(requests), _histories(matrix), ["user"], "degree", "neighbour").select(*REQUEST, *NEIGHBOUR)
 
 
-def history_overlaps(requests: DataFrame, matrix: RatingMatrix, *value: Column, **terms: Column) -> DataFrame:
-    """The common raters of the pairs in :func:`whole_histories`, as a table for :func:`with_pair_measures`."""
-    pairs = whole_histories(requests, matrix).select("item", "neighbour", "size", "neighbour_size")
-    asked = requests.select("item").distinct()
+def history_overlaps(neighbours: DataFrame, matrix: RatingMatrix, *value: Column, **terms: Column) -> DataFrame:
+    """The common raters of the pairs in written :func:`whole_histories`, as a table for :func:`with_pair_measures`."""
+    pairs = neighbours.select("item", "neighbour", "size", "neighbour_size")
+    asked = neighbours.select("item").distinct()
     return measure_in_bulk(pairs.toDF(*ITEM_PAIR, "size_1", "size_2"), asked, matrix.rater_cells(*value), **terms)
 
 

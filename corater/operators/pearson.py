@@ -30,9 +30,9 @@ def correlations(
     return _correlate(overlaps.with_unordered_key(sums))
 
 
-def history_correlations(requests: DataFrame, matrix: RatingMatrix, min_common: int) -> DataFrame:
-    """Like :func:`correlations`, but valid only for a request's business paired with one in its user's history."""
-    sums = history_overlaps(requests, matrix, _deviation(), **_products())
+def history_correlations(neighbours: DataFrame, matrix: RatingMatrix, min_common: int) -> DataFrame:
+    """Like :func:`correlations`, but valid only for the ``item, neighbour`` pairs of a written table."""
+    sums = history_overlaps(neighbours, matrix, _deviation(), **_products())
     return _correlate(sums.where(F.col("n_common") >= min_common))
 
 

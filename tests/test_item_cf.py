@@ -110,6 +110,7 @@ def test_requests_do_not_pair_up_a_crowd_of_businesses_with_the_same_raters(spar
     predictor = ItemCF.fit(ratings_of(spark, crowd + visitors))
     located = predictor.matrix.locate(requests_of(spark, [(f"u{n}", f"copy{n + 1000}") for n in range(1000)]))
 
-    needed = history_correlations(neighbourhoods.known_requests(located), predictor.matrix, min_common=3)
+    neighbours = neighbourhoods.whole_histories(neighbourhoods.known_requests(located), predictor.matrix)
+    needed = history_correlations(neighbours, predictor.matrix, min_common=3)
 
     assert needed.count() == 1000
