@@ -63,7 +63,7 @@ def test_cosine_search_equals_comparing_all_pairs(spark, n_rows, n_tasks, batch_
 
 def test_cosine_search_probes_few_cells(spark, monkeypatch):
     search, n_probes = cosine_search._best_in_cells, []
-    monkeypatch.setattr(cosine_search, "_best_in_cells", lambda *args: n_probes.append(args[0].count()) or search(*args))
+    monkeypatch.setattr(cosine_search, "_best_in_cells", lambda *a: n_probes.append(a[0].count()) or search(*a))
     rows = [(str(n), point.tolist()) for n, point in enumerate(np.random.default_rng(0).standard_normal((6400, 3)))]
     assert nearest_by_cosine(spark.createDataFrame(rows, VECTORS), rows_per_cell=100).count() == 64_000
     assert sum(n_probes) < 3 * len(rows)
