@@ -55,6 +55,8 @@ def text_chunks(
         cuts = np.flatnonzero(np.diff(starts // chunk_bytes, prepend=-1)).tolist()
         for start, end in pairwise([*cuts, len(texts)]):
             yield others[start:end], texts[start:end].fill_null("").cast(pa.string())
+            # Python workers are reused, and would otherwise hold on to the most that they ever needed.
+            pa.default_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:

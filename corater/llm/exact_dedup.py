@@ -18,7 +18,7 @@ from corater.operators.skew import lookup
 from corater.sources.dataset import stream_files
 from corater.sources.stored_tables import AppendTable
 from corater.sources.workspace import materialize, scratch_path
-from corater.streaming.job import StreamJob
+from corater.streaming.job import STATE_DEFAULTS, StreamJob
 
 # Large, because every batch reads the files that hold its hits, and those tend to be all over the corpus.
 BYTES_PER_BATCH = 1024**4
@@ -48,6 +48,8 @@ class ExactDeduplicator(StreamJob):
     """
 
     output_mode = "update"
+    # Batches are few and large, so an open store per partition would take memory and save no time.
+    state_settings = STATE_DEFAULTS | {"spark.sql.streaming.stateStore.unloadOnCommit": "true"}
 
     def __init__(
         self,

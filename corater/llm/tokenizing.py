@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 from corater.llm.batches import encode_words, offsets_of, run_sums
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 400_000
 WORDS_PER_CALL = 500
 
 _LATIN_WORD = r"^(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<marks>[!-/:;?]*)$"
