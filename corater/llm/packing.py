@@ -21,6 +21,7 @@ from corater.llm.tokenizing import TextEncoder, default_tokenizer_path
 
 SEQUENCE_LENGTH = 4096
 END_ID = 2
+PAD_ID = 0
 ID_TYPE = np.dtype("<u4")
 MAX_PADDING = 0.01
 MAX_OPEN = 2048
@@ -108,13 +109,15 @@ def pack_sequences(
     tokenizer_path: str | None = None,
     length: int = SEQUENCE_LENGTH,
     end_id: int = END_ID,
+    pad_id: int = PAD_ID,
     max_padding: float = MAX_PADDING,
     max_open: int = MAX_OPEN,
 ) -> DataFrame:
-    """``sequence_id, ids, pieces``: the tokens of ``docs(doc_id, text)`` in sequences of at most ``length``.
+    """``sequence_id, n_tokens, ids, pieces``: ``docs(doc_id, text)`` in sequences of at most ``length`` tokens.
 
-    ``ids`` holds little-endian unsigned 32-bit ids, without padding. ``pieces`` says which part of which document
-    lies where. Every document ends with ``end_id``, and each of its ids lies in exactly one piece.
+    ``ids`` holds little-endian unsigned 32-bit ids, padded to ``length`` unless ``n_tokens`` is a power of two.
+    ``pieces`` says which part of which document lies where. Every document ends with ``end_id``, and each of its ids
+    lies in exactly one piece.
 
     A task closes its open windows when its rows end or when there are ``max_open`` of them, which bounds its memory.
     Windows that then lack more than the share ``max_padding`` are filled up from the emptiest ones; with 1.0,
@@ -129,7 +132,7 @@ def pack_sequences(
     per_worker = docs.sparkSession.sparkContext.broadcast({"definition": definition})
     id_type = docs.select("doc_id").schema[0].dataType.simpleString()
     schema = StructType.fromDDL(
-        "ids binary, "
+        "n_tokens bigint, ids binary, "
         f"pieces array<struct<doc_id: {id_type}, start: bigint, length: bigint, doc_tokens: bigint, offset: bigint>>"
     )
     arrow_schema = to_arrow_schema(schema)
@@ -141,7 +144,7 @@ def pack_sequences(
             state["encoder"] = TextEncoder(state["definition"])
         windows = _fill_windows(_tokenize(batches, state["encoder"], end_id), length, max_gap, max_open)
         while some := list(islice(windows, _SEQUENCES_PER_BATCH)):
-            yield pa.RecordBatch.from_pylist([_describe(window) for window in some], arrow_schema)
+            yield pa.RecordBatch.from_pylist([_describe(window, length, pad_id) for window in some], arrow_schema)
 
     packed = docs.select("doc_id", "text").mapInArrow(pack, schema)
     return packed.select(F.monotonically_increasing_id().alias("sequence_id"), "*")
@@ -178,9 +181,11 @@ def _fill_windows(documents: Iterable[Piece], length: int, max_gap: int, max_ope
     yield from packer.close(max_gap)
 
 
-def _describe(window: list[Piece]) -> dict[str, Any]:
+def _describe(window: list[Piece], length: int, pad_id: int) -> dict[str, Any]:
     pieces, offset = [], 0
     for piece in window:
         pieces.append((piece.doc_id, piece.start, len(piece.ids), piece.doc_tokens, offset))
         offset += len(piece.ids)
-    return {"ids": np.concatenate([piece.ids for piece in window], dtype=ID_TYPE).tobytes(), "pieces": pieces}
+    padding = np.full(0 if offset.bit_count() == 1 else length - offset, pad_id, ID_TYPE)
+    ids = np.concatenate([*(piece.ids for piece in window), padding], dtype=ID_TYPE)
+    return {"n_tokens": offset, "ids": ids.tobytes(), "pieces": pieces}

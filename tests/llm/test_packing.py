@@ -10,6 +10,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
@@ -84,6 +85,13 @@ def test_null_ids_and_repeated_rows_are_all_packed(spark):
     assert pack_sequences(documents_of(spark, [])).isEmpty()
 
 
+@pytest.mark.parametrize(("text", "n_padding"), [("a b", 5), ("a b c", 0)])
+def test_a_sequence_is_padded_unless_its_length_is_a_power_of_two(spark, text, n_padding):
+    (sequence,) = pack_sequences(documents_of(spark, [(1, text)]), length=8, pad_id=9).collect()
+    assert np.frombuffer(sequence.ids, "<u4").tolist() == [*ids_of(text), 2, *[9] * n_padding]
+    assert sequence.n_tokens == len(ids_of(text)) + 1
+
+
 def test_every_placement_minimises_the_sum_of_squares():
     def squares_after(level: int, length: int) -> int:
         levels = packer.levels.copy()
