@@ -52,7 +52,7 @@ class ForestSettings:
     rows_per_tree: int = 24
     sample_rows: int = 10_000
     drop_cost: float = 3.0
-    default_threshold: float = 0.67
+    default_threshold: float = 0.65
     seed: int = 0
 
 
