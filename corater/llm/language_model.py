@@ -9,6 +9,7 @@ import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -91,8 +92,7 @@ class LanguageModel:
             .agg(F.sum("n").alias("n"))
         )
         by_ending = counts.groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("n_distinct")).collect()
-        frequent = counts.orderBy(F.desc("n"), "word").limit(max(training.listed_words, training.own_vectors))
-        words, frequencies = frequent.select("word", "n").toArrow().columns
+        words, frequencies = _most_frequent(counts, max(training.listed_words, training.own_vectors)).columns
         lexicon = _Lexicon(words.combine_chunks().cast(pa.string()), frequencies.to_numpy(), training.own_vectors)
 
         # Each ending keeps some mass for a word that was never seen.
@@ -150,6 +150,15 @@ class LanguageModel:
         )
 
 
+def _most_frequent(counts: DataFrame, n_words: int) -> pa.Table:
+    """The top words, ties by word. A histogram rules out the rest first, so that not every task sends its own top."""
+    level = F.floor(16 * F.log2("n"))
+    histogram = dict(sorted(counts.groupBy(level).count().collect(), reverse=True))
+    totals = zip(histogram, accumulate(histogram.values()), strict=True)
+    least = next((step for step, total in totals if total >= n_words), 0)
+    return counts.where(level >= least).orderBy(F.desc("n"), "word").limit(n_words).select("word", "n").toArrow()
+
+
 def _train(docs: DataFrame, lexicon: _Lexicon, mass: np.ndarray, n_tokens: int, training: Training) -> LogBilinear:
     n_shards = training.n_phases * max(1, math.ceil(n_tokens / training.n_phases / training.shard_tokens))
     # Identical rows would all fall into one shard, so they are counted instead of being listed.
@@ -201,7 +210,7 @@ def _endings(words: pa.Array) -> np.ndarray:
 
 
 def _count_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for _, texts in text_chunks(batches, 4 * _CHUNK_BYTES):
+    for _, texts in text_chunks(batches, 2 * _CHUNK_BYTES):
         distinct, codes, _ = _tokens(texts)
         yield pa.RecordBatch.from_arrays([distinct, _endings(distinct), np.bincount(codes)], ["word", "ending", "n"])
 
