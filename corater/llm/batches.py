@@ -12,6 +12,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 CHUNK_BYTES = 2 * 1024**2
+BATCH_BYTES = 8 * 1024**2
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 class Words(NamedTuple):
@@ -39,7 +41,17 @@ def map_texts(
             columns = (pa.array(values, kind) for values, kind in zip(measure(texts), types, strict=True))
             yield pa.RecordBatch.from_arrays([*others.columns, *columns], names=names)
 
-    return rows.mapInArrow(run, result)
+    return map_batches(rows, run, result)
+
+
+def map_batches(rows: DataFrame, run: Callable, schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` for rows with texts. A session that has not chosen a batch size gets ``BATCH_BYTES``.
+
+    Each task holds several copies of a batch outside the JVM's heap, which at Spark's default is hundreds of megabytes.
+    """
+    if rows.sparkSession.conf.get(BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(BATCH_SETTING, BATCH_BYTES)
+    return rows.mapInArrow(run, schema)
 
 
 def text_chunks(

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from corater.llm.batches import bytes_of, map_texts, run_sums, text_chunks
+from corater.llm.batches import bytes_of, map_batches, map_texts, run_sums, text_chunks
 from corater.llm.expressions import domain_of, host_of, lower_ascii, or_empty, suffix_of
 from corater.operators.skew import lookup
 from corater.sources.workspace import materialize
@@ -65,7 +65,7 @@ class TrigramModel:
         """Count the trigrams of all of ``labelled(text, lang)``. Rows without a language tag teach nothing."""
         tagged = labelled.select(language_code("lang").alias("lang"), "text").where(F.col("lang") != UNDETERMINED)
         counts = materialize(
-            tagged.mapInArrow(_count_trigrams, "lang string, bucket bigint, n bigint")
+            map_batches(tagged, _count_trigrams, "lang string, bucket bigint, n bigint")
             .groupBy("lang", "bucket")
             .agg(F.sum("n").alias("n"))
         )

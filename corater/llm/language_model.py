@@ -17,7 +17,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corater.llm.batches import Words, bytes_of, encode_words, map_texts, offsets_of, run_sums, text_chunks
+from corater.llm.batches import (
+    Words,
+    bytes_of,
+    encode_words,
+    map_batches,
+    map_texts,
+    offsets_of,
+    run_sums,
+    text_chunks,
+)
 from corater.llm.log_bilinear import LogBilinear
 from corater.sources.workspace import materialize
 
@@ -86,8 +95,7 @@ class LanguageModel:
         """
         docs = docs.select("doc_id", "text")
         counts = materialize(
-            docs.select("text")
-            .mapInArrow(_count_tokens, "word string, ending bigint, n bigint")
+            map_batches(docs.select("text"), _count_tokens, "word string, ending bigint, n bigint")
             .groupBy("word", "ending")
             .agg(F.sum("n").alias("n"))
         )

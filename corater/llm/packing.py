@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from corater.llm.batches import text_chunks
+from corater.llm.batches import map_batches, text_chunks
 from corater.llm.tokenizing import TextEncoder, default_tokenizer_path
 
 SEQUENCE_LENGTH = 4096
@@ -146,7 +146,7 @@ def pack_sequences(
         while some := list(islice(windows, _SEQUENCES_PER_BATCH)):
             yield pa.RecordBatch.from_pylist([_describe(window, length, pad_id) for window in some], arrow_schema)
 
-    packed = docs.select("doc_id", "text").mapInArrow(pack, schema)
+    packed = map_batches(docs.select("doc_id", "text"), pack, schema)
     return packed.select(F.monotonically_increasing_id().alias("sequence_id"), "*")
 
 
