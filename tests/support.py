@@ -62,10 +62,11 @@ def settings(spark: SparkSession, values: dict[str, str]):
 
 @dataclass
 class Work:
-    """How many jobs Spark ran, and how many rows they shuffled or wrote."""
+    """How many jobs Spark ran, how many rows they shuffled or wrote, and how many bytes they shuffled."""
 
     n_jobs: int = 0
     n_rows: int = 0
+    shuffled_bytes: int = 0
 
 
 def measure(spark: SparkSession, folder: Path, *steps: Callable[[], object]) -> list[Work]:
@@ -100,6 +101,7 @@ def measure(spark: SparkSession, folder: Path, *steps: Callable[[], object]) ->
             elif (metrics := event.get("Task Metrics")) and event["Stage ID"] in owners:
                 shuffled = metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
                 owners[event["Stage ID"]].n_rows += shuffled + metrics["Output Metrics"]["Records Written"]
+                owners[event["Stage ID"]].shuffled_bytes += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
     return list(work.values())
 
 
