@@ -101,17 +101,15 @@ class ExactDeduplicator(StreamJob):
             "digest", F.col("first.doc_id").alias("first_id"), F.col("first.place").alias("first_place")
         )
         sightings = materialize(batch.where(F.col("first").isNull()).drop("first").join(state, "digest"))
-        hits = sightings.where(F.col("place") != F.col("first_place")).select("place", "first_place")
-        wanted = materialize(hits.select(F.explode(F.array("place", "first_place")).alias("place")).distinct())
-        fetched = join_decisions(self._files_of(wanted), wanted, "place", "left_semi")
-        texts = materialize(fetched.select("place", without_white_space("document.text").alias("variant")))
-        variants = (
-            hits.join(texts, "place")
-            .join(texts.toDF("first_place", "first_text"), "first_place")
-            .where(F.col("variant") != F.col("first_text"))
-            .select("place", "variant")
-        )
-        self.checked.append(sightings.join(variants, "place", "left"), label)
+        hits = sightings.where(F.col("place") != F.col("first_place"))
+        # Texts are compared in full where they are read, so a group of copies of any size sends one text per task.
+        different = self._texts_of(hits).select("digest", "variant").distinct()
+        colliding = materialize(different.groupBy("digest").count().where(F.col("count") > 1))
+        if colliding.isEmpty():
+            checked = sightings.withColumn("variant", F.lit(None).cast("string"))
+        else:
+            checked = sightings.join(self._variants(hits.join(colliding, "digest", "left_semi")), "place", "left")
+        self.checked.append(checked, label)
 
     def result(self) -> DataFrame:
         """``doc_id, keep_id, group_size, kept, digest, place`` for every document seen so far.
@@ -136,6 +134,19 @@ class ExactDeduplicator(StreamJob):
         dropped = verdicts.where(~F.col("kept")).select("place")
         return join_decisions(self._files_of(verdicts), dropped, "place", "left_anti").select("document.*")
 
+    def _texts_of(self, hits: DataFrame) -> DataFrame:
+        """``place, digest, is_first, variant``: the compared text of each hit and of its digest's first document."""
+        both_ends = F.stack(F.lit(2), "place", F.lit(False), "first_place", F.lit(True)).alias("place", "is_first")
+        wanted = materialize(hits.select("digest", both_ends).distinct())
+        fetched = join_decisions(self._files_of(wanted), wanted, "place", "inner")
+        return fetched.select("place", "digest", "is_first", without_white_space("document.text").alias("variant"))
+
+    def _variants(self, hits: DataFrame) -> DataFrame:
+        """``place, variant`` of the hits that differ from their digest's first text."""
+        texts = materialize(self._texts_of(hits))
+        firsts = texts.where("is_first").select("digest", F.col("variant").alias("first_text"))
+        return texts.join(firsts, "digest").where(F.col("variant") != F.col("first_text")).select("place", "variant")
+
     def _documents(self) -> DataFrame:
         return self.spark.read.parquet(self.source)
 

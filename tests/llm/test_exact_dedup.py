@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from corater.llm import decisions, queries, queries_sql
 from corater.llm.exact_dedup import ExactDeduplicator
-from tests.llm.support import document_table, documents_of, odd_texts, run_sql, write_documents
-from tests.support import assert_rows
+from tests.llm.support import document_table, documents_of, odd_texts, prose, run_sql, write_documents
+from tests.support import assert_rows, measure
 
 TEXTS = [*odd_texts(), "o n e", "on\ne\n", "One", "a b", "ab", "a\u00a0b", "😀 x", "😀x  ", " 😀x "]
 
@@ -47,6 +47,20 @@ def test_colliding_digests_later_files_and_a_stop_change_nothing(spark, tmp_path
     assert list(tmp_path.glob("job/checkpoint/state/**/*.changelog"))
 
 
+def test_the_texts_of_a_large_group_of_copies_are_not_shuffled(spark, tmp_path):
+    text, n_copies = prose(0, 10_000), 200
+    write_documents(tmp_path, [(n, text + " " * n) for n in range(n_copies)])
+    job = ExactDeduplicator(spark, f"{tmp_path}/documents.parquet")
+    costs = []
+
+    def measured(batch, label):
+        costs.extend(measure(spark, tmp_path, lambda: ExactDeduplicator.apply(job, batch, label)))
+
+    job.apply = measured
+    assert_rows(job.update().result().where("kept").select("doc_id", "group_size"), [(n_copies - 1, n_copies)])
+    assert 0 < sum(cost.shuffled_bytes for cost in costs) < 5 * len(text)
+
+
 def test_null_ids_and_repeated_rows_leave_one_row_per_text(spark):
     docs = documents_of(spark, [(None, "x"), (7, "x"), (7, "x"), (None, None), (None, None), (7, "y")])
     job = ExactDeduplicator.of_rows(docs).update()
