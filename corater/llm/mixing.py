@@ -7,7 +7,6 @@ documents of each size are the chosen ones.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
-from functools import partial
 from itertools import chain
 
 import numpy as np
@@ -57,7 +56,7 @@ def mix_sources(
         .select("origin.source", "size", "n_docs", "source_size", "target")
         .groupBy("source")
         .applyInPandas(
-            partial(_fit_source, seed=seed),
+            lambda counts: _fit_source(counts, seed),
             "source string, size bigint, source_size bigint, target double, passes bigint, n_extra bigint",
         )
         .withColumn("origin", F.struct("source"))
@@ -143,7 +142,7 @@ def _share_budget(sources: DataFrame, budget_share: float, max_repeats: int) ->
         level, n_full = max(level, totals.left / totals.weight), totals.n_full
 
 
-def _fit_source(histogram: pd.DataFrame, *, seed: int) -> pd.DataFrame:
+def _fit_source(histogram: pd.DataFrame, seed: int) -> pd.DataFrame:
     """Plan one source from its counts by size, which are fewer rows than its longest document has words."""
     histogram = histogram.sort_values("size").sample(frac=1, random_state=seed)
     passes, rest = divmod(round(histogram["target"].iloc[0]), max(1, int(histogram["source_size"].iloc[0])))
