@@ -1,5 +1,6 @@
 """Transducers that undo the usual ways of hiding an address or a number, and remember where each character was."""
 
+import html
 import re
 import unicodedata
 from bisect import bisect_right
@@ -32,6 +33,7 @@ DIGIT_WORDS = {
 DOT_WORDS = "dot|punkt|point|punto"
 AT_WORDS = "at|arobase|arroba"
 
+_ESCAPED = re.compile(r"&(?:#[0-9]{1,7}|#[xX][0-9A-Fa-f]{1,6}|commat|period|plus|nbsp);|%40")
 _UNUSUAL = re.compile(r"[^\x00-\x9F\xC0-\xFF]")
 _BRACKETED = re.compile(rf"[\[({{<] ?(?:(?P<dot>{DOT_WORDS}|\.)|{AT_WORDS}|@) ?[\])}}>] ?", re.IGNORECASE)
 _DIGIT = rf"(?:{'|'.join(DIGIT_WORDS)})\b"
@@ -40,6 +42,9 @@ _RUN_PART = re.compile(rf"(plus) |({_DIGIT})(?:(?:[ -]|, )(?={_DIGIT}))?")
 _SPOKEN_DOT = re.compile(rf" (?:{DOT_WORDS}) (?=[a-z0-9])")
 # In prose "at" is just a word, so it counts only before a name whose dot is disguised too.
 _SPOKEN_AT = re.compile(rf" (?:{AT_WORDS}) (?=[a-z0-9.-]*[a-z0-9] (?:dot|punkt|punto) [a-z])| @ ")
+# Names in source code have "_at_" too, so here as well a disguised dot has to follow.
+_UNDERSCORED_HOST = re.compile(r"_at_[a-z0-9-]+(?:_dot_[a-z0-9-]+)+", re.IGNORECASE)
+_UNDERSCORED_SIGN = re.compile(r"_(?:(?P<dot>dot)|at)_", re.IGNORECASE)
 
 
 class Rewrite:
@@ -69,6 +74,12 @@ class Rewrite:
         return position, position + 1
 
 
+def escaped_characters(text: str) -> Iterator[Edit]:
+    """``name&#64;host&period;org``, as in markup, and ``name%40host.org``, as in links, become ``name@host.org``."""
+    for match in _ESCAPED.finditer(text):
+        yield *match.span(), "@" if match[0] == "%40" else html.unescape(match[0])
+
+
 def homoglyphs(text: str) -> Iterator[Edit]:
     """Look-alike, full-width and styled characters become ASCII, and invisible ones go."""
     for match in _UNUSUAL.finditer(text):
@@ -91,6 +102,13 @@ def bracketed_signs(text: str) -> Iterator[Edit]:
         read = match.end()
 
 
+def underscored_signs(text: str) -> Iterator[Edit]:
+    """``name_at_host_dot_org`` becomes ``name@host.org``."""
+    for host in _UNDERSCORED_HOST.finditer(text):
+        for sign in _UNDERSCORED_SIGN.finditer(text, *host.span()):
+            yield *sign.span(), "." if sign["dot"] else "@"
+
+
 def spelled_digits(text: str) -> Iterator[Edit]:
     """``plus four nine`` becomes ``+49``. A digit word that stands alone is prose and stays."""
     text = _lower_in_place(text)
@@ -109,7 +127,15 @@ def spoken_dots(text: str) -> Iterator[Edit]:
     return ((*match.span(), ".") for match in _SPOKEN_DOT.finditer(_lower_in_place(text)))
 
 
-TRANSDUCERS: tuple[Transducer, ...] = (homoglyphs, bracketed_signs, spelled_digits, spoken_at, spoken_dots)
+TRANSDUCERS: tuple[Transducer, ...] = (
+    escaped_characters,
+    homoglyphs,
+    bracketed_signs,
+    underscored_signs,
+    spelled_digits,
+    spoken_at,
+    spoken_dots,
+)
 
 
 def _lower_in_place(text: str) -> str:

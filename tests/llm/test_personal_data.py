@@ -21,6 +21,7 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 FRAGMENTS = [*"a@.+- ()1é😀＠\u200b", "255", "256", "007", "4111", "1111", "x.y", " at ", " dot ", "[at]", "one two"]
+FRAGMENTS += ["&#64;", "&#1;", "&#xD800;", "&#9999999;", "%40", "_at_", "_dot_"]
 
 
 def plain_spans(text: str) -> list[tuple]:
@@ -62,6 +63,11 @@ def test_plain_spans_are_those_of_the_textbook_patterns(text):
         ("email", "jane{AT}example[.]org"),
         ("email", "jane dot doe AT mail dot example DOT org"),
         ("email", "jane @ example.org"),
+        ("email", "&#106;ane&#x40;example&period;or&#103;"),
+        ("email", "jane&#65312;example.org"),
+        ("email", "jane%40example.org"),
+        ("email", "jane_doe_AT_mail_dot_example_DOT_org"),
+        ("phone", "&plus;1&nbsp;202&nbsp;555&nbsp;0142"),
         ("email", "jаnе＠exa\u200bmple.оrg"),
         ("ip", "192[.]0[.]2[.]17"),
         ("ip", "192 dot 0 dot 2 dot 17"),
@@ -85,7 +91,12 @@ def test_prose_is_left_alone(text):
     assert find_spans(text) == []
 
 
-@pytest.mark.parametrize("unit", ["a", "1", "1.", "1 ", "+1", "a@", "one ", " at a", "(", " dot", "а"])
+@pytest.mark.parametrize("text", ["row.created_at_utc.isoformat()", "torch_dot_product", "up 5%40 times &#38; more"])
+def test_code_and_markup_are_left_alone(text):
+    assert find_spans(text) == []
+
+
+@pytest.mark.parametrize("unit", ["a", "1", "1.", "1 ", "+1", "a@", "one ", " at a", "(", " dot", "а", "_at_a", "&#1"])
 def test_long_runs_take_linear_time(unit):
     start = time.process_time()
     find_spans(unit * 100_000)
