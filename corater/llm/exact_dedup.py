@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from corater.llm.decisions import join_decisions
 from corater.llm.expressions import WHITE_SPACE, or_empty
+from corater.llm.tables import folder_of
 from corater.operators.skew import lookup
 from corater.sources.dataset import stream_files
 from corater.sources.stored_tables import AppendTable
@@ -67,9 +68,11 @@ class ExactDeduplicator(StreamJob):
 
     @classmethod
     def of_rows(cls, docs: DataFrame) -> "ExactDeduplicator":
-        """A deduplicator for rows that do not lie in files of their own yet; they are written to scratch space."""
-        source = scratch_path(docs.sparkSession)
-        docs.write.parquet(source)
+        """A deduplicator for any rows. A written table is read where it lies; other rows go to scratch space first."""
+        source = folder_of(docs)
+        if source is None:
+            source = scratch_path(docs.sparkSession)
+            docs.write.parquet(source)
         return cls(docs.sparkSession, source)
 
     def update(self) -> "ExactDeduplicator":

@@ -26,7 +26,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one row of those whose texts are equal apart from white space: the longest, then the least id."""
-    return ExactDeduplicator.of_rows(docs.select(*DOCUMENT_COLUMNS)).update().kept_documents()
+    return ExactDeduplicator.of_rows(docs).update().kept_documents().select(*DOCUMENT_COLUMNS)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """The Parquet tables of a corpus folder."""
 
+from urllib.parse import unquote, urlsplit
+
 from pyspark.sql import DataFrame, SparkSession
 
 from corater.sources import filesystem
@@ -21,3 +23,19 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared columns; any others in the files are left out."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+
+
+def folder_of(rows: DataFrame) -> str | None:
+    """The folder of the finished Parquet table that ``rows`` read whole and unchanged; None for any other rows."""
+    spark, parents = rows.sparkSession, {file.rpartition("/")[0] for file in rows.inputFiles()}
+    if len(parents) != 1:
+        return None
+    (uri,) = parents
+    folder = unquote(uri)
+    if not filesystem.exists(spark, filesystem.join(folder, filesystem.SUCCESS_MARKER)):
+        return None
+    # Two scans compare equal only if their paths are spelled alike.
+    for path in (folder, filesystem.qualify(spark, folder), unquote(urlsplit(uri).path)):
+        if filesystem.exists(spark, path) and rows.sameSemantics(spark.read.schema(rows.schema).parquet(path)):
+            return path if spark.read.parquet(path).schema == rows.schema else None
+    return None

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from corater.llm import decisions, queries, queries_sql
 from corater.llm.exact_dedup import ExactDeduplicator
+from corater.llm.tables import folder_of
 from tests.llm.support import document_table, documents_of, odd_texts, prose, run_sql, write_documents
 from tests.support import assert_rows, measure
 
@@ -69,6 +70,17 @@ def test_null_ids_and_repeated_rows_leave_one_row_per_text(spark):
     assert_rows(job.kept_documents(), docs.where("doc_id = 7 OR text IS NULL").distinct())
 
 
+@pytest.mark.parametrize("scheme", ["", "file:", "file://"])
+def test_only_a_whole_written_table_is_read_in_place(spark, tmp_path, scheme):
+    folder = f"{scheme}{tmp_path}/100% new"
+    documents_of(spark, [(1, "x"), (2, " x"), (3, "y")]).write.parquet(folder)
+    docs = spark.read.parquet(folder)
+    assert ExactDeduplicator.of_rows(docs).source == folder
+    narrower = spark.read.schema("doc_id bigint, text string").parquet(folder)
+    for changed in (docs.where("doc_id < 3"), docs.withColumn("text", F.lit("z")), docs.union(docs), narrower):
+        assert folder_of(changed) is None
+
+
 def test_empty_table(spark):
     job = ExactDeduplicator.of_rows(documents_of(spark, [])).update()
     assert job.result().isEmpty() and job.kept_documents().isEmpty()
