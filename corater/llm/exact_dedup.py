@@ -122,20 +122,21 @@ class ExactDeduplicator(StreamJob):
         checked = self.checked.read().withColumn("content", F.struct("digest", "variant"))
         rank = F.struct(-F.col("n_code_points"), F.col("doc_id").isNull(), "doc_id", "place")
         groups = checked.groupBy("content").agg(F.min(rank).alias("keeper"), F.count("*").alias("group_size"))
-        return lookup(checked, groups, "content").select(
+        # Most texts occur once and keep themselves, so only the groups of copies are written and joined back.
+        keeper = F.coalesce("keeper", rank)
+        return lookup(checked, groups.where(F.col("group_size") > 1), "content").select(
             "doc_id",
-            F.col("keeper.doc_id").alias("keep_id"),
-            "group_size",
-            (F.col("place") == F.col("keeper.place")).alias("kept"),
+            keeper["doc_id"].alias("keep_id"),
+            F.coalesce("group_size", F.lit(1)).alias("group_size"),
+            (F.col("place") == keeper["place"]).alias("kept"),
             "digest",
             "place",
         )
 
     def kept_documents(self) -> DataFrame:
         """The documents that are kept, with all the columns of their files."""
-        verdicts = materialize(self.result().select("place", "kept"))
-        dropped = verdicts.where(~F.col("kept")).select("place")
-        return join_decisions(self._files_of(verdicts), dropped, "place", "left_anti").select("document.*")
+        dropped = materialize(self.result().where(~F.col("kept")).select("place"))
+        return join_decisions(self._files_of(self.checked.read()), dropped, "place", "left_anti").select("document.*")
 
     def _texts_of(self, hits: DataFrame) -> DataFrame:
         """``place, digest, is_first, variant``: the compared text of each hit and of its digest's first document."""

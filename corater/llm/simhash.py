@@ -47,12 +47,20 @@ def near_duplicates(
     classes = materialize(hashed.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id"), F.count("*").alias("n")))
     links = spanning_links(classes.select("fingerprint"), radius, tile_rows)
     roots = connected_components(links).toDF("fingerprint", "root")
-    classes = classes.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    components = classes.groupBy("root").agg(
-        F.min("least_id").alias("component_id"), F.sum("n").alias("component_size")
+    # Most documents have no copy and no link. They name themselves, and skip the joins that name the others.
+    shared = (
+        classes.join(roots, "fingerprint", "left")
+        .where(F.col("root").isNotNull() | (F.col("n") > 1))
+        .withColumn("root", F.coalesce("root", "fingerprint"))
+    )
+    components = shared.groupBy("root").agg(F.min("least_id").alias("component_id"), F.sum("n").alias("component_size"))
+    named = lookup(shared, components, "root").select("fingerprint", "component_id", "component_size")
+    return lookup(hashed, named, "fingerprint").select(
+        "doc_id",
+        "fingerprint",
+        F.coalesce("component_id", "doc_id").alias("component_id"),
+        F.coalesce("component_size", F.lit(1)).alias("component_size"),
     )
-    named = lookup(classes, components, "root").select("fingerprint", "component_id", "component_size")
-    return lookup(hashed, named, "fingerprint").select("doc_id", *named.columns)
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:

@@ -21,7 +21,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     Null and empty texts go. A null ``lang`` or ``source`` is just less evidence. Repeated rows stay or go together.
     """
     verdicts = language_id.identify_documents(_keyed(docs), language_id.TrigramModel.fit(docs))
-    return _take(docs, verdicts.withColumn("copies", F.col("kept").cast("int")))
+    return _take(docs, verdicts.where(~F.col("kept")).withColumn("copies", F.lit(0)))
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -31,7 +31,7 @@ def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one row of each SimHash group: the one with the least id, null last. Wordless texts are one group."""
-    groups = simhash.near_duplicates(_keyed(docs))
+    groups = simhash.near_duplicates(_keyed(docs)).where(F.col("component_size") > 1)
     return _take(docs, groups.withColumn("copies", (F.col("doc_id") == F.col("component_id")).cast("int")), most=1)
 
 
@@ -59,9 +59,10 @@ def _keyed(docs: DataFrame) -> DataFrame:
 
 
 def _take(docs: DataFrame, decisions: DataFrame, most: int | None = None) -> DataFrame:
-    """Apply ``decisions(doc_id, copies)``, made for each row of :func:`_keyed`.
+    """Apply ``decisions(doc_id, copies)``, made for rows of :func:`_keyed`. A row without one stays as it is.
 
-    Identical rows are returned as often as their copies add up to, or ``most`` times if that is less.
+    Identical rows need a decision each or none at all. They are returned as often as their copies add up to, or
+    ``most`` times if that is less.
     """
     wanted = F.least(F.sum("copies"), F.lit(most).cast("bigint"))
     plan = decisions.groupBy(F.col("doc_id").alias("key")).agg(F.count("*").alias("n"), wanted.alias("wanted"))
