@@ -1,13 +1,59 @@
-"""Bringing decisions about some documents back to the texts, which are far larger."""
+"""Bringing decisions about documents back to their texts, which are far larger.
 
-from pyspark.sql import DataFrame
+A row of a Parquet table is named by its place: its file and its number there. Unlike an id, a place is never null
+or shared. Places are also dense, so a decision takes one bit, and those for half a billion rows can be sent to
+every task while the texts stay where they are.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Decisions are rows of a few hundred bytes at most. Up to this many are broadcast, so that the texts stay in place.
-BROADCAST_DECISIONS = 250_000
+from corater.sources.workspace import materialize
+
+# The fixed size of Spark's bitmaps, which is 4 KB.
+ROWS_PER_BITMAP = 32_768
+BROADCAST_BITMAPS = 16_384
+
+
+def place_of(table: DataFrame) -> Column:
+    """``file, row`` for each row of a scan of Parquet files."""
+    return F.struct(file_of(table).alias("file"), table.metadataColumn("_metadata")["row_index"].alias("row"))
+
+
+def file_of(table: DataFrame) -> Column:
+    """A row's file without the scheme, which batch and stream readers spell differently."""
+    return F.regexp_replace(table.metadataColumn("_metadata")["file_path"], r"^[^/]*/+", "")
+
+
+def bitmaps_of(decisions: DataFrame, **flags: Column) -> DataFrame:
+    """A written table with each ``block`` of rows that a ``place`` lies in, and a bitmap of where each flag is true."""
+    bits = decisions.select(_block().alias("block"), *(F.when(flag, _bit()).alias(n) for n, flag in flags.items()))
+    # Bits are shuffled rather than partial bitmaps, of which every task could make one for every block.
+    blocks = bits.repartition("block").groupBy("block")
+    return materialize(blocks.agg(*(F.bitmap_construct_agg(name).alias(name) for name in flags)))
+
+
+def with_flags(rows: DataFrame, bitmaps: DataFrame) -> DataFrame:
+    """Add the flags of :func:`bitmaps_of` to rows that have a ``place``; they are false where nothing was decided.
+
+    Up to ``BROADCAST_BITMAPS`` are broadcast. Beyond that the rows are shuffled by block, but not sorted.
+    """
+    flags = bitmaps.drop("block").columns
+    few = bitmaps.count() * len(flags) <= BROADCAST_BITMAPS
+    bitmaps = F.broadcast(bitmaps) if few else bitmaps.hint("shuffle_hash")
+    joined = rows.withColumn("block", _block()).join(bitmaps, "block", "left")
+    return joined.select(*rows.columns, *(_is_set(name).alias(name) for name in flags))
+
+
+def _block() -> Column:
+    return F.struct("place.file", F.expr(f"place.row DIV {ROWS_PER_BITMAP}").alias("number"))
+
+
+def _bit() -> Column:
+    return F.col("place.row") % ROWS_PER_BITMAP
 
 
-def join_decisions(docs: DataFrame, decisions: DataFrame, on: str, how: str) -> DataFrame:
-    """Join documents to a written table of decisions. If those are many, the texts are shuffled but not sorted."""
-    few = decisions.count() <= BROADCAST_DECISIONS
-    return docs.join(F.broadcast(decisions) if few else decisions.hint("shuffle_hash"), on, how)
+def _is_set(bitmap: str) -> Column:
+    bit = _bit().cast("int")
+    byte = F.conv(F.hex(F.substring(bitmap, F.shiftright(bit, 3) + 1, 1)), 16, 10).cast("int")
+    return F.getbit(byte, bit % 8).eqNullSafe(1)

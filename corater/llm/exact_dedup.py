@@ -11,10 +11,11 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from corater.llm.decisions import join_decisions
+from corater.llm.decisions import bitmaps_of, file_of, place_of, with_flags
 from corater.llm.expressions import WHITE_SPACE, or_empty
-from corater.llm.tables import folder_of
+from corater.llm.tables import source_of
 from corater.operators.skew import lookup
 from corater.sources.dataset import stream_files
 from corater.sources.stored_tables import AppendTable
@@ -42,7 +43,8 @@ class ExactDeduplicator(StreamJob):
 
     The files need ``doc_id`` and ``text``. New files may arrive between calls of :meth:`update`, but old ones must
     stay as they are. ``folder`` holds the state and the logs; reuse it to resume, also after a stop. Any ``digest``
-    gives the same groups: a weak one only makes more hits turn out to be different texts.
+    gives the same groups: a weak one only makes more hits turn out to be different texts. Without a ``schema``,
+    that of the files is used.
 
     A null text is an empty one. Repeated rows count once each, and exactly one row of a group is kept. A null id
     loses every tie. Other columns do not affect the groups, and an empty table gives no rows.
@@ -59,9 +61,11 @@ class ExactDeduplicator(StreamJob):
         folder: str | None = None,
         digest: Callable[[Column], Column] = sha256,
         bytes_per_batch: int = BYTES_PER_BATCH,
+        schema: StructType | None = None,
     ):
         super().__init__(spark, folder or scratch_path(spark))
         self.source = source
+        self.schema = schema
         self.digest = digest
         self.bytes_per_batch = bytes_per_batch
         self.checked = AppendTable(spark, self.path("checked"), f"{_SIGHTING}, first_id bigint, variant string")
@@ -69,11 +73,11 @@ class ExactDeduplicator(StreamJob):
     @classmethod
     def of_rows(cls, docs: DataFrame) -> "ExactDeduplicator":
         """A deduplicator for any rows. A written table is read where it lies; other rows go to scratch space first."""
-        source = folder_of(docs)
+        source = source_of(docs)
         if source is None:
             source = scratch_path(docs.sparkSession)
             docs.write.parquet(source)
-        return cls(docs.sparkSession, source)
+        return cls(docs.sparkSession, source, schema=docs.schema)
 
     def update(self) -> "ExactDeduplicator":
         """Take in all files that have not been seen yet."""
@@ -82,7 +86,7 @@ class ExactDeduplicator(StreamJob):
             F.col("doc_id").cast("bigint"),
             F.length(or_empty("text")).alias("n_code_points"),
             self.digest(without_white_space("text")).alias("digest"),
-            _place(arrivals).alias("place"),
+            place_of(arrivals).alias("place"),
             F.unix_micros(F.current_timestamp()).alias("seen_at"),
         )
         log = self.path("sightings")
@@ -135,15 +139,21 @@ class ExactDeduplicator(StreamJob):
 
     def kept_documents(self) -> DataFrame:
         """The documents that are kept, with all the columns of their files."""
-        dropped = materialize(self.result().where(~F.col("kept")).select("place"))
-        return join_decisions(self._files_of(self.checked.read()), dropped, "place", "left_anti").select("document.*")
+        dropped = bitmaps_of(self.result().where(~F.col("kept")), dropped=F.lit(True))
+        seen = self._rows_in(self.checked.read().select("place.file"))
+        return with_flags(seen, dropped).where(~F.col("dropped")).select("document.*")
 
     def _texts_of(self, hits: DataFrame) -> DataFrame:
-        """``place, digest, is_first, variant``: the compared text of each hit and of its digest's first document."""
-        both_ends = F.stack(F.lit(2), "place", F.lit(False), "first_place", F.lit(True)).alias("place", "is_first")
-        wanted = materialize(hits.select("digest", both_ends).distinct())
-        fetched = join_decisions(self._files_of(wanted), wanted, "place", "inner")
-        return fetched.select("place", "digest", "is_first", without_white_space("document.text").alias("variant"))
+        """``place, is_first, variant, digest``: the compared text of each hit and of its digest's first document."""
+        firsts = hits.select(F.col("first_place").alias("place")).distinct().withColumn("is_first", F.lit(True))
+        both_ends = firsts.union(hits.select("place", F.lit(False)))
+        wanted = bitmaps_of(both_ends, wanted=F.lit(True), is_first=F.col("is_first"))
+        return (
+            with_flags(self._rows_in(wanted.select("block.file")), wanted)
+            .where("wanted")
+            .select("place", "is_first", without_white_space("document.text").alias("variant"))
+            .withColumn("digest", self.digest(F.col("variant")))
+        )
 
     def _variants(self, hits: DataFrame) -> DataFrame:
         """``place, variant`` of the hits that differ from their digest's first text."""
@@ -152,20 +162,11 @@ class ExactDeduplicator(StreamJob):
         return texts.join(firsts, "digest").where(F.col("variant") != F.col("first_text")).select("place", "variant")
 
     def _documents(self) -> DataFrame:
-        return self.spark.read.parquet(self.source)
+        return self.spark.read.load(self.source, "parquet", self.schema)
 
-    def _files_of(self, places: DataFrame) -> DataFrame:
-        """``place, document`` for all rows of the files that hold one of the places. No other file is read."""
-        documents, files = self._documents(), [file for (file,) in places.select("place.file").distinct().collect()]
-        return documents.where(_file(documents).isin(files)).select(
-            _place(documents).alias("place"), F.struct(*documents).alias("document")
+    def _rows_in(self, files: DataFrame) -> DataFrame:
+        """``place, document`` for all rows of the files named in a table of one column. No other file is read."""
+        documents, names = self._documents(), [name for (name,) in files.distinct().collect()]
+        return documents.where(file_of(documents).isin(names)).select(
+            place_of(documents).alias("place"), F.struct(*documents).alias("document")
         )
-
-
-def _place(documents: DataFrame) -> Column:
-    return F.struct(_file(documents).alias("file"), documents.metadataColumn("_metadata")["row_index"].alias("row"))
-
-
-def _file(documents: DataFrame) -> Column:
-    """A row's file without the scheme, which batch and stream readers spell differently."""
-    return F.regexp_replace(documents.metadataColumn("_metadata")["file_path"], r"^[^/]*/+", "")

@@ -33,6 +33,7 @@ def mix_sources(
     budget_share: float = BUDGET_SHARE,
     max_repeats: int = MAX_REPEATS,
     seed: int = 0,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """``doc_id, source, size, source_size, target, copies`` for every row of ``docs(doc_id, text, source)``.
 
@@ -42,11 +43,12 @@ def mix_sources(
     ``copies`` is how often the mix takes the document. It depends on the rows and ``seed``, not on their order.
 
     Null is a source like any other. A null or wordless text has size 0 and comes only with whole passes over its
-    source. Repeated rows and null ids count once each; among rows of one id, source and size, which gets the extra
-    copy is open. Other columns are ignored, and an empty table gives no rows.
+    source. Repeated rows and null ids count once each. The columns named in ``carry`` are returned too, and settle
+    which of several rows of one id, source and size gets the extra copy; without them that is open. Other columns
+    are ignored, and an empty table gives no rows.
     """
     # In a struct, the null source joins and groups like the others.
-    keyed = docs.select("doc_id", F.struct("source").alias("origin"), "text")
+    keyed = docs.select("doc_id", *carry, F.struct("source").alias("origin"), "text")
     sized = materialize(map_texts(keyed, _count_words, "size bigint"))
     histogram = materialize(sized.groupBy("origin", "size").agg(F.count("*").alias("n_docs")))
     sources = histogram.groupBy("origin").agg(F.sum(F.col("size") * F.col("n_docs")).alias("source_size"))
@@ -61,10 +63,10 @@ def mix_sources(
         )
         .withColumn("origin", F.struct("source"))
     )
-    drawn = number_within(sized, ["origin", "size"], [F.xxhash64(F.lit(seed), "doc_id"), "doc_id"])
+    drawn = number_within(sized, ["origin", "size"], [F.xxhash64(F.lit(seed), "doc_id"), "doc_id", *carry])
     copies = F.col("passes") + (F.col("position") <= F.col("n_extra")).cast("int")
     return lookup(drawn, quotas, ["origin", "size"]).select(
-        "doc_id", "source", "size", "source_size", "target", copies.alias("copies")
+        "doc_id", "source", "size", "source_size", "target", copies.alias("copies"), *carry
     )
 
 

@@ -1,17 +1,17 @@
 """Corpus operators as pipeline stages, which take documents and return the documents that go on.
 
 A stage reads and returns the five columns of the ``documents`` table and drops any others. It relies on no id:
-rows are told apart by all their columns, so null ids, shared ids and repeated rows have the results stated below.
-An empty table gives an empty table.
+rows are told apart by their place in the input's files, so null ids, shared ids and repeated rows have the results
+stated below. Input that is not a whole Parquet table is written out first. An empty table gives an empty table.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corater.llm import language_id, mixing, packing, simhash
-from corater.llm.decisions import join_decisions
+from corater.llm.decisions import bitmaps_of, place_of, with_flags
 from corater.llm.exact_dedup import ExactDeduplicator
-from corater.llm.tables import DOCUMENT_COLUMNS
+from corater.llm.tables import DOCUMENT_COLUMNS, source_of
 from corater.sources.workspace import materialize
 
 
@@ -20,19 +20,23 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
     Null and empty texts go. A null ``lang`` or ``source`` is just less evidence. Repeated rows stay or go together.
     """
-    verdicts = language_id.identify_documents(_keyed(docs), language_id.TrigramModel.fit(docs))
-    return _take(docs, verdicts.where(~F.col("kept")).withColumn("copies", F.lit(0)))
+    rows = _placed(docs)
+    model = language_id.TrigramModel.fit(rows)
+    verdicts = language_id.identify_documents(rows.withColumn("doc_id", F.col("place")), model)
+    return _without(rows, verdicts.where(~F.col("kept")).select(F.col("doc_id").alias("place")))
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one row of those whose texts are equal apart from white space: the longest, then the least id."""
-    return ExactDeduplicator.of_rows(docs).update().kept_documents().select(*DOCUMENT_COLUMNS)
+    return ExactDeduplicator.of_rows(_written(docs)).update().kept_documents().select(*DOCUMENT_COLUMNS)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one row of each SimHash group: the one with the least id, null last. Wordless texts are one group."""
-    groups = simhash.near_duplicates(_keyed(docs)).where(F.col("component_size") > 1)
-    return _take(docs, groups.withColumn("copies", (F.col("doc_id") == F.col("component_id")).cast("int")), most=1)
+    rows = _placed(docs)
+    rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "place")
+    groups = simhash.near_duplicates(rows.withColumn("doc_id", rank))
+    return _without(rows, groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id.place"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -40,7 +44,11 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
     Each task's rows are shuffled, so that the two copies of a document are not packed side by side.
     """
-    return _take(docs, mixing.mix_sources(_keyed(docs))).sortWithinPartitions(F.rand(0))
+    rows = _placed(docs)
+    turns = {f"in_turn_{turn}": F.col("copies") > turn for turn in range(mixing.MAX_REPEATS)}
+    flagged = with_flags(rows, bitmaps_of(mixing.mix_sources(rows, carry=["place"]), **turns))
+    taken = flagged.withColumn("taken", F.explode(F.array(*turns))).where("taken")
+    return taken.select(*DOCUMENT_COLUMNS).sortWithinPartitions(F.rand(0))
 
 
 def pack_for_training(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -48,31 +56,14 @@ def pack_for_training(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     return packing.pieces_of(packing.pack_sequences(docs))
 
 
-def _key() -> Column:
-    """A value that sorts like ``doc_id``, null last, and that only identical rows share."""
-    content = F.xxhash64(*DOCUMENT_COLUMNS, *(F.col(name).isNull() for name in DOCUMENT_COLUMNS))
-    return F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", content.alias("content"))
+def _written(docs: DataFrame) -> DataFrame:
+    return docs if source_of(docs) else materialize(docs.select(*DOCUMENT_COLUMNS))
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    return docs.select(*DOCUMENT_COLUMNS).withColumn("doc_id", _key())
+def _placed(docs: DataFrame) -> DataFrame:
+    table = _written(docs)
+    return table.select(*DOCUMENT_COLUMNS, place_of(table).alias("place"))
 
 
-def _take(docs: DataFrame, decisions: DataFrame, most: int | None = None) -> DataFrame:
-    """Apply ``decisions(doc_id, copies)``, made for rows of :func:`_keyed`. A row without one stays as it is.
-
-    Identical rows need a decision each or none at all. They are returned as often as their copies add up to, or
-    ``most`` times if that is less.
-    """
-    wanted = F.least(F.sum("copies"), F.lit(most).cast("bigint"))
-    plan = decisions.groupBy(F.col("doc_id").alias("key")).agg(F.count("*").alias("n"), wanted.alias("wanted"))
-    changes = materialize(plan.where(F.col("wanted") != F.col("n")))
-    rows = docs.select(*DOCUMENT_COLUMNS).withColumn("key", _key())
-    each = F.coalesce(F.expr("wanted DIV n"), F.lit(1))
-    taken = join_decisions(rows, changes, "key", "left").select(*DOCUMENT_COLUMNS, each.alias("copies"))
-    # Identical rows cannot be told apart, so copies that do not divide evenly among them come from one more row.
-    uneven = changes.select("key", (F.col("wanted") % F.col("n")).alias("copies")).where(F.col("copies") > 0)
-    if not uneven.isEmpty():
-        taken = taken.union(join_decisions(rows, uneven, "key", "inner").select(*taken.columns).distinct())
-    repeats = F.explode(F.array_repeat(F.lit(True), F.col("copies").cast("int")))
-    return taken.withColumn("repeat", repeats).select(*DOCUMENT_COLUMNS)
+def _without(rows: DataFrame, places: DataFrame) -> DataFrame:
+    return with_flags(rows, bitmaps_of(places, dropped=F.lit(True))).where(~F.col("dropped")).select(*DOCUMENT_COLUMNS)

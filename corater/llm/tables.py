@@ -1,5 +1,6 @@
 """The Parquet tables of a corpus folder."""
 
+from itertools import chain
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,20 +23,21 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared columns; any others in the files are left out."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return spark.read.schema(SCHEMAS[name]).parquet(filesystem.qualify(spark, table_path(data_dir, name)))
 
 
-def folder_of(rows: DataFrame) -> str | None:
-    """The folder of the finished Parquet table that ``rows`` read whole and unchanged; None for any other rows."""
-    spark, parents = rows.sparkSession, {file.rpartition("/")[0] for file in rows.inputFiles()}
-    if len(parents) != 1:
-        return None
-    (uri,) = parents
-    folder = unquote(uri)
-    if not filesystem.exists(spark, filesystem.join(folder, filesystem.SUCCESS_MARKER)):
+def source_of(rows: DataFrame) -> str | None:
+    """The Parquet file or flat folder of which ``rows`` are a whole and unchanged scan; None for any other rows."""
+    spark, files = rows.sparkSession, rows.inputFiles()
+
+    def is_scanned(path: str) -> bool:
+        return filesystem.exists(spark, path) and rows.sameSemantics(spark.read.schema(rows.schema).parquet(path))
+
+    if not files:
         return None
+    folder = files[0].rpartition("/")[0]
+    n_visible = sum(not name.startswith(("_", ".")) for name in filesystem.list_names(spark, unquote(folder)))
+    uris = [uri for uri, n_files in ((folder, n_visible), (files[0], 1)) if n_files == len(files)]
     # Two scans compare equal only if their paths are spelled alike.
-    for path in (folder, filesystem.qualify(spark, folder), unquote(urlsplit(uri).path)):
-        if filesystem.exists(spark, path) and rows.sameSemantics(spark.read.schema(rows.schema).parquet(path)):
-            return path if spark.read.parquet(path).schema == rows.schema else None
-    return None
+    spellings = ((unquote(uri), filesystem.qualify(spark, unquote(uri)), unquote(urlsplit(uri).path)) for uri in uris)
+    return next(filter(is_scanned, chain.from_iterable(spellings)), None)

@@ -26,7 +26,7 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     With an ``output_dir``, each stage's result stays there under the stage's name, and a second run skips the stages
     that had finished. Use a new folder for new input.
     """
-    folder = output_dir or scratch_path(spark)
+    folder = filesystem.qualify(spark, output_dir or scratch_path(spark))
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         path = filesystem.join(folder, name)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from corater.llm import decisions, queries, queries_sql
 from corater.llm.exact_dedup import ExactDeduplicator
-from corater.llm.tables import folder_of
+from corater.llm.tables import read_table, source_of
 from tests.llm.support import document_table, documents_of, odd_texts, prose, run_sql, write_documents
 from tests.support import assert_rows, measure
 
@@ -22,7 +22,7 @@ def test_sample_and_odd_texts_match_sql(spark, medium_dir, tmp_path):
 def test_colliding_digests_later_files_and_a_stop_change_nothing(spark, tmp_path, monkeypatch):
     rows, source = list(enumerate(TEXTS * 2)), tmp_path / "100% new"
     source.mkdir()
-    monkeypatch.setattr(decisions, "BROADCAST_DECISIONS", 0)
+    monkeypatch.setattr(decisions, "BROADCAST_BITMAPS", 0)
 
     def after_arrival(part: int) -> ExactDeduplicator:
         pq.write_table(document_table(rows[part::3]), source / f"{part}.parquet")
@@ -76,9 +76,12 @@ def test_only_a_whole_written_table_is_read_in_place(spark, tmp_path, scheme):
     documents_of(spark, [(1, "x"), (2, " x"), (3, "y")]).write.parquet(folder)
     docs = spark.read.parquet(folder)
     assert ExactDeduplicator.of_rows(docs).source == folder
-    narrower = spark.read.schema("doc_id bigint, text string").parquet(folder)
-    for changed in (docs.where("doc_id < 3"), docs.withColumn("text", F.lit("z")), docs.union(docs), narrower):
-        assert folder_of(changed) is None
+    for changed in (docs.where("doc_id < 3"), docs.withColumn("text", F.lit("z")), docs.union(docs)):
+        assert source_of(changed) is None
+    documents_of(spark, [(4, "later")]).write.mode("append").parquet(folder)
+    assert source_of(docs) is None
+    single = read_table(spark, scheme + write_documents(tmp_path, [(1, "x")]), "documents")
+    assert source_of(single).endswith("/documents.parquet")
 
 
 def test_empty_table(spark):
