@@ -109,11 +109,21 @@ def _fingerprint_texts(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
     starts, ends = word_starts[first], word_starts[np.minimum(first + shingle_words, offsets[owner + 1])] - 1
     data, digest = spaced.tobytes(), xxhash.xxh64_intdigest
     spans = zip(starts.tolist(), ends.tolist(), strict=True)
-    hashes = np.array([digest(data[start:end], HASH_SEED) for start, end in spans], np.uint64).view(np.int64)
-    result = np.zeros(len(texts), np.int64)
-    for bit in range(64):
-        result |= (2 * run_sums((hashes >> bit) & 1, shingles) > np.diff(shingles)).astype(np.int64) << bit
-    return [result]
+    hashes = np.array([digest(data[start:end], HASH_SEED) for start, end in spans], np.uint64)
+    majority = 2 * _count_bits(hashes, shingles) > np.diff(shingles)[:, None]
+    return [np.packbits(majority, bitorder="little").view("<i8")]
+
+
+def _count_bits(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """For each run of hashes, how many have each of the 64 bits set.
+
+    Every byte of a 64-bit sum counts a bit of its own, so eight passes do, over stretches too short to overflow one.
+    """
+    cuts = np.union1d(offsets, np.arange(0, len(hashes), 255))
+    sums = (run_sums(hashes >> bit & 0x0101010101010101, cuts, np.uint64).astype("<u8") for bit in range(8))
+    counts = np.stack([packed.view(np.uint8) for packed in sums], axis=1).reshape(-1, 64)
+    so_far = np.vstack([np.zeros(64, np.int64), counts.cumsum(axis=0, dtype=np.int64)])
+    return np.diff(so_far[np.searchsorted(cuts, offsets)], axis=0)
 
 
 def _slices_needed(n_fingerprints: int, tile_rows: int) -> int:

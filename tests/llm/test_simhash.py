@@ -6,6 +6,7 @@ from itertools import combinations
 
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from corater.llm import queries, simhash
 from tests.llm.support import documents_of, lowered, odd_rows, prose, read_rows, words_of
@@ -72,6 +73,11 @@ def test_any_slicing_finds_every_chain_of_links(spark, monkeypatch, n_slices, ra
     assert groups_of(prints, links) == true_groups(prints, radius)
 
 
+def test_one_shingle_repeated_any_number_of_times_is_its_own_fingerprint(spark):
+    docs = documents_of(spark, [(n, "w " * n) for n in (3, 256, 257, 258, 259, 514, 70_000)]).coalesce(1)
+    assert simhash.fingerprints(docs).where(F.col("fingerprint") == F.xxhash64(F.lit("w w w"))).count() == 7
+
+
 def test_more_fingerprints_get_more_slices():
     assert [simhash._slices_needed(10**power, 1024) for power in (3, 6, 9, 12)] == [1, 5, 12, 16]
 
