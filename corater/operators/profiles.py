@@ -91,19 +91,26 @@ class Profiles:
             )
         )
 
-    def add_features(self, rows: DataFrame) -> DataFrame:
-        """Append the ``FEATURES`` of each row's user and business; 0 stands for a missing profile or value."""
-        users = self.users.select(
+    def user_features(self) -> DataFrame:
+        """``user_id`` and the ``FEATURES`` that describe a user."""
+        return self.users.select(
             "user_id",
             F.col("review_count").alias("user_review_count"),
             F.col("average_stars").alias("user_average_stars"),
         )
-        businesses = self.businesses.select(
+
+    def business_features(self) -> DataFrame:
+        """``business_id`` and the ``FEATURES`` that describe a business."""
+        return self.businesses.select(
             "business_id",
             F.col("stars").alias("business_stars"),
             F.col("review_count").alias("business_review_count"),
         )
-        joined = rows.join(users, "user_id", "left").join(businesses, "business_id", "left")
+
+    def add_features(self, rows: DataFrame) -> DataFrame:
+        """Append the ``FEATURES`` of each row's user and business; 0 stands for a missing profile or value."""
+        joined = rows.join(self.user_features(), "user_id", "left")
+        joined = joined.join(self.business_features(), "business_id", "left")
         return joined.select(*rows.columns, *FEATURES).fillna(0, list(FEATURES))
 
 
