@@ -25,7 +25,11 @@ class Words(NamedTuple):
 
 
 def map_texts(
-    rows: DataFrame, measure: Callable[[pa.Array], Sequence], schema: str, chunk_bytes: int = CHUNK_BYTES
+    rows: DataFrame,
+    measure: Callable[[pa.Array], Sequence],
+    schema: str,
+    chunk_bytes: int = CHUNK_BYTES,
+    text_type: pa.DataType = pa.string(),
 ) -> DataFrame:
     """Replace the column ``text`` by the columns of ``schema``, which ``measure`` computes from an array of texts.
 
@@ -37,7 +41,7 @@ def map_texts(
     names = result.names
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for others, texts in text_chunks(batches, chunk_bytes):
+        for others, texts in text_chunks(batches, chunk_bytes, text_type):
             columns = (pa.array(values, kind) for values, kind in zip(measure(texts), types, strict=True))
             yield pa.RecordBatch.from_arrays([*others.columns, *columns], names=names)
 
@@ -45,17 +49,22 @@ def map_texts(
 
 
 def map_batches(rows: DataFrame, run: Callable, schema: StructType | str) -> DataFrame:
-    """``mapInArrow`` for rows with texts. A session that has not chosen a batch size gets ``BATCH_BYTES``.
+    """``mapInArrow`` for rows with texts."""
+    return limit_batches(rows).mapInArrow(run, schema)
+
+
+def limit_batches(rows: DataFrame) -> DataFrame:
+    """The same rows, in a session that sends them to Python ``BATCH_BYTES`` at a time unless it has chosen a size.
 
     Each task holds several copies of a batch outside the JVM's heap, which at Spark's default is hundreds of megabytes.
     """
     if rows.sparkSession.conf.get(BATCH_SETTING, None) is None:
         rows.sparkSession.conf.set(BATCH_SETTING, BATCH_BYTES)
-    return rows.mapInArrow(run, schema)
+    return rows
 
 
 def text_chunks(
-    batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES
+    batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES, text_type: pa.DataType = pa.string()
 ) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
     """Cut batches between rows, so that working memory follows ``chunk_bytes`` and the longest text.
 
@@ -66,7 +75,7 @@ def text_chunks(
         starts = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
         cuts = np.flatnonzero(np.diff(starts // chunk_bytes, prepend=-1)).tolist()
         for start, end in pairwise([*cuts, len(texts)]):
-            yield others[start:end], texts[start:end].fill_null("").cast(pa.string())
+            yield others[start:end], texts[start:end].fill_null("").cast(text_type)
             # Python workers are reused, and would otherwise hold on to the most that they ever needed.
             pa.default_memory_pool().release_unused()
 

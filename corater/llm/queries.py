@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corater.llm import language_id, licenses, mixing, packing, personal_data, quality, simhash
+from corater.llm.byte_pairs import BytePairCodec
+from corater.llm.clustering import Centroids, with_inertia
 from corater.llm.exact_dedup import ExactDeduplicator
 from corater.llm.language_model import LanguageModel
 from corater.llm.license_templates import BASE_PHRASES
@@ -105,3 +107,19 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
     pieces = packing.pieces_of(packing.pack_sequences(read_table(spark, data_dir, "documents")))
     return pieces.drop("ids")
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's cluster and distance, how tight its cluster and all clusters are, and a digest of its centroid."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    centroids = Centroids.fit(vectors)
+    digests = F.array(*(F.sha2(F.lit(",".join(map(str, point))), 256) for point in centroids.points))
+    digest = F.get(digests.cast("array<string>"), "cluster")
+    return with_inertia(centroids.assign(vectors)).withColumn("centroid_sha256", digest)
+
+
+def token_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of byte-pair tokens, with digests of their ids and of the text that they decode to."""
+    codec = BytePairCodec.load()
+    encoded = codec.encode(read_table(spark, data_dir, "documents")).withColumn("ids_sha256", F.sha2("ids", 256))
+    return codec.decode(encoded).select("doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
