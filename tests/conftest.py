@@ -24,6 +24,8 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*]")
         .config(conf=quick_start)
         .config("spark.sql.shuffle.partitions", "8")
+        # Spark does not count the bytes of vectored reads, and some tests measure what is read.
+        .config("spark.hadoop.parquet.hadoop.vectored.io.enabled", "false")
         .config("spark.sql.session.timeZone", "Asia/Tokyo")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

@@ -62,11 +62,13 @@ def settings(spark: SparkSession, values: dict[str, str]):
 
 @dataclass
 class Work:
-    """How many jobs Spark ran, how many rows they shuffled or wrote, and how many bytes they shuffled."""
+    """How many jobs Spark ran, how many rows they shuffled or wrote, and how much they shuffled and read."""
 
     n_jobs: int = 0
     n_rows: int = 0
     shuffled_bytes: int = 0
+    read_bytes: int = 0
+    read_rows: int = 0
 
 
 def measure(spark: SparkSession, folder: Path, *steps: Callable[[], object]) -> list[Work]:
@@ -99,9 +101,11 @@ def measure(spark: SparkSession, folder: Path, *steps: Callable[[], object]) ->
                 owner.n_jobs += 1
                 owners |= dict.fromkeys(event["Stage IDs"], owner)
             elif (metrics := event.get("Task Metrics")) and event["Stage ID"] in owners:
-                shuffled = metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
-                owners[event["Stage ID"]].n_rows += shuffled + metrics["Output Metrics"]["Records Written"]
-                owners[event["Stage ID"]].shuffled_bytes += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
+                owner, shuffled = owners[event["Stage ID"]], metrics["Shuffle Write Metrics"]
+                owner.n_rows += shuffled["Shuffle Records Written"] + metrics["Output Metrics"]["Records Written"]
+                owner.shuffled_bytes += shuffled["Shuffle Bytes Written"]
+                owner.read_bytes += metrics["Input Metrics"]["Bytes Read"]
+                owner.read_rows += metrics["Input Metrics"]["Records Read"]
     return list(work.values())
 
 
