@@ -1,12 +1,11 @@
 """Mixing sources to target weights with whole documents, by fitting subset sums to each source's budget.
 
 A source is taken whole as often as it fits its target. For the rest of the target, its documents are counted by
-exact size. Each size gives its proportional number of documents, and a bounded knapsack over the sizes spends the
-last few thousand words, exactly if any choice of the remaining documents can. Seeded hashes then say which
-documents of each size are the chosen ones.
+exact size, and the knapsack of :mod:`corater.llm.subset_sums` says how many of each size come closest to it. Seeded
+hashes then say which documents of each size are the chosen ones.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from itertools import chain
 
 import numpy as np
@@ -16,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corater.llm.batches import map_texts, split_words
+from corater.llm.subset_sums import fit_counts
 from corater.operators.numbering import number_within
 from corater.operators.skew import lookup
 from corater.sources.workspace import materialize
@@ -23,8 +23,6 @@ from corater.sources.workspace import materialize
 WEIGHT_CYCLE = (3.0, 1.0, 2.0)
 BUDGET_SHARE = 1.5
 MAX_REPEATS = 2
-# About this many words of a source's budget are left to the knapsack, whose table has one entry per word.
-KNAPSACK_WORDS = 2**14
 
 
 def mix_sources(
@@ -45,7 +43,7 @@ def mix_sources(
     Null is a source like any other. A null or wordless text has size 0 and comes only with whole passes over its
     source. Repeated rows and null ids count once each. The columns named in ``carry`` are returned too, and settle
     which of several rows of one id, source and size gets the extra copy; without them that is open. Other columns
-    are ignored, and an empty table gives no rows.
+    are ignored, and an empty table gives no rows. A very long text is counted whole, in a few times its size.
     """
     # In a struct, the null source joins and groups like the others.
     keyed = docs.select("doc_id", *carry, F.struct("source").alias("origin"), "text")
@@ -70,48 +68,6 @@ def mix_sources(
     )
 
 
-def fit_counts(sizes: np.ndarray, counts: np.ndarray, budget: int, knapsack_words: int = KNAPSACK_WORDS) -> np.ndarray:
-    """How many of the ``counts[i]`` documents of size ``sizes[i]`` to take so that they add up to ``budget``."""
-    share = max(0, budget - knapsack_words) / max(1, sizes @ counts)
-    chosen, owed = np.zeros_like(counts), 0.0
-    # What rounding down leaves is passed on to the next smaller size, so long documents get their share too.
-    for i in np.argsort(-sizes)[: np.count_nonzero(sizes)]:
-        owed += share * sizes[i] * counts[i]
-        chosen[i] = min(counts[i], owed // sizes[i])
-        owed -= chosen[i] * sizes[i]
-    return chosen + bounded_knapsack(sizes, counts - chosen, max(0, budget - int(sizes @ chosen)))
-
-
-def bounded_knapsack(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
-    """The numbers of items, up to ``counts``, whose sizes add up closest to ``budget``; ties to the smaller sum."""
-    reached = np.zeros(min(2 * budget, budget + int(sizes.max(initial=0))) + 1, bool)
-    reached[0] = True
-    last_bundle = np.zeros(len(reached), np.int32)
-    bundles = list(_bundles(sizes, counts, len(reached) - 1))
-    for number, (item, n) in enumerate(bundles):
-        if reached[budget]:
-            break
-        weight = sizes[item] * n
-        new = np.flatnonzero(reached[:-weight] > reached[weight:]) + weight
-        reached[new], last_bundle[new] = True, number
-    sums = np.flatnonzero(reached)
-    total, chosen = sums[np.argmin(abs(sums - budget))], np.zeros_like(counts)
-    while total:
-        item, n = bundles[last_bundle[total]]
-        chosen[item] += n
-        total -= sizes[item] * n
-    return chosen
-
-
-def _bundles(sizes: np.ndarray, counts: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
-    """Bundles of 1, 2, 4, ... items of one size, from which every number that weighs up to ``most`` can be made."""
-    for item in np.flatnonzero(sizes):
-        left, n = min(counts[item], most // sizes[item]), 1
-        while left > 0:
-            yield item, min(n, left)
-            left, n = left - n, 2 * n
-
-
 def _count_words(texts: pa.Array) -> list[np.ndarray]:
     return [np.diff(split_words(texts)[1])]
 

@@ -11,8 +11,9 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from corater.llm import queries
-from corater.llm.mixing import bounded_knapsack, fit_counts, mix_sources
-from tests.llm.support import documents_of, odd_rows, read_rows, words_of
+from corater.llm.mixing import mix_sources
+from corater.llm.subset_sums import fit_counts
+from tests.llm.support import documents_of, odd_rows, read_rows, words_of, write_documents
 from tests.support import MANY_TASKS, assert_rows, rows_of, settings
 
 
@@ -64,13 +65,38 @@ def test_nothing_to_mix(spark, rows):
     assert_rows(mix_sources(documents_of(spark, rows)).select("target", "copies"), [(0.0, 0)] * len(rows))
 
 
+def assert_closest(items, budget: int) -> None:
+    sizes, counts = np.array(items).T
+    sums = {0}
+    for size, count in items:
+        sums = {total + n * size for total, n in product(sums, range(count + 1))}
+    chosen = fit_counts(sizes, counts, budget)
+    assert ((chosen >= 0) & (chosen <= counts)).all()
+    assert sizes @ chosen == min(sorted(sums), key=lambda total: abs(total - budget))
+
+
 @given(st.lists(st.tuples(st.integers(0, 25), st.integers(0, 4)), min_size=1, max_size=4), st.integers(0, 150))
 def test_knapsack_finds_the_closest_sum(items, budget):
-    sizes, counts = np.array(items).T
-    chosen = bounded_knapsack(sizes, counts, budget)
-    sums = sorted(sizes @ choice for choice in product(*(range(count + 1) for count in counts)))
-    assert (chosen <= counts).all()
-    assert sizes @ chosen == min(sums, key=lambda total: abs(total - budget))
+    assert_closest(items, budget)
+
+
+@pytest.mark.parametrize(("longest", "most_of_a_size"), [(30_000, 5), (400, 40), (12, 300)])
+def test_knapsack_finds_the_closest_sum_for_long_or_many_documents(longest, most_of_a_size):
+    draw = random.Random(longest)
+    for _ in range(150):
+        items = [(draw.randint(longest // 3, longest), draw.randint(1, most_of_a_size)) for _ in range(3)]
+        assert_closest(items, draw.randint(0, sum(size * count for size, count in items)))
+
+
+def test_a_fit_that_needs_thousands_of_exchanges_is_found():
+    sizes, budget = np.array([5000, 5001]), 5000 * 10**6 + 17
+    assert sizes @ fit_counts(sizes, np.array([10**6, 10**6]), budget) == budget
+
+
+def test_a_source_of_a_few_long_documents_is_fitted_exactly(spark, tmp_path):
+    assert fit_counts(np.array([13_000, 5000, 10_000]), np.ones(3, int), 23_000).tolist() == [1, 0, 1]
+    rows = [(size, "w " * size) for size in (2000, 3000, 19_000, 20_000)]
+    assert sum(row.taken for row in queries.source_mix(spark, write_documents(tmp_path, rows)).collect()) == 66_000
 
 
 def test_a_huge_source_is_fitted_exactly_and_without_favouring_any_length():
