@@ -24,7 +24,6 @@ END_ID = 2
 PAD_ID = 0
 ID_TYPE = np.dtype("<u4")
 MAX_PADDING = 0.01
-MAX_OPEN = 2048
 
 _CHUNK_BYTES = 4 * 1024**2
 _SEQUENCES_PER_BATCH = 256
@@ -34,6 +33,7 @@ class Piece(NamedTuple):
     """Consecutive ids of a document that has ``doc_tokens`` in all, ``start`` of them before these."""
 
     doc_id: Any
+    row_id: int
     doc_tokens: int
     start: int
     ids: np.ndarray
@@ -53,7 +53,6 @@ class SumOfSquaresPacker:
     def __init__(self, capacity: int):
         self.capacity = capacity
         self.levels = np.zeros(capacity + 1, np.int32)
-        self.n_open = 0
         self._windows: dict[int, list[list[Piece]]] = defaultdict(list)
 
     def best_level(self, length: int) -> int:
@@ -71,15 +70,14 @@ class SumOfSquaresPacker:
             yield [head]
         level = self.best_level(len(piece.ids))
         window = self._take(level) if level else []
-        # A copy, so that the tail of a long document does not keep all its ids in memory.
-        window.append(piece._replace(ids=piece.ids.copy()))
+        # A copy in the narrowest type, so that the tail of a long document does not keep all its ids in memory.
+        window.append(piece._replace(ids=piece.ids.astype(np.min_scalar_type(piece.ids.max()))))
         level += len(piece.ids)
         if level == self.capacity:
             yield window
         else:
             self._windows[level].append(window)
             self.levels[level] += 1
-            self.n_open += 1
 
     def close(self, max_gap: int) -> Iterator[list[Piece]]:
         """Give all open windows. Gaps above ``max_gap`` are filled by cutting up the emptiest windows."""
@@ -100,7 +98,6 @@ class SumOfSquaresPacker:
 
     def _take(self, level: int) -> list[Piece]:
         self.levels[level] -= 1
-        self.n_open -= 1
         return self._windows[level].pop()
 
 
@@ -111,7 +108,6 @@ def pack_sequences(
     end_id: int = END_ID,
     pad_id: int = PAD_ID,
     max_padding: float = MAX_PADDING,
-    max_open: int = MAX_OPEN,
 ) -> DataFrame:
     """``sequence_id, n_tokens, ids, pieces``: ``docs(doc_id, text)`` in sequences of at most ``length`` tokens.
 
@@ -119,11 +115,13 @@ def pack_sequences(
     ``pieces`` says which part of which document lies where. Every document ends with ``end_id``, and each of its ids
     lies in exactly one piece.
 
-    A task closes its open windows when its rows end or when there are ``max_open`` of them, which bounds its memory.
-    Windows that then lack more than the share ``max_padding`` are filled up from the emptiest ones; with 1.0,
-    no document that fits a sequence is ever cut.
+    A window stays open until it is full or the task's rows end, however many are open. Windows that then lack more
+    than the share ``max_padding`` are filled up from the emptiest ones; with 1.0, no document that fits a sequence is
+    ever cut. Tokens wait in two bytes each, or four beyond 65,536 ids. So even if no window ever fills, a task holds
+    less than the text of its own split, whose size ``spark.sql.files.maxPartitionBytes`` sets.
 
-    A null or empty text is just ``end_id``. Repeated rows are packed once each, null ids are carried along, other
+    A null or empty text is just ``end_id``, and a very long one is tokenized whole, in some twenty times its size.
+    Repeated rows are packed once each, and ``row_id`` tells their pieces apart. Null ids are carried along, other
     columns are ignored, and an empty table gives no rows. Which documents share a sequence follows the order of the
     rows, so give a written table: a task that is run again then makes the same sequences.
     """
@@ -131,10 +129,8 @@ def pack_sequences(
     # A broadcast value outlives the task, so a Python worker keeps its encoder and the words that it has seen.
     per_worker = docs.sparkSession.sparkContext.broadcast({"definition": definition})
     id_type = docs.select("doc_id").schema[0].dataType.simpleString()
-    schema = StructType.fromDDL(
-        "n_tokens bigint, ids binary, "
-        f"pieces array<struct<doc_id: {id_type}, start: bigint, length: bigint, doc_tokens: bigint, offset: bigint>>"
-    )
+    numbers = "row_id: bigint, start: bigint, length: bigint, doc_tokens: bigint, offset: bigint"
+    schema = StructType.fromDDL(f"n_tokens bigint, ids binary, pieces array<struct<doc_id: {id_type}, {numbers}>>")
     arrow_schema = to_arrow_schema(schema)
     max_gap = int(max_padding * length)
 
@@ -142,25 +138,25 @@ def pack_sequences(
         state = per_worker.value
         if "encoder" not in state:
             state["encoder"] = TextEncoder(state["definition"])
-        windows = _fill_windows(_tokenize(batches, state["encoder"], end_id), length, max_gap, max_open)
+        windows = _fill_windows(_tokenize(batches, state["encoder"], end_id), length, max_gap)
         while some := list(islice(windows, _SEQUENCES_PER_BATCH)):
             yield pa.RecordBatch.from_pylist([_describe(window, length, pad_id) for window in some], arrow_schema)
 
-    packed = map_batches(docs.select("doc_id", "text"), pack, schema)
+    packed = map_batches(docs.select("doc_id", F.monotonically_increasing_id().alias("row_id"), "text"), pack, schema)
     return packed.select(F.monotonically_increasing_id().alias("sequence_id"), "*")
 
 
 def pieces_of(sequences: DataFrame) -> DataFrame:
-    """``doc_id, start, length, ids_crc32, doc_tokens, sequence_id, offset, ids`` for each piece of each sequence."""
+    """``doc_id, start, length, ids_crc32, doc_tokens, sequence_id, offset, row_id, ids`` for each piece."""
     width = ID_TYPE.itemsize
 
     def with_ids(piece: Column) -> Column:
         first, length = piece["offset"] * width + 1, piece["length"] * width
         return piece.withField("ids", F.substring("ids", first.cast("int"), length.cast("int")))
 
-    return sequences.select("sequence_id", F.inline(F.transform("pieces", with_ids))).select(
-        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "ids"
-    )
+    pieces = sequences.select("sequence_id", F.inline(F.transform("pieces", with_ids)))
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "row_id", "ids")
 
 
 def _tokenize(batches: Iterable[pa.RecordBatch], encoder: TextEncoder, end_id: int) -> Iterator[Piece]:
@@ -168,23 +164,21 @@ def _tokenize(batches: Iterable[pa.RecordBatch], encoder: TextEncoder, end_id: i
     for others, texts in text_chunks(batches, _CHUNK_BYTES):
         encoded = encoder.encode(texts)
         documents = np.split(encoded.values.to_numpy(), encoded.offsets.to_numpy()[1:-1])
-        for doc_id, ids in zip(others["doc_id"].to_pylist(), documents, strict=True):
-            yield Piece(doc_id, len(ids) + 1, 0, np.concatenate([ids, end]))
+        for *names, ids in zip(others["doc_id"].to_pylist(), others["row_id"].to_pylist(), documents, strict=True):
+            yield Piece(*names, len(ids) + 1, 0, np.concatenate([ids, end]))
 
 
-def _fill_windows(documents: Iterable[Piece], length: int, max_gap: int, max_open: int) -> Iterator[list[Piece]]:
+def _fill_windows(documents: Iterable[Piece], length: int, max_gap: int) -> Iterator[list[Piece]]:
     packer = SumOfSquaresPacker(length)
     for document in documents:
         yield from packer.add(document)
-        if packer.n_open >= max_open:
-            yield from packer.close(max_gap)
     yield from packer.close(max_gap)
 
 
 def _describe(window: list[Piece], length: int, pad_id: int) -> dict[str, Any]:
     pieces, offset = [], 0
     for piece in window:
-        pieces.append((piece.doc_id, piece.start, len(piece.ids), piece.doc_tokens, offset))
+        pieces.append((piece.doc_id, piece.row_id, piece.start, len(piece.ids), piece.doc_tokens, offset))
         offset += len(piece.ids)
     padding = np.full(0 if offset.bit_count() == 1 else length - offset, pad_id, ID_TYPE)
     ids = np.concatenate([*(piece.ids for piece in window), padding], dtype=ID_TYPE)

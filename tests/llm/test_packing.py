@@ -19,6 +19,7 @@ from corater.llm import queries, tokenizing
 from corater.llm.packing import Piece, SumOfSquaresPacker, pack_sequences, pieces_of
 from corater.llm.tokenizing import TextEncoder, default_tokenizer_path
 from tests.llm.support import documents_of, odd_rows, odd_texts, prose, read_rows
+from tests.support import assert_rows
 
 FRAGMENTS = [*" \n\t\u00a0.,!'<1éÉßΣİK😀\u030c\u0301", "Word", "it", "'s", "'LL", "J", "<|endoftext|>", "<|ENDOFTEXT|>"]
 
@@ -67,10 +68,10 @@ def test_sample_corpus_round_trips_with_little_padding(spark, medium_dir):
     assert len({piece.doc_id for piece in pieces if piece.length < piece.doc_tokens <= 4096}) < 0.05 * len(texts)
 
 
-def test_odd_texts_over_several_tasks_with_few_open_windows(spark):
+def test_odd_texts_over_several_tasks(spark):
     texts = dict(enumerate([*odd_texts(), *(prose(n, n % 50) for n in range(200))]))
     docs = documents_of(spark, texts.items()).repartition(3, "doc_id")
-    check_packing(pieces_of(pack_sequences(docs, length=100, max_open=5)).collect(), texts, 100)
+    check_packing(pieces_of(pack_sequences(docs, length=100)).collect(), texts, 100)
 
     uncut = pieces_of(pack_sequences(docs, length=100, max_padding=1.0)).collect()
     check_packing(uncut, texts, 100)
@@ -82,9 +83,16 @@ def test_null_ids_and_repeated_rows_are_all_packed(spark):
     pieces = pieces_of(pack_sequences(documents_of(spark, rows))).collect()
     found = [(str(piece.doc_id), np.frombuffer(piece.ids, "<u4").tolist()) for piece in pieces]
     assert sorted(found) == sorted((str(row[0]), [*ids_of(row[1]), 2]) for row in rows)
+    assert len({piece.row_id for piece in pieces}) == len(rows)
     assert pack_sequences(documents_of(spark, [])).isEmpty()
 
 
+def test_thousands_of_windows_wait_for_the_documents_that_fill_them(spark):
+    rows = [(n, "a " * (2999 if n < 5000 else 1095)) for n in range(10_000)]
+    docs = documents_of(spark, rows).coalesce(1).sortWithinPartitions("doc_id")
+    assert_rows(pack_sequences(docs).groupBy("pieces.length").count(), [([3000, 1096], 5000)])
+
+
 @pytest.mark.parametrize(("text", "n_padding"), [("a b", 5), ("a b c", 0)])
 def test_a_sequence_is_padded_unless_its_length_is_a_power_of_two(spark, text, n_padding):
     (sequence,) = pack_sequences(documents_of(spark, [(1, text)]), length=8, pad_id=9).collect()
@@ -103,8 +111,8 @@ def test_every_placement_minimises_the_sum_of_squares():
     for length in draw.choices([2, 3, 5, 7], k=2000):
         options = [level for level in range(13 - length) if level == 0 or packer.levels[level]]
         assert squares_after(packer.best_level(length), length) == min(squares_after(h, length) for h in options)
-        n_full += len(list(packer.add(Piece(0, length, 0, np.zeros(length)))))
-    assert packer.n_open < 0.05 * n_full
+        n_full += len(list(packer.add(Piece(0, 0, length, 0, np.zeros(length, int)))))
+    assert packer.levels.sum() < 0.05 * n_full
 
 
 @settings(max_examples=300, deadline=None)
