@@ -13,6 +13,8 @@ SCHEMAS = {
     "labels": "doc_id bigint, quality int, toxic int",
     "embeddings": "vec_id bigint, embedding array<float>",
     "conversations": "conv_id bigint, turn bigint, role string, text string",
+    "language_trigrams": "lang string, fold bigint, bucket bigint, n bigint",
+    "url_labels": "url string, blocked boolean",
 }
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -23,6 +25,11 @@ def table_path(data_dir: str, name: str) -> str:
     return filesystem.join(data_dir, f"{name}.parquet")
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether the folder holds a table that is optional."""
+    return filesystem.exists(spark, table_path(data_dir, name))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared columns; any others in the files are left out."""
     return spark.read.schema(SCHEMAS[name]).parquet(filesystem.qualify(spark, table_path(data_dir, name)))

@@ -59,11 +59,8 @@ def filter_urls(
     """
     if unknown := set(rules.values()) - {ALLOW, BLOCK}:
         raise ValueError(f"A rule must say {ALLOW} or {BLOCK}, not {sorted(unknown)}")
-    blocking = [rule for rule, verdict in rules.items() if verdict == BLOCK]
-    ruled = classifier.score(pages.select("page_id", "url")).withColumn("rule", _longest_fitting(rules))
-    blocked = F.when(F.col("rule").isNull(), F.col("block_probability") > threshold).otherwise(
-        F.col("rule").isin(blocking)
-    )
+    ruled = classifier.score(pages.select("page_id", "url")).withColumn("rule", longest_fitting(rules))
+    blocked = F.coalesce(blocked_by(F.col("rule"), rules), F.col("block_probability") > threshold)
     verdict = F.when(blocked, BLOCK).otherwise(ALLOW)
     return ruled.select("page_id", "host", "path", "rule", verdict.alias("verdict"), "block_probability")
 
@@ -80,7 +77,14 @@ def entropy(text: Column) -> Column:
     return F.when(length > 0, F.log2(length) - terms / length).otherwise(0.0)
 
 
-def _longest_fitting(rules: Mapping[str, str]) -> Column:
+def blocked_by(rule: Column, rules: Mapping[str, str]) -> Column:
+    """Whether one of the rules says to block; null for no rule."""
+    return F.when(rule.isNotNull(), rule.isin([name for name, verdict in rules.items() if verdict == BLOCK]))
+
+
+def longest_fitting(rules: Mapping[str, str]) -> Column:
+    """The rule that decides about a row's ``host`` and ``path``; null if none fits."""
+
     def if_fitting(rule: str) -> Column:
         host, slash, path = rule.partition("/")
         on_host = (F.col("host") == host) | F.col("host").endswith(f".{host}")
