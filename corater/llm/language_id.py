@@ -2,32 +2,30 @@
 
     P(language | evidence)  ~  P(text | language) * P(declared | language) * P(language | host)
 
-The text likelihood is a naive Bayes model of byte trigrams. The other two factors are learned from the rows being
+The text likelihood comes from :mod:`corater.llm.trigram_model`. The other two factors are learned from the rows being
 identified: each row whose text alone is decisive casts a vote. Votes by declared language tell how far
 declarations can be trusted. Votes by host give its prior, smoothed towards its domain's, which is smoothed towards
 its suffix's, which is smoothed towards that of all rows with extra weight on the language of the suffix's country.
 """
 
+import html
+import re
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from corater.llm.batches import bytes_of, map_batches, map_texts, run_sums, text_chunks
-from corater.llm.expressions import domain_of, host_of, lower_ascii, or_empty, suffix_of
+from corater.llm.batches import map_texts
+from corater.llm.expressions import domain_of, host_of, or_empty, suffix_of
+from corater.llm.trigram_model import NOISE_SHARE, TrigramModel, language_code
 from corater.operators.skew import lookup
 from corater.sources.workspace import materialize
 
-UNDETERMINED = "und"
 MIN_CONFIDENCE = 0.65
-MIN_LETTERS = 10
-MOST_LANGUAGES = 256
 
 DECISIVE = 0.99
 # How many votes of its own a group needs to weigh as much as the level above it.
@@ -44,55 +42,29 @@ COUNTRY_LANGUAGES = {
     "ua": "uk", "uk": "en", "us": "en", "vn": "vi",
 }
 
-_BUCKETS = 2**16
-_NOISE_SHARE = 0.01
-_LETTER_BYTES = np.array([byte if chr(byte).isalpha() or byte > 127 else 0 for byte in range(256)], np.uint32)
-
-_HIDDEN = r"(?is)<!--.*?(?:-->|\z)|<(script|style|nav|footer)\b.*?(?:</\1\s*>|\z)|<[^<>]*>|&#?\w+;"
+# As in a browser, a comment, script or style that is never closed hides the rest. Menus go only if they are closed.
+_HIDDEN = (
+    r"(?is)<!--.*?(?:-->|\z)"
+    r"|<(script|style)[\s/>].*?(?:</\1\s*>|\z)"
+    r"|<(nav|footer)[\s/>](?:[^<]++|<(?!/?\2[\s/>]))*+</\2\s*>"
+    r"|<[a-z/!?][^<>]*+>"
+)
+_CHARACTER_REFERENCE = re.compile(r"&(?:#[0-9]{1,16}|#[xX][0-9A-Fa-f]{1,16}|[A-Za-z][A-Za-z0-9]{1,31});?")
 _HTML_LANG = r"""(?i)<html\b[^<>]*?[\s:]lang\s*=\s*["']?\s*([a-z_-]+)"""
 _META_LANG = r"""(?i)<meta\b(?=[^<>]*content-language)[^<>]*?\scontent\s*=\s*["']?\s*([a-z_-]+)"""
 
 
-@dataclass(frozen=True)
-class TrigramModel:
-    """Log probabilities of hashed trigrams, a row per language. The last, ``und``, finds all equally likely."""
-
-    languages: tuple[str, ...]
-    log_probabilities: np.ndarray
-
-    @classmethod
-    def fit(cls, labelled: DataFrame) -> "TrigramModel":
-        """Count the trigrams of all of ``labelled(text, lang)``. Rows without a language tag teach nothing."""
-        tagged = labelled.select(language_code("lang").alias("lang"), "text").where(F.col("lang") != UNDETERMINED)
-        counts = materialize(
-            map_batches(tagged, _count_trigrams, "lang string, bucket bigint, n bigint")
-            .groupBy("lang", "bucket")
-            .agg(F.sum("n").alias("n"))
-        )
-        languages = sorted(row.lang for row in counts.select("lang").distinct().collect())
-        if len(languages) > MOST_LANGUAGES:
-            raise ValueError(f"The labels name {len(languages)} languages; a model holds {MOST_LANGUAGES}")
-        counts = counts.toArrow()
-        rows = pc.index_in(counts["lang"], pa.array(languages, counts["lang"].type)).to_numpy()
-        table = np.zeros((len(languages) + 1, _BUCKETS), np.float32)
-        table[rows, counts["bucket"].to_numpy()] = counts["n"].to_numpy()
-        table[-1] = 1
-        table = np.log((1 - _NOISE_SHARE) * table / table.sum(axis=1, keepdims=True) + _NOISE_SHARE / _BUCKETS)
-        table[:, 0] = 0
-        return cls((*languages, UNDETERMINED), table)
-
-
 def identify_pages(pages: DataFrame, model: TrigramModel, **options) -> DataFrame:
     """:func:`identify` for ``pages(page_id, url, html)``, by their visible text, markup and host."""
-    html = or_empty("html")
-    declared = (language_code(F.regexp_extract(html, pattern, 1)) for pattern in (_HTML_LANG, _META_LANG))
+    markup = or_empty("html")
+    declared = (language_code(F.regexp_extract(markup, pattern, 1)) for pattern in (_HTML_LANG, _META_LANG))
     evidence = pages.select(
         F.col("page_id").alias("id"),
-        F.regexp_replace(html, _HIDDEN, " ").alias("text"),
+        F.regexp_replace(markup, _HIDDEN, " ").alias("text"),
         F.coalesce(*declared).alias("declared"),
         host_of("url").alias("host"),
     )
-    return identify(evidence, model, **options).withColumnRenamed("id", "page_id")
+    return identify(evidence, model, escaped=True, **options).withColumnRenamed("id", "page_id")
 
 
 def identify_documents(docs: DataFrame, model: TrigramModel, **options) -> DataFrame:
@@ -106,22 +78,24 @@ def identify(
     model: TrigramModel,
     wanted: Sequence[str] | None = None,
     min_confidence: float = MIN_CONFIDENCE,
-    min_letters: int = MIN_LETTERS,
+    escaped: bool = False,
 ) -> DataFrame:
     """``id, declared, text_language, language, confidence, kept`` for ``evidence(id, text, declared, host)``.
 
     ``language`` has the highest posterior, which is ``confidence``; ``text_language`` is what the text alone says.
     Ties go to the first code. A row is kept if its language is ``wanted``, by default any that the model knows, with
-    at least ``min_confidence``. A row's own vote is left out of its priors.
+    at least ``min_confidence``. A row's own vote is left out of its priors and of the trust in its declaration.
+    ``escaped`` texts have their character references decoded first.
 
-    A text that is null, has fewer than ``min_letters`` bytes of letters or resembles no known language is ``und``
-    and is not kept. A null declaration is no evidence, and rows without a host share one prior. Repeated rows and
-    null ids each get their own row, other columns are ignored, and an empty table gives no rows.
+    A single letter is enough for the evidence to be fused. A text that is null or has no letter is ``und`` with
+    confidence 0, one that resembles no known language is ``und`` too, and neither is kept. A very long text is read
+    whole, in some forty times its size. A null declaration is no evidence, and rows without a host share one prior.
+    Repeated rows and null ids each get their own row, other columns are ignored, and an empty table gives no rows.
     """
     cleaned = {"declared": language_code("declared"), "host": or_empty("host")}
     evidence = evidence.select("id", "text", *cleaned).withColumns(cleaned)
-    measure = partial(_read_texts, log_probabilities=model.log_probabilities)
-    read = materialize(map_texts(evidence, measure, "n_letters bigint, fits array<double>, vote bigint"))
+    measure = partial(_read_texts, model=model, escaped=escaped)
+    read = materialize(map_texts(evidence, measure, "has_letters boolean, fits array<double>, vote bigint"))
     n_languages = len(model.languages)
     # A declared language that the model lacks speaks for the last one, and none at all gets the extra last row.
     position = F.array_position(F.lit(list(model.languages)), F.col("declared"))
@@ -132,26 +106,25 @@ def identify(
 
     verdict = StructType.fromDDL("declared string, text_language string, language string, confidence double")
     fused = lookup(read, _votes_by_host(read, n_languages), "host").mapInArrow(
-        partial(_fuse, languages=model.languages, votes=votes, min_letters=min_letters),
+        partial(_fuse, languages=model.languages, votes=votes),
         StructType([read.schema["id"], *verdict]),
     )
-    accepted = F.col("language").isin(list(model.languages[:-1] if wanted is None else wanted))
+    accepted = F.col("language").isin(list(model.known_languages if wanted is None else wanted))
     return fused.withColumn("kept", accepted & (F.col("confidence") >= min_confidence))
 
 
-def language_code(tag: Column | str) -> Column:
-    """The language of a tag, like ``en`` for ``en-GB``; null if it is no tag."""
-    return F.nullif(lower_ascii(F.regexp_extract(tag, r"^\s*([A-Za-z]{2,3})(?![A-Za-z])", 1)), F.lit(""))
+def _read_texts(texts: pa.Array, model: TrigramModel, escaped: bool) -> list:
+    """Whether each text has a letter, its log-likelihood by language, and its vote or -1."""
+    if escaped:
+        texts = pa.array([_CHARACTER_REFERENCE.sub(_decode, text) for text in texts.to_pylist()], texts.type)
+    has_letters, fits = model.read(texts)
+    decisive = (_normalise(fits).max(axis=1) >= DECISIVE) & has_letters
+    return [has_letters, list(fits), np.where(decisive, fits.argmax(axis=1), -1)]
 
 
-def _read_texts(texts: pa.Array, log_probabilities: np.ndarray) -> list:
-    """Each text's number of letter bytes, its log-likelihood by language, and its vote or -1."""
-    buckets, offsets = _trigrams(texts)
-    n_letters = run_sums(buckets > 0, offsets)
-    # Every byte lies in three trigrams, and should count as evidence once.
-    fits = np.stack([run_sums(row.take(buckets), offsets, np.float64) / 3 for row in log_probabilities], axis=1)
-    decisive = (_normalise(fits).max(axis=1) >= DECISIVE) & (n_letters >= MIN_LETTERS)
-    return [n_letters, list(fits), np.where(decisive, fits.argmax(axis=1), -1)]
+def _decode(reference: re.Match) -> str:
+    """The letters that a character reference stands for; a space for any sign, which tells nothing of the language."""
+    return "".join(character if character.isalpha() else " " for character in html.unescape(reference[0]))
 
 
 def _votes_by_host(read: DataFrame, n_languages: int) -> DataFrame:
@@ -165,14 +138,15 @@ def _votes_by_host(read: DataFrame, n_languages: int) -> DataFrame:
     return result.drop("domain")
 
 
-def _fuse(
-    batches: Iterable[pa.RecordBatch], languages: tuple[str, ...], votes: np.ndarray, min_letters: int
-) -> Iterator[pa.RecordBatch]:
+def _fuse(batches: Iterable[pa.RecordBatch], languages: tuple[str, ...], votes: np.ndarray) -> Iterator[pa.RecordBatch]:
     n, names = len(languages), pa.array(languages)
-    assumed = DECLARATIONS_RIGHT * np.eye(n) + (1 - DECLARATIONS_RIGHT) / n
-    claim_likelihoods = np.vstack([_smooth(votes[:-1].T, assumed).T, np.ones(n)])
+    assumed = DECLARATIONS_RIGHT * np.eye(n + 1, n) + (1 - DECLARATIONS_RIGHT) / n
     for batch in batches:
-        own_vote = batch["vote"].to_numpy()[:, None] == np.arange(n)
+        own_vote, claim = batch["vote"].to_numpy()[:, None] == np.arange(n), batch["claim"].to_numpy()
+        is_declared = claim[:, None] < n
+        alike, declaring = (count - (own_vote & is_declared) for count in (votes[claim], votes[:-1].sum(axis=0)))
+        claimed = np.where(is_declared, (alike + PRIOR_VOTES * assumed[claim]) / (declaring + PRIOR_VOTES), 1.0)
+
         countries = np.array([COUNTRY_LANGUAGES.get(suffix, "") for suffix in batch["suffix"].to_pylist()], str)
         at_home = COUNTRY_SHARE * (countries[:, None] == np.array(languages))
         prior = _smooth(votes.sum(axis=0) - own_vote, np.full(n, 1 / n))
@@ -180,11 +154,11 @@ def _fuse(
         for level in ("suffix", "domain", "host"):
             prior = _smooth(batch[f"{level}_votes"].flatten().to_numpy().reshape(-1, n) - own_vote, prior)
         # However uniform a large host has been so far, a clear text must be able to overrule it.
-        prior = (1 - _NOISE_SHARE) * prior + _NOISE_SHARE / n
+        prior = (1 - NOISE_SHARE) * prior + NOISE_SHARE / n
 
         fits = batch["fits"].flatten().to_numpy().reshape(-1, n)
-        posterior = _normalise(fits + np.log(prior * claim_likelihoods[batch["claim"].to_numpy()]))
-        readable = batch["n_letters"].to_numpy() >= min_letters
+        posterior = _normalise(fits + np.log(prior * claimed))
+        readable = batch["has_letters"].to_numpy(zero_copy_only=False)
         by_text, best = (np.where(readable, scores.argmax(axis=1), n - 1) for scores in (fits, posterior))
         yield pa.RecordBatch.from_pydict(
             {
@@ -205,30 +179,3 @@ def _smooth(votes: np.ndarray, above: np.ndarray) -> np.ndarray:
 def _normalise(log_scores: np.ndarray) -> np.ndarray:
     scores = np.exp(log_scores - log_scores.max(axis=1, keepdims=True))
     return scores / scores.sum(axis=1, keepdims=True)
-
-
-def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """For every byte of the lower-cased texts, the bucket of the trigram around it, or 0 if it is no letter."""
-    data, offsets = bytes_of(pc.binary_join_element_wise(pc.utf8_lower(texts), "", " "))
-    letters = _LETTER_BYTES.take(data)
-    codes = np.roll(letters, 1) << 16 | letters << 8 | np.roll(letters, -1)
-    buckets = np.maximum(codes * np.uint32(0x9E3779B1) >> 16, 1)
-    return (buckets * (letters > 0)).astype(np.intp), offsets
-
-
-def _count_trigrams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    totals: dict[str, np.ndarray] = {}
-    for others, texts in text_chunks(batches):
-        for lang in others["lang"].unique().to_pylist():
-            buckets, _ = _trigrams(texts.filter(pc.equal(others["lang"], lang)))
-            totals[lang] = totals.get(lang, 0) + np.bincount(buckets, minlength=_BUCKETS)
-            if len(totals) > MOST_LANGUAGES:
-                yield from _drain(totals)
-    yield from _drain(totals)
-
-
-def _drain(totals: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
-    while totals:
-        lang, counts = totals.popitem()
-        seen = np.flatnonzero(counts[1:]) + 1
-        yield pa.RecordBatch.from_pydict({"lang": pa.repeat(lang, len(seen)), "bucket": seen, "n": counts[seen]})

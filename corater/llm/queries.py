@@ -9,7 +9,12 @@ from corater.llm.clustering import Centroids, with_inertia
 from corater.llm.exact_dedup import ExactDeduplicator
 from corater.llm.language_model import LanguageModel
 from corater.llm.license_templates import BASE_PHRASES
-from corater.llm.tables import read_table, table_path
+from corater.llm.tables import has_table, read_table, table_path
+from corater.llm.trigram_model import TrigramModel
+from corater.llm.url_filter import ALLOW, BLOCK, UrlClassifier, filter_urls
+from corater.llm.url_labels import label_urls
+
+URL_RULES = {"com/": ALLOW, "example.com/en/": BLOCK, "www.example.com/en/": ALLOW, "net/es/": BLOCK, "net/fr/": BLOCK}
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +37,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def identified_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document and every web page. A row has a ``doc_id`` or a ``page_id``."""
     docs = read_table(spark, data_dir, "documents")
-    model = language_id.TrigramModel.fit(docs)
+    model = TrigramModel.fit(docs)
     pages = language_id.identify_pages(read_table(spark, data_dir, "pages"), model)
     return language_id.identify_documents(docs, model).unionByName(pages, allowMissingColumns=True)
 
@@ -50,6 +55,16 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *counts, "base_failed", "kept", "anomaly_score", "threshold")
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's address is allowed, by the longest rule that fits or else by the trees.
+
+    The trees learn from the table ``url_labels`` if the folder has one, and from what rules and host names say.
+    """
+    pages = read_table(spark, data_dir, "pages")
+    reviewed = read_table(spark, data_dir, "url_labels") if has_table(spark, data_dir, "url_labels") else None
+    return filter_urls(pages, URL_RULES, UrlClassifier.fit(label_urls(pages, URL_RULES, reviewed)))
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash, and the group of near copies that it belongs to."""
     groups = simhash.near_duplicates(read_table(spark, data_dir, "documents"))
@@ -106,7 +121,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
     pieces = packing.pieces_of(packing.pack_sequences(read_table(spark, data_dir, "documents")))
-    return pieces.drop("ids")
+    return pieces.drop("row_id", "ids")
 
 
 def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,36 +3,52 @@
 A stage reads and returns the five columns of the ``documents`` table and drops any others. It relies on no id:
 rows are told apart by their place in the input's files, so null ids, shared ids and repeated rows have the results
 stated below. Input that is not a whole Parquet table is written out first. An empty table gives an empty table.
+Every stage works on whole texts, and needs memory for the longest as its operator states: up to some sixty times its
+size.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corater.llm import language_id, mixing, packing, simhash
 from corater.llm.decisions import bitmaps_of, place_of, with_flags
 from corater.llm.exact_dedup import ExactDeduplicator
-from corater.llm.tables import DOCUMENT_COLUMNS, source_of
+from corater.llm.tables import DOCUMENT_COLUMNS, has_table, read_table, source_of
+from corater.llm.trigram_model import TrigramModel
 from corater.sources.workspace import materialize
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that are not confidently in one of the languages that the corpus is labelled with.
+    """Drop the documents that are not confidently in one of the known languages.
 
-    Null and empty texts go. A null ``lang`` or ``source`` is just less evidence. Repeated rows stay or go together.
+    Those are the languages of a saved model, the table ``language_trigrams`` in ``data_dir``, or without one those that
+    the documents are labelled with. If that leaves none, nothing can be judged and every row goes on. Otherwise null
+    and letterless texts go, a null ``lang`` or ``source`` is just less evidence, and repeated rows stay or go together.
     """
     rows = _placed(docs)
-    model = language_id.TrigramModel.fit(rows)
+    if has_table(spark, data_dir, "language_trigrams"):
+        model = TrigramModel.from_counts(read_table(spark, data_dir, "language_trigrams"))
+    else:
+        model = TrigramModel.fit(rows)
+    if not model.known_languages:
+        logging.getLogger(__name__).warning("No language has enough labelled text, so all documents are kept")
+        return rows.select(*DOCUMENT_COLUMNS)
     verdicts = language_id.identify_documents(rows.withColumn("doc_id", F.col("place")), model)
     return _without(rows, verdicts.where(~F.col("kept")).select(F.col("doc_id").alias("place")))
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one row of those whose texts are equal apart from white space: the longest, then the least id."""
+    """Keep one row of those whose texts are equal apart from white space: the longest, then the least id.
+
+    A null text equals the empty one.
+    """
     return ExactDeduplicator.of_rows(_written(docs)).update().kept_documents().select(*DOCUMENT_COLUMNS)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one row of each SimHash group: the one with the least id, null last. Wordless texts are one group."""
+    """Keep one row of each SimHash group: the least id, null last. Null and wordless texts are one group."""
     rows = _placed(docs)
     rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "place")
     groups = simhash.near_duplicates(rows.withColumn("doc_id", rank))
@@ -42,7 +58,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Return each document as often as the mix takes it, which is up to twice, under its own id.
 
-    Each task's rows are shuffled, so that the two copies of a document are not packed side by side.
+    Each task's rows are shuffled, so that the two copies of a document are not packed side by side. A null or wordless
+    text comes once for each whole pass over its source.
     """
     rows = _placed(docs)
     turns = {f"in_turn_{turn}": F.col("copies") > turn for turn in range(mixing.MAX_REPEATS)}
@@ -52,7 +69,10 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def pack_for_training(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Tokenize and pack every row, and return the pieces of the sequences with their token ids."""
+    """Tokenize and pack every row, and return the pieces of the sequences with their token ids.
+
+    A null text is just the end id. The copies of a document have the same ``doc_id`` and differ in ``row_id``.
+    """
     return packing.pieces_of(packing.pack_sequences(docs))
 
 

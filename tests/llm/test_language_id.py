@@ -1,22 +1,88 @@
 """Language identification by held-out accuracy, and each kind of evidence on its own. The pages are made up."""
 
+import math
+from collections import Counter
+from itertools import product
+from string import ascii_lowercase
+
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from corater.llm import queries
-from corater.llm.language_id import TrigramModel, identify_documents, identify_pages
+from corater.llm.language_id import identify, identify_documents, identify_pages
 from corater.llm.tables import SCHEMAS, read_table
+from corater.llm.trigram_model import TrigramModel
 from tests.llm.support import documents_of, odd_rows, prose, read_rows, with_clashing_columns
 from tests.support import assert_rows, rows_of
 
 # All three languages are taught this text alike, so by itself it decides nothing.
 SHARED = "taxi pizza video"
+LANGUAGES = "de", "en", "fr"
+TAUGHT = [(n, f"{prose(n + 50, 400, lang)[:1600]} {SHARED * 40}", lang) for lang in LANGUAGES for n in range(16)]
 
 
 @pytest.fixture(scope="module")
 def model(spark):
-    rows = [(0, f"{prose(5, 3000, lang)[:12_000]} {SHARED * 300}", lang) for lang in ("de", "en", "fr")]
-    return TrigramModel.fit(documents_of(spark, rows))
+    return TrigramModel.fit(documents_of(spark, TAUGHT))
+
+
+def trigrams(text: str) -> list[int]:
+    letters = [0, *(byte if chr(byte).isalpha() or byte > 127 else 0 for byte in text.lower().encode()), 0]
+    codes = (int.from_bytes(letters[at : at + 3]) for at in range(len(letters) - 2) if letters[at + 1])
+    return [max(1, code * 0x9E3779B1 % 2**32 >> 16) for code in codes]
+
+
+def test_likelihoods_are_those_of_counting_the_other_fold(model):
+    def fit(text: str, lang: str) -> float:
+        others = (trigrams(taught) for _, taught, label in TAUGHT if label == lang)
+        seen = Counter(bucket for other in others if (sum(other) + sum(trigrams(text))) % 2 for bucket in other)
+        return sum(math.log(0.99 * seen[bucket] / seen.total() + 0.01 / 2**16) for bucket in trigrams(text)) / 3
+
+    texts = [TAUGHT[0][1], "a", "Ünd 12 nicht", *(prose(n, 9, "fr") for n in range(3))]
+    expected = [[*(fit(text, lang) for lang in LANGUAGES), -len(trigrams(text)) * math.log(2**16) / 3] for text in texts]
+    assert model.read(pa.array(texts))[1].tolist() == [pytest.approx(fits, rel=1e-5) for fits in expected]
+
+
+def test_posteriors_are_those_of_bayes_rule_row_by_row(spark, model):
+    hosts = ["a.one.de", "b.one.de", "two.de", "x.three.com", "four.fr", ""]
+    rows = [
+        (n, prose(n, [1, 1, 2, 30][n % 4], LANGUAGES[n % 3]), [*LANGUAGES, "it", None][n * n % 7 % 5], hosts[n % 11 % 6])
+        for n in range(150)
+    ]
+    names = model.languages
+
+    def shares(scores) -> dict[str, float]:
+        weights = [math.exp(score - max(scores)) for score in scores]
+        return {name: weight / sum(weights) for name, weight in zip(names, weights, strict=True)}
+
+    def groups(host: str) -> tuple:
+        return host.split(".")[-1], host.split(".")[-2:], host
+
+    fits = model.read(pa.array([row[1] for row in rows]))[1].tolist()
+    claims = [row[2] if row[2] in (*names, None) else "und" for row in rows]
+    votes = {n: name for n, fit in enumerate(fits) for name, share in shares(fit).items() if share >= 0.99}
+
+    def before_reading(n: int, name: str) -> float:
+        others = {other: vote for other, vote in votes.items() if other != n}
+        prior = (list(others.values()).count(name) + 10 / len(names)) / (len(others) + 10)
+        if (country := groups(rows[n][3])[0]) in names:
+            prior = 0.6 * (country == name) + 0.4 * prior
+        for level, group in enumerate(groups(rows[n][3])):
+            near = [vote for other, vote in others.items() if groups(rows[other][3])[level] == group]
+            prior = (near.count(name) + 10 * prior) / (len(near) + 10)
+        declared = [claims[other] for other, vote in others.items() if vote == name and claims[other]]
+        assumed = 0.8 * (claims[n] == name) + 0.2 / len(names)
+        trust = (declared.count(claims[n]) + 10 * assumed) / (len(declared) + 10) if claims[n] else 1
+        return (0.99 * prior + 0.01 / len(names)) * trust
+
+    expected = []
+    for n, fit in enumerate(fits):
+        posterior = shares([score + math.log(before_reading(n, name)) for name, score in zip(names, fit, strict=True)])
+        expected.append((n, *max(posterior.items(), key=lambda entry: entry[1])))
+    found = identify(spark.createDataFrame(rows, "id int, text string, declared string, host string"), model)
+    assert_rows(found.select("id", "language", "confidence"), expected)
+    assert not found.where("language != text_language").isEmpty()
 
 
 def test_held_out_texts_are_identified_without_any_declaration(spark, medium_dir):
@@ -37,6 +103,7 @@ def test_query_answers_every_document_and_page(spark, small_dir):
 
 def test_each_kind_of_evidence_settles_an_ambiguous_text_but_not_a_clear_one(spark, model):
     clear = [("www.haus.com", "de"), ("fr.haus.com", "fr"), ("www.home.com", "en"), ("a.maison.com", "fr")]
+    german = prose(2, lang="de")
     cases = [
         ("http://one.com/", f'<html xml:lang="FR-ca"><p>{SHARED}', "fr"),
         ("http://two.com/", f'<meta http-equiv="Content-Language" content="de"><p>{SHARED}', "de"),
@@ -47,6 +114,13 @@ def test_each_kind_of_evidence_settles_an_ambiguous_text_but_not_a_clear_one(spa
         ("http://new.home.com/", SHARED, "en"),
         ("http://www.haus.com/", f"<html lang=de><script>{prose(1, 900, 'de')}</script>{prose(1)}", "en"),
         ("http://www.haus.com/", "<html lang=de>Этот текст написан на другом языке", "und"),
+        ("http://five.de/", "<html lang=de><p>zu ein</p>", "de"),
+        ("http://five.de/", "<html lang=de><p>12 &nbsp;&euro; &#49;</p>", "und"),
+        ("http://six.com/", f"<nav-bar>x</nav-bar><p>{german}", "de"),
+        ("http://six.com/", f"<div><nav>x</div><p>{german}<nav>{prose(1, 900)}</nav>", "de"),
+        ("http://six.com/", "".join(f"&#{ord(character)};" for character in german), "de"),
+        ("http://six.com/", f"<p>1 < 2 {german} 3 > 2 &#{'9' * 5000};", "de"),
+        ("http://six.com/", f"{'<nav><b>' * 50_000}<footer>{'<i> ' * 200_000}{german}", "de"),
         (None, None, "und"),
         ("no address", "<!--" * 50_000, "und"),
     ]
@@ -63,12 +137,30 @@ def test_only_wanted_languages_are_kept(spark, model):
     assert_rows(found.select("doc_id", "kept"), [(1, False), (2, True), (3, False)])
 
 
-def test_odd_rows(spark):
+def test_wrong_labels_and_hundreds_of_stray_tags_do_not_confirm_themselves(spark, medium_dir):
+    docs = [(row["doc_id"], row["text"], row["lang"], row["source"]) for row in read_rows(medium_dir)]
+    english = [text for _, text, lang, _ in docs if lang == "en" and len(text) > 400]
+    tags = ["it", "nl", "pt", "sv", "pl", *("q" + "".join(rest) for rest in product(ascii_lowercase, repeat=2))][:305]
+    relabelled = [(-1 - n, english[n % len(english)], tag, "web") for n, tag in enumerate(tags)] * 2
+    table = documents_of(spark, docs + relabelled)
+    found = identify_documents(table, TrigramModel.fit(table)).where("doc_id < 0")
+    assert_rows(found.groupBy("text_language", "language", "kept").count(), [("en", "en", True, len(relabelled))])
+
+
+def test_a_model_holds_the_best_supported_languages_and_ties_go_to_the_first(spark):
+    rows = [(n, text, tag) for n, text, lang in TAUGHT if lang == "en" for tag in ("yy", "xx", "zz")]
+    twins = TrigramModel.fit(documents_of(spark, [*rows, *TAUGHT[:6]]), n_languages=2)
+    assert twins.known_languages == ("xx", "yy")
+    found = identify_documents(documents_of(spark, [(1, prose(1), None)]), twins)
+    assert_rows(found.select("language", "confidence", "kept"), [("xx", 0.5, False)])
+
+
+def test_odd_rows(spark, model):
     docs = documents_of(spark, odd_rows())
-    found = identify_documents(docs, TrigramModel.fit(docs))
+    found = identify_documents(docs, model)
     assert_rows(found.select("doc_id"), docs.select("doc_id"))
     verdicts = rows_of(found.select("doc_id", "language", "kept"))
-    assert {(n, "und", False) for n in (0, 1, 2, 3, None)} | {(9, "en", True), (None, "en", True)} <= set(verdicts)
+    assert {(n, "und", False) for n in (0, 1, 2, None)} | {(9, "en", True), (None, "en", True)} <= set(verdicts)
     assert verdicts.count((100, "en", True)) == 4
 
 

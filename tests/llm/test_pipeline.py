@@ -6,9 +6,11 @@ import pytest
 
 import corpus_pipeline
 from corater.llm import stages
-from corater.llm.tables import DOCUMENT_COLUMNS
+from corater.llm.tables import DOCUMENT_COLUMNS, table_path
+from corater.llm.trigram_model import count_trigrams
 from corater.session import concurrently
 from tests.llm.support import documents_of, odd_rows, prose, read_rows, words_of, write_documents
+from tests.llm.test_language_id import TAUGHT
 from tests.llm.test_mixing import expected_rows as mix_targets
 from tests.llm.test_packing import ids_of
 from tests.llm.test_simhash import expected_rows as simhash_groups
@@ -21,7 +23,8 @@ NAMES = [name for name, _ in corpus_pipeline.STAGES]
 def data_dir(small_dir, tmp_path_factory):
     sample = [(row["doc_id"], row["text"], row["lang"], "abc"[row["doc_id"] % 3]) for row in read_rows(small_dir)]
     near_copies = [(10_000 + n, f"{prose(9, 1500)} edit {n}", "en", "a") for n in range(10)]
-    return write_documents(tmp_path_factory.mktemp("raw"), sample + near_copies)
+    unreadable = [(20_000, "Этот текст написан на другом языке", "en", "a"), (20_001, "12 34", "en", "a")]
+    return write_documents(tmp_path_factory.mktemp("raw"), sample + near_copies + unreadable)
 
 
 @pytest.fixture(scope="module")
@@ -36,9 +39,9 @@ def written(spark, output_dir):
     return [spark.read.parquet(f"{output_dir}/{name}").collect() for name in NAMES]
 
 
-def test_language_stage_drops_only_what_is_too_short_to_tell(written, data_dir):
+def test_language_stage_drops_what_is_in_no_known_language(written, data_dir):
     docs = {tuple(row.values()) for row in read_rows(data_dir)}
-    assert {row for row in docs if len(row[1]) >= 50} <= set(written[0]) < docs
+    assert {row for row in docs if len(row[1]) >= 50} <= set(written[0]) <= {row for row in docs if row[0] < 20_000}
 
 
 def test_exact_stage_keeps_the_longest_of_equal_texts(written):
@@ -68,6 +71,7 @@ def test_packing_stage_holds_every_token_of_every_copy(written):
     for row in written[3]:
         expected[row.doc_id] += len(ids_of(row.text)) + 1
     assert packed == expected
+    assert len({piece.row_id for piece in written[4]}) == len(written[3])
 
 
 def test_a_second_run_skips_finished_stages(spark, data_dir, output_dir, written, monkeypatch):
@@ -75,9 +79,23 @@ def test_a_second_run_skips_finished_stages(spark, data_dir, output_dir, written
     assert corpus_pipeline.run(spark, data_dir, output_dir).count() == len(written[4])
 
 
-def test_every_stage_takes_odd_rows(spark):
+@pytest.fixture(scope="module")
+def model_dir(spark, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("model"))
+    count_trigrams(documents_of(spark, TAUGHT)).write.parquet(table_path(folder, "language_trigrams"))
+    return folder
+
+
+def test_an_unlabelled_corpus_is_judged_by_a_saved_model_or_else_passed_on(spark, model_dir, tmp_path):
+    texts = [prose(1), prose(2, lang="de"), "Этот текст написан на другом языке", None]
+    docs = documents_of(spark, [(n, text, None) for n, text in enumerate(texts)])
+    assert_rows(stages.keep_known_languages(spark, docs, str(tmp_path)), docs.select(*DOCUMENT_COLUMNS))
+    assert_rows(stages.keep_known_languages(spark, docs, model_dir).select("doc_id"), [(0,), (1,)])
+
+
+def test_every_stage_takes_odd_rows(spark, model_dir):
     docs = documents_of(spark, odd_rows())
-    steps = (lambda stage=stage: stage(spark, docs, "").toArrow() for _, stage in corpus_pipeline.STAGES)
+    steps = (lambda stage=stage: stage(spark, docs, model_dir).toArrow() for _, stage in corpus_pipeline.STAGES)
     known, exact, near, mixed, packed = results = concurrently(spark, *steps)
 
     assert all(tuple(result.column_names) == DOCUMENT_COLUMNS for result in results[:-1])

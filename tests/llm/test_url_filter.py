@@ -8,9 +8,12 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from corater.llm import queries
 from corater.llm.boosting import BoostedTrees
+from corater.llm.tables import read_table, table_path
 from corater.llm.url_filter import UrlClassifier, entropy, filter_urls
-from tests.llm.support import SYLLABLES, with_clashing_columns
+from corater.llm.url_labels import ABUSE_WORDS, accuracy_on_unseen_hosts, label_urls
+from tests.llm.support import SYLLABLES, read_rows, with_clashing_columns
 from tests.support import assert_rows
 
 RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block"}
@@ -71,6 +74,47 @@ def test_the_longest_fitting_rule_decides(spark, classifier):
     assert all(row.verdict == RULES.get(row.rule, ["allow", "block"][row.block_probability > 0.5]) for row in judged)
 
 
+def test_sample_pages_follow_the_rules_and_else_what_the_trees_learn_from_reviews(spark, medium_dir, tmp_path):
+    pages = read_table(spark, medium_dir, "pages")
+    pages.write.parquet(table_path(str(tmp_path), "pages"))
+    reviewed = pages.where("url LIKE '%.org/%' AND page_id % 5 > 0").select("url", F.lit(True).alias("blocked"))
+    reviewed.write.parquet(table_path(str(tmp_path), "url_labels"))
+
+    expected = []
+    for page in read_rows(medium_dir, "pages"):
+        host, path = re.search(r"://([^/?#]*)([^?#]*)", page["url"]).groups()
+        names = [".".join(host.split(".")[at:]) for at in range(host.count(".") + 1)]
+        fitting = (rule for rule in queries.URL_RULES for name in names if (name + path).startswith(rule))
+        expected.append((page["page_id"], host, path, max(fitting, key=len, default=None)))
+    for data_dir, suspect in ((medium_dir, ABUSE_WORDS), (str(tmp_path), rf"{ABUSE_WORDS}|\.org$")):
+        judged = queries.url_verdicts(spark, data_dir).collect()
+        assert_rows([row[:4] for row in judged], expected)
+        assert all(row.verdict == queries.URL_RULES[row.rule] for row in judged if row.rule)
+        outcomes = Counter((bool(re.search(suspect, row.host)), row.verdict) for row in judged if not row.rule)
+        assert outcomes[True, "block"] > 9 * outcomes[True, "allow"]
+        assert outcomes[False, "allow"] > 9 * outcomes[False, "block"]
+
+
+def test_a_review_outranks_a_rule_and_a_rule_outranks_the_host_name(spark):
+    expected = [
+        ("http://example.com/", True, "review"),
+        *[("http://casino.example.com/", False, "rule")] * 2,
+        ("http://example.net/es/", True, "rule"),
+        ("http://casino.example.org/", True, "host_name"),
+        ("http://alphabet.example.org/", False, "host_name"),
+        (None, False, "host_name"),
+    ]
+    urls = with_clashing_columns(spark.createDataFrame([(0, row[0], None) for row in expected], LABELLED))
+    reviews = [(expected[0][0], True), (expected[0][0], False), (expected[3][0], None), (None, True), ("x://y", False)]
+    labelled = label_urls(urls, RULES, spark.createDataFrame(reviews, "url string, blocked boolean"))
+    assert_rows(labelled, [*expected, ("x://y", False, "review")])
+
+
+def test_trees_judge_hosts_that_they_have_not_seen(spark):
+    report = accuracy_on_unseen_hosts(spark.createDataFrame(labelled_urls(1500, 3), LABELLED), n_trees=4).first()
+    assert 400 < report.n < 600 and min(report.accuracy, report.precision, report.recall) >= 0.97
+
+
 def test_without_labels_everything_is_allowed(spark):
     nothing = spark.createDataFrame([], LABELLED)
     untaught = UrlClassifier.fit(nothing)
