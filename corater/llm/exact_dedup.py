@@ -2,8 +2,8 @@
 
 One stream notes the digest and the place of every new document. A second keeps, for each digest and without
 expiry, the id and the place of the first document seen with it, in RocksDB. A document whose digest is already
-there is a hit: both texts are fetched from their places and compared in full, so no digest is ever trusted.
-Texts themselves are kept neither in the state nor in the logs.
+there is a hit. Once the streams have caught up, all new hits are checked in one pass: both texts are fetched from
+their places and compared in full, so no digest is ever trusted. Texts are kept neither in the state nor in the logs.
 """
 
 from collections.abc import Callable
@@ -22,10 +22,12 @@ from corater.sources.stored_tables import AppendTable
 from corater.sources.workspace import materialize, scratch_path
 from corater.streaming.job import STATE_DEFAULTS, StreamJob
 
-# Large, because every batch reads the files that hold its hits, and those tend to be all over the corpus.
 BYTES_PER_BATCH = 1024**4
+# Files are hashed into this many lots, and a check of hits reads only the lots in which it has something to fetch.
+FILE_LOTS = 4096
 
-_SIGHTING = "doc_id bigint, n_code_points int, digest string, place struct<file: string, row: bigint>, seen_at bigint"
+_PLACE = "struct<file: string, row: bigint>"
+_SIGHTING = f"doc_id bigint, n_code_points int, digest string, place {_PLACE}, seen_at bigint"
 
 
 def without_white_space(text: Column | str) -> Column:
@@ -47,7 +49,8 @@ class ExactDeduplicator(StreamJob):
     that of the files is used.
 
     A null text is an empty one. Repeated rows count once each, and exactly one row of a group is kept. A null id
-    loses every tie. Other columns do not affect the groups, and an empty table gives no rows.
+    loses every tie. Other columns do not affect the groups, and an empty table gives no rows. A very long text is
+    compared whole, in a few times its size.
     """
 
     output_mode = "update"
@@ -68,7 +71,10 @@ class ExactDeduplicator(StreamJob):
         self.schema = schema
         self.digest = digest
         self.bytes_per_batch = bytes_per_batch
-        self.checked = AppendTable(spark, self.path("checked"), f"{_SIGHTING}, first_id bigint, variant string")
+        noted = f"{_SIGHTING}, first_id bigint, first_place {_PLACE}, batch string"
+        self.noted = AppendTable(spark, self.path("noted"), noted)
+        # A row for each batch whose hits were checked, and one for each hit that differs from its digest's first text.
+        self.checks = AppendTable(spark, self.path("checks"), f"batch string, place {_PLACE}, variant string")
 
     @classmethod
     def of_rows(cls, docs: DataFrame) -> "ExactDeduplicator":
@@ -93,6 +99,7 @@ class ExactDeduplicator(StreamJob):
         writer = sightings.writeStream.option("checkpointLocation", self.path("sightings-checkpoint"))
         writer.trigger(availableNow=True).start(log, "parquet").awaitTermination()
         self.start(stream_files(self.spark, log, _SIGHTING, self.bytes_per_batch)).awaitTermination()
+        self.check_hits()
         return self
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -101,29 +108,42 @@ class ExactDeduplicator(StreamJob):
         return stream.unionByName(state, allowMissingColumns=True)
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        """Check the hits. One that differs from its digest's first text keeps its own text as ``variant``."""
-        if self.checked.has(label):
+        """Note each sighting with the id of its digest's first document and, if it is a hit, with that one's place."""
+        state = batch.where(F.col("first").isNotNull()).select("digest", "first")
+        first_place = F.when(F.col("place") != F.col("first.place"), F.col("first.place"))
+        sightings = batch.where(F.col("first").isNull()).drop("first").join(state, "digest")
+        notes = {"first_id": F.col("first.doc_id"), "first_place": first_place, "batch": F.lit(label)}
+        self.noted.append(sightings.withColumns(notes), label)
+
+    def check_hits(self) -> None:
+        """Compare the hits of all batches that are not checked yet. However many they are, a file is read once.
+
+        Only if two different texts share a digest is it read a second time, to keep their texts as ``variant``.
+        """
+        unchecked = self.noted.read().join(self._checked_batches(), "batch", "left_anti")
+        findings = materialize(unchecked.select("batch").distinct())
+        if findings.isEmpty():
             return
-        state = batch.where(F.col("first").isNotNull()).select(
-            "digest", F.col("first.doc_id").alias("first_id"), F.col("first.place").alias("first_place")
-        )
-        sightings = materialize(batch.where(F.col("first").isNull()).drop("first").join(state, "digest"))
-        hits = sightings.where(F.col("place") != F.col("first_place"))
+        hits = unchecked.where(F.col("first_place").isNotNull())
         # Texts are compared in full where they are read, so a group of copies of any size sends one text per task.
         different = self._texts_of(hits).select("digest", "variant").distinct()
         colliding = materialize(different.groupBy("digest").count().where(F.col("count") > 1))
-        if colliding.isEmpty():
-            checked = sightings.withColumn("variant", F.lit(None).cast("string"))
-        else:
-            checked = sightings.join(self._variants(hits.join(colliding, "digest", "left_semi")), "place", "left")
-        self.checked.append(checked, label)
+        variants = self.checks.read().limit(0)
+        if not colliding.isEmpty():
+            variants = self._variants(hits.join(colliding, "digest", "left_semi"))
+        self.checks.append(findings.unionByName(variants, allowMissingColumns=True))
 
     def result(self) -> DataFrame:
-        """``doc_id, keep_id, group_size, kept, digest, place`` for every document seen so far.
+        """``doc_id, keep_id, group_size, kept, digest, place`` for every document of the finished updates.
 
         Of equal texts, the one with the most code points as written is kept, then the one with the least id.
         """
-        checked = self.checked.read().withColumn("content", F.struct("digest", "variant"))
+        checked = (
+            self.noted.read()
+            .join(self._checked_batches(), "batch", "left_semi")
+            .join(self.checks.read().select("place", "variant"), "place", "left")
+            .withColumn("content", F.struct("digest", "variant"))
+        )
         rank = F.struct(-F.col("n_code_points"), F.col("doc_id").isNull(), "doc_id", "place")
         groups = checked.groupBy("content").agg(F.min(rank).alias("keeper"), F.count("*").alias("group_size"))
         # Most texts occur once and keep themselves, so only the groups of copies are written and joined back.
@@ -139,18 +159,17 @@ class ExactDeduplicator(StreamJob):
 
     def kept_documents(self) -> DataFrame:
         """The documents that are kept, with all the columns of their files."""
-        dropped = bitmaps_of(self.result().where(~F.col("kept")), dropped=F.lit(True))
-        seen = self._rows_in(self.checked.read().select("place.file"))
-        return with_flags(seen, dropped).where(~F.col("dropped")).select("document.*")
+        return self._rows_at(bitmaps_of(self.result(), wanted=F.col("kept"))).select("document.*")
+
+    def _checked_batches(self) -> DataFrame:
+        return self.checks.read().select("batch").dropna()
 
     def _texts_of(self, hits: DataFrame) -> DataFrame:
         """``place, is_first, variant, digest``: the compared text of each hit and of its digest's first document."""
         firsts = hits.select(F.col("first_place").alias("place")).distinct().withColumn("is_first", F.lit(True))
         both_ends = firsts.union(hits.select("place", F.lit(False)))
-        wanted = bitmaps_of(both_ends, wanted=F.lit(True), is_first=F.col("is_first"))
         return (
-            with_flags(self._rows_in(wanted.select("block.file")), wanted)
-            .where("wanted")
+            self._rows_at(bitmaps_of(both_ends, wanted=F.lit(True), is_first=F.col("is_first")))
             .select("place", "is_first", without_white_space("document.text").alias("variant"))
             .withColumn("digest", self.digest(F.col("variant")))
         )
@@ -164,9 +183,15 @@ class ExactDeduplicator(StreamJob):
     def _documents(self) -> DataFrame:
         return self.spark.read.load(self.source, "parquet", self.schema)
 
-    def _rows_in(self, files: DataFrame) -> DataFrame:
-        """``place, document`` for all rows of the files named in a table of one column. No other file is read."""
-        documents, names = self._documents(), [name for (name,) in files.distinct().collect()]
-        return documents.where(file_of(documents).isin(names)).select(
-            place_of(documents).alias("place"), F.struct(*documents).alias("document")
-        )
+    def _rows_at(self, bitmaps: DataFrame) -> DataFrame:
+        """``place, document`` and the flags of the rows that a table of bitmaps marks as ``wanted``."""
+        documents = self._documents()
+        lots = {lot for (lot,) in bitmaps.select(_lot_of(F.col("block.file"))).distinct().collect()}
+        marks = F.lit("".join("y" if lot in lots else "n" for lot in range(FILE_LOTS)))
+        rows = documents.where(F.substring(marks, _lot_of(file_of(documents)) + 1, 1) == "y")
+        placed = rows.select(place_of(documents).alias("place"), F.struct(*documents).alias("document"))
+        return with_flags(placed, bitmaps).where("wanted")
+
+
+def _lot_of(file: Column) -> Column:
+    return F.pmod(F.hash(file), F.lit(FILE_LOTS))

@@ -1,5 +1,8 @@
 """The deduplicating stream against SQL, with weak digests, and across arrivals and stops."""
 
+import random
+from functools import partial
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,7 +12,7 @@ from corater.llm import decisions, queries, queries_sql
 from corater.llm.exact_dedup import ExactDeduplicator
 from corater.llm.tables import read_table, source_of
 from tests.llm.support import document_table, documents_of, odd_texts, prose, run_sql, write_documents
-from tests.support import assert_rows, measure
+from tests.support import Work, assert_rows, measure
 
 TEXTS = [*odd_texts(), "o n e", "on\ne\n", "One", "a b", "ab", "a\u00a0b", "😀 x", "😀x  ", " 😀x "]
 
@@ -37,6 +40,7 @@ def test_colliding_digests_later_files_and_a_stop_change_nothing(spark, tmp_path
     stopping.apply = write_and_stop
     with pytest.raises(StreamingQueryException, match="stopped by the test"):
         stopping.update()
+    assert stopping.result().count() == len(rows[2::3])
     job = after_arrival(0).update()
 
     expected = run_sql(write_documents(tmp_path, rows), queries_sql.EXACT_DUPLICATE_GROUPS)
@@ -44,22 +48,40 @@ def test_colliding_digests_later_files_and_a_stop_change_nothing(spark, tmp_path
 
     state = spark.read.format("statestore").load(job.path("checkpoint")).select("key.digest", "value.*").collect()
     assert all(first.doc_id % 3 == 2 and first.place.file.endswith("/2.parquet") for _, first in state)
-    assert_rows(job.checked.read().select("digest", "first_id").distinct(), [(key, row.doc_id) for key, row in state])
+    assert_rows(job.noted.read().select("digest", "first_id").distinct(), [(key, row.doc_id) for key, row in state])
     assert list(tmp_path.glob("job/checkpoint/state/**/*.changelog"))
 
 
+def cost_of_checking(job: ExactDeduplicator, folder) -> Work:
+    costs = []
+    job.check_hits = lambda: costs.extend(measure(job.spark, folder, partial(ExactDeduplicator.check_hits, job)))
+    job.update()
+    return costs[0]
+
+
 def test_the_texts_of_a_large_group_of_copies_are_not_shuffled(spark, tmp_path):
     text, n_copies = prose(0, 10_000), 200
     write_documents(tmp_path, [(n, text + " " * n) for n in range(n_copies)])
     job = ExactDeduplicator(spark, f"{tmp_path}/documents.parquet")
-    costs = []
+    assert 0 < cost_of_checking(job, tmp_path).shuffled_bytes < 5 * len(text)
+    assert_rows(job.result().where("kept").select("doc_id", "group_size"), [(n_copies - 1, n_copies)])
+
 
-    def measured(batch, label):
-        costs.extend(measure(spark, tmp_path, lambda: ExactDeduplicator.apply(job, batch, label)))
+def test_a_backlog_reads_each_file_once_and_an_increment_only_its_own(spark, tmp_path):
+    source, repeated = tmp_path / "source", prose(0, 20)
+    source.mkdir()
 
-    job.apply = measured
-    assert_rows(job.update().result().where("kept").select("doc_id", "group_size"), [(n_copies - 1, n_copies)])
-    assert 0 < sum(cost.shuffled_bytes for cost in costs) < 5 * len(text)
+    def arrive(number: int) -> int:
+        rows = [(2 * number, repeated), (2 * number + 1, random.Random(number).randbytes(1_000_000).hex())]
+        pq.write_table(document_table(rows), source / f"{number}.parquet")
+        return (source / f"{number}.parquet").stat().st_size
+
+    backlog = sum(map(arrive, range(10)))
+    job = ExactDeduplicator(spark, str(source), f"{tmp_path}/job", bytes_per_batch=1)
+    assert backlog < cost_of_checking(job, tmp_path).read_bytes < 1.3 * backlog
+    assert job.noted.read().select("batch").distinct().count() == 10
+    assert arrive(10) < cost_of_checking(job, tmp_path).read_bytes < 0.5 * backlog
+    assert_rows(job.result().groupBy("group_size").count(), [(1, 11), (11, 11)])
 
 
 def test_null_ids_and_repeated_rows_leave_one_row_per_text(spark):
