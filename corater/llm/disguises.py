@@ -33,15 +33,31 @@ DIGIT_WORDS = {
 DOT_WORDS = "dot|punkt|point|punto"
 AT_WORDS = "at|arobase|arroba"
 
+# Generic last labels of host names. Any two letters may be a country's.
+GENERIC_SUFFIXES = set("app biz com dev edu email example gov info invalid mil name net online org test xyz".split())
+# Words that follow "at" or "dot" in a sentence, and are no labels of a host name there.
+PROSE_LABELS = set("a an any as each every her his if is its my of on or our that the their this to your".split())
+# Words that come before "at" in a sentence, and are nobody's mailbox.
+PROSE_BEFORE_AT = set(
+    "account apply are available buy details docs download find found free her here him information is it live look "
+    "looks me more now on online order out page read register see shop site them today up us was website work works "
+    "you".split()
+)
+
 _ESCAPED = re.compile(r"&(?:#[0-9]{1,7}|#[xX][0-9A-Fa-f]{1,6}|commat|period|plus|nbsp);|%40")
 _UNUSUAL = re.compile(r"[^\x00-\x9F\xC0-\xFF]")
-_BRACKETED = re.compile(rf"[\[({{<] ?(?:(?P<dot>{DOT_WORDS}|\.)|{AT_WORDS}|@) ?[\])}}>] ?", re.IGNORECASE)
+_BRACKETED = re.compile(rf"[\[({{<]\s*(?:(?P<dot>{DOT_WORDS}|\.)|{AT_WORDS}|@)\s*[\])}}>]\s*", re.IGNORECASE)
 _DIGIT = rf"(?:{'|'.join(DIGIT_WORDS)})\b"
 _DIGIT_RUN = re.compile(rf"\b(?:plus )?{_DIGIT}(?:(?:[ .-]|, | (?:{DOT_WORDS}) ){_DIGIT})+|\bplus (?=[0-9])")
 _RUN_PART = re.compile(rf"(plus) |({_DIGIT})(?:(?:[ -]|, )(?={_DIGIT}))?")
-_SPOKEN_DOT = re.compile(rf" (?:{DOT_WORDS}) (?=[a-z0-9])")
-# In prose "at" is just a word, so it counts only before a name whose dot is disguised too.
-_SPOKEN_AT = re.compile(rf" (?:{AT_WORDS}) (?=[a-z0-9.-]*[a-z0-9] (?:dot|punkt|punto) [a-z])| @ ")
+_SPOKEN_DOT = re.compile(rf"\s(?:{DOT_WORDS})\s+(?=[a-z0-9])")
+_SPOKEN_AT = re.compile(rf"\s(?:{AT_WORDS}|(?P<sign>@))\s+")
+# "point" is left out, because it follows "at" in too many English sentences.
+_LABEL_BREAK = re.compile(r"\.|\s+(?:dot|punkt|punto)\s+")
+_SPOKEN_HOST = re.compile(rf"[a-z0-9-]+(?:(?:{_LABEL_BREAK.pattern})[a-z0-9-]+)+")
+_PORT_OR_PATH = re.compile(r":[0-9]|/")
+_LAST_WORD = re.compile(r"[\w.+-]*\Z")
+_LONGEST_MAILBOX = 64
 # Names in source code have "_at_" too, so here as well a disguised dot has to follow.
 _UNDERSCORED_HOST = re.compile(r"_at_[a-z0-9-]+(?:_dot_[a-z0-9-]+)+", re.IGNORECASE)
 _UNDERSCORED_SIGN = re.compile(r"_(?:(?P<dot>dot)|at)_", re.IGNORECASE)
@@ -95,11 +111,8 @@ def homoglyphs(text: str) -> Iterator[Edit]:
 
 def bracketed_signs(text: str) -> Iterator[Edit]:
     """``name [at] host (dot) org`` becomes ``name@host.org``."""
-    read = 0
-    for match in _BRACKETED.finditer(text):
-        spaced = match.start() > read and text[match.start() - 1] == " "
-        yield match.start() - spaced, match.end(), "." if match["dot"] else "@"
-        read = match.end()
+    for start, match in _with_space_before(_BRACKETED, text):
+        yield start, match.end(), "." if match["dot"] else "@"
 
 
 def underscored_signs(text: str) -> Iterator[Edit]:
@@ -118,13 +131,18 @@ def spelled_digits(text: str) -> Iterator[Edit]:
 
 
 def spoken_at(text: str) -> Iterator[Edit]:
-    """``name at host dot org`` becomes ``name@host dot org``."""
-    return ((*match.span(), "@") for match in _SPOKEN_AT.finditer(_lower_in_place(text)))
+    """``name at host dot org`` becomes ``name@host dot org``, unless the words around "at" read like a sentence."""
+    text = _lower_in_place(text)
+    for start, at in _with_space_before(_SPOKEN_AT, text):
+        if (host := _SPOKEN_HOST.match(text, at.end())) and _is_host(_LABEL_BREAK.split(host[0])):
+            mailbox = _LAST_WORD.search(text, max(0, start - _LONGEST_MAILBOX), start)[0]
+            if at["sign"] or not (mailbox in PROSE_BEFORE_AT or _points_to_a_site(mailbox, host)):
+                yield start, at.end(), "@"
 
 
 def spoken_dots(text: str) -> Iterator[Edit]:
     """``host dot org`` becomes ``host.org``."""
-    return ((*match.span(), ".") for match in _SPOKEN_DOT.finditer(_lower_in_place(text)))
+    return ((start, match.end(), ".") for start, match in _with_space_before(_SPOKEN_DOT, _lower_in_place(text)))
 
 
 TRANSDUCERS: tuple[Transducer, ...] = (
@@ -138,6 +156,25 @@ TRANSDUCERS: tuple[Transducer, ...] = (
 )
 
 
+def _with_space_before(pattern: re.Pattern, text: str) -> Iterator[tuple[int, re.Match]]:
+    """Each match, and where the white space before it starts. A pattern that began with a run would be quadratic."""
+    read = 0
+    for match in pattern.finditer(text):
+        yield read + len(text[read : match.start()].rstrip()), match
+        read = match.end()
+
+
+def _is_host(labels: list[str]) -> bool:
+    is_suffix = labels[-1] in GENERIC_SUFFIXES or (len(labels[-1]) == 2 and labels[-1].isalpha())
+    return is_suffix and PROSE_LABELS.isdisjoint((labels[0], labels[-1]))
+
+
+def _points_to_a_site(word: str, host: re.Match) -> bool:
+    """Whether this is like "published at example.org", or names a web page."""
+    is_participle = len(word) > 5 and word.isalpha() and word.endswith(("ed", "ing")) and " " not in host[0]
+    return is_participle or host[0].startswith("www") or bool(_PORT_OR_PATH.match(host.string, host.end()))
+
+
 def _lower_in_place(text: str) -> str:
     """Lower-case without moving any character: the dotted capital I is the only one that would become two."""
     return text.replace("İ", "I").lower()

@@ -61,7 +61,8 @@ def find_personal_data(docs: DataFrame, transducers: Sequence[Transducer] = TRAN
     """``doc_id, spans`` for every row of ``docs(doc_id, text)``, with spans as :func:`find_spans` gives them.
 
     A null or empty text has no spans. Repeated rows and null ids each get their own row, other columns are ignored,
-    and an empty table gives no rows. Nothing is shuffled.
+    and an empty table gives no rows. A very long text is scanned whole, in a copy for each transducer that changes it.
+    Nothing is shuffled.
     """
     return map_texts(docs.select("doc_id", "text"), partial(_scan, transducers=transducers, mask=False), _SPANS)
 

@@ -3,6 +3,7 @@
 import hashlib
 import re
 import time
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -11,7 +12,7 @@ from hypothesis import strategies as st
 from corater.llm import queries
 from corater.llm.disguises import Rewrite
 from corater.llm.personal_data import KINDS, find_personal_data, find_spans, mask_spans, redact_personal_data
-from tests.llm.support import documents_of, odd_rows, read_rows
+from tests.llm.support import documents_of, odd_rows, read_rows, write_documents
 from tests.support import assert_rows
 
 PATTERNS = {
@@ -37,6 +38,11 @@ def plain_spans(text: str) -> list[tuple]:
     return [(kind, *m.span()) for kind in PATTERNS for m in re.finditer(PATTERNS[kind], text) if passes(kind, m[0])]
 
 
+def test_a_null_text_has_no_findings(spark, tmp_path):
+    found = queries.personal_data_findings(spark, write_documents(tmp_path, [(1, None), (2, "")]))
+    assert_rows(found, [(n, 0, 0, 0, 0, hashlib.sha256().hexdigest(), "") for n in (1, 2)])
+
+
 def test_sample_corpus_has_exactly_its_plain_identifiers(spark, medium_dir):
     expected = []
     for row in read_rows(medium_dir):
@@ -63,6 +69,9 @@ def test_plain_spans_are_those_of_the_textbook_patterns(text):
         ("email", "jane{AT}example[.]org"),
         ("email", "jane dot doe AT mail dot example DOT org"),
         ("email", "jane @ example.org"),
+        ("email", "jane at example.org"),
+        ("email", "jane  [at]  example.org"),
+        ("email", "jane\tat  example\n dot  org"),
         ("email", "&#106;ane&#x40;example&period;or&#103;"),
         ("email", "jane&#65312;example.org"),
         ("email", "jane%40example.org"),
@@ -83,14 +92,39 @@ def test_a_disguise_is_found_at_its_place_in_the_original(kind, disguise):
     assert find_spans(f"{before}{disguise} ok") == [(kind, len(before), len(before) + len(disguise), True)]
 
 
-@pytest.mark.parametrize(
-    "text",
-    ["Meet at noon. Then look at example.org", "one two three go", "the dot com years", "at this point we agree"],
-)
+PROSE = [
+    "Meet at noon. Then look at example.org",
+    "one two three go",
+    "the dot com years",
+    "at this point we agree",
+    "Look at this dot product",
+    "We met at the dot com party",
+    "They stared at one dot on the map",
+    "It stops at some point in time",
+    "The paper was published at example.org",
+    "Tickets at www.example.com and details at example.com",
+    "Find the manual at example.org/help",
+    "The train leaves at 5.30 and the bug is at main.py:12",
+    "Visit us at example dot com",
+]
+
+
+@pytest.mark.parametrize("text", PROSE)
 def test_prose_is_left_alone(text):
     assert find_spans(text) == []
 
 
+def test_precision_and_recall_of_spoken_addresses():
+    mailboxes, hosts = ["jane", "j.doe42", "sales", "billing"], ["example.org", "mail.example.de", "example.co.uk"]
+    signs = product([" at ", "  AT ", " [at] ", "(at)", " @ "], [".", " dot ", " [dot] "])
+    hidden = [name + at + host.replace(".", dot) for name, host, (at, dot) in product(mailboxes, hosts, signs)]
+    n_found = sum(find_spans(f"Mail: {text} now") == [("email", 6, 6 + len(text), True)] for text in hidden)
+    # Nothing in the last two tells them from an address.
+    harmless = [*PROSE, "the engineers at example.com", "prices at example dot com"]
+    n_alarms = sum(len(find_spans(text)) for text in harmless)
+    assert n_found / len(hidden) >= 0.93 and n_found / (n_found + n_alarms) >= 0.98
+
+
 @pytest.mark.parametrize("text", ["row.created_at_utc.isoformat()", "torch_dot_product", "up 5%40 times &#38; more"])
 def test_code_and_markup_are_left_alone(text):
     assert find_spans(text) == []
