@@ -23,7 +23,7 @@ from corater.llm.batches import (
     encode_words,
     map_batches,
     map_texts,
-    offsets_of,
+    owners_of,
     run_sums,
     text_chunks,
 )
@@ -123,24 +123,24 @@ class LanguageModel:
         with the same smoothing and a single unseen word. ``n_known`` counts the tokens seen in training.
 
         A null or wordless text is just the end token. Repeated rows and null ids each get their own row, other
-        columns are ignored, and an empty table gives no rows.
+        columns are ignored, and an empty table gives no rows. A very long text takes some twenty times its size.
         """
         normalisers = self.network.log_normalisers(self.mass)
         measure = partial(_score_texts, lexicon=self.lexicon, network=self.network, normalisers=normalisers)
         measured = map_texts(
             docs.select("doc_id", "text"),
             measure,
-            "n_tokens bigint, by_context double, by_count double, unlisted array<string>",
+            "n_tokens bigint, by_context double, by_count double, unlisted array<struct<word: string, times: bigint>>",
             _CHUNK_BYTES,
         )
         measured = materialize(measured.withColumn("row", F.monotonically_increasing_id()))
         unlisted = (
-            measured.select("row", F.explode("unlisted").alias("word"))
-            .join(self.counts.hint("shuffle_hash"), "word", "left")
+            measured.select("row", F.inline("unlisted"))
+            .join(self.counts, "word", "left")
             .groupBy("row")
             .agg(
-                F.count_if(F.col("n").isNull()).alias("n_unknown"),
-                F.sum(F.log10(F.zeroifnull("n") + SMOOTHING)).alias("by_rare_count"),
+                F.sum(F.when(F.col("n").isNull(), F.col("times"))).alias("n_unknown"),
+                F.sum(F.col("times") * F.log10(F.zeroifnull("n") + SMOOTHING)).alias("by_rare_count"),
             )
         )
         by_count = F.col("by_count") + F.zeroifnull("by_rare_count")
@@ -240,9 +240,11 @@ def _score_texts(texts: pa.Array, lexicon: _Lexicon, network: LogBilinear, norma
         by_context[some] += network.energies(contexts[some], slots[some])
     by_count = np.log10(word_counts + SMOOTHING) * (word_counts > 0)
     unlisted = (word_counts == 0)[codes]
+    seen, times = np.unique(owners_of(offsets)[unlisted].astype(np.int64) << 32 | codes[unlisted], return_counts=True)
+    rare_words = pa.StructArray.from_arrays([distinct.take(seen % 2**32), times], ["word", "times"])
     return [
         np.diff(offsets),
         run_sums(by_context, offsets, np.float64) / math.log(10),
         run_sums(by_count[codes], offsets, np.float64),
-        pa.ListArray.from_arrays(offsets_of(run_sums(unlisted, offsets)), distinct.take(codes[unlisted])),
+        pa.ListArray.from_arrays((seen >> 32).searchsorted(np.arange(len(offsets))), rare_words),
     ]

@@ -9,9 +9,9 @@ import numpy as np
 import pytest
 
 from corater.llm import queries
-from corater.llm.language_model import LanguageModel, Training
+from corater.llm.language_model import N_ENDINGS, LanguageModel, Training
 from corater.llm.log_bilinear import LogBilinear
-from tests.llm.support import documents_of, lowered, odd_rows, read_rows, words_of, write_documents
+from tests.llm.support import documents_of, lowered, odd_rows, prose, read_rows, words_of, write_documents
 from tests.support import MANY_TASKS, assert_rows, rows_of, settings
 
 
@@ -104,3 +104,28 @@ def test_gradient_matches_finite_differences():
     steps = 1e-6 * np.eye(len(network.weights))
     numeric = [(objective(network.weights + step) - objective(network.weights - step)) / 2e-6 for step in steps]
     assert np.allclose(network.nce_gradient(contexts, slots, counts, noise), numeric, atol=1e-5)
+
+
+def test_scores_are_those_of_a_softmax_taken_token_by_token(spark):
+    taught, texts = [prose(n, 200) for n in range(20)], [prose(0, 30), prose(99, 30) + " Unseen unseen", None]
+    model = LanguageModel.fit(documents_of(spark, enumerate(taught)), Training(own_vectors=20, listed_words=30))
+    counts = Counter(token for text in taught for token in [*words_of(lowered(text)), ""])
+    own = sorted(counts, key=lambda token: (-counts[token], token))[:20]
+
+    def slot_of(token: str) -> int:
+        return N_ENDINGS + own.index(token) if token in own else int.from_bytes(token.encode()[-2:]) % N_ENDINGS
+
+    network, mass = model.network, np.r_[np.full(N_ENDINGS, 0.5), np.zeros(len(own))]
+    for token, n in counts.items():
+        mass[slot_of(token)] += n + 0.5
+
+    def score(text: str | None) -> float:
+        context, total = [len(mass)] * 2, 0.0
+        for token in [*words_of(lowered(text)), ""]:
+            energies = network.target @ (network.context[context].ravel() @ network.positions) + network.bias
+            total += math.log10((counts[token] + 0.5) * math.exp(energies[slot_of(token)]) / (mass @ np.exp(energies)))
+            context = [context[1], slot_of(token)]
+        return total
+
+    found = sorted(rows_of(model.score(documents_of(spark, enumerate(texts))).select("doc_id", "score")))
+    assert [value for _, value in found] == pytest.approx(list(map(score, texts)), rel=1e-5)
