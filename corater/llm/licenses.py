@@ -35,7 +35,7 @@ def scan_licenses(
     then to the earlier template. Diagonals up to ``max_shift`` apart are merged, except for exact templates.
 
     A null or wordless text has no words and no spans. Repeated rows and null ids each get their own row, other
-    columns are ignored, and an empty table gives no rows.
+    columns are ignored, and an empty table gives no rows. A very long text takes some forty times its size in heap.
     """
     index, gram_sizes = _index_templates(docs.sparkSession, templates, gram_words)
     texts = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", _words("text").alias("words"))

@@ -66,6 +66,7 @@ def judge_quality(
 
     A null or wordless text has zeros and fails. Repeated rows and null ids each get their own row. Null labels are
     no labels, and an id labelled both ways is bad. Other columns are ignored, and an empty table gives no rows.
+    A very long text is measured whole, in some twenty times its size.
     """
     measured = materialize(rule_statistics(docs)).withColumn("features", _features())
     passing = measured.where(~F.col("base_failed")).select("doc_id", "features")

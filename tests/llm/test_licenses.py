@@ -1,5 +1,6 @@
 """License phrases against SQL, and notices that were edited, shuffled or cut. The documents are made up."""
 
+import random
 import re
 
 import pytest
@@ -55,6 +56,41 @@ def test_neighbouring_diagonals_merge_but_distant_and_reordered_ones_do_not(spar
     assert_rows(found.select("doc_id", "spans"), expected)
 
 
+def spans_by_hand(words: list[str], template: list[str], min_score: float) -> list[tuple]:
+    grams = [[tuple(text[at : at + 3]) for at in range(len(text) - 2)] for text in (words, template)]
+    hits = [(i - j, i, j) for i, gram in enumerate(grams[0]) for j, other in enumerate(grams[1]) if gram == other]
+    bands = []
+    for hit in sorted(hits):
+        if not bands or hit[0] - bands[-1][-1][0] > 6:
+            bands.append([])
+        bands[-1].append(hit)
+    spans = []
+    for band in bands:
+        in_order = sorted(hit[1:] for hit in band)
+        start, (end, template_end), n_matched = in_order[0][0], in_order[0], 0
+        for i, j in in_order:
+            if (gained := min(3, i + 3 - end, j + 3 - template_end)) > 0:
+                end, template_end, n_matched = i + 3, j + 3, n_matched + gained
+        spans.append((start, end, n_matched / max(len(template), end - start)))
+    return [span for span in spans if span[2] >= min_score]
+
+
+def test_spans_in_randomly_edited_quotations_are_those_of_comparing_every_two_places(spark):
+    draw = random.Random(5)
+    template = draw.choices("abcdefgh", k=40)
+
+    def quotation() -> list[str]:
+        edits = (draw.choices([[word], [], [word, *"x" * draw.randint(1, 9)]], [30, 2, 1])[0] for word in template)
+        return [*draw.choices("abcdefghxy", k=draw.randrange(60)), *(word for edit in edits for word in edit)]
+
+    texts = [quotation() + quotation() for _ in range(60)]
+    expected = [(n, *span) for n, words in enumerate(texts) for span in spans_by_hand(words, template, 0.5)]
+    docs = documents_of(spark, enumerate(map(" ".join, texts)))
+    found = scan_licenses(docs, [Template("own", " ".join(template), 0.5)]).selectExpr("doc_id", "inline(spans)")
+    assert_rows(found.select("doc_id", "start", "end", "score"), expected)
+    assert len(expected) > len(texts)
+
+
 def test_null_ids_and_repeated_rows_are_scanned_one_by_one(spark):
     rows = [*odd_rows(), *[(None, "MIT License")] * 2, (100, "an Apache License")]
     found = scan_licenses(documents_of(spark, rows)).selectExpr("doc_id", "size(spans)")

@@ -66,3 +66,33 @@ def test_forest_scores_outliers_highest_and_equal_points_as_ordinary():
     assert scores[-2:].min() > scores[:-2].max() and np.median(scores) < 0.5
     assert IsolationForest.grow(np.ones((9, 2)), 3, 256, 0).score(np.ones((1, 2))) == pytest.approx(0.5)
     assert [expected_path_length(n) for n in (0, 1, 2, 3)] == pytest.approx([0, 0, 1, 5 / 3])
+
+
+def test_scores_are_the_path_lengths_of_splitting_the_points_one_by_one():
+    points, probes = np.random.default_rng(3).random((2, 16, 3))
+    points[8:12] = points[0]
+    forest = IsolationForest.grow(points, n_trees=10, points_per_tree=len(points), seed=0)
+
+    def path_length(tree: int, probe: np.ndarray) -> float:
+        node, depth, company = 1, 0, points
+        while depth < 4 and len(np.unique(company, axis=0)) > 1:
+            feature, threshold = forest.features[tree, node], forest.thresholds[tree, node]
+            assert company[:, feature].min() < threshold < company[:, feature].max()
+            goes_right = probe[feature] >= threshold
+            node, depth = 2 * node + goes_right, depth + 1
+            company = company[(company[:, feature] >= threshold) == goes_right]
+        return depth + expected_path_length(len(company))
+
+    means = [np.mean([path_length(tree, probe) for tree in range(10)]) for probe in [*points, *probes]]
+    assert forest.score(np.r_[points, probes]) == pytest.approx(2 ** -(np.array(means) / expected_path_length(16)))
+
+
+def test_no_threshold_makes_cheaper_mistakes_than_the_calibrated_one(spark, medium_dir):
+    labels = read_table(spark, medium_dir, "labels")
+    rows = queries.quality_verdicts(spark, medium_dir).where("NOT base_failed").join(labels, "doc_id").collect()
+
+    def cost(threshold: float) -> float:
+        return sum(3 if row.quality else 1 for row in rows if row.quality == (row.anomaly_score >= threshold))
+
+    assert cost(rows[0].threshold) == min(cost(step / 1000) for step in range(1001))
+    assert all(row.kept == (row.anomaly_score < row.threshold) for row in rows)
