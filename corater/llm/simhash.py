@@ -1,34 +1,27 @@
 """Near duplicates by SimHash (Charikar, STOC 2002), found by exact comparison of tiles of fingerprints.
 
-Two fingerprints that differ in at most ``radius`` bits have population counts that differ by at most ``radius``.
-That also holds when the bits are dealt into slices and the differences of the slices' counts are added up. So
-fingerprints with the same counts form a cell, a cell is cut into tiles, and only tiles whose counts are within
-the radius are compared. More slices are used as the corpus grows: that skips ever more pairs of tiles (all but
-one pair of fingerprints in three million at 16 slices) and never changes the result.
+Texts are reduced to fingerprints where they are read. Only distinct fingerprints are searched, by
+:mod:`corater.llm.hamming_tiles`, and their links are joined into components on the cluster.
 """
 
-import math
-from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corater.functions.kernels import least_reachable
 from corater.llm.batches import bytes_of, map_texts, offsets_of, owners_of, run_sums, split_words
+from corater.llm.hamming_tiles import TILE_ROWS, spanning_links
 from corater.operators.graphs import connected_components
-from corater.operators.skew import lookup, shuffle_partitions
+from corater.operators.skew import lookup
 from corater.sources.workspace import materialize
 
 SHINGLE_WORDS = 3
 RADIUS = 2
 HASH_SEED = 42
-TILE_ROWS = 1024
-MOST_SLICES = 16
 
 
 def near_duplicates(
@@ -41,7 +34,8 @@ def near_duplicates(
 
     Null and wordless texts have fingerprint 0, which links like any other. Repeated rows each get a row. A null
     id takes part, but names a component only if all its ids are null. Other columns are ignored, and an empty
-    table gives no rows. ``tile_rows`` sets the size of the work units and has no effect on the result.
+    table gives no rows. A very long text is hashed whole, in some sixty times its size. ``tile_rows`` sets the size of
+    the work units and has no effect on the result.
     """
     hashed = materialize(fingerprints(docs, shingle_words))
     classes = materialize(hashed.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id"), F.count("*").alias("n")))
@@ -72,33 +66,6 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
     return map_texts(docs.select("doc_id", "text"), measure, "fingerprint bigint")
 
 
-def spanning_links(distinct: DataFrame, radius: int = RADIUS, tile_rows: int = TILE_ROWS) -> DataFrame:
-    """Edges that connect the given distinct fingerprints exactly as all their links within ``radius`` would."""
-    n_slices = _slices_needed(distinct.count(), tile_rows)
-    base = math.ceil(64 / n_slices) + 2
-    placed = distinct.withColumn("cell", _cell_of(F.col("fingerprint"), n_slices, base))
-    cells = placed.groupBy("cell").agg(F.ceil(F.count("*") / tile_rows).alias("n_tiles"))
-    tiles = materialize(
-        lookup(placed, cells, "cell")
-        .groupBy(F.struct("cell", F.pmod(F.xxhash64("fingerprint"), "n_tiles").alias("part")).alias("tile"))
-        .agg(F.collect_list("fingerprint").alias("members"))
-    )
-    near = F.explode(F.lit(_steps_to_near_cells(n_slices, base, radius)))
-    pairs = (
-        tiles.select("tile", near.alias("step"))
-        .join(tiles.select(F.col("tile").alias("other")), F.col("tile.cell") + F.col("step") == F.col("other.cell"))
-        .where(F.col("tile") <= F.col("other"))
-    )
-    # Comparing costs far more than the bytes of the tiles suggest, so the number of tasks is fixed.
-    return (
-        pairs.join(tiles, "tile")
-        .repartition(shuffle_partitions(tiles), "other")
-        .join(tiles.toDF("other", "other_members"), "other")
-        .select("members", "other_members")
-        .mapInArrow(partial(_compare_tiles, radius=radius), "fingerprint bigint, other bigint")
-    )
-
-
 def _fingerprint_texts(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
     words, offsets = split_words(pc.ascii_lower(texts))
     spaced, word_starts = bytes_of(pc.binary_join_element_wise(words, "", " "))
@@ -124,48 +91,3 @@ def _count_bits(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     counts = np.stack([packed.view(np.uint8) for packed in sums], axis=1).reshape(-1, 64)
     so_far = np.vstack([np.zeros(64, np.int64), counts.cumsum(axis=0, dtype=np.int64)])
     return np.diff(so_far[np.searchsorted(cuts, offsets)], axis=0)
-
-
-def _slices_needed(n_fingerprints: int, tile_rows: int) -> int:
-    """The fewest slices with which the fullest cell of random fingerprints is one tile."""
-    for n_slices in range(1, MOST_SLICES):
-        widths = (len(range(first, 64, n_slices)) for first in range(n_slices))
-        if n_fingerprints * math.prod(math.comb(width, width // 2) / 2**width for width in widths) <= tile_rows:
-            return n_slices
-    return MOST_SLICES
-
-
-def _cell_of(fingerprint: Column, n_slices: int, base: int) -> Column:
-    """The population counts of the slices, as the digits of one number."""
-    cell = F.lit(0)
-    for first in range(n_slices):
-        mask = int(np.bitwise_or.reduce(np.int64(1) << np.arange(first, 64, n_slices)))
-        cell += F.bit_count(fingerprint.bitwiseAND(mask)).cast("bigint") * base**first
-    return cell
-
-
-def _steps_to_near_cells(n_slices: int, base: int, radius: int) -> list[int]:
-    """What to add to a cell to reach itself and each higher cell whose counts are within the radius."""
-    one_bit = [sign * base**digit for digit in range(n_slices) for sign in (-1, 1)]
-    steps = {0}
-    for _ in range(radius):
-        steps |= {step + change for step in steps for change in one_bit}
-    return sorted(step for step in steps if step >= 0)
-
-
-def _compare_tiles(batches: Iterable[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        forests = [np.empty((2, 0), np.int64)]
-        for members, other_members in zip(*batch.columns, strict=True):
-            left, right = members.values.to_numpy(), other_members.values.to_numpy()
-            linked = np.flatnonzero(np.bitwise_count((left[:, None] ^ right).view(np.uint64)) <= radius)
-            if len(linked):
-                forests.append(_spanning_forest(left[linked // len(right)], right[linked % len(right)]))
-        yield pa.RecordBatch.from_arrays(list(np.hstack(forests)), names=["fingerprint", "other"])
-
-
-def _spanning_forest(tails: np.ndarray, heads: np.ndarray) -> np.ndarray:
-    """One edge per node instead of one per link, so that a dense cluster stays linear in size."""
-    nodes, ends = np.unique(np.concatenate([tails, heads]), return_inverse=True)
-    roots = nodes[least_reachable(len(nodes), *np.split(ends, 2))]
-    return np.stack([nodes, roots])[:, nodes != roots]

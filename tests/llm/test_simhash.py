@@ -4,13 +4,15 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from corater.llm import queries, simhash
+from corater.llm import hamming_tiles, queries, simhash
+from corater.llm.hamming_tiles import Shard, cut_into_tiles, spanning_links
 from tests.llm.support import documents_of, lowered, odd_rows, prose, read_rows, words_of
-from tests.support import MANY_TASKS, assert_rows, rows_of, settings
+from tests.support import MANY_TASKS, assert_rows, measure, rows_of, settings
 
 
 def fingerprint(text: str | None) -> int:
@@ -59,17 +61,19 @@ def test_odd_rows_and_a_large_group_of_near_copies(spark):
     assert len({row[1] for row in found}) > len({row[2] for row in found})
 
 
-@pytest.mark.parametrize(("n_slices", "radius"), [(1, 2), (5, 3), (16, 2)])
-def test_any_slicing_finds_every_chain_of_links(spark, monkeypatch, n_slices, radius):
-    draw, prints = random.Random(n_slices), set()
+@pytest.mark.parametrize(("tile_rows", "tiles_per_shard", "radius"), [(1, 1024, 2), (4, 5, 3), (16, 2, 2)])
+def test_any_tiling_finds_every_chain_of_links(spark, monkeypatch, tile_rows, tiles_per_shard, radius):
+    draw = random.Random(tile_rows)
+    # One bit in every slice, so that no count tells these apart.
+    prints = {sum(1 << 3 * at + draw.randrange(3) * (at < 5) for at in range(21)) for _ in range(60)}
     for value in [0, 2**64 - 1, *(draw.getrandbits(64) for _ in range(30))]:
         for _ in range(20):
             prints.add(value - 2**64 * (value >= 2**63))
             value ^= sum(1 << bit for bit in draw.sample(range(64), draw.randint(1, radius + 1)))
-    monkeypatch.setattr(simhash, "_slices_needed", lambda *_: n_slices)
+    monkeypatch.setattr(hamming_tiles, "TILES_PER_SHARD", tiles_per_shard)
     with settings(spark, MANY_TASKS):
         distinct = spark.createDataFrame([(value,) for value in prints], "fingerprint bigint")
-        links = rows_of(simhash.spanning_links(distinct, radius, tile_rows=16))
+        links = rows_of(spanning_links(distinct, radius, tile_rows))
     assert groups_of(prints, links) == true_groups(prints, radius)
 
 
@@ -78,8 +82,19 @@ def test_one_shingle_repeated_any_number_of_times_is_its_own_fingerprint(spark):
     assert simhash.fingerprints(docs).where(F.col("fingerprint") == F.xxhash64(F.lit("w w w"))).count() == 7
 
 
-def test_more_fingerprints_get_more_slices():
-    assert [simhash._slices_needed(10**power, 1024) for power in (3, 6, 9, 12)] == [1, 5, 12, 16]
+def test_tiles_are_full_and_most_of_their_pairs_are_skipped():
+    shard = Shard.of(*cut_into_tiles(np.random.default_rng(0).integers(-(2**63), 2**63, 200_000)))
+    least, median, greatest = np.quantile([len(tile) for tile in shard.tiles], [0, 0.5, 1])
+    assert least >= hamming_tiles.TILE_ROWS / 4 and median > 150 and greatest <= hamming_tiles.TILE_ROWS
+    assert sum(1 for _ in shard.near_tiles(shard, 2)) < 0.25 * len(shard.tiles) ** 2 / 2
+
+
+def test_the_shuffle_grows_with_the_fingerprints(spark, tmp_path):
+    def search(n: int):
+        return lambda: spanning_links(spark.range(n).select(F.xxhash64("id").alias("fingerprint")), 2).count()
+
+    few, many = measure(spark, tmp_path, search(50_000), search(500_000))
+    assert many.shuffled_bytes < 11 * few.shuffled_bytes
 
 
 def test_empty_table(spark):
