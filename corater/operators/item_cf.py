@@ -14,11 +14,9 @@ from pyspark.sql import functions as F
 from corater.functions.measures import at_nine_decimals, mean_gap_weight, snap_to_zero
 from corater.operators import neighbourhoods
 from corater.operators.matrix import NO_NEIGHBOUR_STARS, RatingMatrix, cold_start_segment, or_cold_start
-from corater.operators.pair_sums import PairSums
 from corater.operators.pearson import MIN_COMMON_RATERS, correlations, history_correlations
 from corater.operators.ratings import mean_stars
 from corater.operators.skew import lookup, top_per_group
-from corater.sources import filesystem
 from corater.sources.workspace import materialize
 
 N_NEIGHBOURS = 15
@@ -94,32 +92,6 @@ class ItemCF:
         return correlations(self.matrix, self.min_common, items)
 
 
-@dataclass(frozen=True, kw_only=True)
-class StoredItemCF(ItemCF):
-    """A predictor for many batches of requests, which measures each pair of businesses once and keeps its ``sums``.
-
-    New pairs are measured in the ``whole`` matrix, so ``matrix`` needs only the cells of the users who ask.
-    """
-
-    sums: PairSums
-    whole: RatingMatrix
-
-    @classmethod
-    def open(cls, folder: str, ratings: DataFrame) -> "StoredItemCF":
-        """The predictor in ``folder``. It is fitted on ``ratings`` only if the folder does not hold one yet."""
-        spark, path = ratings.sparkSession, filesystem.join(folder, "matrix")
-        if not filesystem.exists(spark, path):
-            RatingMatrix.build(ratings).save(path)
-        matrix = RatingMatrix.load(spark, path)
-        return cls(matrix, sums=PairSums(spark, folder, "bigint"), whole=matrix)
-
-    def _along_histories(self, neighbours: DataFrame) -> DataFrame:
-        return self.sums.along_histories(neighbours, self.whole)
-
-    def _of_items(self, items: DataFrame) -> DataFrame:
-        return self.sums.of_items(items, self.whole)
-
-
 def predict_item_cf(ratings: DataFrame, requests: DataFrame) -> DataFrame:
     """Fit on ``ratings`` with the default settings and answer ``requests``; see :meth:`ItemCF.predict`."""
     return ItemCF.fit(ratings).predict(requests)

@@ -1,6 +1,6 @@
 """The user-business rating matrix on integer keys, and the answers for ids that it lacks."""
 
-from dataclasses import dataclass, fields
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,8 +9,6 @@ from corater.operators.graphs import k_core
 from corater.operators.numbering import with_keys
 from corater.operators.ratings import PAIR, usable
 from corater.session import concurrently
-from corater.sources import filesystem
-from corater.sources.sinks import publish
 from corater.sources.workspace import materialize
 
 # The prediction when neither id has ratings, and when both have but no neighbour carries any weight.
@@ -46,35 +44,38 @@ class RatingMatrix:
                 F.sum("stars").alias("sum_stars"),
             )
         )
+        return cls.of_pairs(pairs)
+
+    @classmethod
+    def of_pairs(cls, pairs: DataFrame, per_business: DataFrame | None = None, **extra) -> "RatingMatrix":
+        """From a written table with a row per rated pair, which has both ids, ``stars, n_ratings, sum_stars``.
+
+        If those are the histories of only some users, ``per_business`` has the true ``size`` and ``mean``.
+        """
         mean = F.sum("sum_stars") / F.sum("n_ratings")
         per_user = pairs.groupBy("user_id").agg(F.count("*").alias("degree"), mean.alias("user_mean"))
-        per_business = pairs.groupBy("business_id").agg(F.count("*").alias("size"), mean.alias("mean"))
+        if per_business is None:
+            per_business = pairs.groupBy("business_id").agg(F.count("*").alias("size"), mean.alias("mean"))
         users, businesses = concurrently(
-            ratings.sparkSession,
+            pairs.sparkSession,
             lambda: with_keys(per_user, "user"),
             lambda: with_keys(per_business, "item", ordered_by="business_id"),
         )
         cells = pairs.join(users, "user_id").join(businesses, "business_id").drop(*PAIR, "user_mean")
-        return cls(users, businesses, materialize(cells))
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "RatingMatrix":
-        """Read a matrix written by :meth:`save`."""
-        return cls(*(spark.read.parquet(filesystem.join(path, table.name)) for table in fields(cls)))
-
-    def save(self, path: str) -> None:
-        """Publish the three tables together."""
-
-        def write(folder: str) -> None:
-            for table in fields(self):
-                getattr(self, table.name).write.parquet(filesystem.join(folder, table.name))
-
-        publish(self.cells.sparkSession, path, write)
+        return cls(users, businesses, materialize(cells), **extra)
 
     def rater_cells(self, *extra: Column) -> DataFrame:
         """The businesses as sets of raters, in the form that :mod:`corater.operators.overlaps` takes."""
         return self.cells.select("item", "size", F.col("user").alias("member"), "degree", *extra)
 
+    def cells_around(self, items: DataFrame) -> DataFrame:
+        """:meth:`rater_cells` with the stars as ``value``, at least of all users who rated one of the ``items``."""
+        return self.rater_cells(F.col("stars").alias("value"))
+
+    def ids_of(self, items: DataFrame) -> DataFrame:
+        """The ``business_id`` of each distinct key in a table of one column."""
+        return self.businesses.join(items.toDF("item").distinct(), "item", "left_semi").select("business_id")
+
     def locate(self, requests: DataFrame) -> DataFrame:
         """Add the columns of each request's user and business, null for an unknown id, and write the result."""
         return materialize(requests.join(self.users, "user_id", "left").join(self.businesses, "business_id", "left"))

@@ -13,6 +13,7 @@ rated everything generates no pairs. The withheld members are looked up afterwar
 can still qualify, which makes the counts exact.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -120,6 +121,11 @@ def measure_overlap(pairs: DataFrame, cells: DataFrame, *aggregates: Column) ->
     return steps.groupBy(*pairs.columns).agg(F.count("value_1").alias("n_common"), *aggregates)
 
 
+def measure_reaching(pairs: DataFrame, cells: DataFrame, threshold: float) -> DataFrame:
+    """Like :func:`measure_overlap`, but only the pairs whose Jaccard similarity is ``threshold`` or more."""
+    return measure_overlap(pairs, cells).where(F.col("n_common") >= required_overlap(threshold))
+
+
 def measure_named_sets(pairs: DataFrame, memberships: DataFrame, *aggregates: Column) -> DataFrame:
     """Like :func:`measure_overlap`, from bare ``item, member`` rows. Adds the sizes too; an absent set's is 0.
 
@@ -154,6 +160,12 @@ def measure_in_bulk(pairs: DataFrame, firsts: DataFrame, cells: DataFrame, **ter
     )
 
 
+def with_degrees(memberships: DataFrame) -> DataFrame:
+    """Add to rows with a ``member`` the number of them that it has, as its ``degree``."""
+    memberships = materialize(memberships)
+    return lookup(memberships, memberships.groupBy("member").agg(F.count("*").alias("degree")), "member")
+
+
 def with_unordered_key(pairs: DataFrame, one: str = "item_1", other: str = "item_2") -> DataFrame:
     """Add ``low`` and ``high``, which name a pair whatever its order."""
     return pairs.withColumns({"low": F.least(one, other), "high": F.greatest(one, other)})
@@ -171,11 +183,11 @@ def involving(pairs: DataFrame, names: DataFrame) -> DataFrame:
     )
 
 
-def both_ways(pairs: DataFrame) -> DataFrame:
+def both_ways(pairs: DataFrame, key: Sequence[str] = ITEM_PAIR) -> DataFrame:
     """Each pair from either side, with its ``_1`` and ``_2`` columns swapped. A set with itself comes once."""
     mirror = {"_1": "_2", "_2": "_1"}
     swapped = [name[:-2] + mirror.get(name[-2:], name[-2:]) for name in pairs.columns]
-    views = F.stack(F.lit(2), F.lit(False), *pairs.columns, F.col("item_1") == F.col("item_2"), *swapped)
+    views = F.stack(F.lit(2), F.lit(False), *pairs.columns, F.col(key[0]) == F.col(key[1]), *swapped)
     return pairs.select(views.alias("_is_repeat", *pairs.columns)).where(~F.col("_is_repeat")).drop("_is_repeat")
 
 

@@ -5,8 +5,8 @@ Called again with the same ``output_dir``, each resumes from its checkpoint and
 
 from pyspark.sql import DataFrame, SparkSession
 
-from corater.operators.item_cf import StoredItemCF
 from corater.operators.profiles import BUSINESS_PROFILE, USER_PROFILE
+from corater.operators.stored_item_cf import StoredItemCF
 from corater.operators.tree_model import RatingModel
 from corater.plans.inputs import read_profiles
 from corater.sources import filesystem

@@ -51,6 +51,23 @@ def describe_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]
     )
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files under a folder."""
+    system, location = locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def mark_finished(spark: SparkSession, folder: str) -> None:
+    """Put Spark's marker of a finished write in a folder, unless it is there."""
+    system, marker = locate(spark, join(folder, SUCCESS_MARKER))
+    system.createNewFile(marker)
+
+
+def is_finished(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder has the marker of a finished write."""
+    return exists(spark, join(folder, SUCCESS_MARKER))
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename ``source`` to a ``target`` that does not exist yet."""
     system, origin = locate(spark, source)

@@ -1,12 +1,14 @@
 """Parquet tables that take repeated batches of changes and survive a stop at any point.
 
-Each batch is written to a numbered subfolder of its own and counts only once Spark has marked that folder
-finished. A batch may carry a label; one of the latest labels is skipped if it comes again, which makes replays
-harmless. A table expects one writer at a time.
+Each batch is written to a numbered subfolder of its own and counts only once that folder is marked finished. A batch
+may carry a label; one of the latest labels is skipped if it comes again, which makes replays harmless. A large batch
+is partitioned by key bucket, so that a lookup costs what it finds and not what the table holds. A table expects one
+writer at a time.
 """
 
 import re
-from collections.abc import Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Sequence
 from itertools import count, islice
 from typing import NamedTuple
 
@@ -14,40 +16,67 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from corater.sources import filesystem
+from corater.sources import buckets, filesystem
 from corater.sources.workspace import materialize
 
 CHANGES_PER_SNAPSHOT = 8
 PARTS_PER_BUNDLE = 8
-MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
-_FOLDER_NAME = re.compile(r"(\d{10})-(rows|changes|bundle)-(.*)")
+_UNMARKED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+_FOLDER_NAME = re.compile(r"(\d{10})-(rows|changes|bundle)(?:\.(\d+))?-(.*)")
+
+# The folders that this process wrote. No others are ever removed.
+_own_paths: set[str] = set()
 
 
 class _Part(NamedTuple):
     number: int
     kind: str
+    n_buckets: int
     label: str
     path: str
 
 
-class _StoredTable:
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+_Reader = Callable[[Sequence[_Part], str], DataFrame]
+
+
+class _StoredTable(ABC):
+    def __init__(self, spark: SparkSession, path: str, schema: str, bucket_by: Sequence[str] = ()):
         self.spark = spark
         self.path = path
         self.schema = schema
-        self._fields = StructType.fromDDL(schema).fields
-        self.columns = [field.name for field in self._fields]
-        self._own_paths: set[str] = set()
+        self.bucket_by = list(bucket_by)
+        self._types = {field.name: field.dataType for field in StructType.fromDDL(schema)}
+        self.columns = list(self._types)
 
     def create(self, rows: DataFrame, label: str | None = None) -> None:
         """Write the first batch. A table that exists is left as it is."""
         if not self.exists():
             self._write(rows.select(*self.columns), "rows", label)
 
+    def read(self) -> DataFrame:
+        """The table as it is now. The next few batches do not affect the returned DataFrame."""
+        return self._combine(self._live_parts(), self._read)
+
+    def matching(self, rows: DataFrame, on: Sequence[str] | None = None) -> DataFrame:
+        """The stored rows that agree with one of ``rows`` in the columns ``on``, by default those of the buckets.
+
+        Only the buckets of ``rows`` are read, so ``on`` must include their columns. Give a written table: it is read
+        twice, and Spark broadcasts it if it is small, so that no stored row is shuffled unless it matches.
+        """
+        live, on = self._live_parts(), list(on or self.bucket_by)
+        keys = rows.select(*(F.col(name).cast(self._types[name]) for name in on))
+        wanted = buckets.of_keys(keys.select(*self.bucket_by), max((part.n_buckets for part in live), default=1))
+
+        def read_matches(parts: Sequence[_Part], schema: str) -> DataFrame:
+            paths = [path for part in parts for path in buckets.folders(self.spark, part.path, part.n_buckets, wanted)]
+            return self._scan(paths, schema).join(keys.distinct(), on, "left_semi")
+
+        return self._combine(live, read_matches).select(*self.columns)
+
     def as_created(self) -> DataFrame:
         """The first batch, which is kept whatever follows."""
-        return self._read_rows(self._first_part())
+        return self._read(self._first_part(), self.schema)
 
     def exists(self) -> bool:
         """Whether any batch has been written to the end."""
@@ -57,39 +86,64 @@ class _StoredTable:
         """Whether the batch with this label has been written to the end."""
         return any(part.label == label and self._is_finished(part) for part in self._parts())
 
+    @abstractmethod
+    def _live_parts(self) -> list[_Part]:
+        """The finished parts that make up the table now."""
+
+    @abstractmethod
+    def _combine(self, live: list[_Part], read: _Reader) -> DataFrame:
+        """The table's rows among those that ``read`` gives of the parts."""
+
     def _parts(self) -> list[_Part]:
         names = (_FOLDER_NAME.fullmatch(name) for name in filesystem.list_names(self.spark, self.path))
-        return [_Part(int(m[1]), m[2], m[3], filesystem.join(self.path, m[0])) for m in names if m]
+        return [_Part(int(m[1]), m[2], int(m[3] or 1), m[4], filesystem.join(self.path, m[0])) for m in names if m]
 
     def _first_part(self) -> list[_Part]:
         return list(islice(filter(self._is_finished, self._parts()), 1))
 
     def _is_finished(self, part: _Part) -> bool:
-        return filesystem.exists(self.spark, filesystem.join(part.path, filesystem.SUCCESS_MARKER))
+        return filesystem.is_finished(self.spark, part.path)
 
     def _write(self, rows: DataFrame, kind: str, label: str | None) -> None:
+        """Write a part as it comes, and then again by bucket if it has turned out large."""
         number = max((part.number for part in self._parts()), default=0) + 1
-        path = filesystem.join(self.path, f"{number:010d}-{kind}-{label or ''}")
         if kind == "changes":
             rows = rows.withColumn("_number", F.lit(number))
-        rows.write.options(**MARK_SUCCESS).parquet(path)
-        self._own_paths.add(path)
+
+        def claim(n_buckets: int) -> str:
+            path = filesystem.join(self.path, f"{number:010d}-{kind}.{n_buckets}-{label or ''}")
+            _own_paths.add(path)
+            return path
+
+        path = plain = claim(1)
+        rows.write.options(**_UNMARKED).parquet(plain)
+        if self.bucket_by and (n_buckets := buckets.count_for(filesystem.size_of(self.spark, plain))) > 1:
+            path, written = claim(n_buckets), self.spark.read.schema(rows.schema).parquet(plain)
+            buckets.writer(written, self.bucket_by, n_buckets).options(**_UNMARKED).parquet(path)
+            self._drop_if_own(plain)
+        filesystem.mark_finished(self.spark, path)
 
     def _drop_own_parts_except(self, live: Sequence[_Part]) -> None:
-        """Free what this writer wrote and has since replaced.
+        """Free what this process wrote and has since replaced.
 
         Called before the next replacement is written, so the last generation stays for readers in flight.
         """
-        for path in self._own_paths - {part.path for part in (*self._first_part(), *live)}:
+        for part in set(self._parts()) - {*self._first_part(), *live}:
+            self._drop_if_own(part.path)
+
+    def _drop_if_own(self, path: str) -> None:
+        if path in _own_paths:
             system, location = filesystem.locate(self.spark, path)
             system.delete(location, True)
-            self._own_paths.remove(path)
+            _own_paths.remove(path)
+
+    def _read(self, parts: Sequence[_Part], schema: str) -> DataFrame:
+        return self._scan([part.path for part in parts], schema)
 
-    def _read_rows(self, parts: Sequence[_Part]) -> DataFrame:
-        paths = [part.path for part in parts if part.kind != "changes"]
+    def _scan(self, paths: Sequence[str], schema: str) -> DataFrame:
         if paths:
-            return self.spark.read.schema(self.schema).parquet(*paths)
-        nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self._fields)
+            return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+        nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in StructType.fromDDL(schema))
         return self.spark.range(1).select(*nulls).where(F.lit(False))
 
 
@@ -98,6 +152,7 @@ class AppendTable(_StoredTable):
 
     Every ``PARTS_PER_BUNDLE`` batches are rewritten as one bundle, as many bundles as a larger one, and so on.
     So the folders to read, and the times that a row is rewritten, grow with the logarithm of the number of batches.
+    The first batch, which tends to be a bulk load, is never rewritten.
     """
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
@@ -106,20 +161,23 @@ class AppendTable(_StoredTable):
             self._bundle()
             self._write(rows.select(*self.columns), "rows", label)
 
-    def read(self) -> DataFrame:
-        """The rows of all batches finished so far."""
-        return self._read_rows(self._live_parts())
+    def last_batch(self) -> tuple[str, DataFrame] | None:
+        """The label and the rows of the batch that was appended last, if there is one."""
+        batches = (part for part in reversed(self._parts()) if part.kind == "rows" and self._is_finished(part))
+        return next(((part.label, self._read([part], self.schema)) for part in batches), None)
 
     def _live_parts(self) -> list[_Part]:
-        """The finished parts that no later bundle covers."""
         live: list[_Part] = []
         for part in reversed(self._parts()):
             if (not live or part.number < _first_covered(live[0])) and self._is_finished(part):
                 live.insert(0, part)
         return live
 
+    def _combine(self, live: list[_Part], read: _Reader) -> DataFrame:
+        return read(live, self.schema)
+
     def _bundle(self) -> None:
-        live = self._live_parts()
+        live = self._live_parts()[1:]
         start = len(live)
         for level in count():
             peers = [part for part in live[:start] if _level(part) <= level]
@@ -128,7 +186,7 @@ class AppendTable(_StoredTable):
             start -= len(peers)
         if live[start:]:
             self._drop_own_parts_except(live)
-            self._write(self._read_rows(live[start:]), "bundle", f"{_first_covered(live[start])}.{level}")
+            self._write(self._read(live[start:], self.schema), "bundle", f"{_first_covered(live[start])}.{level}")
 
 
 def _first_covered(part: _Part) -> int:
@@ -140,63 +198,81 @@ def _level(part: _Part) -> int:
 
 
 class KeyedTable(_StoredTable):
-    """A table with one row per non-null key.
+    """A table with one row per non-null key. Its buckets go by the key, or by other columns that a key never changes.
 
     A merge writes only the changed rows, so its cost follows the batch and not the table; readers lay the
-    changes over the latest snapshot. After ``CHANGES_PER_SNAPSHOT`` merges a new snapshot is written.
+    changes over the latest snapshot. After ``CHANGES_PER_SNAPSHOT`` merges the changes are bundled into one folder
+    or, once they weigh that share of the snapshot, written into a new snapshot.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]):
-        super().__init__(spark, path, schema)
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], bucket_by: Sequence[str] = ()):
+        super().__init__(spark, path, schema, bucket_by or key)
         self.key = list(key)
 
     def merge(self, upserts: DataFrame, deletes: DataFrame | None = None, label: str | None = None) -> None:
-        """Insert or replace ``upserts`` and remove the keys in ``deletes``, all at once. No key may repeat."""
+        """Insert or replace ``upserts`` and remove the rows named by ``deletes``, all at once. No key may repeat."""
         if self.has(label):
             return
         if not self.exists():
-            self.create(upserts, label)
+            self._write(upserts.select(*self.columns), "rows", label)
             return
         changes = upserts.select(*self.columns, F.lit(False).alias("_deleted"))
         if deletes is not None:
-            removals = deletes.select(*self.key, F.lit(True).alias("_deleted"))
+            removals = deletes.select(*{*self.key, *self.bucket_by}, F.lit(True).alias("_deleted"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
         self._write(changes, "changes", label)
-        live = self._live_parts()
-        if len(live) > CHANGES_PER_SNAPSHOT:
-            self._drop_own_parts_except(live)
-            self._write(self.read(), "rows", None)
+        self._compact()
 
     def replace(self, stale: DataFrame, fresh: DataFrame, label: str | None = None) -> None:
         """Put the recomputed rows ``fresh`` in place of the stored rows ``stale``, writing only the differences."""
         stale, fresh = materialize(stale), materialize(fresh)
         self.merge(fresh.join(stale, self.columns, "left_anti"), stale.join(fresh, self.key, "left_anti"), label)
 
-    def read(self) -> DataFrame:
-        """The table as it is now. The next few merges do not affect the returned DataFrame."""
-        live = self._live_parts()
-        snapshot = self._read_rows(live)
-        paths = [part.path for part in live if part.kind == "changes"]
-        if not paths:
-            return snapshot
-        changes = self.spark.read.schema(f"{self.schema}, _deleted boolean, _number int").parquet(*paths)
-        latest = changes
-        if len(paths) > 1:
-            newest = F.max_by(F.struct(*changes.columns), "_number").alias("row")
-            latest = changes.groupBy(*self.key).agg(newest).select("row.*")
-        untouched = snapshot.join(changes, self.key, "left_anti")
-        return latest.where(~F.col("_deleted")).select(*self.columns).unionByName(untouched)
+    def forget_history(self) -> list[str]:
+        """Leave the current rows as one snapshot, so that what was deleted or replaced is in no file any more.
 
-    def matching(self, rows: DataFrame) -> DataFrame:
-        """The stored rows whose key occurs in ``rows``."""
-        return self.read().join(rows.select(*self.key), self.key, "left_semi")
+        Folders that an earlier run wrote are not removed but returned. Nothing reads them again.
+        """
+        if len(live := self._live_parts()) > 1:
+            self._write(self._combine(live, self._read), "rows", None)
+        live = self._live_parts()
+        for part in set(self._parts()) - set(live):
+            self._drop_if_own(part.path)
+        return [part.path for part in self._parts() if part not in live]
 
     def _live_parts(self) -> list[_Part]:
-        """The latest snapshot and the changes since."""
+        """The latest snapshot, the latest bundle of changes since, and the changes after that."""
         live: list[_Part] = []
         for part in reversed(self._parts()):
-            if self._is_finished(part):
+            is_bundled = bool(live) and live[0].kind == "bundle" and part.kind != "rows"
+            if not is_bundled and self._is_finished(part):
                 live.insert(0, part)
                 if part.kind == "rows":
                     break
         return live
+
+    def _combine(self, live: list[_Part], read: _Reader) -> DataFrame:
+        snapshot = read(live[:1], self.schema)
+        if len(live) <= 1:
+            return snapshot
+        changes, latest = self._changes(live[1:], read)
+        untouched = snapshot.join(changes, self.key, "left_anti")
+        return latest.where(~F.col("_deleted")).select(*self.columns).unionByName(untouched)
+
+    def _changes(self, parts: list[_Part], read: _Reader) -> tuple[DataFrame, DataFrame]:
+        """All changes in the parts, and the latest one of each key."""
+        changes = read(parts, f"{self.schema}, _deleted boolean, _number int")
+        if len(parts) == 1:
+            return changes, changes
+        newest = F.max_by(F.struct(*changes.columns), "_number").alias("row")
+        return changes, changes.groupBy(*self.key).agg(newest).select("row.*")
+
+    def _compact(self) -> None:
+        live = self._live_parts()
+        if len(live) > CHANGES_PER_SNAPSHOT:
+            self._drop_own_parts_except(live)
+            snapshot_bytes, *change_bytes = (filesystem.size_of(self.spark, part.path) for part in live)
+            if CHANGES_PER_SNAPSHOT * sum(change_bytes) < snapshot_bytes:
+                self._write(self._changes(live[1:], self._read)[1], "bundle", None)
+            else:
+                self._write(self._combine(live, self._read), "rows", None)

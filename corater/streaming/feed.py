@@ -11,7 +11,8 @@ from corater.functions.validity import event_status, has_ids, has_stars
 from corater.operators.evaluation import is_cold
 from corater.operators.item_cf import ItemCF
 from corater.operators.ratings import PAIR, latest_ratings, usable, usable_events
-from corater.operators.refresh import SimilarPairStore
+from corater.operators.similar_pair_store import SimilarPairStore
+from corater.operators.stored_item_cf import StoredItemCF
 from corater.sources.dataset import RATING_FIELDS, SCHEMAS
 from corater.sources.stored_tables import AppendTable, KeyedTable
 from corater.sources.workspace import materialize
@@ -129,7 +130,7 @@ class DailyRatings(StreamJob):
 class PredictionError(StreamJob):
     """Scores each arriving rating with the neighbour predictor, and keeps its error per UTC day of event time."""
 
-    def __init__(self, spark: SparkSession, folder: str, predictor: ItemCF):
+    def __init__(self, spark: SparkSession, folder: str, predictor: ItemCF | StoredItemCF):
         super().__init__(spark, folder)
         self.predictor = predictor
         schema = "rated_on date, n bigint, n_cold bigint, squared double, absolute double, rmse double, mae double"

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from corater.operators.item_cf import ItemCF
 from corater.operators.profiles import FEATURE_FIELDS, Profiles
+from corater.operators.stored_item_cf import StoredItemCF
 from corater.operators.tree_model import RatingModel
 from corater.sources.dataset import SCHEMAS
 from corater.sources.stored_tables import AppendTable
@@ -13,7 +14,7 @@ from corater.streaming.job import StreamJob
 class ScoreWithNeighbours(StreamJob):
     """Appends a neighbour prediction for every request."""
 
-    def __init__(self, spark: SparkSession, folder: str, predictor: ItemCF):
+    def __init__(self, spark: SparkSession, folder: str, predictor: ItemCF | StoredItemCF):
         super().__init__(spark, folder)
         self.predictor = predictor
         self.table = AppendTable(spark, self.path("predictions"), f"{SCHEMAS['rating_requests']}, prediction double")

@@ -6,10 +6,11 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from corater.operators import neighbourhoods, pair_sums
-from corater.operators.item_cf import ItemCF, StoredItemCF, predict_item_cf
+from corater.operators import neighbourhoods
+from corater.operators.item_cf import ItemCF, predict_item_cf
 from corater.operators.jaccard_cf import predict_jaccard_cf
 from corater.operators.pearson import history_correlations
+from corater.operators.stored_item_cf import StoredItemCF
 from corater.plans import neighbours_sql
 from corater.sources.dataset import read_table
 from tests.odd_tables import write_tables
@@ -52,9 +53,7 @@ def test_worked_case_asked_twice(predictions, name):
     assert answers == [(segment, pytest.approx(expected))] * 2
 
 
-@pytest.mark.parametrize("steps_per_cell", [0, 1000], ids=["in bulk", "pair by pair"])
-def test_stored_predictor_measures_each_pair_once(spark, odd_dir, tmp_path, as_if_huge, monkeypatch, steps_per_cell):
-    monkeypatch.setattr(pair_sums, "STEPS_PER_CELL", steps_per_cell)
+def test_stored_predictor_measures_each_pair_once(spark, odd_dir, tmp_path, as_if_huge):
     ratings, requests = read_table(spark, odd_dir, "ratings"), read_table(spark, odd_dir, "rating_requests")
     StoredItemCF.open(str(tmp_path), ratings).predict(requests.where("line_no % 2 = 0"))
 
