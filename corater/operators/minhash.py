@@ -87,8 +87,7 @@ def similar_pairs(family: SetFamily, threshold: float = 0.5, banding: Banding =
     buckets = _buckets_of(family, banding)
     is_crowded = F.col("n_members") > CROWDED_BUCKET
     candidates = candidate_pairs(buckets.where(~is_crowded), overlaps.may_reach(threshold)).drop("n_bands")
-    scored = overlaps.measure_overlap(candidates, family.cells)
-    found = scored.where(F.col("n_common") >= overlaps.required_overlap(threshold))
+    found = overlaps.measure_reaching(candidates, family.cells, threshold)
     crowd = buckets.where(is_crowded)
     if not crowd.isEmpty():
         cells = materialize(family.cells_with_degrees.join(crowd, "item", "left_semi"))

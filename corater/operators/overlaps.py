@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corater.operators.skew import fan_out, lookup, spread, tiled_join
+from corater.operators.wide_bitmaps import members_apart
 from corater.sources.workspace import materialize
 
 ITEM_PAIR = ["item_1", "item_2"]
@@ -29,6 +30,9 @@ ITEM_PAIR = ["item_1", "item_2"]
 # A similarity threshold rejects most pairs before any lookup, so there it pays to withhold sooner.
 BUSY_DEGREE = 256
 BUSY_DEGREE_UNDER_THRESHOLD = 32
+# Pairs that would look up this many members are first compared by wide bitmaps, if together they exceed the second.
+LONG_WALK = 128
+LONG_WALKS_WORTH_SCREENING = 200_000
 
 _MEMBERSHIP = ("item", "member", "degree", "value")
 
@@ -43,6 +47,7 @@ class _Search:
     required_of_second: Column
     busy_degree: int
     heavy_level: int | None = None
+    threshold: float | None = None
 
 
 def pairs_sharing(
@@ -79,6 +84,7 @@ def pairs_reaching(
         required_of_second=with_any,
         busy_degree=BUSY_DEGREE_UNDER_THRESHOLD,
         heavy_level=heavy_level,
+        threshold=threshold,
     )
     return _find_pairs(cells, search, focus, {})
 
@@ -96,16 +102,27 @@ def required_overlap(threshold: float) -> Column:
     return top * (F.col("size_1") + F.col("size_2")) / (top + bottom)
 
 
-def may_reach(threshold: float) -> Column:
-    """False if the sizes and bitmaps of two sets prove that they fall short of a Jaccard threshold.
+def may_reach(threshold: float, n_apart: Column | None = None) -> Column:
+    """False if the sizes of two sets, and ``n_apart`` members that only one has, keep them below a Jaccard threshold.
 
-    Each bit that is set in only one bitmap stands for at least one member that is in only one set.
+    By default those are counted in their bitmaps, where each bit that only one has stands for at least one member.
     """
-    n_apart = F.bit_count(F.col("bitmap_1").bitwiseXOR(F.col("bitmap_2")))
+    if n_apart is None:
+        n_apart = F.bit_count(F.col("bitmap_1").bitwiseXOR(F.col("bitmap_2")))
     most_common = F.least("size_1", "size_2", (F.col("size_1") + F.col("size_2") - n_apart) / 2)
     return most_common >= required_overlap(threshold)
 
 
+def screen(pairs: DataFrame, cells: DataFrame, threshold: float, n_steps: Column) -> DataFrame:
+    """Distinct pairs less those that wide bitmaps rule out, where their ``n_steps`` lookups make that worth trying."""
+    pairs, is_long = materialize(pairs), n_steps >= LONG_WALK
+    (total,) = pairs.where(is_long).agg(F.sum(n_steps.cast("double"))).first()
+    if (total or 0) <= LONG_WALKS_WORTH_SCREENING:
+        return pairs
+    plausible = members_apart(pairs.where(is_long), cells).where(may_reach(threshold, F.col("n_apart")))
+    return pairs.where(~is_long).union(plausible.drop("n_apart"))
+
+
 def level() -> Column:
     """A member's degree on a logarithmic scale, so that even a huge set has only some thousand levels to sort."""
     return F.floor(256 * F.log2("degree")).cast("int")
@@ -123,7 +140,8 @@ def measure_overlap(pairs: DataFrame, cells: DataFrame, *aggregates: Column) ->
 
 def measure_reaching(pairs: DataFrame, cells: DataFrame, threshold: float) -> DataFrame:
     """Like :func:`measure_overlap`, but only the pairs whose Jaccard similarity is ``threshold`` or more."""
-    return measure_overlap(pairs, cells).where(F.col("n_common") >= required_overlap(threshold))
+    plausible = screen(pairs, cells, threshold, F.least("size_1", "size_2"))
+    return measure_overlap(plausible, cells).where(F.col("n_common") >= required_overlap(threshold))
 
 
 def measure_named_sets(pairs: DataFrame, memberships: DataFrame, *aggregates: Column) -> DataFrame:
@@ -171,18 +189,6 @@ def with_unordered_key(pairs: DataFrame, one: str = "item_1", other: str = "item
     return pairs.withColumns({"low": F.least(one, other), "high": F.greatest(one, other)})
 
 
-def involving(pairs: DataFrame, names: DataFrame) -> DataFrame:
-    """The rows whose first or second column holds a value that the single column of ``names`` has."""
-    flagged = materialize(names.distinct().withColumn("flag", F.lit(True)))
-    first, second = pairs.columns[:2]
-    return (
-        pairs.join(flagged.toDF(first, "_via_1"), first, "left")
-        .join(flagged.toDF(second, "_via_2"), second, "left")
-        .where(F.col("_via_1") | F.col("_via_2"))
-        .select(*pairs.columns)
-    )
-
-
 def both_ways(pairs: DataFrame, key: Sequence[str] = ITEM_PAIR) -> DataFrame:
     """Each pair from either side, with its ``_1`` and ``_2`` columns swapped. A set with itself comes once."""
     mirror = {"_1": "_2", "_2": "_1"}
@@ -218,6 +224,8 @@ def _find_pairs(cells: DataFrame, search: _Search, focus: DataFrame | None, term
         *(F.sum(term).alias(name) for name, term in terms.items()),
     )
     hopeful = met.where(F.col("n_common") + F.col("_n_steps") >= search.required)
+    if search.threshold is not None:
+        hopeful = screen(hopeful, cells, search.threshold, F.col("_n_steps"))
     return (
         _walk(hopeful, withheld_as("first").union(withheld_as("second")), busy)
         .groupBy(*ITEM_PAIR)

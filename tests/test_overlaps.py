@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from corater.operators import jaccard, overlaps
+from corater.operators import jaccard, overlaps, wide_bitmaps
 from corater.operators.set_family import SetFamily
 from corater.sources.workspace import materialize
 from tests.support import assert_rows, low_skew_limits
@@ -70,6 +70,22 @@ def test_members_of_every_set_generate_no_pairs(spark, monkeypatch):
     assert joins[0].count() == 2 * len(sets)
 
 
+@pytest.mark.parametrize("words_per_page", [1024, 100])
+def test_wide_bitmaps_rule_out_large_sets_and_lose_no_pair(spark, monkeypatch, words_per_page):
+    monkeypatch.setattr(wide_bitmaps, "WORDS_PER_PAGE", words_per_page)
+    # Each set overlaps its next few; two apart, those of 5,100 have a similarity of exactly one half.
+    sets = [range(850 * n, 850 * n + (5100 if n % 5 else 4000)) for n in range(40)]
+    ranges = spark.createDataFrame([(n, len(one), one.start) for n, one in enumerate(sets)], ["item", "size", "start"])
+    cells = materialize(ranges.selectExpr("item", "size", "explode(sequence(start, start + size - 1)) AS member"))
+    common = {(a, b): len(set(sets[a]).intersection(sets[b])) for a, b in combinations(range(len(sets)), 2)}
+    sized = {(a, b): (a, b, len(sets[a]), len(sets[b])) for a, b in common}
+    pairs = spark.createDataFrame(sized.values(), "item_1 long, item_2 long, size_1 long, size_2 long")
+
+    true = [(*sized[pair], n) for pair, n in common.items() if 3 * n >= sum(sized[pair][2:])]
+    assert_rows(overlaps.measure_reaching(pairs, cells, 0.5), true)
+    assert overlaps.screen(pairs, cells, 0.5, F.col("size_1")).count() < 1.5 * len(true) < len(common) / 5
+
+
 @pytest.mark.parametrize("threshold", [0, -0.5, 1.01])
 def test_impossible_threshold_is_refused(spark, threshold):
     with pytest.raises(ValueError, match="threshold"):
