@@ -1,11 +1,9 @@
 """NumPy routines that run inside tasks, each on one partition or one batch of rows."""
 
 import sys
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 from pyspark import cloudpickle
 
 # Shipped with the tasks that use them, so that executors need not have this package installed.
@@ -15,7 +13,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 MATRIX_ENTRIES = 2**20
 
 Triple = tuple[np.ndarray, np.ndarray, np.ndarray]
-Sides = tuple[np.ndarray, np.ndarray]
 
 
 def least_reachable(n_nodes: int, tails: np.ndarray, heads: np.ndarray) -> np.ndarray:
@@ -49,69 +46,6 @@ def largest_products(queries: np.ndarray, targets: np.ndarray, k: int) -> Triple
     return _best_of(((rows, queries[rows] @ targets.T) for rows in _row_blocks(len(queries), len(targets))), k)
 
 
-def best_correlated(first: np.ndarray, second: np.ndarray, skipped: Sides, min_common: int, k: int) -> Triple:
-    """Row, other row and value of each row's ``k`` largest correlations, over the columns where neither is NaN.
-
-    The value is 0 for ``skipped`` pairs and for those with too few columns in common or without variation.
-    """
-    has_x, has_y = ((~np.isnan(side)).astype(float) for side in (first, second))
-    x, y = np.nan_to_num(first), np.nan_to_num(second)
-    squares = y * y
-
-    def correlate(rows: slice) -> np.ndarray:
-        scale = np.sqrt(((x[rows] * x[rows]) @ has_y.T) * (has_x[rows] @ squares.T))
-        scale[(scale == 0) | (has_x[rows] @ has_y.T < min_common)] = np.inf
-        here = (skipped[0] >= rows.start) & (skipped[0] < rows.stop)
-        scale[skipped[0][here] - rows.start, skipped[1][here]] = np.inf
-        return x[rows] @ y.T / scale
-
-    return _best_of(((rows, correlate(rows)) for rows in _row_blocks(len(x), len(y))), k)
-
-
-def tally_band_sharers(
-    first: pd.DataFrame, second: pd.DataFrame, shapes: list[tuple[int, int]], threshold: float
-) -> pd.DataFrame:
-    """Count pairs of owners between two frames of sets, or within one given twice, going by their listed members.
-
-    ``values`` are masks of the signature positions that the members win, and a shape is a number and a size of bands.
-    Gives a row per ``similarity`` from the threshold up with its ``n_true``, and one whose ``n_candidates`` and
-    ``n_found`` say, by shape, how many pairs and how many true pairs agree throughout a band.
-    """
-    masks = dense_rows(first, second, np.int64(-1))
-    has_x, has_y = ((side >= 0).astype(float) for side in masks)
-    buckets = [_band_buckets(masks, *shape) for shape in shapes]
-    copies, sizes = first["copies"].to_numpy(), first["size"].to_numpy()
-    within_one = first["item"].iloc[0] == second["item"].iloc[0]
-    n_true, (n_found, n_candidates) = Counter(), np.zeros((2, len(shapes)), np.int64)
-    for rows in _row_blocks(len(first), len(second)):
-        n_pairs = copies[rows, None] * second["copies"].to_numpy()
-        if within_one:
-            n_pairs[:, rows] -= np.diag(copies[rows])
-        n_common = has_x[rows] @ has_y.T
-        similarity = n_common / (sizes[rows, None] + second["size"].to_numpy() - n_common)
-        true = np.flatnonzero(similarity >= threshold)
-        n_true.update(pd.Series(n_pairs.take(true)).groupby(similarity.take(true)).sum().to_dict())
-        for number, bands in enumerate(buckets):
-            agreed = np.zeros(n_pairs.shape, bool)
-            for ours, theirs in bands:
-                agreed |= ours[rows, None] == theirs
-            n_candidates[number] += np.vdot(n_pairs, agreed)
-            n_found[number] += n_pairs.take(true) @ agreed.take(true)
-    times, nothing = 1 + within_one, np.zeros_like(n_found)
-    tallies = [(value, n // times, nothing, nothing) for value, n in n_true.items()]
-    tallies.append((0.0, 0, n_found // times, n_candidates // times))
-    return pd.DataFrame(tallies, columns=["similarity", "n_true", "n_found", "n_candidates"])
-
-
-def dense_rows(first: pd.DataFrame, second: pd.DataFrame, absent: float = np.nan) -> Sides:
-    """Two frames of lists ``members`` and ``values`` as matrices with the same column for each member."""
-    both = pd.concat([first, second])
-    members, columns = np.unique(np.concatenate(both["members"].tolist()), return_inverse=True)
-    matrix = np.full((len(both), len(members)), absent)
-    matrix[np.repeat(np.arange(len(both)), both["members"].map(len)), columns] = np.concatenate(both["values"].tolist())
-    return matrix[: len(first)], matrix[len(first) :]
-
-
 def sum_leaf_credits(points: np.ndarray, lower: np.ndarray, upper: np.ndarray, credit: np.ndarray) -> np.ndarray:
     """Add up ``credit[leaf, pattern]`` over all leaves, where a pattern's bits say which bounds a point meets."""
     bits = 1 << np.arange(points.shape[1])
@@ -121,20 +55,6 @@ def sum_leaf_credits(points: np.ndarray, lower: np.ndarray, upper: np.ndarray, c
     return total
 
 
-def _band_buckets(masks: Sides, n_bands: int, band_size: int) -> list[Sides]:
-    """For each band, a number per set of either side that is equal where the listed members win it alike."""
-    won = np.vstack(masks).clip(min=0)
-    names = np.arange(1, won.shape[1] + 1)
-    winners = np.stack([(won >> position & 1) @ names for position in range(n_bands * band_size)], axis=1)
-    bands = []
-    for band in np.split(winners, n_bands, axis=1):
-        numbers = (np.unique(band, axis=0, return_inverse=True)[1] + 2) * band.all(axis=1)
-        ours, theirs = np.split(numbers.astype(np.min_scalar_type(numbers.max())), [len(masks[0])])
-        # A band with another winner is 0 on one side and 1 on the other, so that it matches nothing.
-        bands.append((ours, theirs.clip(min=1)))
-    return bands
-
-
 def _row_blocks(n_rows: int, n_columns: int) -> Iterator[slice]:
     height = max(1, MATRIX_ENTRIES // max(1, n_columns))
     return (slice(start, start + height) for start in range(0, n_rows, height))

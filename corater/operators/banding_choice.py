@@ -8,18 +8,19 @@ as if they shared a single member, or only heavy ones; just those that share mor
 from collections.abc import Sequence
 from functools import partial, reduce
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from corater.functions.bucket_bits import tally_true_pairs
 from corater.functions.hashing import minhash_winners
-from corater.functions.kernels import tally_band_sharers
 from corater.functions.measures import jaccard
 from corater.operators import overlaps
+from corater.operators.bucket_unions import count_sharing_pairs
 from corater.operators.heavy_members import HeavyMembers
 from corater.operators.minhash import Banding
 from corater.operators.set_family import SetFamily, n_owner_pairs
 from corater.operators.skew import tiled_join
+from corater.operators.strips import map_tiles
 from corater.sources.workspace import materialize
 
 BANDINGS = (Banding(50, 1), Banding(25, 2), Banding(10, 5), Banding(5, 10))
@@ -40,7 +41,7 @@ def compare_bandings(family: SetFamily, bandings: Sequence[Banding] = BANDINGS,
         _tally_true_pairs(true_pairs.unionByName(family.twins()), cells, bandings, threshold),
         _tally_by_member(wins.where(~is_heavy), bandings),
         _correct_for_several_winners(wins, bandings, heavy_level),
-        *([_tally_in_tiles(heavy, bandings, threshold)] if heavy else []),
+        *(_tally_through_heavy_members(heavy, bandings, threshold) if heavy else ()),
     ]
 
     def total(count: Column) -> Column:
@@ -123,14 +124,31 @@ def _correct_for_several_winners(wins: DataFrame, bandings: Sequence[Banding], h
     return several.select(F.array(*(n_owner_pairs() * error for error in errors)).alias("n_candidates"))
 
 
-def _tally_in_tiles(heavy: HeavyMembers, bandings: Sequence[Banding], threshold: float) -> DataFrame:
-    shapes = [(banding.n_bands, banding.band_size) for banding in bandings]
-
-    def tally(rows: pd.DataFrame, columns: pd.DataFrame, _: pd.DataFrame) -> pd.DataFrame:
-        return tally_band_sharers(rows, columns, shapes, threshold)
-
-    schema = "similarity double, n_true bigint, n_found array<bigint>, n_candidates array<bigint>"
-    return heavy.map_tiles(tally, schema, mirrored=False)
+def _tally_through_heavy_members(heavy: HeavyMembers, bandings: Sequence[Banding], threshold: float) -> list[DataFrame]:
+    """The candidates and the true pairs, were heavy members all that sets have in common."""
+    entries = "arrays_zip(members, values)"
+    winner = "try_element_at(filter(won, entry -> getbit(entry.values, position) = 1), 1).members"
+    banded = materialize(
+        heavy.sets.withColumn("won", F.expr(f"filter({entries}, entry -> entry.values != 0)"))
+        .groupBy("size", "n_heavy", "members", "values", "won")
+        .agg(F.min("item").alias("item"), F.sum("copies").alias("copies"))
+        .withColumn("winners", F.expr(f"transform(sequence(0, {bandings[0].n_hashes - 1}), position -> {winner})"))
+        .withColumn("bandings", F.array(*map(_buckets_of_winners, bandings)))
+        .drop("won", "winners")
+    )
+    counts = count_sharing_pairs(banded.select(F.posexplode("bandings").alias("banding", "buckets"), "copies"))
+    by_banding = (F.when(F.col("banding") == number, F.col("n_pairs")) for number in range(len(bandings)))
+    mostly_heavy = heavy.strips(banded.where(F.col("n_heavy") / F.col("size") >= threshold)).on_upper_tiles()
+    schema = "similarity double, n_true bigint, n_found array<bigint>"
+    true_pairs = map_tiles(mostly_heavy, partial(tally_true_pairs, threshold=threshold), schema)
+    return [counts.select(F.array(*by_banding).alias("n_candidates")), true_pairs]
+
+
+def _buckets_of_winners(banding: Banding) -> Column:
+    """A hash of each band's ``winners``, or 0 if one of them is not heavy."""
+    band = f"slice(winners, band * {banding.band_size} + 1, {banding.band_size})"
+    bucket = f"if(exists({band}, winner -> winner IS NULL), 0L, xxhash64({band}))"
+    return F.expr(f"transform(sequence(0, {banding.n_bands - 1}), band -> {bucket})")
 
 
 def _agreements() -> dict[str, Column]:

@@ -1,17 +1,19 @@
 """Rating correlations between businesses, and recommendations drawn from them."""
 
-import numpy as np
-import pandas as pd
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corater.functions.kernels import best_correlated, dense_rows
-from corater.functions.measures import ZERO_TOLERANCE, at_nine_decimals, deviation, pearson
+from corater.functions.blocks import correlated_pairs
+from corater.functions.measures import at_nine_decimals, deviation, pearson, snap_to_zero
 from corater.operators import overlaps
+from corater.operators.bounded_search import BoundedSearch, best_positive
 from corater.operators.heavy_members import HeavyMembers
 from corater.operators.matrix import RatingMatrix
 from corater.operators.neighbourhoods import history_overlaps
 from corater.operators.skew import fan_out, top_per_group
+from corater.operators.strips import map_tiles
 from corater.sources.workspace import materialize
 
 MIN_COMMON_RATERS = 3
@@ -37,9 +39,25 @@ def history_correlations(neighbours: DataFrame, matrix: RatingMatrix, min_common
 
 
 def weight_table(matrix: RatingMatrix, min_common: int = MIN_COMMON_RATERS) -> DataFrame:
-    """``business_id_1 < business_id_2, n_common, weight`` for the pairs that have a correlation."""
-    pairs = between_different(correlations(matrix, min_common))
-    named = matrix.with_business_id(matrix.with_business_id(pairs, "low", "business_id_1"), "high", "business_id_2")
+    """``business_id_1 < business_id_2, n_common, weight`` for the pairs that have a correlation.
+
+    Pairs that only heavy users have in common come finished out of matrix products, and are never shuffled.
+    """
+    listed, heavy = _apart_from_heavy_users(matrix, min_common)
+    weights = named_weights(listed, matrix)
+    if heavy is None:
+        return weights
+    strips = heavy.strips(matrix.with_business_id(heavy.sets, "item", "id"))
+    kernel, known = partial(correlated_pairs, min_common=min_common), strips.locate(_both_ways(listed))
+    tiled = map_tiles(strips.on_upper_tiles(), kernel, "one string, other string, n bigint, weight double", known)
+    ids = F.least("one", "other"), F.greatest("one", "other")
+    return weights.union(tiled.select(*ids, "n", snap_to_zero(F.col("weight"))))
+
+
+def named_weights(pairs: DataFrame, matrix: RatingMatrix) -> DataFrame:
+    """Turn :func:`correlations` into rows of :func:`weight_table`."""
+    named = matrix.with_business_id(between_different(pairs), "low", "business_id_1")
+    named = matrix.with_business_id(named, "high", "business_id_2")
     return named.select("business_id_1", "business_id_2", "n_common", F.col("correlation").alias("weight"))
 
 
@@ -51,25 +69,10 @@ def between_different(pairs: DataFrame) -> DataFrame:
 def best_partners(matrix: RatingMatrix, k: int, min_common: int = MIN_COMMON_RATERS) -> DataFrame:
     """``item_1, item_2, weight, rank_no``: each item's ``k`` largest positive correlations, ties to the smaller item.
 
-    Pairs that only heavy users have in common are scored inside tiles, which give out just their best ``k``.
+    Pairs that only heavy users have in common are left to a :class:`BoundedSearch`.
     """
-    cells = matrix.rater_cells(_deviation())
-    heavy = HeavyMembers.find(cells, min_common)
-    sums = overlaps.pairs_sharing(cells, min_common, None, heavy and heavy.level, **_products())
-    listed = _correlate(overlaps.with_unordered_key(sums)).drop("n_common").toDF(*overlaps.ITEM_PAIR, "weight")
-    pairs = overlaps.both_ways(listed if heavy is None else materialize(listed))
-
-    def best_in_tile(rows: pd.DataFrame, columns: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
-        items, others = rows["item"].to_numpy(), columns["item"].to_numpy()
-        same = np.intersect1d(items, others)
-        skipped = items.searchsorted(np.r_[known["item_1"], same]), others.searchsorted(np.r_[known["item_2"], same])
-        row, column, weight = best_correlated(*dense_rows(rows, columns), skipped, min_common, k)
-        return pd.DataFrame({"item_1": items[row], "item_2": others[column], "weight": weight})
-
-    if heavy is not None:
-        pairs = pairs.union(heavy.map_tiles(best_in_tile, pairs.schema, pairs))
-    positive = pairs.where((F.col("item_1") != F.col("item_2")) & (F.col("weight") > ZERO_TOLERANCE))
-    return top_per_group(positive, ["item_1"], [at_nine_decimals(F.col("weight")).desc(), "item_2"], k)
+    listed, heavy = _apart_from_heavy_users(matrix, min_common)
+    return BoundedSearch(heavy, _both_ways(listed), k).partners() if heavy else best_positive(_both_ways(listed), k)
 
 
 def recommend(matrix: RatingMatrix, n_recommendations: int = 10, n_partners: int = 15) -> DataFrame:
@@ -93,6 +96,19 @@ def recommend(matrix: RatingMatrix, n_recommendations: int = 10, n_partners: int
     return named.select("user_id", "rank_no", "business_id", "score", "n_sources")
 
 
+def _apart_from_heavy_users(matrix: RatingMatrix, min_common: int) -> tuple[DataFrame, HeavyMembers | None]:
+    """The :func:`correlations` of the pairs with a common rater who is not heavy, and the heavy ones if any."""
+    cells = matrix.rater_cells(_deviation())
+    heavy = HeavyMembers.find(cells, min_common)
+    sums = overlaps.pairs_sharing(cells, min_common, None, heavy and heavy.level, **_products())
+    listed = _correlate(overlaps.with_unordered_key(sums))
+    return materialize(listed) if heavy else listed, heavy
+
+
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    return overlaps.both_ways(pairs.drop("n_common").toDF(*overlaps.ITEM_PAIR, "weight"))
+
+
 def _deviation() -> Column:
     return deviation(F.col("stars"), F.col("mean")).alias("value")
 
