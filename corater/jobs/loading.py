@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from corater.operators import raw_lines
 from corater.operators.profiles import ProfileFormat
-from corater.sources import filesystem
+from corater.sources import commits, filesystem
 from corater.sources.sinks import publish
 from corater.sources.text_files import read_header, read_lines
 
@@ -38,7 +38,7 @@ def load_profiles(spark: SparkSession, path: str, output_dir: str, profile: Prof
 
 def read_loaded(spark: SparkSession, output_dir: str, part: str = "table") -> DataFrame:
     """The ``table`` or the ``quarantine`` (``file, line_no, reason, line``) that a load wrote."""
-    return spark.read.parquet(filesystem.join(output_dir, part))
+    return spark.read.parquet(filesystem.join(commits.recovered(spark, output_dir), part))
 
 
 def _store(table: DataFrame, classified: DataFrame, source: str, output_dir: str) -> None:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from corater.functions.measures import dot
 from corater.operators.biases import Biases
 from corater.operators.matrix import RatingMatrix, cold_start_segment, or_cold_start
-from corater.sources import filesystem
+from corater.sources import commits, filesystem
 from corater.sources.sinks import publish
 from corater.sources.workspace import materialize
 
@@ -68,6 +68,7 @@ class LatentModel:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "LatentModel":
         """Read a model written by :meth:`save`."""
+        path = commits.recovered(spark, path)
         return cls(*(spark.read.parquet(filesystem.join(path, side)) for side in ("users", "businesses")))
 
     def save(self, path: str) -> None:

@@ -9,7 +9,7 @@ from corater.operators.profiles import BUSINESS_PROFILE, USER_PROFILE
 from corater.operators.stored_item_cf import StoredItemCF
 from corater.operators.tree_model import RatingModel
 from corater.plans.inputs import read_profiles
-from corater.sources import filesystem
+from corater.sources import commits
 from corater.sources.dataset import read_table, stream_table
 from corater.sources.workspace import output_folder
 from corater.streaming import feed
@@ -79,7 +79,7 @@ def stream_score_model(spark: SparkSession, data_dir: str, output_dir: str | Non
     """A tree prediction for every request of a stream. The model is trained only if none has been saved."""
     profiles = read_profiles(spark, data_dir)
     model_path = output_folder(spark, output_dir, "model")
-    if not filesystem.exists(spark, model_path):
+    if not commits.is_published(spark, model_path):
         RatingModel.fit(read_table(spark, data_dir, "ratings"), profiles).save(spark, model_path)
     job = ScoreWithModel(spark, output_folder(spark, output_dir, "model_scoring"), model_path, profiles)
     return job.drain(stream_table(spark, data_dir, "rating_requests"))

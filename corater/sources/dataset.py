@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from corater.sources import filesystem
+from corater.sources import commits, filesystem
 
 RATING_FIELDS = "user_id string, business_id string, stars double"
 REQUEST_FIELDS = "user_id string, business_id string"
@@ -25,7 +25,8 @@ BYTES_PER_BATCH = 16 * 1024**3
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, which may be one file or a folder of files."""
-    return spark.read.schema(SCHEMAS[name]).parquet(filesystem.join(data_dir, f"{name}.parquet"))
+    path = commits.recovered(spark, filesystem.join(data_dir, f"{name}.parquet"))
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
 def stream_table(

@@ -1,13 +1,11 @@
 """Writers whose output appears whole or not at all."""
 
-import time
-import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corater.sources import filesystem
+from corater.sources import commits, filesystem
 
 # The columns of the two result files. Their header lines have a space after each comma; their rows do not.
 SIMILAR_PAIR_COLUMNS = ("business_id_1", "business_id_2", "similarity")
@@ -18,29 +16,22 @@ def publish(spark: SparkSession, path: str, write: Callable[[str], str | None])
     """Have ``write`` fill a new folder beside ``path``, then rename that folder into place.
 
     ``write`` may return one file in the folder, to publish that file alone. An earlier output is not deleted
-    but kept under ``<path>.superseded``, from where it can be restored or cleared. It is put back if the new one
-    cannot take its place; only a process that dies between the two renames leaves the path empty.
+    but kept under ``<path>.superseded``, from where it can be restored or cleared. See :mod:`corater.sources.commits`.
     """
-    path = path.rstrip("/")
     require_replaceable(spark, path)
-    run = f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
-    staging, aside = f"{path}.writing-{run}", filesystem.join(f"{path}.superseded", run)
+    staging = f"{path.rstrip('/')}.writing-{commits.run_name()}"
     system, location = filesystem.locate(spark, staging)
     try:
         written = write(staging) or staging
-        system.createNewFile(filesystem.locate(spark, filesystem.join(staging, filesystem.SUCCESS_MARKER))[1])
-        if filesystem.exists(spark, path):
-            filesystem.move(spark, path, aside)
-        filesystem.move(spark, written, path)
+        filesystem.mark_finished(spark, staging)
+        commits.commit(spark, written, path)
     finally:
-        if not filesystem.exists(spark, path) and filesystem.exists(spark, aside):
-            filesystem.move(spark, aside, path)
         system.delete(location, True)
 
 
 def require_replaceable(spark: SparkSession, path: str) -> None:
     """Refuse an output path that names a folder with something other than a finished output in it."""
-    finished = filesystem.exists(spark, filesystem.join(path, filesystem.SUCCESS_MARKER))
+    finished = filesystem.is_finished(spark, commits.recovered(spark, path))
     if not finished and filesystem.is_folder(spark, path) and filesystem.list_names(spark, path):
         raise FileExistsError(f"{path} holds files that are not the output of an earlier run")
 
