@@ -1,12 +1,14 @@
 """Reading text files in order, and publishing results. The damaged input lines are made up for these tests."""
 
+import csv
 import gzip
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from corater.operators.ratings import usable
-from corater.sources import filesystem, sinks, text_files
+from corater.sources import commits, filesystem, quoted_lines, sinks, text_files
 from tests.support import MANY_TASKS, assert_rows, csv_lines, rows_of, settings
 
 
@@ -32,6 +34,31 @@ def test_headed_csv_is_read_by_position(spark, tmp_path):
     assert_rows(text_files.read_requests(spark, str(path)), [row[:3] for row in expected])
 
 
+def test_quoted_line_feeds_survive_wherever_splits_begin(spark, tmp_path):
+    draw, fragments = random.Random(6), ["a", "b", ",", '"', '","', "\n", "\n\n", "\r\n", "\nuser,business\n", " "]
+
+    def some_id(n: int) -> str:
+        return "".join(draw.choices(fragments, k=draw.randint(1, 5))) if n % 400 < 150 else f"plain{n}"
+
+    rows = [(some_id(n), some_id(n)) for n in range(1200)] + [("over many splits\n" * 300, "b"), ("last", "row")]
+    for name, part, quoting in (("1.csv", rows[:600], csv.QUOTE_ALL), ("2.csv", rows[600:], csv.QUOTE_MINIMAL)):
+        with (tmp_path / name).open("w", newline="") as file:
+            file.write("user,business\n")
+            csv.writer(file, quoting=quoting).writerows(part)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "500", "spark.sql.files.openCostInBytes": "0"}):
+        for read in (text_files.read_ratings, text_files.read_requests):
+            assert rows_of(read(spark, str(tmp_path)).orderBy("line_no").select("user_id", "business_id")) == rows
+
+
+def test_a_stray_quote_does_not_swallow_the_file(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(quoted_lines, "MOST_LINES_PER_RECORD", 5)
+    sound = [f"u{n},b" for n in range(10)]
+    lines = ["user,business", '5" disk,b', 'x,"cut', *sound, 'y",b', 'z,"cut', "u,b"]
+    (tmp_path / "1.csv").write_text("\n".join(lines))
+    found = text_files.read_requests(spark, str(tmp_path)).orderBy("line_no")
+    assert [row.user_id for row in found.collect()] == ['5" disk', "x", *(f"u{n}" for n in range(10)), 'y"', "z", "u"]
+
+
 def test_filters_do_not_parse_a_line_again(spark, tmp_path, capsys):
     (tmp_path / "ratings.csv").write_text("user,business,stars\n")
     usable(text_files.read_ratings(spark, str(tmp_path / "ratings.csv"), keep_order=False)).explain()
@@ -61,7 +88,7 @@ def test_predictions_are_written_in_request_order_across_parts(spark, tmp_path):
 
 
 def test_awkward_ids_survive_a_prediction_file(spark, tmp_path):
-    rows = [(1, " u", "b ", 1 / 3), (2, "", None, -1e-7), (3, 'say "hi", twice', "é", 4.0)]
+    rows = [(1, " u", "b ", 1 / 3), (2, "", None, -1e-7), (3, 'say "hi", twice', "é", 4.0), (4, "a\nb", "\r\n", 1.0)]
     predictions = spark.createDataFrame(rows, "line_no long, user_id string, business_id string, prediction double")
     sinks.write_predictions(predictions, str(tmp_path / "out"))
     assert_rows(text_files.read_predictions(spark, str(tmp_path / "out")), [row[1:] for row in rows])
@@ -101,6 +128,32 @@ def test_the_old_output_comes_back_if_the_new_one_cannot_be_renamed(spark, tmp_p
     assert spark.read.parquet(str(tmp_path / "table")).count() == 3
 
 
+@pytest.mark.parametrize("single_file", [False, True])
+@pytest.mark.parametrize(("n_renames", "survivor"), [(0, 1.0), (1, 2.0), (2, 2.0)])
+def test_the_next_use_finds_one_whole_output_after_a_kill(spark, tmp_path, single_file, n_renames, survivor):
+    path, move, renames = str(tmp_path / "predictions"), filesystem.move, iter(range(n_renames))
+
+    def write(prediction: float) -> None:
+        rows = spark.range(3).selectExpr("id line_no", "'u' user_id", "'b' business_id", f"{prediction} prediction")
+        sinks.write_predictions(rows, path, single_file)
+
+    def move_until_killed(*arguments) -> None:
+        if next(renames, None) is None:
+            raise SystemExit
+        move(*arguments)
+
+    write(1.0)
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(SystemExit):
+        patch.setattr(filesystem, "move", move_until_killed)
+        write(2.0)
+    assert filesystem.exists(spark, path) == (n_renames < 2)
+
+    assert_rows(text_files.read_predictions(spark, path), [("u", "b", survivor)] * 3)
+    write(3.0)
+    assert commits.is_published(spark, path) and not list(tmp_path.glob("*.committed"))
+    assert_rows(text_files.read_predictions(spark, path), [("u", "b", 3.0)] * 3)
+
+
 def test_a_folder_of_other_files_is_not_replaced(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep")
     with pytest.raises(FileExistsError):
