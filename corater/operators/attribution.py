@@ -12,14 +12,13 @@ from itertools import product
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corater.functions.kernels import sum_leaf_credits
 from corater.operators.profiles import FEATURES
 from corater.operators.skew import lookup, spread
 from corater.operators.tree_model import BINS, RatingModel
-from corater.sources import filesystem
 from corater.sources.workspace import materialize
 
 CONTRIBUTIONS = [f"from_{name}" for name in FEATURES]
@@ -27,8 +26,9 @@ CONTRIBUTIONS = [f"from_{name}" for name in FEATURES]
 
 def explain_predictions(featured: DataFrame, model_path: str) -> DataFrame:
     """Append ``base_value``, the ``CONTRIBUTIONS`` and the ``model_prediction`` that they add up to."""
-    spark = featured.sparkSession
-    value, lower, upper, share = _read_leaves(spark, model_path)
+    model = RatingModel.load(featured.sparkSession, model_path)
+    leaves = (leaf for tree in range(model.forest.n_trees) for leaf in model.forest.leaves(tree, len(FEATURES)))
+    value, lower, upper, share = map(np.array, zip(*leaves, strict=True))
     credit = _credit_table(value, share)
 
     def attribute(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -36,54 +36,17 @@ def explain_predictions(featured: DataFrame, model_path: str) -> DataFrame:
             cells[CONTRIBUTIONS] = sum_leaf_credits(cells.to_numpy(), lower, upper, credit)
             yield cells
 
-    scored = materialize(RatingModel.load(spark, model_path).score(featured, keep_bins=True))
+    scored = materialize(model.score(featured, keep_bins=True))
     schema = ", ".join(f"{name} double" for name in (*BINS, *CONTRIBUTIONS))
     per_cell = spread(scored.select(*BINS).distinct()).mapInPandas(attribute, schema)
-    base_value = F.lit(float(value @ share.prod(axis=1))).alias("base_value")
+    base_value = F.lit(model.forest.base + float(value @ share.prod(axis=1))).alias("base_value")
     return lookup(scored, per_cell, BINS).select(*featured.columns, base_value, *CONTRIBUTIONS, "model_prediction")
 
 
 def error_reductions(spark: SparkSession, model_path: str) -> dict[str, float]:
     """By how much the splits on each feature lowered the sum of squared training errors."""
-    reductions = dict.fromkeys(FEATURES, 0.0)
-    weights, nodes = _read_trees(spark, model_path)
-    for (tree, _), node in nodes.items():
-        if node.leftChild >= 0:
-            # MLlib fits every tree but the first to twice the residual, and then takes only a step towards it.
-            realised = weights[tree] * (1 - weights[tree]) if tree else 1.0
-            reductions[FEATURES[node.split.featureIndex]] += realised * node.gain * node.impurityStats[0]
-    return reductions
-
-
-def _read_trees(spark: SparkSession, model_path: str) -> tuple[dict[int, float], dict[tuple[int, int], Row]]:
-    """Each tree's weight, and the nodes by tree and id. Their number is set by the settings, not by the data."""
-    stages = filesystem.join(model_path, "stages")
-    trees = filesystem.join(stages, filesystem.list_names(spark, stages)[-1])
-    weights = {row[0]: row[-1] for row in spark.read.parquet(filesystem.join(trees, "treesMetadata")).collect()}
-    nodes = {(tree, node.id): node for tree, node in spark.read.parquet(filesystem.join(trees, "data")).collect()}
-    return weights, nodes
-
-
-def _read_leaves(spark: SparkSession, model_path: str) -> tuple[np.ndarray, ...]:
-    """Per leaf: its weighted value and, per feature, its bounds and the share of training rows within them."""
-    weights, nodes = _read_trees(spark, model_path)
-
-    def leaves_under(tree: int, node: Row, lower: np.ndarray, upper: np.ndarray, share: np.ndarray) -> Iterator[tuple]:
-        if node.leftChild < 0:
-            yield weights[tree] * node.prediction, lower, upper, share
-            return
-        on = np.arange(len(FEATURES)) == node.split.featureIndex
-        cut = node.split.leftCategoriesOrThreshold[0]
-        sides = {node.leftChild: (lower, np.where(on, cut, upper)), node.rightChild: (np.where(on, cut, lower), upper)}
-        for child_id, bounds in sides.items():
-            child = nodes[tree, child_id]
-            taken = np.where(on, child.impurityStats[0] / node.impurityStats[0], 1.0)
-            yield from leaves_under(tree, child, *bounds, share * taken)
-
-    ones = np.ones(len(FEATURES))
-    everything = -np.inf * ones, np.inf * ones, ones
-    leaves = [leaf for tree in weights for leaf in leaves_under(tree, nodes[tree, 0], *everything)]
-    return tuple(np.array(column) for column in zip(*leaves, strict=True))
+    forest = RatingModel.load(spark, model_path).forest
+    return {name: float(forest.reduction[forest.feature == number].sum()) for number, name in enumerate(FEATURES)}
 
 
 def _credit_table(value: np.ndarray, share: np.ndarray) -> np.ndarray:

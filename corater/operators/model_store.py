@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corater.functions.measures import rmse
+from corater.operators.boosting import TreeSettings
 from corater.operators.profiles import Profiles
 from corater.operators.ratings import PAIR, usable, usable_events
-from corater.operators.tree_model import RatingModel, TreeSettings
-from corater.sources import filesystem
+from corater.operators.tree_model import RatingModel
+from corater.sources import commits, filesystem
 from corater.sources.sinks import write_table
 from corater.sources.stored_tables import AppendTable
 from corater.sources.workspace import materialize
@@ -66,13 +67,13 @@ class ModelStore:
         basis = _digest(settings, _fingerprint(profiles.users), _fingerprint(profiles.businesses))
         names = {model: _digest(basis, _fingerprint(rows)) for model, rows in training.items()}
         for model, name in names.items():
-            if not filesystem.exists(self.spark, self.path(name)):
+            if not commits.is_published(self.spark, self.path(name)):
                 RatingModel.fit(training[model], profiles, settings).save(self.spark, self.path(name))
             if not self.switches.exists():
                 self.put_live(name)
 
         path = filesystem.join(self.folder, "comparisons", _digest(names, _fingerprint(held_out)))
-        if not filesystem.exists(self.spark, path):
+        if not commits.is_published(self.spark, path):
             unseen = materialize(profiles.add_features(usable(held_out).join(training["candidate"], PAIR, "left_anti")))
             rows = [(model, name, *self._errors(name, training[model], unseen)) for model, name in names.items()]
             before, after = (row[-1] for row in rows)

@@ -6,7 +6,8 @@ import pytest
 
 from corater import cli
 from corater.jobs import delivery, loading
-from corater.operators.tree_model import RatingModel, TreeSettings
+from corater.operators.boosting import TreeSettings
+from corater.operators.tree_model import RatingModel
 from corater.plans import inputs_sql
 from corater.plans.common_sql import BUSINESS_PROFILES, DELIVERED_LINES
 from corater.plans.inputs import read_profiles
