@@ -8,7 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from corater.jobs import batch, delivery, loading
+from corater.jobs import archiving, batch, delivery, loading
 from corater.operators.profiles import BUSINESS_PROFILE, USER_PROFILE
 from corater.plans import inputs, models, neighbours, similarity, streams, updates
 from corater.session import start_session
@@ -58,6 +58,8 @@ def build_parser() -> argparse.ArgumentParser:
     add("delivery", delivery.predict_from_delivery, FOLDER_PATHS, "like hybrid, with quarantine and restart")
     add("recommend", batch.shortlist_and_rank, ("folder", "output_path"), "write each user's ten best businesses")
     add("evaluate", batch.evaluate_predictions, ("prediction_path", "truth_path", "output_path"), "measure the error")
+    add("archive", archiving.archive_ratings, ("data_dir", "archive"), "store ratings with their derived tables")
+    add("erase", archiving.erase_listed_users, ("archive", "list_path"), "erase the listed users from an archive")
     add("load-ratings", loading.load_ratings, LOAD_PATHS, "validate a ratings CSV into a table")
     add("load-requests", loading.load_requests, LOAD_PATHS, "validate a requests CSV into a table")
     for kind, profile in (("users", USER_PROFILE), ("businesses", BUSINESS_PROFILE)):

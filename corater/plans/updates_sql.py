@@ -6,6 +6,7 @@ from corater.plans.common_sql import (
     RATED,
     TRAINING,
     TRAINING_THEN_EVENTS,
+    USER_PROFILES,
     co_ratings,
     neighbour_predictions,
     set_overlaps,
@@ -51,3 +52,19 @@ SELECT line_no, earlier.user_id, earlier.business_id,
        earlier.prediction AS old_prediction, later.prediction AS new_prediction
 FROM earlier JOIN later USING (line_no)
 """
+
+TABLES_OF_USERS_WITH_PROFILES = f"""
+WITH {USER_PROFILES},
+remaining AS (SELECT * FROM ratings SEMI JOIN user_profiles USING (user_id) WHERE {HAS_IDS}),
+starred AS (SELECT * FROM remaining WHERE isfinite(stars)),
+still_rated AS (SELECT DISTINCT user_id, business_id FROM remaining),
+{co_ratings("starred")},
+{set_overlaps("pairs", "still_rated")}
+SELECT 'mean' AS kind, business_id AS business_id_1, business_id AS business_id_2, count(*) AS n, avg(stars) AS value
+FROM starred GROUP BY business_id
+UNION ALL
+SELECT 'similarity', id_1, id_2, n_common, similarity FROM pairs WHERE similarity >= 0.5
+UNION ALL
+SELECT 'weight', business_id, neighbour_id, n_common, correlation
+FROM starred_co WHERE business_id < neighbour_id AND n_common >= 3 AND correlation IS NOT NULL
+"""

@@ -56,7 +56,7 @@ class _StoredTable(ABC):
 
     def read(self) -> DataFrame:
         """The table as it is now. The next few batches do not affect the returned DataFrame."""
-        return self._combine(self._live_parts(), self._read)
+        return self._combine(self._live_parts(), self._read).select(*self.columns)
 
     def matching(self, rows: DataFrame, on: Sequence[str] | None = None) -> DataFrame:
         """The stored rows that agree with one of ``rows`` in the columns ``on``, by default those of the buckets.
@@ -152,7 +152,7 @@ class AppendTable(_StoredTable):
 
     Every ``PARTS_PER_BUNDLE`` batches are rewritten as one bundle, as many bundles as a larger one, and so on.
     So the folders to read, and the times that a row is rewritten, grow with the logarithm of the number of batches.
-    The first batch, which tends to be a bulk load, is never rewritten.
+    A first batch that is large enough to have buckets, as after a bulk load, is never rewritten.
     """
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
@@ -177,7 +177,7 @@ class AppendTable(_StoredTable):
         return read(live, self.schema)
 
     def _bundle(self) -> None:
-        live = self._live_parts()[1:]
+        live = [part for at, part in enumerate(self._live_parts()) if at or part.kind != "rows" or part.n_buckets == 1]
         start = len(live)
         for level in count():
             peers = [part for part in live[:start] if _level(part) <= level]

@@ -7,9 +7,9 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from corater.sources import stored_tables, workspace
+from corater.sources import buckets, stored_tables, workspace
 from corater.sources.stored_tables import AppendTable, KeyedTable
-from tests.support import assert_rows
+from tests.support import assert_rows, settings
 
 SCHEMA = "id bigint, value int"
 
@@ -76,6 +76,44 @@ def test_replace_writes_only_the_differences(spark, tmp_path):
     assert spark.read.parquet(str(next(tmp_path.glob("*fix")))).count() == 2
 
 
+def scattered(spark, n_rows: int):
+    return spark.range(n_rows).withColumn("value", F.hash("id"))
+
+
+def test_a_lookup_opens_one_partition_per_key_and_part(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(buckets, "BYTES_PER_BUCKET", 16_384)
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["id"])
+    table.create(scattered(spark, 50_000))
+    table.merge(rows(spark, 0, 10_000, 1), rows(spark, 10_000, 10_001, 0))
+    table.merge(rows(spark, 7, 8, 2))
+
+    found = table.matching(spark.createDataFrame([(5,), (7,), (7,), (10_000,), (-1,), (None,)], "id int"))
+    assert_rows(found, [(5, 1), (7, 2)])
+    assert [len(list(part.glob("*=*"))) for part in sorted(tmp_path.iterdir())] == [32, 4, 0]
+    assert sum("-rows." in file for file in found.inputFiles()) <= 5
+    assert table.read().count() == 49_999
+
+
+def test_the_bucket_of_a_hot_key_is_written_by_several_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(buckets, "BYTES_PER_BUCKET", 131_072)
+    table = AppendTable(spark, str(tmp_path), SCHEMA, bucket_by=["id"])
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k"}):
+        table.append(scattered(spark, 120_000).withColumn("id", F.expr("if(id % 3 = 0, 0, id)")))
+    hot = table.matching(rows(spark, 0, 1, 0))
+    assert hot.count() == 40_000 and 1 < len(hot.inputFiles()) < len(table.read().inputFiles())
+
+
+def test_small_changes_are_bundled_without_rewriting_a_large_snapshot(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_tables, "CHANGES_PER_SNAPSHOT", 3)
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["id"])
+    table.create(scattered(spark, 50_000))
+    for step in range(8):
+        table.merge(rows(spark, step + 1, step + 3, step), rows(spark, step, step + 1, 0))
+        assert_rows(table.read().where(f"id < {step + 3}"), [(step + 1, step), (step + 2, step)])
+        assert len({Path(file).parent for file in table.read().inputFiles()}) <= 3
+    assert len(list(tmp_path.glob("*-rows.*"))) == 1
+
+
 def test_scratch_tables_live_in_the_shared_folder_until_their_scope_ends(spark):
     with workspace.scratch_scope(spark):
         file = Path(urlparse(workspace.materialize(spark.range(1)).inputFiles()[0]).path)
