@@ -41,7 +41,7 @@ class SimilarPairStore:
         pairs measured are therefore those that a new rating links, and the stored ones of the sets that grew.
         """
         if self.log.entries.exists():
-            self.log.take(rated_pairs(ratings), self._apply)
+            self.log.take(materialize(rated_pairs(ratings)), self._apply)
         else:
             self.log.start(rated_pairs(ratings), self._apply)
 

@@ -1,13 +1,16 @@
 """Starting a session, and running independent Spark jobs side by side."""
 
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Start = Callable[[Callable[[], Any]], Future]
+
 
 def start_session(name: str = "corater", settings: dict[str, str] | None = None) -> SparkSession:
     """A session for these jobs. Master, memory and partition counts come from ``settings`` or ``spark-submit``."""
@@ -34,8 +37,23 @@ def is_local(spark: SparkSession) -> bool:
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run steps that do not depend on each other at the same time, and return their results in order.
 
-    Tree fitting is a long chain of tiny jobs that leaves most cores idle; other work fits in the gaps.
+    A chain of small jobs leaves most cores idle; other work fits in the gaps.
     """
-    with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
-        return [step.result() for step in running]
+    with in_background(spark, len(steps)) as start:
+        running = list(map(start, steps))
+    return [step.result() for step in running]
+
+
+@contextmanager
+def in_background(spark: SparkSession, n_threads: int = 1) -> Iterator[Start]:
+    """Gives a function that starts a step beside the caller. The block ends when all have, and fails if one did."""
+    running: list[Future] = []
+
+    def start(step: Callable[[], Any]) -> Future:
+        running.append(pool.submit(copy_context().run, inheritable_thread_target(spark)(step)))
+        return running[-1]
+
+    with ThreadPoolExecutor(n_threads) as pool:
+        yield start
+    for step in running:
+        step.result()

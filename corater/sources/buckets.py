@@ -23,6 +23,11 @@ def count_for(n_bytes: int) -> int:
     return min(1 << (n_bytes // BYTES_PER_BUCKET).bit_length(), MOST_BUCKETS)
 
 
+def bytes_for(n_buckets: int) -> int | None:
+    """About how large data is that got this many buckets; None if the number does not tell."""
+    return n_buckets * BYTES_PER_BUCKET * 3 // 4 if 1 < n_buckets < MOST_BUCKETS else None
+
+
 def writer(rows: DataFrame, key: Sequence[str], n_buckets: int) -> DataFrameWriter:
     """Writes a partition per bucket. Adaptive execution deals the bucket of a hot key over many tasks and files."""
     placed = rows.withColumn(_PARTITION, _bucket(key, n_buckets)).hint("rebalance", _PARTITION)

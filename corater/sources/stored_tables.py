@@ -9,6 +9,7 @@ writer at a time.
 import re
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
+from functools import partial
 from itertools import count, islice
 from typing import NamedTuple
 
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from corater.session import concurrently
 from corater.sources import buckets, filesystem
 from corater.sources.workspace import materialize
 
@@ -29,6 +31,14 @@ _FOLDER_NAME = re.compile(r"(\d{10})-(rows|changes|bundle)(?:\.(\d+))?-(.*)")
 _own_paths: set[str] = set()
 
 
+class Batch(NamedTuple):
+    """Rows that were appended together, and roughly their size."""
+
+    label: str
+    rows: DataFrame
+    n_bytes: int
+
+
 class _Part(NamedTuple):
     number: int
     kind: str
@@ -86,6 +96,10 @@ class _StoredTable(ABC):
         """Whether the batch with this label has been written to the end."""
         return any(part.label == label and self._is_finished(part) for part in self._parts())
 
+    def rough_size(self) -> int:
+        """The bytes of the table's files, to within a factor of two."""
+        return sum(map(self._rough_size, self._live_parts()))
+
     @abstractmethod
     def _live_parts(self) -> list[_Part]:
         """The finished parts that make up the table now."""
@@ -104,6 +118,9 @@ class _StoredTable(ABC):
     def _is_finished(self, part: _Part) -> bool:
         return filesystem.is_finished(self.spark, part.path)
 
+    def _rough_size(self, part: _Part) -> int:
+        return buckets.bytes_for(part.n_buckets) or filesystem.size_of(self.spark, part.path)
+
     def _write(self, rows: DataFrame, kind: str, label: str | None) -> None:
         """Write a part as it comes, and then again by bucket if it has turned out large."""
         number = max((part.number for part in self._parts()), default=0) + 1
@@ -161,10 +178,11 @@ class AppendTable(_StoredTable):
             self._bundle()
             self._write(rows.select(*self.columns), "rows", label)
 
-    def last_batch(self) -> tuple[str, DataFrame] | None:
-        """The label and the rows of the batch that was appended last, if there is one."""
-        batches = (part for part in reversed(self._parts()) if part.kind == "rows" and self._is_finished(part))
-        return next(((part.label, self._read([part], self.schema)) for part in batches), None)
+    def last_batch(self) -> Batch | None:
+        """The batch that was appended last, if there is one."""
+        parts = (part for part in reversed(self._parts()) if part.kind == "rows" and self._is_finished(part))
+        last = next(parts, None)
+        return last and Batch(last.label, self._read([last], self.schema), self._rough_size(last))
 
     def _live_parts(self) -> list[_Part]:
         live: list[_Part] = []
@@ -225,9 +243,14 @@ class KeyedTable(_StoredTable):
 
     def replace(self, stale: DataFrame, fresh: DataFrame, label: str | None = None) -> None:
         """Put the recomputed rows ``fresh`` in place of the stored rows ``stale``, writing only the differences."""
-        stale, fresh = materialize(stale), materialize(fresh)
+        stale, fresh = concurrently(self.spark, partial(materialize, stale), partial(materialize, fresh))
         self.merge(fresh.join(stale, self.columns, "left_anti"), stale.join(fresh, self.key, "left_anti"), label)
 
+    def clear(self, label: str) -> None:
+        """Go on from no rows, unless that was done under this label already."""
+        if self.exists() and not self.has(label):
+            self._write(self._read([], self.schema), "rows", label)
+
     def forget_history(self) -> list[str]:
         """Leave the current rows as one snapshot, so that what was deleted or replaced is in no file any more.
 
@@ -271,7 +294,7 @@ class KeyedTable(_StoredTable):
         live = self._live_parts()
         if len(live) > CHANGES_PER_SNAPSHOT:
             self._drop_own_parts_except(live)
-            snapshot_bytes, *change_bytes = (filesystem.size_of(self.spark, part.path) for part in live)
+            snapshot_bytes, *change_bytes = map(self._rough_size, live)
             if CHANGES_PER_SNAPSHOT * sum(change_bytes) < snapshot_bytes:
                 self._write(self._changes(live[1:], self._read)[1], "bundle", None)
             else:

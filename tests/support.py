@@ -15,7 +15,7 @@ import duckdb
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from corater.operators import bounded_search, heavy_members, minhash, neighbourhoods, overlaps, skew, strips
+from corater.operators import bounded_search, heavy_members, minhash, neighbourhoods, overlaps, refresh, skew, strips
 from corater.plans.common_sql import HAS_IDS
 from corater.session import concurrently
 from corater.sources.dataset import SCHEMAS
@@ -122,6 +122,7 @@ def low_skew_limits():
         patch.setattr(heavy_members, "HEAVY_DEGREE", 9)
         patch.setattr(strips, "SETS_PER_STRIP", 10)
         patch.setattr(bounded_search, "SETS_PER_BLOCK", 8)
+        patch.setattr(refresh, "REBUILD_SHARE", math.inf)
         patch.setattr(overlaps, "LONG_WALK", 3)
         patch.setattr(overlaps, "LONG_WALKS_WORTH_SCREENING", 0)
         yield
