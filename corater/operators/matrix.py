@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corater.operators.graphs import k_core
@@ -35,20 +35,11 @@ class RatingMatrix:
     @classmethod
     def build(cls, ratings: DataFrame) -> "RatingMatrix":
         """From ratings whose ``line_no``, of any sortable type, says which of a pair's rows is the latest."""
-        pairs = materialize(
-            usable(ratings)
-            .groupBy(*PAIR)
-            .agg(
-                F.max_by("stars", "line_no").alias("stars"),
-                F.count("*").alias("n_ratings"),
-                F.sum("stars").alias("sum_stars"),
-            )
-        )
-        return cls.of_pairs(pairs)
+        return cls.of_pairs(materialize(per_pair(ratings)))
 
     @classmethod
     def of_pairs(cls, pairs: DataFrame, per_business: DataFrame | None = None, **extra) -> "RatingMatrix":
-        """From a written table with a row per rated pair, which has both ids, ``stars, n_ratings, sum_stars``.
+        """From a written table as :func:`per_pair` gives it.
 
         If those are the histories of only some users, ``per_business`` has the true ``size`` and ``mean``.
         """
@@ -98,6 +89,12 @@ class RatingMatrix:
         return core.join(ids, "node").select("kind", "id", F.col("degree").alias("n_pairs"))
 
 
+def per_pair(ratings: DataFrame) -> DataFrame:
+    """A row per rated pair with its latest usable ``stars``, and the ``n_ratings`` and ``sum_stars`` of all."""
+    totals = F.count("*").alias("n_ratings"), F.sum("stars").alias("sum_stars")
+    return usable(ratings).groupBy(*PAIR).agg(F.max_by("stars", "line_no").alias("stars"), *totals)
+
+
 def cold_start_segment() -> Column:
     """Which ids of a request are new, going by ``user_mean`` and ``mean``; null if neither is."""
     new_user, new_business = F.col("user_mean").isNull(), F.col("mean").isNull()

@@ -30,14 +30,6 @@ def latest_ratings(ratings: DataFrame) -> DataFrame:
     return usable(ratings).groupBy(*PAIR).agg(F.max_by("stars", "line_no").alias("stars"))
 
 
-def in_arrival_order(rows: DataFrame) -> DataFrame:
-    """Ratings or events with a ``line_no`` that sorts all ratings first, and then events by time and event id."""
-    is_feed = "event_id" in rows.columns
-    time, serial = (F.unix_micros("rated_at"), "event_id") if is_feed else (F.lit(0).cast("bigint"), "line_no")
-    order = F.struct(F.lit(int(is_feed)).alias("source"), time.alias("time"), F.col(serial).alias("serial"))
-    return rows.select(order.alias("line_no"), *PAIR, "stars")
-
-
 def by_kind(rows: DataFrame, *carried: str) -> DataFrame:
     """Each row twice, as ``kind, id`` for its user and its business, so that one pass serves both."""
     both = F.stack(F.lit(2), F.lit("user"), "user_id", F.lit("business"), "business_id")
