@@ -6,7 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WHITE_SPACE = " \t\n\v\f\r"
-WORD = r"[^\x20\x09-\x0D]+"
 
 _ADDRESS = r"://([^/?#]*)([^?#]*)\??([^#]*)"
 # Country codes often sell names one level down, as in example.co.uk.

@@ -40,16 +40,15 @@ def test_likelihoods_are_those_of_counting_the_other_fold(model):
         return sum(math.log(0.99 * seen[bucket] / seen.total() + 0.01 / 2**16) for bucket in trigrams(text)) / 3
 
     texts = [TAUGHT[0][1], "a", "Ünd 12 nicht", *(prose(n, 9, "fr") for n in range(3))]
-    expected = [[*(fit(text, lang) for lang in LANGUAGES), -len(trigrams(text)) * math.log(2**16) / 3] for text in texts]
+    by_chance = -math.log(2**16) / 3
+    expected = [[*(fit(text, lang) for lang in LANGUAGES), len(trigrams(text)) * by_chance] for text in texts]
     assert model.read(pa.array(texts))[1].tolist() == [pytest.approx(fits, rel=1e-5) for fits in expected]
 
 
 def test_posteriors_are_those_of_bayes_rule_row_by_row(spark, model):
     hosts = ["a.one.de", "b.one.de", "two.de", "x.three.com", "four.fr", ""]
-    rows = [
-        (n, prose(n, [1, 1, 2, 30][n % 4], LANGUAGES[n % 3]), [*LANGUAGES, "it", None][n * n % 7 % 5], hosts[n % 11 % 6])
-        for n in range(150)
-    ]
+    texts, tags = [prose(n, [1, 1, 2, 30][n % 4], LANGUAGES[n % 3]) for n in range(150)], [*LANGUAGES, "it", None]
+    rows = [(n, text, tags[n % 3 if n % 7 < 4 else n % 5], hosts[n % 11 % 6]) for n, text in enumerate(texts)]
     names = model.languages
 
     def shares(scores) -> dict[str, float]:
