@@ -249,6 +249,7 @@ class KeyedTable(_StoredTable):
     def clear(self, label: str) -> None:
         """Go on from no rows, unless that was done under this label already."""
         if self.exists() and not self.has(label):
+            self._drop_own_parts_except(self._live_parts())
             self._write(self._read([], self.schema), "rows", label)
 
     def forget_history(self) -> list[str]:
