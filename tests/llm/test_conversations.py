@@ -83,7 +83,7 @@ def test_odd_conversations_cut_across_batches(spark, costs):
 def test_edits_and_repaired_turns(spark):
     said = [("system", "Be brief."), ("user", "Hi!"), ("user", "Hi!"), ("user", "Hello."), ("user", "x" * 3_000_000)]
     rows = [(7, n, *turn) for n, turn in enumerate(said)]
-    repair = ConversationRepair(turns_of(spark, rows), EditCosts(delete=20))
+    repair = ConversationRepair(turns_of(spark, rows), EditCosts(rerole=3, delete=20))
     edits = repair.edits().orderBy("place").select("turn", "fault", "edit", "cost")
     assert rows_of(edits) == [
         (0, None, "K", 0),
@@ -91,7 +91,7 @@ def test_edits_and_repaired_turns(spark):
         (2, "duplicate", "D", 20),
         (None, None, "I", 5),
         (3, None, "K", 0),
-        (4, "truncated", "R", 6),
+        (4, "truncated", "R", 8),
     ]
     repaired = [*said[:2], ("assistant", ""), said[3], ("assistant", said[4][1])]
     assert rows_of(repair.repaired().orderBy("place").select("role", "text")) == repaired
