@@ -66,8 +66,8 @@ def test_hybrid_file_is_the_mix_of_the_other_two(spark, folder):
     )
     from_neighbours, from_model, mixed = (predictions_in(folder / name) for name in ("cf", "model", "hybrid"))
     assert from_neighbours == FROM_NEIGHBOURS
-    # From the mean of all ratings, each tree goes 0.3 * 2 / (2 + 1) of the way to that of this business's two.
-    assert from_model[0] == ("u9", "b3", pytest.approx(4.5 - (4.5 - 37 / 13) * 0.8**50))
+    # From the mean of all ratings, each tree goes 0.15 * 2 / (2 + 1) of the way to that of this business's two.
+    assert from_model[0] == ("u9", "b3", pytest.approx(4.5 - (4.5 - 37 / 13) * 0.9**50))
     both = zip(from_neighbours, from_model, strict=True)
     assert mixed == [(*a[:2], pytest.approx(0.1 * a[2] + 0.9 * b[2])) for a, b in both]
 
