@@ -85,7 +85,7 @@ class _StoredTable(ABC):
         return self._combine(live, read_matches).select(*self.columns)
 
     def as_created(self) -> DataFrame:
-        """The first batch, which is kept whatever follows."""
+        """The first batch, which later batches do not displace."""
         return self._read(self._first_part(), self.schema)
 
     def exists(self) -> bool:
