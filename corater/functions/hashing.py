@@ -22,6 +22,12 @@ def minhash_winners(member: str, n_hashes: int, seed: int) -> Column:
     return F.expr(f"array({', '.join(winners)})")
 
 
+def signature_of_names(names: str, n_hashes: int) -> Column:
+    """The :func:`minhash` of a set that is given as a list of the names that :func:`minhash_winners` uses."""
+    least = f"array_min(transform(`{names}`, name -> xxhash64(name, at)))"
+    return F.expr(f"transform(sequence(0, {n_hashes - 1}), at -> {least})")
+
+
 def band_hashes(signature: str, n_bands: int, band_size: int) -> Column:
     """One 64-bit bucket key for each run of ``band_size`` consecutive values of a signature."""
     keys = (f"xxhash64(slice(`{signature}`, {band * band_size + 1}, {band_size}))" for band in range(n_bands))

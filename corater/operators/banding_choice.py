@@ -16,6 +16,7 @@ from corater.functions.hashing import minhash_winners
 from corater.functions.measures import jaccard
 from corater.operators import overlaps
 from corater.operators.bucket_unions import count_sharing_pairs
+from corater.operators.cohorts import Cohorts
 from corater.operators.heavy_members import HeavyMembers
 from corater.operators.minhash import Banding
 from corater.operators.set_family import SetFamily, n_owner_pairs
@@ -79,12 +80,12 @@ def _with_masks(cells: DataFrame, n_hashes: int, seed: int) -> DataFrame:
 
 
 def _tally_true_pairs(pairs: DataFrame, cells: DataFrame, bandings: Sequence[Banding], threshold: float) -> DataFrame:
-    """Count the listed pairs as they are, and take back what the tiles count for them."""
+    """Count the listed pairs as they are, and take back what heavy members alone count for them."""
     n_heavy = F.count_if("value_1.is_heavy").alias("n_heavy")
     agreements = (F.sum(term).alias(name) for name, term in _agreements().items())
     sized = pairs.select(*overlaps.ITEM_PAIR, "size_1", "size_2", n_owner_pairs().alias("n"))
     views = F.stack(F.lit(2), "n_common", "agreement", "n", "n_heavy", "through_heavy", -F.col("n"))
-    n_found = F.array(*(F.col("n_true") * _fills_a_band(F.col("agreed"), banding) for banding in bandings))
+    n_found = F.array(*(F.col("n_true") * banding.fills_a_band(F.col("agreed")) for banding in bandings))
     return (
         overlaps.measure_overlap(sized, cells, n_heavy, *agreements)
         .select("size_1", "size_2", views.alias("shared", "agreed", "n_true"))
@@ -96,7 +97,7 @@ def _tally_true_pairs(pairs: DataFrame, cells: DataFrame, bandings: Sequence[Ban
 
 def _tally_by_member(wins: DataFrame, bandings: Sequence[Banding]) -> DataFrame:
     """The candidates that each member makes alone. Its sets are classed by the bands that it fills in them."""
-    filled = F.posexplode(F.array(*(_filled_bands(F.col("value.mask"), banding) for banding in bandings)))
+    filled = F.posexplode(F.array(*(banding.filled_bands(F.col("value.mask")) for banding in bandings)))
     classes = materialize(
         wins.select("member", "degree", "copies", filled.alias("banding", "item"))
         .where(F.col("item") != 0)
@@ -113,11 +114,11 @@ def _tally_by_member(wins: DataFrame, bandings: Sequence[Banding]) -> DataFrame:
 
 def _correct_for_several_winners(wins: DataFrame, bandings: Sequence[Banding], heavy_level: int | None) -> DataFrame:
     alone = {
-        f"n_alone_{number}": _fills_a_band(_won_in_both(), banding) * (~F.col("value_1.is_heavy")).cast("int")
+        f"n_alone_{number}": banding.fills_a_band(_won_in_both()) * (~F.col("value_1.is_heavy")).cast("int")
         for number, banding in enumerate(bandings)
     }
     errors = (
-        _fills_a_band(F.col("agreement"), banding) - _fills_a_band(F.col("through_heavy"), banding) - F.col(name)
+        banding.fills_a_band(F.col("agreement")) - banding.fills_a_band(F.col("through_heavy")) - F.col(name)
         for name, banding in zip(alone, bandings, strict=True)
     )
     several = overlaps.pairs_sharing(wins, 2, None, heavy_level, **_agreements(), **alone)
@@ -126,6 +127,15 @@ def _correct_for_several_winners(wins: DataFrame, bandings: Sequence[Banding], h
 
 def _tally_through_heavy_members(heavy: HeavyMembers, bandings: Sequence[Banding], threshold: float) -> list[DataFrame]:
     """The candidates and the true pairs, were heavy members all that sets have in common."""
+    cohorts = Cohorts.find(heavy, bandings, threshold)
+    if cohorts is None:
+        return _tally_in_tiles(heavy, bandings, threshold)
+    is_true = F.col("similarity") >= threshold
+    counts = {"n_true": F.when(is_true, F.col("n_pairs")), "n_found": F.when(is_true, F.col("n_candidates"))}
+    return [cohorts.count_pairs().withColumns(counts).drop("n_pairs")]
+
+
+def _tally_in_tiles(heavy: HeavyMembers, bandings: Sequence[Banding], threshold: float) -> list[DataFrame]:
     entries = "arrays_zip(members, values)"
     winner = "try_element_at(filter(won, entry -> getbit(entry.values, position) = 1), 1).members"
     banded = materialize(
@@ -157,16 +167,3 @@ def _agreements() -> dict[str, Column]:
 
 def _won_in_both() -> Column:
     return F.col("value_1.mask").bitwiseAND(F.col("value_2.mask"))
-
-
-def _filled_bands(mask: Column, banding: Banding) -> Column:
-    """The first bit of each band whose bits are all set."""
-    starts = F.lit(sum(1 << band * banding.band_size for band in range(banding.n_bands))).cast("bigint")
-    for step in range(banding.band_size):
-        starts = starts.bitwiseAND(F.shiftright(mask, step))
-    return starts
-
-
-def _fills_a_band(agreement: Column, banding: Banding) -> Column:
-    """1 if all bits of some band are set, else 0."""
-    return (_filled_bands(agreement, banding) != 0).cast("int")

@@ -38,6 +38,17 @@ class Banding:
         """The probability that a pair of this similarity shares a bucket."""
         return 1 - F.pow(1 - F.pow(similarity, self.band_size), self.n_bands)
 
+    def filled_bands(self, positions: Column) -> Column:
+        """Of a bit mask of signature positions, the first bit of each band whose bits are all set."""
+        starts = F.lit(sum(1 << band * self.band_size for band in range(self.n_bands))).cast("bigint")
+        for step in range(self.band_size):
+            starts = starts.bitwiseAND(F.shiftright(positions, step))
+        return starts
+
+    def fills_a_band(self, positions: Column) -> Column:
+        """1 if all bits of some band are set, else 0."""
+        return (self.filled_bands(positions) != 0).cast("int")
+
 
 def signatures(memberships: DataFrame, key: Sequence[str], member: str, banding: Banding = Banding()) -> DataFrame:
     """``n_members`` and ``signature`` per key, from distinct memberships.
