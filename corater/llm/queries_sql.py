@@ -1,4 +1,4 @@
-"""DuckDB SQL for the columns of :mod:`corater.llm.queries` that do not depend on a trained model."""
+"""DuckDB SQL for the columns of :mod:`corater.llm.queries` that can be stated exactly."""
 
 _LOWERED = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 _WORD = r"'[^\x20\x09-\x0D]+'"
@@ -46,3 +46,30 @@ SELECT doc_id, len(words) AS n_words, count(place) AS n_base, min(place) AS firs
        coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels
 FROM split LEFT JOIN phrases USING (doc_id) GROUP BY ALL
 """
+
+_ASSIGNMENT = """
+assigned_{now} AS (
+    SELECT *, list_sum([(point[i] - centroid[i]) * (point[i] - centroid[i]) FOR i IN range(1, 65)])::BIGINT AS distance
+    FROM points, centroids_{now} QUALIFY row_number() OVER (PARTITION BY vec_id ORDER BY distance, cluster) = 1)"""
+
+_MOVE_TO_MEANS = """
+sums_{now} AS (
+    SELECT cluster, i, sum(point[i]) AS total, count(*) AS n FROM assigned_{now}, range(1, 65) places(i) GROUP BY ALL),
+means_{now} AS (
+    SELECT cluster, list(((total - (total % n + n) % n) // n)::BIGINT ORDER BY i) AS mean FROM sums_{now} GROUP BY ALL),
+centroids_{next} AS (
+    SELECT cluster, coalesce(mean, centroid) AS centroid FROM centroids_{now} LEFT JOIN means_{now} USING (cluster))"""
+
+_THREE_ROUNDS = ",".join(step.format(now=n, next=n + 1) for n in range(3) for step in (_ASSIGNMENT, _MOVE_TO_MEANS))
+
+EMBEDDING_CLUSTERS = f"""
+WITH points AS (
+    SELECT vec_id, [floor(64 * x::DOUBLE)::BIGINT FOR x IN embedding IF isfinite(x)] AS point
+    FROM embeddings WHERE len(embedding) = 64 AND len(point) = 64),
+centroids_0 AS (
+    SELECT (row_number() OVER (ORDER BY sha256('1:' || vec_id)) - 1)::INT AS cluster, point AS centroid
+    FROM points QUALIFY cluster < 16),{_THREE_ROUNDS},{_ASSIGNMENT.format(now=3)}
+SELECT vec_id, cluster, distance, (sum(distance) OVER (PARTITION BY cluster))::BIGINT AS cluster_inertia,
+       (sum(distance) OVER ())::BIGINT AS inertia, sha256(array_to_string(centroid, ',')) AS centroid_sha256
+FROM assigned_3
+"""

@@ -95,8 +95,8 @@ def read_rows(data_dir: str, name: str = "documents") -> list[dict]:
     return pq.read_table(Path(data_dir, f"{name}.parquet")).to_pylist()
 
 
-def run_sql(data_dir: str, sql: str) -> pa.Table:
-    """The result of DuckDB SQL over the documents of a data folder."""
+def run_sql(data_dir: str, sql: str, name: str = "documents") -> pa.Table:
+    """The result of DuckDB SQL over one table of a data folder."""
     with duckdb.connect() as connection:
-        connection.read_parquet(f"{data_dir}/documents.parquet").create_view("documents")
+        connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
         return connection.sql(sql).to_arrow_table()
