@@ -169,13 +169,7 @@ def _most_frequent(counts: DataFrame, n_words: int) -> pa.Table:
 
 def _train(docs: DataFrame, lexicon: _Lexicon, mass: np.ndarray, n_tokens: int, training: Training) -> LogBilinear:
     n_shards = training.n_phases * max(1, math.ceil(n_tokens / training.n_phases / training.shard_tokens))
-    # Identical rows would all fall into one shard, so they are counted instead of being listed.
-    encoded = materialize(
-        map_texts(docs, partial(_encode_texts, lexicon=lexicon), "slots binary", _CHUNK_BYTES)
-        .groupBy(F.xxhash64(F.lit(training.seed), "doc_id", "slots").alias("draw"), "slots")
-        .agg(F.count("*").alias("n"))
-        .withColumn("shard", F.pmod("draw", F.lit(n_shards)))
-    )
+    encoded = _training_rows(docs, lexicon, training).withColumn("shard", F.pmod("draw", F.lit(n_shards)))
     network = LogBilinear.untrained(len(mass), training.width, training.seed)
     for phase in range(training.n_phases):
         shards = encoded.where(F.col("shard") % training.n_phases == phase)
@@ -183,12 +177,31 @@ def _train(docs: DataFrame, lexicon: _Lexicon, mass: np.ndarray, n_tokens: int,
     return network
 
 
+def _training_rows(docs: DataFrame, lexicon: _Lexicon, training: Training) -> DataFrame:
+    """A written ``draw, slots, n``: each text's tokens, a hash that picks its shard, and the rows that it stands for.
+
+    Identical rows all fall into one shard, which counts them. Only if the repeats of some row would outgrow a shard
+    are they counted here, at the cost of moving the tokens once more. The model is the same either way.
+    """
+    encoded = materialize(
+        map_texts(docs, partial(_encode_texts, lexicon=lexicon), "slots binary", _CHUNK_BYTES).select(
+            F.xxhash64(F.lit(training.seed), "doc_id", "slots").alias("draw"),
+            "slots",
+            F.length("slots").alias("n_bytes"),
+        )
+    )
+    repeated_tokens = (F.col("count") - 1) * F.col("n_bytes") / _SLOT_TYPE.itemsize
+    if encoded.groupBy("draw", "n_bytes").count().where(repeated_tokens > training.shard_tokens).isEmpty():
+        return encoded.select("draw", "slots", F.lit(1).alias("n"))
+    return materialize(encoded.groupBy("draw", "slots").agg(F.count("*").alias("n")))
+
+
 def _train_and_average(shards: DataFrame, network: LogBilinear, mass: np.ndarray, seed: int) -> LogBilinear:
     def train(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by("draw")
-        data, offsets = bytes_of(shard["slots"].combine_chunks().cast(pa.binary()))
+        texts = shard.group_by(["draw", "slots"], use_threads=False).aggregate([("n", "sum")]).sort_by("draw")
+        data, offsets = bytes_of(texts["slots"].combine_chunks().cast(pa.binary()))
         slots, offsets = data.view(_SLOT_TYPE), offsets // _SLOT_TYPE.itemsize
-        counts = np.repeat(shard["n"].to_numpy().astype(np.float32), np.diff(offsets))
+        counts = np.repeat(texts["n_sum"].to_numpy().astype(np.float32), np.diff(offsets))
         contexts = network.contexts_of(slots, offsets)
         weights = network.trained(contexts, slots, counts, mass, [seed, shard["shard"][0].as_py()]).weights
         return pa.table({"n_tokens": [int(counts.sum(dtype=np.float64))], "weights": [weights]})

@@ -6,9 +6,11 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from corater.llm import queries
+from corater.llm import language_model, queries
 from corater.llm.language_model import N_ENDINGS, LanguageModel, Training
 from corater.llm.log_bilinear import LogBilinear
 from tests.llm.support import documents_of, lowered, odd_rows, prose, read_rows, words_of, write_documents
@@ -69,6 +71,21 @@ def test_word_order_is_learned_and_the_layout_of_the_work_changes_no_score(spark
     assert in_order[5] < 5 and out_of_order[5] > 30
 
 
+def test_repeats_are_counted_early_only_if_they_outgrow_a_shard_and_train_alike(spark, tmp_path):
+    rows = [*((n, prose(n, 999)) for n in range(52)), *[(52, prose(52, 999))] * 100]
+    docs = spark.read.parquet(f"{write_documents(tmp_path, rows)}/documents.parquet").select("doc_id", "text")
+    lexicon = language_model._Lexicon(pa.array([], pa.string()), np.zeros(0, np.int64), 0)
+    listed, counted = (language_model._training_rows(docs, lexicon, Training(shard_tokens=n)) for n in (99_000, 98_999))
+    assert (listed.count(), counted.count()) == (152, 53)
+
+    network, mass = LogBilinear.untrained(N_ENDINGS, 4, 0), np.ones(N_ENDINGS)
+    one, other = (
+        language_model._train_and_average(table.withColumn("shard", F.lit(0)), network, mass, 0).weights
+        for table in (listed, counted)
+    )
+    assert (one == other).all() and (one != network.weights).any()
+
+
 def test_without_training_rows_nothing_is_known(spark):
     model = LanguageModel.fit(documents_of(spark, []))
     assert model.score(documents_of(spark, [])).isEmpty()
