@@ -56,9 +56,8 @@ class ItemCF:
     def pair_weights(self, requests: DataFrame) -> DataFrame:
         """``n_common``, ``basis`` and ``weight`` of every business-neighbour pair that the requests involve."""
         known = neighbourhoods.known_requests(self.matrix.locate(requests))
-        neighbours = neighbourhoods.whole_histories(known, self.matrix)
-        pairs = materialize(neighbours.drop("user", "degree", "stars").distinct())
-        measures = materialize(history_correlations(pairs, self.matrix, min_common=1))
+        pairs = neighbourhoods.whole_histories(known, self.matrix).drop("user", "degree", "stars").distinct()
+        measures = materialize(history_correlations(known, self.matrix, min_common=1))
         measured = neighbourhoods.with_pair_measures(pairs, measures).fillna(0, ["n_common"])
         named = self.matrix.with_business_id(measured, "item", "business_id")
         basis = (
@@ -74,8 +73,8 @@ class ItemCF:
         """The neighbours that may be among the heaviest, with ``n_common`` and ``correlation`` from ``min_common``."""
         known = neighbourhoods.known_requests(located)
         ordinary, costly = neighbourhoods.split_off(known, neighbourhoods.costly_users(known))
-        found = materialize(neighbourhoods.whole_histories(ordinary, self.matrix))
-        found = neighbourhoods.with_pair_measures(found, materialize(self._along_histories(found)))
+        found = neighbourhoods.whole_histories(ordinary, self.matrix)
+        found = neighbourhoods.with_pair_measures(found, materialize(self._along_histories(ordinary)))
         if costly is None:
             return found
         links = materialize(self._of_items(costly.select("item").distinct()))
@@ -85,8 +84,8 @@ class ItemCF:
     def _top_neighbours(self, located: DataFrame) -> DataFrame:
         return heaviest(self.candidates(located).withColumn("weight", weight(self.min_common)), self.n_neighbours)
 
-    def _along_histories(self, neighbours: DataFrame) -> DataFrame:
-        return history_correlations(neighbours, self.matrix, self.min_common)
+    def _along_histories(self, requests: DataFrame) -> DataFrame:
+        return history_correlations(requests, self.matrix, self.min_common)
 
     def _of_items(self, items: DataFrame) -> DataFrame:
         return correlations(self.matrix, self.min_common, items)

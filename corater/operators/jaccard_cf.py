@@ -40,8 +40,8 @@ def _cheaper_through_raters(known: DataFrame, matrix: RatingMatrix, k: int) -> D
 
 
 def _from_whole_histories(requests: DataFrame, matrix: RatingMatrix) -> DataFrame:
-    neighbours = materialize(neighbourhoods.whole_histories(requests, matrix))
-    counts = materialize(neighbourhoods.history_overlaps(neighbours, matrix))
+    neighbours = neighbourhoods.whole_histories(requests, matrix)
+    counts = materialize(neighbourhoods.history_overlaps(requests, matrix.rater_cells()))
     return neighbourhoods.with_pair_measures(neighbours, counts).where(F.col("n_common").isNotNull())
 
 

@@ -10,9 +10,10 @@ Requests come as distinct ``user, degree, item, size, mean`` rows. Neighbours ad
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from corater.operators import overlaps
 from corater.operators.matrix import RatingMatrix
 from corater.operators.numbering import count_so_far
-from corater.operators.overlaps import ITEM_PAIR, both_ways, measure_in_bulk, with_unordered_key
+from corater.operators.overlaps import ITEM_PAIR, both_ways, with_unordered_key
 from corater.operators.skew import fan_out, lookup, spread, top_per_group
 from corater.sources.workspace import materialize
 
@@ -30,8 +31,8 @@ _STRIDE = 32
 
 
 def known_requests(located: DataFrame) -> DataFrame:
-    """The distinct located requests whose user and business both have ratings."""
-    return located.select(*REQUEST).dropna(subset=["user", "item"]).distinct()
+    """A written table of the distinct located requests whose user and business both have ratings."""
+    return materialize(located.select(*REQUEST).dropna(subset=["user", "item"]).distinct())
 
 
 def whole_histories(requests: DataFrame, matrix: RatingMatrix) -> DataFrame:
@@ -39,11 +40,24 @@ def whole_histories(requests: DataFrame, matrix: RatingMatrix) -> DataFrame:
     return fan_out(spread(requests), _histories(matrix), ["user"], "degree", "neighbour").select(*REQUEST, *NEIGHBOUR)
 
 
-def history_overlaps(neighbours: DataFrame, matrix: RatingMatrix, *value: Column, **terms: Column) -> DataFrame:
-    """The common raters of the pairs in written :func:`whole_histories`, as a table for :func:`with_pair_measures`."""
-    pairs = neighbours.select("item", "neighbour", "size", "neighbour_size")
-    asked = neighbours.select("item").distinct()
-    return measure_in_bulk(pairs.toDF(*ITEM_PAIR, "size_1", "size_2"), asked, matrix.rater_cells(*value), **terms)
+def history_overlaps(requests: DataFrame, cells: DataFrame, min_common: int = 1, **terms: Column) -> DataFrame:
+    """A table for :func:`with_pair_measures` of the pairs in :func:`whole_histories` with ``min_common`` common raters.
+
+    ``requests`` is a written table and ``cells`` are the matrix's rater cells. Requests times histories is many times
+    the matrix, so that product is not written, and only its pairs that may share a busy rater are shuffled.
+    """
+    cells, requests = (rows.where(F.col("size") >= min_common) for rows in (cells, requests))
+    bitmaps = overlaps.busy_bitmaps(cells)
+
+    def as_side(rows: DataFrame, side: str) -> DataFrame:
+        traits = (F.col(name).alias(f"{name}_{side}") for name in ("item", "size", "bitmap"))
+        return rows.join(bitmaps, "item").select("member", "degree", *traits)
+
+    asking = spread(as_side(requests.withColumnRenamed("user", "member"), "1"))
+    pairs = fan_out(asking, as_side(cells, "2"), ["member"], "degree", "item_2")
+    walked = overlaps.distinct_pairs(pairs.where(F.col("bitmap_1").bitwiseAND(F.col("bitmap_2")) != 0))
+    sums = overlaps.measure_in_bulk(walked, requests.select("item").distinct(), cells, **terms)
+    return sums.where(F.col("n_common") >= min_common)
 
 
 def with_pair_measures(neighbours: DataFrame, measures: DataFrame) -> DataFrame:

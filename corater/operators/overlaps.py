@@ -20,6 +20,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from corater.functions.hashing import set_bitmap
 from corater.operators.skew import fan_out, lookup, spread, tiled_join
 from corater.operators.wide_bitmaps import members_apart
 from corater.sources.workspace import materialize
@@ -161,16 +162,18 @@ def common_members(pairs: DataFrame, memberships: DataFrame) -> DataFrame:
 def measure_in_bulk(pairs: DataFrame, firsts: DataFrame, cells: DataFrame, **terms: Column) -> DataFrame:
     """A table in which to look up, by ``low, high``, so many pairs that walking each one would cost too much.
 
-    ``pairs`` may repeat, and ``firsts`` lists their distinct ``item_1`` as ``item``. Only the busy members are
-    walked; the others pair up their few sets, once for all pairs. So the work never depends on the square of a
-    busy member's degree. The table has ``n_common`` and the sums of the terms, with ``value_1`` from the ``low``
-    set. A given pair is absent if it shares nothing; any other pair may be there with incomplete sums.
+    ``pairs`` has each once, in either order, and the distinct items in ``firsts`` include a side of each. Only the busy
+    members are walked; the others pair up their few sets, once for all pairs. So the work never depends on the square
+    of a busy member's degree, and ``pairs`` may leave out those that :func:`busy_bitmaps` show to share no such member.
+
+    The table has ``n_common`` and the sums of the terms, with ``value_1`` from the ``low`` set. A wanted pair is absent
+    if it shares nothing; any other pair may be there with incomplete sums.
     """
     is_busy = F.col("degree") >= BUSY_DEGREE
     cells = cells if "value" in cells.columns else cells.withColumn("value", F.lit(1))
     quiet, busy = lookup(cells.where(~is_busy), _flagged(firsts), "item"), cells.where(is_busy)
     through_quiet = _low_item_first(_meet(quiet.where("in_focus"), quiet, _once_each(firsts)), "value")
-    through_busy = _walk_smaller(_low_item_first(pairs, "size").distinct(), busy, "inner")
+    through_busy = _walk_smaller(_low_item_first(pairs, "size"), busy, "inner")
     return (
         through_quiet.union(through_busy.select(*through_quiet.columns))
         .groupBy(F.col("item_1").alias("low"), F.col("item_2").alias("high"))
@@ -178,6 +181,17 @@ def measure_in_bulk(pairs: DataFrame, firsts: DataFrame, cells: DataFrame, **ter
     )
 
 
+def busy_bitmaps(cells: DataFrame) -> DataFrame:
+    """A written ``item, bitmap`` of the busy members of each set that has any. Sets that share one share a bit."""
+    busy = cells.where(F.col("degree") >= BUSY_DEGREE)
+    return materialize(busy.groupBy("item").agg(set_bitmap("member").alias("bitmap")))
+
+
+def distinct_pairs(pairs: DataFrame) -> DataFrame:
+    """The items and sizes of each pair once, in whichever orders it came."""
+    return _low_item_first(pairs, "size").distinct()
+
+
 def with_degrees(memberships: DataFrame) -> DataFrame:
     """Add to rows with a ``member`` the number of them that it has, as its ``degree``."""
     memberships = materialize(memberships)

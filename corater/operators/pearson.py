@@ -32,10 +32,9 @@ def correlations(
     return _correlate(overlaps.with_unordered_key(sums))
 
 
-def history_correlations(neighbours: DataFrame, matrix: RatingMatrix, min_common: int) -> DataFrame:
-    """Like :func:`correlations`, but valid only for the ``item, neighbour`` pairs of a written table."""
-    sums = history_overlaps(neighbours, matrix, _deviation(), **_products())
-    return _correlate(sums.where(F.col("n_common") >= min_common))
+def history_correlations(requests: DataFrame, matrix: RatingMatrix, min_common: int) -> DataFrame:
+    """Like :func:`correlations`, but valid only between each written request's business and its user's history."""
+    return _correlate(history_overlaps(requests, matrix.rater_cells(_deviation()), min_common, **_products()))
 
 
 def weight_table(matrix: RatingMatrix, min_common: int = MIN_COMMON_RATERS) -> DataFrame:

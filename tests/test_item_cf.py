@@ -14,7 +14,7 @@ from corater.operators.stored_item_cf import StoredItemCF
 from corater.plans import neighbours_sql
 from corater.sources.dataset import read_table
 from tests.odd_tables import write_tables
-from tests.support import assert_matches_sql, ratings_of, requests_of
+from tests.support import assert_matches_sql, measure, ratings_of, requests_of
 
 HISTORIES = {
     "u1": {"T": 5, "P": 4, "N": 1, "Z": 3.7},
@@ -109,7 +109,22 @@ def test_requests_do_not_pair_up_a_crowd_of_businesses_with_the_same_raters(spar
     predictor = ItemCF.fit(ratings_of(spark, crowd + visitors))
     located = predictor.matrix.locate(requests_of(spark, [(f"u{n}", f"copy{n + 1000}") for n in range(1000)]))
 
-    neighbours = neighbourhoods.whole_histories(neighbourhoods.known_requests(located), predictor.matrix)
-    needed = history_correlations(neighbours, predictor.matrix, min_common=3)
+    needed = history_correlations(neighbourhoods.known_requests(located), predictor.matrix, min_common=3)
 
     assert needed.count() == 1000
+
+
+def test_pairs_without_a_common_busy_rater_are_neither_written_nor_shuffled(spark, tmp_path):
+    draw, n_towns, per_town = random.Random(4), 6, 300
+    critics = [(f"critic{town}-{n}", town) for town in range(n_towns) for n in range(3)]
+    ratings = [(user, f"b{town}-{n}", float(draw.randint(1, 5))) for user, town in critics for n in range(per_town)]
+    trips = [(user, (town + draw.randrange(1, n_towns)) % n_towns) for user, town in critics * 60]
+    away = [(user, f"b{town}-{draw.randrange(per_town)}") for user, town in trips]
+    at_home = [(user, f"b{town}-0") for user, town in critics]
+    folder = folder_of(tmp_path, ratings, away + at_home)
+    predictor, requests = ItemCF.fit(read_table(spark, folder, "ratings")), read_table(spark, folder, "rating_requests")
+
+    (cost,) = measure(spark, tmp_path, lambda: predictor.candidates(predictor.matrix.locate(requests)))
+
+    assert 0 < cost.n_rows < len(away) * per_town / 3
+    assert_matches_sql(predictor.explain(requests), folder, neighbours_sql.TOP_NEIGHBOURS)
