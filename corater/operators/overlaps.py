@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corater.functions.hashing import set_bitmap
+from corater.operators import row_products
 from corater.operators.skew import fan_out, lookup, spread, tiled_join
 from corater.operators.wide_bitmaps import members_apart
 from corater.sources.workspace import materialize
@@ -171,14 +172,10 @@ def measure_in_bulk(pairs: DataFrame, firsts: DataFrame, cells: DataFrame, **ter
     """
     is_busy = F.col("degree") >= BUSY_DEGREE
     cells = cells if "value" in cells.columns else cells.withColumn("value", F.lit(1))
-    quiet, busy = lookup(cells.where(~is_busy), _flagged(firsts), "item"), cells.where(is_busy)
-    through_quiet = _low_item_first(_meet(quiet.where("in_focus"), quiet, _once_each(firsts)), "value")
-    through_busy = _walk_smaller(_low_item_first(pairs, "size"), busy, "inner")
-    return (
-        through_quiet.union(through_busy.select(*through_quiet.columns))
-        .groupBy(F.col("item_1").alias("low"), F.col("item_2").alias("high"))
-        .agg(F.count("*").alias("n_common"), *(F.sum(term).alias(name) for name, term in terms.items()))
-    )
+    entries = row_products.with_entries(cells, firsts)
+    through_quiet = row_products.lists_by_member(entries.where(~is_busy))
+    through_busy = _walk_smaller(pairs.select(*ITEM_PAIR, "size_1", "size_2"), entries.where(is_busy), "inner")
+    return row_products.sum_lists(through_quiet.union(row_products.lists_of_one(through_busy)), **terms)
 
 
 def busy_bitmaps(cells: DataFrame) -> DataFrame:
@@ -189,7 +186,13 @@ def busy_bitmaps(cells: DataFrame) -> DataFrame:
 
 def distinct_pairs(pairs: DataFrame) -> DataFrame:
     """The items and sizes of each pair once, in whichever orders it came."""
-    return _low_item_first(pairs, "size").distinct()
+    in_order = F.col("item_1") <= F.col("item_2")
+    return pairs.select(
+        F.least(*ITEM_PAIR).alias("item_1"),
+        F.greatest(*ITEM_PAIR).alias("item_2"),
+        _pick(in_order, "size_1", "size_2").alias("size_1"),
+        _pick(in_order, "size_2", "size_1").alias("size_2"),
+    ).distinct()
 
 
 def with_degrees(memberships: DataFrame) -> DataFrame:
@@ -317,17 +320,6 @@ def _walk(pairs: DataFrame, walked: DataFrame, probed: DataFrame, how: str = "le
     )
 
 
-def _low_item_first(pairs: DataFrame, kept: str) -> DataFrame:
-    """Both items and both sides of one more column, swapped where needed so that ``item_1 <= item_2``."""
-    in_order = F.col("item_1") <= F.col("item_2")
-    return pairs.select(
-        F.least(*ITEM_PAIR).alias("item_1"),
-        F.greatest(*ITEM_PAIR).alias("item_2"),
-        _pick(in_order, f"{kept}_1", f"{kept}_2").alias(f"{kept}_1"),
-        _pick(in_order, f"{kept}_2", f"{kept}_1").alias(f"{kept}_2"),
-    )
-
-
 def _flagged(focus: DataFrame) -> DataFrame:
     return focus.select("item", F.lit(True).alias("in_focus"))
 

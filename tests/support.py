@@ -15,7 +15,17 @@ import duckdb
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from corater.operators import bounded_search, heavy_members, minhash, neighbourhoods, overlaps, refresh, skew, strips
+from corater.operators import (
+    bounded_search,
+    heavy_members,
+    minhash,
+    neighbourhoods,
+    overlaps,
+    refresh,
+    row_products,
+    skew,
+    strips,
+)
 from corater.plans.common_sql import HAS_IDS
 from corater.session import concurrently
 from corater.sources.dataset import SCHEMAS
@@ -115,6 +125,7 @@ def low_skew_limits():
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(skew, "ROWS_PER_SHARD", 6)
         patch.setattr(overlaps, "BUSY_DEGREE", 7)
+        patch.setattr(row_products, "MOST_GATHERED_TERMS", 60)
         patch.setattr(overlaps, "BUSY_DEGREE_UNDER_THRESHOLD", 3)
         patch.setattr(neighbourhoods, "COSTLY_USER_ROWS", 500)
         patch.setattr(neighbourhoods, "COSTLY_TOTAL_ROWS", 500)
