@@ -172,10 +172,11 @@ def measure_in_bulk(pairs: DataFrame, firsts: DataFrame, cells: DataFrame, **ter
     """
     is_busy = F.col("degree") >= BUSY_DEGREE
     cells = cells if "value" in cells.columns else cells.withColumn("value", F.lit(1))
-    entries = row_products.with_entries(cells, firsts)
+    loads = row_products.loads_of(cells, firsts)
+    entries = row_products.with_entries(cells, loads)
     through_quiet = row_products.lists_by_member(entries.where(~is_busy))
     through_busy = _walk_smaller(pairs.select(*ITEM_PAIR, "size_1", "size_2"), entries.where(is_busy), "inner")
-    return row_products.sum_lists(through_quiet.union(row_products.lists_of_one(through_busy)), **terms)
+    return row_products.sum_lists(through_quiet.union(row_products.lists_of_one(through_busy)), loads, **terms)
 
 
 def busy_bitmaps(cells: DataFrame) -> DataFrame:

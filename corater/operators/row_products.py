@@ -11,7 +11,8 @@ the columns ``owner, load, value`` and the parallel arrays ``partners, values``.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corater.operators.skew import lookup, shuffle_partitions
+from corater.operators.skew import shuffle_partitions
+from corater.sources.workspace import materialize
 
 # An owner with a greater load is not gathered in one task. Its terms are summed where they arise and shuffled by pair.
 MOST_GATHERED_TERMS = 2**20
@@ -19,14 +20,18 @@ MOST_GATHERED_TERMS = 2**20
 _NEVER_OWNS = 2**63 - 1
 
 
-def with_entries(cells: DataFrame, wanted: DataFrame) -> DataFrame:
+def loads_of(cells: DataFrame, wanted: DataFrame) -> DataFrame:
+    """A written ``item, load`` of the sets whose pairs are ``wanted``."""
+    return materialize(cells.groupBy("item").agg(F.sum("degree").alias("load")).join(wanted, "item", "left_semi"))
+
+
+def with_entries(cells: DataFrame, loads: DataFrame) -> DataFrame:
     """Make each cell's ``value`` an entry: a struct of ``load, item, value``.
 
-    Of a pair's two entries the lesser is the owner's. That is an ``item`` of ``wanted``, and of two the less loaded.
+    Of a pair's two entries the lesser is the owner's. That is a set in ``loads``, and of two the less loaded.
     """
-    loads = cells.groupBy("item").agg(F.sum("degree").alias("load")).join(wanted, "item", "left_semi")
     load = F.coalesce("load", F.lit(_NEVER_OWNS)).alias("load")
-    return lookup(cells, loads, "item").withColumn("value", F.struct(load, "item", "value"))
+    return cells.join(loads, "item", "left").withColumn("value", F.struct(load, "item", "value"))
 
 
 def lists_by_member(cells: DataFrame) -> DataFrame:
@@ -47,11 +52,12 @@ def lists_of_one(meetings: DataFrame) -> DataFrame:
     return _as_lists(meetings, own, F.array(other["item"]), F.array(other["value"]))
 
 
-def sum_lists(lists: DataFrame, **terms: Column) -> DataFrame:
+def sum_lists(lists: DataFrame, loads: DataFrame, **terms: Column) -> DataFrame:
     """``low, high, n_common`` and the sum of each term, an expression in ``value_1`` of ``low`` and ``value_2``."""
     is_light = F.col("load") <= MOST_GATHERED_TERMS
-    gathered = lists.where(is_light).repartition(shuffle_partitions(lists), "owner")
-    return _sum_by_pair(gathered, terms).union(_sum_by_pair(lists.where(~is_light), terms))
+    sums = _sum_by_pair(lists.where(is_light).repartition(shuffle_partitions(lists), "owner"), terms)
+    # A second branch makes the lists again, even if it then keeps none.
+    return sums if loads.where(~is_light).isEmpty() else sums.union(_sum_by_pair(lists.where(~is_light), terms))
 
 
 def _as_lists(rows: DataFrame, own: Column, partners: Column, values: Column) -> DataFrame:

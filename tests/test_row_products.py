@@ -42,10 +42,11 @@ def test_sums_equal_brute_force_whichever_set_owns_a_pair(spark, monkeypatch, mo
 def test_shuffled_rows_follow_the_cells_and_not_the_pairs(spark, tmp_path):
     n_cells, degree = 10_000, 100
     cells = spark.range(n_cells).selectExpr(f"id div {degree} member", "id item", f"{degree} degree", "1D value")
-    lists = row_products.lists_by_member(row_products.with_entries(cells, cells.select("item")))
+    loads = row_products.loads_of(cells, cells.select("item"))
+    lists = row_products.lists_by_member(row_products.with_entries(cells, loads))
     n_pairs = []
 
-    (cost,) = measure(spark, tmp_path, lambda: n_pairs.append(row_products.sum_lists(lists).count()))
+    (cost,) = measure(spark, tmp_path, lambda: n_pairs.append(row_products.sum_lists(lists, loads).count()))
 
     assert n_pairs == [n_cells * (degree + 1) // 2]
     assert 0 < cost.n_rows < 3 * n_cells
