@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from corater.operators import (
     bounded_search,
     heavy_members,
+    lane_products,
+    lanes,
     minhash,
     neighbourhoods,
     overlaps,
@@ -131,6 +133,10 @@ def low_skew_limits():
         patch.setattr(neighbourhoods, "COSTLY_TOTAL_ROWS", 500)
         patch.setattr(minhash, "CROWDED_BUCKET", 3)
         patch.setattr(heavy_members, "HEAVY_DEGREE", 9)
+        patch.setattr(heavy_members, "HEAVY_TERMS_PER_CELL", 0)
+        patch.setattr(overlaps, "BUSY_DEGREE_IN_LANES", 16)
+        patch.setattr(lane_products, "LARGEST_OWNER", 8)
+        patch.setattr(lanes, "TERMS_PER_LANE", 2000)
         patch.setattr(strips, "SETS_PER_STRIP", 10)
         patch.setattr(bounded_search, "SETS_PER_BLOCK", 8)
         patch.setattr(refresh, "REBUILD_SHARE", math.inf)
