@@ -131,6 +131,7 @@ def low_skew_limits():
         patch.setattr(overlaps, "BUSY_DEGREE_UNDER_THRESHOLD", 3)
         patch.setattr(neighbourhoods, "COSTLY_USER_ROWS", 500)
         patch.setattr(neighbourhoods, "COSTLY_TOTAL_ROWS", 500)
+        patch.setattr(neighbourhoods, "RANKED_ROW_COST", 1.0)
         patch.setattr(minhash, "CROWDED_BUCKET", 3)
         patch.setattr(heavy_members, "HEAVY_DEGREE", 9)
         patch.setattr(heavy_members, "HEAVY_TERMS_PER_CELL", 0)

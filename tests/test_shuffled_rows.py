@@ -34,3 +34,12 @@ def test_weights_shuffle_no_pair_with_too_few_raters(spark, board_dir, tmp_path)
     matrix = RatingMatrix.build(read_table(spark, board_dir, "ratings"))
     (cost,) = measure(spark, tmp_path, lambda: assert_rows(pearson.weight_table(matrix), []))
     assert 0 < cost.n_rows < 5 * N_RATINGS
+
+
+def test_neighbours_are_ranked_without_shuffling_requests_times_histories(spark, board_dir, tmp_path):
+    predictor, found = ItemCF.fit(read_table(spark, board_dir, "ratings")), []
+    requests = read_table(spark, board_dir, "rating_requests")
+    (cost,) = measure(spark, tmp_path, lambda: found.append(predictor.predict(requests).toArrow()))
+    assert len(found[0]) == SIDE**2
+    assert 0 < cost.n_rows < 15 * SIDE**2
+    assert_matches_sql(predictor.explain(requests), board_dir, neighbours_sql.TOP_NEIGHBOURS)
