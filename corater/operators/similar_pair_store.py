@@ -17,6 +17,10 @@ from corater.sources.dataset import REQUEST_FIELDS
 from corater.sources.stored_tables import AppendTable, KeyedTable
 from corater.sources.workspace import materialize
 
+# From this many new ratings and this share of all, a batch links more pairs than a search of all sets would shuffle.
+BULK_RATINGS = 1000
+BULK_SHARE = 1 / 64
+
 
 class SimilarPairStore:
     """Exactly the business ``pairs`` whose rater sets reach a Jaccard threshold.
@@ -38,7 +42,8 @@ class SimilarPairStore:
         """Take in more ratings, inserting, rescoring and withdrawing pairs.
 
         Sets only grow, so a pair can newly qualify only by gaining a common rater. After the first batch, the only
-        pairs measured are therefore those that a new rating links, and the stored ones of the sets that grew.
+        pairs measured are therefore those that a new rating links, and the stored ones of the sets that grew. For a
+        large batch it is cheaper to search all sets again; either way only the differences are stored.
         """
         if self.log.entries.exists():
             self.log.take(materialize(rated_pairs(ratings)), self._apply)
@@ -75,15 +80,18 @@ class SimilarPairStore:
         grown = self.summaries.matching(cells).union(growth).groupBy("item").agg(*totals)
         writes = partial(self.raters.append, added, label), partial(self.summaries.merge, grown, label=label)
         if label == BatchLog.FIRST_LABEL:
-            concurrently(self.spark, *writes, partial(self._search, cells))
+            concurrently(self.spark, *writes, lambda: self.pairs.create(self._search(cells)))
+        elif (n_added := added.count()) >= BULK_RATINGS and n_added >= BULK_SHARE * self.log.entries.rough_count():
+            *_, fresh = concurrently(self.spark, *writes, partial(self._search, self.log.entries.read()))
+            self.pairs.replace(self.pairs.read(), fresh, label)
         else:
             stored = self.pairs.involving(cells.select("item"))
             *_, stale = concurrently(self.spark, *writes, partial(materialize, stored))
             self.pairs.replace(stale, self._measure_around(cells, stale), label)
 
-    def _search(self, cells: DataFrame) -> None:
+    def _search(self, cells: DataFrame) -> DataFrame:
         family = SetFamily.build(cells.toDF("member", "id"))
-        self.pairs.create(as_business_pairs(jaccard.similar_pairs(family, self.threshold), "similarity"))
+        return as_business_pairs(jaccard.similar_pairs(family, self.threshold), "similarity")
 
     def _measure_around(self, added: DataFrame, stale: DataFrame) -> DataFrame:
         """The pairs of the grown sets that reach the threshold now."""

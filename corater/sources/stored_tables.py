@@ -98,6 +98,10 @@ class _StoredTable(ABC):
         """The bytes of the table's files, to within a factor of two."""
         return sum(map(self._rough_size, self._live_parts()))
 
+    def rough_count(self) -> int:
+        """The rows in the table's files, replaced ones included. Only the files' footers are read."""
+        return self._read(self._live_parts(), self.schema).count()
+
     @abstractmethod
     def _live_parts(self) -> list[_Part]:
         """The finished parts that make up the table now."""

@@ -43,3 +43,12 @@ def test_neighbours_are_ranked_without_shuffling_requests_times_histories(spark,
     assert len(found[0]) == SIDE**2
     assert 0 < cost.n_rows < 15 * SIDE**2
     assert_matches_sql(predictor.explain(requests), board_dir, neighbours_sql.TOP_NEIGHBOURS)
+
+
+def test_a_large_batch_of_ratings_lists_no_pairs_along_its_histories(spark, board_dir, tmp_path):
+    ratings, store = read_table(spark, board_dir, "ratings"), SimilarPairStore(spark, f"{tmp_path}/pairs")
+    store.add(ratings.where("line_no div 3 % 2 = 0").union(ratings_of(spark, [("u", "a", 3), ("u", "b", 3)])))
+    others = ratings_of(spark, [("v", "a", 3), ("w", "a", 3), ("u", "c", 3)])
+    (cost,) = measure(spark, tmp_path, lambda: store.add(ratings.where("line_no div 3 % 2 = 1").union(others)))
+    assert_rows(store.changes(), [("a", "b", 1.0, 1 / 3, "removed"), ("b", "c", None, 1.0, "added")])
+    assert 0 < cost.n_rows < 15 * N_RATINGS
