@@ -45,6 +45,16 @@ def test_neighbours_are_ranked_without_shuffling_requests_times_histories(spark,
     assert_matches_sql(predictor.explain(requests), board_dir, neighbours_sql.TOP_NEIGHBOURS)
 
 
+def test_a_large_batch_of_requests_stores_only_linked_pairs_and_those_once(spark, board_dir, tmp_path):
+    predictor = StoredItemCF.open(str(tmp_path), read_table(spark, board_dir, "ratings"))
+    requests = read_table(spark, board_dir, "rating_requests")
+    predictor.predict(requests)
+    stored = predictor.sums.pairs.read()
+    assert stored.count() == SIDE**2
+    assert_matches_sql(predictor.explain(requests), board_dir, neighbours_sql.TOP_NEIGHBOURS)
+    assert predictor.sums.pairs.read().inputFiles() == stored.inputFiles()
+
+
 def test_a_large_batch_of_ratings_lists_no_pairs_along_its_histories(spark, board_dir, tmp_path):
     ratings, store = read_table(spark, board_dir, "ratings"), SimilarPairStore(spark, f"{tmp_path}/pairs")
     store.add(ratings.where("line_no div 3 % 2 = 0").union(ratings_of(spark, [("u", "a", 3), ("u", "b", 3)])))
