@@ -1,15 +1,20 @@
 """Connected components and cores of graphs with 64-bit node ids. Both iterate until they are done."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corater.functions.kernels import least_reachable, peel
+from corater.functions.parcels import pieces
 from corater.sources.workspace import materialize
 
+# A task works on so many bytes of its arcs at a time, however large its partition is.
+BYTES_AT_ONCE = 16 * 1024**2
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node, component`` for each node of a two-column table of edges. A component is named by one member.
@@ -44,28 +49,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _merge_within_tasks(edges: DataFrame, seed: int) -> DataFrame:
     """Send each node to the node of least hash that it is connected to within any one task."""
 
-    def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        frames = list(batches)
-        if not frames:
-            return
-        arcs = pd.concat(frames)
+    def merge(arcs: pd.DataFrame) -> dict[str, np.ndarray]:
         nodes, first_seen, ends = np.unique(
             np.concatenate([arcs.node, arcs.other]), return_index=True, return_inverse=True
         )
         by_hash = np.argsort(np.concatenate([arcs.node_hash, arcs.other_hash])[first_seen], kind="stable")
         tails, heads = np.split(np.argsort(by_hash)[ends], 2)
         nodes = nodes[by_hash]
-        yield pd.DataFrame({"node": nodes, "component": nodes[least_reachable(len(nodes), tails, heads)]})
+        return {"node": nodes, "component": nodes[least_reachable(len(nodes), tails, heads)]}
 
     def hashed(name: str) -> Column:
         return F.xxhash64(F.lit(seed), name)
 
-    # Rebalancing keeps a node's arcs together, but splits a hub's, and bounds what a task holds in memory.
+    arcs = _by_node(_arcs(edges)).withColumns({"node_hash": hashed("node"), "other_hash": hashed("other")})
     return (
-        _arcs(edges)
-        .hint("rebalance", "node")
-        .withColumns({"node_hash": hashed("node"), "other_hash": hashed("other")})
-        .mapInPandas(merge, "node bigint, component bigint")
+        _map_pieces(arcs, merge, "node bigint, component bigint")
         .groupBy("node")
         .agg(F.min_by("component", hashed("component")).alias("component"))
     )
@@ -87,24 +85,31 @@ def k_core(edges: DataFrame, k: int) -> DataFrame:
 
 
 def _peel_within_tasks(edges: DataFrame, degrees: DataFrame, k: int) -> DataFrame:
-    def fall(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        frames = list(batches)
-        if not frames:
-            return
-        arcs = pd.concat(frames)
+    def fall(arcs: pd.DataFrame) -> dict[str, np.ndarray]:
         nodes, first_seen, ends = np.unique(np.r_[arcs.node, arcs.other], return_index=True, return_inverse=True)
         low, high = np.sort(ends.reshape(2, -1), axis=0)
         distinct = np.divmod(np.unique(low * len(nodes) + high), len(nodes))
-        yield pd.DataFrame({"node": nodes[peel(np.r_[arcs.degree, arcs.other_degree][first_seen], *distinct, k)]})
+        return {"node": nodes[peel(np.r_[arcs.degree, arcs.other_degree][first_seen], *distinct, k)]}
 
-    return (
-        _arcs(edges)
-        .join(degrees.toDF("other", "other_degree"), "other")
-        .join(degrees, "node")
-        .hint("rebalance", "node")
-        .mapInPandas(fall, "node bigint")
-        .distinct()
-    )
+    arcs = _arcs(edges).join(degrees.toDF("other", "other_degree"), "other").join(degrees, "node")
+    return _map_pieces(_by_node(arcs), fall, "node bigint").distinct()
+
+
+def _by_node(arcs: DataFrame) -> DataFrame:
+    """Rebalancing keeps a node's arcs together, but splits a hub's."""
+    return arcs.hint("rebalance", "node").sortWithinPartitions("node")
+
+
+def _map_pieces(arcs: DataFrame, step: Callable[[pd.DataFrame], dict[str, np.ndarray]], schema: str) -> DataFrame:
+    """Apply a step that holds for any subset of the arcs to pieces of bounded size."""
+    n_bytes = BYTES_AT_ONCE
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in pieces(batches, n_bytes):
+            found = step(piece.to_pandas(use_threads=False))
+            yield pa.record_batch({name: nodes.astype(np.int64) for name, nodes in found.items()})
+
+    return arcs.mapInArrow(run, schema)
 
 
 def _arcs(edges: DataFrame) -> DataFrame:

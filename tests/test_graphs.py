@@ -4,6 +4,7 @@ import random
 from collections import Counter
 from itertools import chain, combinations, pairwise
 
+from corater.operators import graphs
 from corater.operators.graphs import connected_components, k_core
 from tests.support import MANY_TASKS, assert_rows, measure, rows_of, settings
 
@@ -48,3 +49,18 @@ def test_core_cut_across_tasks_equals_removing_nodes_one_by_one(spark):
 
 def test_core_may_be_empty(spark):
     assert k_core(edges_of(spark, list(combinations(range(4), 2))), 4).isEmpty()
+
+
+def test_a_large_partition_is_worked_on_in_bounded_pieces(spark, monkeypatch):
+    monkeypatch.setattr(graphs, "BYTES_AT_ONCE", 1000)
+    peel = graphs.peel
+
+    def peel_a_piece(degrees, tails, heads, k):
+        assert len(tails) <= 50
+        return peel(degrees, tails, heads, k)
+
+    monkeypatch.setattr(graphs, "peel", peel_a_piece)
+    edges = edges_of(spark, [*combinations(range(20), 2), *((n % 20, n) for n in range(20, 300))])
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "10"}):
+        assert_rows(k_core(edges, 2), [(node, 19) for node in range(20)])
+        assert_rows(connected_components(edges).groupBy("component").count().select("count"), [(300,)])
