@@ -19,3 +19,13 @@ def test_replacing_rows_shuffles_both_versions_once(spark, tmp_path):
         (cost,) = measure(spark, tmp_path, lambda: table.replace(table.read(), fresh))
     assert_rows(table.read(), fresh)
     assert 0 < cost.n_rows < 2.1 * N_ROWS
+
+
+def test_first_values_are_added_in_one_join(spark, tmp_path):
+    table = KeyedTable(spark, f"{tmp_path}/table", "id bigint, value bigint", ["id"])
+    table.create(numbers(spark, value="id"))
+    table.merge(spark.createDataFrame([(1, None), (-1, 7)], table.schema), spark.range(1))
+    expected = [(-1, 7, None), (1, None, 1), *((n, n, n) for n in range(2, N_ROWS))]
+    with settings(spark, NO_BROADCAST):
+        (cost,) = measure(spark, tmp_path, lambda: assert_rows(table.beside_created("value", "old"), expected))
+    assert 0 < cost.n_rows < 1.1 * N_ROWS
