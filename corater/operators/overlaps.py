@@ -238,10 +238,12 @@ def both_ways(pairs: DataFrame, key: Sequence[str] = ITEM_PAIR) -> DataFrame:
 
 def _find_pairs(cells: DataFrame, search: _Search, focus: DataFrame | None, terms: dict[str, Column]) -> DataFrame:
     is_heavy = F.lit(False) if search.heavy_level is None else level() >= search.heavy_level
-    is_withheld = is_heavy | (F.col("degree") >= BUSY_DEGREE_IN_LANES)
+    n_cells = cells.count()
+    # A member whose terms alone would make the sets dense is withheld too, however few the sets are.
+    busy_degree = min(BUSY_DEGREE_IN_LANES, math.isqrt(SPARSE_TERMS_PER_CELL * n_cells))
+    is_withheld = is_heavy | (F.col("degree") >= busy_degree)
     squares = F.coalesce(F.sum(F.when(~is_withheld, F.col("degree"))), F.lit(0))
-    totals = cells.agg(F.count("*"), squares, F.count_if(is_withheld), F.count_if(is_heavy))
-    n_cells, n_terms, n_withheld, n_heavy = totals.first()
+    n_terms, n_withheld, n_heavy = cells.agg(squares, F.count_if(is_withheld), F.count_if(is_heavy)).first()
     # Under a threshold each set withholds a share of its members, which beats pairing them where they are busy.
     is_well_filtered = search.threshold is not None and (n_withheld or n_terms > SPARSE_TERMS_PER_CELL * n_cells)
     if is_well_filtered or n_terms <= JOINED_TERMS_PER_CELL * n_cells:
