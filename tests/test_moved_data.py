@@ -9,7 +9,7 @@ from corater.operators.matrix import RatingMatrix
 from corater.plans import neighbours_sql
 from corater.sources.dataset import read_table
 from tests.odd_tables import write_tables
-from tests.support import assert_matches_sql, measure
+from tests.support import assert_matches_sql, measure, settings
 
 N_USERS, N_BUSINESSES, HISTORY = 1200, 1000, 20
 N_RATINGS = N_USERS * HISTORY
@@ -50,3 +50,10 @@ def test_votes_are_not_shuffled(spark, town_dir, matrix, tmp_path):
 def test_a_history_too_long_for_a_lane_gets_the_same_recommendations(town_dir, matrix, monkeypatch):
     monkeypatch.setattr(pearson, "LONGEST_VOTING_HISTORY", HISTORY)
     assert_matches_sql(pearson.recommend(matrix), town_dir, neighbours_sql.RECOMMENDATIONS)
+
+
+def test_the_sums_of_linked_pairs_are_not_shuffled(spark, town_dir, matrix, tmp_path):
+    rows, cost = rows_and_cost(spark, tmp_path, lambda: pearson.correlations(matrix, 2))
+    assert 0 < cost.n_rows < len(rows) / 4
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "101"}):
+        assert_matches_sql(pearson.weight_table(matrix), town_dir, neighbours_sql.PEARSON_WEIGHTS)
