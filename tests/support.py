@@ -136,6 +136,7 @@ def low_skew_limits():
         patch.setattr(heavy_members, "HEAVY_DEGREE", 9)
         patch.setattr(heavy_members, "HEAVY_TERMS_PER_CELL", 0)
         patch.setattr(overlaps, "BUSY_DEGREE_IN_LANES", 16)
+        patch.setattr(overlaps, "BUSY_TERMS_PER_CELL", 0)
         patch.setattr(lane_products, "LARGEST_OWNER", 8)
         patch.setattr(lanes, "TERMS_PER_LANE", 2000)
         patch.setattr(strips, "SETS_PER_STRIP", 10)

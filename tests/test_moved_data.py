@@ -4,12 +4,12 @@ import random
 
 import pytest
 
-from corater.operators import pearson
+from corater.operators import overlaps, pearson
 from corater.operators.matrix import RatingMatrix
 from corater.plans import neighbours_sql
 from corater.sources.dataset import read_table
 from tests.odd_tables import write_tables
-from tests.support import assert_matches_sql, measure, settings
+from tests.support import assert_matches_sql, assert_rows, measure, settings
 
 N_USERS, N_BUSINESSES, HISTORY = 1200, 1000, 20
 N_RATINGS = N_USERS * HISTORY
@@ -57,3 +57,11 @@ def test_the_sums_of_linked_pairs_are_not_shuffled(spark, town_dir, matrix, tmp_
     assert 0 < cost.n_rows < len(rows) / 4
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "101"}):
         assert_matches_sql(pearson.weight_table(matrix), town_dir, neighbours_sql.PEARSON_WEIGHTS)
+
+
+def test_a_keen_user_of_a_sparse_table_sends_no_pairs_through_lookups(spark, matrix, tmp_path, monkeypatch):
+    expected = overlaps.pairs_sharing(matrix.rater_cells(), 2).toArrow()
+    monkeypatch.setattr(overlaps, "BUSY_DEGREE_IN_LANES", 5 * HISTORY)
+    rows, cost = rows_and_cost(spark, tmp_path, lambda: overlaps.pairs_sharing(matrix.rater_cells(), 2))
+    assert_rows(rows, expected)
+    assert 0 < cost.n_rows < len(rows) / 4
