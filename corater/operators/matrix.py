@@ -1,10 +1,13 @@
 """The user-business rating matrix on integer keys, and the answers for ids that it lacks."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from corater.functions.user_runs import RUN_FIELDS, with_run_figures
 from corater.operators.graphs import k_core
 from corater.operators.numbering import with_keys
 from corater.operators.ratings import PAIR, usable
@@ -14,6 +17,8 @@ from corater.sources.workspace import materialize
 # The prediction when neither id has ratings, and when both have but no neighbour carries any weight.
 UNKNOWN_PAIR_STARS = 3.75
 NO_NEIGHBOUR_STARS = 3.5
+# A task numbers the users in about this many bytes of pairs at a time.
+NUMBERED_BYTES = 16 * 1024**2
 
 
 @dataclass(frozen=True)
@@ -35,9 +40,34 @@ class RatingMatrix:
     @classmethod
     def build(cls, ratings: DataFrame) -> "RatingMatrix":
         """From ratings whose ``line_no``, of any sortable type, says which of a pair's rows is the latest."""
-        # With a user's rows side by side their id compresses, and their totals add up before they are shuffled.
-        pairs = per_pair(usable(ratings).repartitionByRange(*PAIR)).sortWithinPartitions("user_id")
-        return cls.of_pairs(materialize(pairs))
+        return cls.of_ranges(per_pair(usable(ratings).repartitionByRange(*PAIR)))
+
+    @classmethod
+    def of_ranges(cls, pairs: DataFrame) -> "RatingMatrix":
+        """From rows as :func:`per_pair` gives them, which are partitioned by ranges of the pair.
+
+        A user's rows then lie side by side and get their key and degree in place. Only the few users whose rows may
+        be cut apart, which includes all with a huge history, are added up by a shuffle.
+        """
+        schema = StructType([*pairs.schema, *StructType.fromDDL(RUN_FIELDS)]).toNullable()
+        numbered = pairs.sortWithinPartitions(*PAIR).withColumn("row", F.monotonically_increasing_id())
+        placed = materialize(numbered.mapInArrow(partial(with_run_figures, n_bytes=NUMBERED_BYTES), schema))
+        mean, n_pairs = F.sum("sum_stars") / F.sum("n_ratings"), F.count("*")
+        figures = F.struct(F.min("user").alias("user"), n_pairs.alias("degree"), mean.alias("user_mean"))
+        per_business = placed.groupBy("business_id").agg(n_pairs.alias("size"), mean.alias("mean"))
+        at_edges, businesses = concurrently(
+            pairs.sparkSession,
+            lambda: materialize(placed.where("is_edge").groupBy("user_id").agg(figures.alias("whole"))),
+            lambda: with_keys(per_business, "item", ordered_by="business_id"),
+        )
+        inner = placed.where(~F.col("is_edge") & F.col("user_mean").isNotNull())
+        outer = at_edges.select("user_id", "whole.*")
+        users = inner.select("user_id", "degree", "user_mean", "user").unionByName(outer)
+        settled = placed.join(at_edges, "user_id", "left").select(
+            *pairs.drop("user_id").columns,
+            *(F.coalesce(F.col("whole")[name], name).alias(name) for name in ("degree", "user")),
+        )
+        return cls(users, businesses, materialize(settled.join(businesses, "business_id").drop("business_id")))
 
     @classmethod
     def of_pairs(cls, pairs: DataFrame, per_business: DataFrame | None = None, **extra) -> "RatingMatrix":

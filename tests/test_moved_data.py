@@ -3,16 +3,18 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from corater.operators import overlaps, pearson
 from corater.operators.matrix import RatingMatrix
 from corater.plans import neighbours_sql
 from corater.sources.dataset import read_table
 from tests.odd_tables import write_tables
-from tests.support import assert_matches_sql, assert_rows, measure, settings
+from tests.support import MANY_TASKS, assert_matches_sql, assert_rows, measure, settings
 
 N_USERS, N_BUSINESSES, HISTORY = 1200, 1000, 20
 N_RATINGS = N_USERS * HISTORY
+FEW_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "2k"}
 
 
 @pytest.fixture(scope="module")
@@ -65,3 +67,13 @@ def test_a_keen_user_of_a_sparse_table_sends_no_pairs_through_lookups(spark, mat
     rows, cost = rows_and_cost(spark, tmp_path, lambda: overlaps.pairs_sharing(matrix.rater_cells(), 2))
     assert_rows(rows, expected)
     assert 0 < cost.n_rows < len(rows) / 4
+
+
+def test_users_are_numbered_without_a_join_even_where_tasks_cut_their_rows_apart(spark, town_dir, tmp_path):
+    ratings, built = read_table(spark, town_dir, "ratings"), []
+    with settings(spark, MANY_TASKS | FEW_BROADCASTS):
+        (cost,) = measure(spark, tmp_path, lambda: built.append(RatingMatrix.build(ratings)))
+    assert 0 < cost.n_rows < 5 * N_RATINGS
+    users, cells = built[0].users, built[0].cells
+    assert_rows(users.drop("user"), ratings.groupBy("user_id").agg(F.count("*"), F.avg("stars")))
+    assert_rows(cells.groupBy("user", "degree").count(), users.select("user", "degree", F.col("degree").alias("n")))
