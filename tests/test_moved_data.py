@@ -1,13 +1,16 @@
 """Steps that make many rows from each rating keep those rows inside tasks, and give the rows that SQL gives."""
 
 import random
+from datetime import datetime, timezone
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from corater.operators import overlaps, pearson
 from corater.operators.matrix import RatingMatrix
-from corater.plans import neighbours_sql
+from corater.operators.refresh import WeightStore
+from corater.plans import neighbours_sql, updates_sql
 from corater.sources.dataset import read_table
 from tests.odd_tables import write_tables
 from tests.support import MANY_TASKS, assert_matches_sql, assert_rows, measure, settings
@@ -28,6 +31,8 @@ def town_dir(tmp_path_factory) -> str:
         "ratings": [(n, *pair, float(draw.randint(1, 5))) for n, pair in enumerate(pairs)],
         "rating_requests": [(n, draw.choice(pairs)[0], draw.choice(pairs)[1]) for n in range(N_RATINGS // 8)],
     }
+    moment = datetime(2024, 3, 1, tzinfo=timezone.utc)
+    tables["rating_feed"] = [(*asked, float(draw.randint(1, 5)), moment, moment) for asked in tables["rating_requests"]]
     return write_tables(tmp_path_factory.mktemp("town"), tables)
 
 
@@ -77,3 +82,20 @@ def test_users_are_numbered_without_a_join_even_where_tasks_cut_their_rows_apart
     users, cells = built[0].users, built[0].cells
     assert_rows(users.drop("user"), ratings.groupBy("user_id").agg(F.count("*"), F.avg("stars")))
     assert_rows(cells.groupBy("user", "degree").count(), users.select("user", "degree", F.col("degree").alias("n")))
+
+
+def test_a_large_feed_stores_the_sums_of_the_pairs_only_once(spark, town_dir, tmp_path):
+    store = WeightStore(str(tmp_path), read_table(spark, town_dir, "ratings"))
+    store.apply_feed(read_table(spark, town_dir, "rating_feed"))
+    assert_matches_sql(store.table.read(), town_dir, updates_sql.REFRESHED_PEARSON_WEIGHTS)
+    assert len(list(Path(store.sums.pairs.path).iterdir())) == 1
+    assert_rows(store.matrix.raters.read(), store.matrix.cells.read().select("user_id", "business_id"))
+
+
+def test_weights_that_were_stored_without_sums_take_a_small_feed(spark, town_dir, tmp_path, monkeypatch):
+    store = WeightStore(str(tmp_path), read_table(spark, town_dir, "ratings"))
+    feed = read_table(spark, town_dir, "rating_feed")
+    store.create(waiting=feed)
+    monkeypatch.setattr("corater.operators.refresh.REBUILD_SHARE", float("inf"))
+    store.apply_feed(feed)
+    assert_matches_sql(store.table.read(), town_dir, updates_sql.REFRESHED_PEARSON_WEIGHTS)
