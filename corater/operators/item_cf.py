@@ -77,7 +77,7 @@ class ItemCF:
         """
         min_commons, k = list(min_commons or [self.min_common]), self.n_neighbours
         known = neighbourhoods.known_requests(located)
-        ordinary, costly = neighbourhoods.split_off(known, neighbourhoods.costly_users(known, in_lanes=True))
+        ordinary, costly = neighbourhoods.split_off(known, neighbourhoods.costly_users(known, in_lanes_of=self.matrix))
         links = materialize(self._along_histories(ordinary))
         found = neighbourhoods.heaviest_of_histories(ordinary, self.matrix, links, k, min_commons)
         if costly is None:

@@ -113,17 +113,22 @@ def with_pair_measures(neighbours: DataFrame, measures: DataFrame) -> DataFrame:
     return with_unordered_key(neighbours, "item", "neighbour").join(measures, ["low", "high"], "left")
 
 
-def costly_users(requests: DataFrame, in_lanes: bool = False) -> DataFrame | None:
+def costly_users(requests: DataFrame, in_lanes_of: RatingMatrix | None = None) -> DataFrame | None:
     """A written table of the costly users and the ``n_rows`` that each would cost; None if they matter little.
 
-    ``in_lanes`` asks for their cost in :func:`heaviest_of_histories`, where all but very long histories are cheap.
+    ``in_lanes_of`` asks for their cost in :func:`heaviest_of_histories`, where all but very long histories are cheap,
+    and even those cost less than a second search of that matrix as long as they are in proportion to it.
     """
-    is_cheap = F.lit(in_lanes) & (F.col("degree") < overlaps.BUSY_DEGREE_IN_LANES)
+    is_cheap = F.lit(in_lanes_of is not None) & (F.col("degree") < overlaps.BUSY_DEGREE_IN_LANES)
     cost = F.col("degree") * F.when(is_cheap, RANKED_ROW_COST).otherwise(1.0)
-    costs = requests.groupBy("user").agg(F.sum(cost).alias("n_rows"))
+    costs = requests.groupBy("user", "degree").agg(F.sum(cost).alias("n_rows"))
     costly = costs.where(F.col("n_rows") > COSTLY_USER_ROWS)
-    (total,) = costly.agg(F.sum("n_rows")).first()
-    return materialize(costly) if (total or 0) > COSTLY_TOTAL_ROWS else None
+    total, longest = costly.agg(F.sum("n_rows"), F.max("degree")).first()
+    if (total or 0) <= COSTLY_TOTAL_ROWS:
+        return None
+    if in_lanes_of is not None and max(total, longest**2) <= overlaps.BUSY_TERMS_PER_CELL * in_lanes_of.cells.count():
+        return None
+    return materialize(costly.drop("degree"))
 
 
 def split_off(requests: DataFrame, users: DataFrame | None) -> tuple[DataFrame, DataFrame | None]:

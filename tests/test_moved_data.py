@@ -2,12 +2,14 @@
 
 import random
 from datetime import datetime, timezone
+from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from corater.operators import overlaps, pearson
+from corater.operators import neighbourhoods, overlaps, pearson
+from corater.operators.item_cf import ItemCF
 from corater.operators.matrix import RatingMatrix
 from corater.operators.refresh import WeightStore
 from corater.plans import neighbours_sql, updates_sql
@@ -99,3 +101,14 @@ def test_weights_that_were_stored_without_sums_take_a_small_feed(spark, town_dir
     monkeypatch.setattr("corater.operators.refresh.REBUILD_SHARE", float("inf"))
     store.apply_feed(feed)
     assert_matches_sql(store.table.read(), town_dir, updates_sql.REFRESHED_PEARSON_WEIGHTS)
+
+
+def test_a_keen_user_of_a_sparse_table_needs_no_second_search(spark, town_dir, matrix, tmp_path, monkeypatch):
+    explain = partial(ItemCF(matrix).explain, read_table(spark, town_dir, "rating_requests"))
+    _, usual = rows_and_cost(spark, tmp_path, explain)
+    monkeypatch.setattr(overlaps, "BUSY_DEGREE_IN_LANES", 5 * HISTORY)
+    monkeypatch.setattr(neighbourhoods, "COSTLY_USER_ROWS", 500)
+    monkeypatch.setattr(neighbourhoods, "COSTLY_TOTAL_ROWS", 500)
+    rows, cost = rows_and_cost(spark, tmp_path, explain)
+    assert_matches_sql(rows, town_dir, neighbours_sql.TOP_NEIGHBOURS)
+    assert cost.n_rows < 1.1 * usual.n_rows
