@@ -2,7 +2,8 @@
 
 Directions are cut into boxes of equal count, again and again along each box's longest side, which gives a k-d tree
 (Friedman, Bentley and Finkel, 1977). A row first searches its own cell. It then descends the tree, a join per level,
-into every box that is close enough to hold something as good as its k-th neighbour so far.
+into every box that is close enough to hold something as good as its k-th neighbour so far. The lowest levels are left
+to the tasks, so a row is shuffled once for a whole region of cells.
 """
 
 import numpy as np
@@ -18,6 +19,9 @@ from corater.sources.workspace import materialize
 
 ROWS_PER_CELL = 1024
 BOXES_PER_CUT = 4
+# A region spans up to the first number of levels. The second are always joined, so that there are enough regions.
+LEVELS_PER_REGION = 3
+LEAST_JOINED_LEVELS = 2
 # Cosines are compared at nine decimals, so one that is this much lower may still tie.
 _NEAR_TIE = 2e-9
 
@@ -42,10 +46,11 @@ def nearest_by_cosine(vectors: DataFrame, k: int = 10, rows_per_cell: int = ROWS
     bounds = at_home.groupBy("id").agg(F.when(F.count("*") > k, F.min("similarity")).otherwise(-1).alias("bound"))
 
     probes = lookup(seekers, bounds, "id").withColumnRenamed("cell", "home").withColumn("cell", F.lit(0).cast("bigint"))
-    for level in boxes:
+    joined = boxes[: max(LEAST_JOINED_LEVELS, len(boxes) - LEVELS_PER_REGION)]
+    for level in joined:
         probes = probes.withColumnRenamed("cell", "parent").join(level, "parent").where(_may_reach_bound())
         probes = probes.select("id", "vector", "bound", "home", "cell")
-    elsewhere = _best_in_cells(probes.where(F.col("cell") != F.col("home")), points, k + 1)
+    elsewhere = _best_in_cells(probes, points, k + 1, BOXES_PER_CUT ** (len(boxes) - len(joined)))
 
     order = [at_nine_decimals(F.col("similarity")).desc(), "similar_id"]
     lists = top_per_group(at_home.union(elsewhere), ["id"], order, k + 1).join(seekers, "id")
@@ -83,19 +88,36 @@ def _may_reach_bound() -> Column:
     return 1 - squared_distance / 2 >= F.col("bound") - _NEAR_TIE
 
 
-def _best_in_cells(seekers: DataFrame, points: DataFrame, k: int) -> DataFrame:
-    """Each seeker's ``k`` best points in its ``cell``, without those that fall short of its ``bound``, if any."""
+def _best_in_cells(seekers: DataFrame, points: DataFrame, k: int, cells_per_region: int = 1) -> DataFrame:
+    """Each seeker's ``k`` best points in the region that its ``cell`` names.
+
+    A seeker with a ``bound`` skips its ``home`` cell, and the cells and points that fall short of the bound.
+    """
 
     def compare(queries: pd.DataFrame, targets: pd.DataFrame) -> pd.DataFrame:
         if queries.empty:
             return pd.DataFrame()
         targets = targets.sort_values("similar_id")
-        query, target, cosine = largest_products(np.stack(queries["vector"]), np.stack(targets["direction"]), k)
-        others = targets["similar_id"].array[target]
-        found = queries.iloc[query].assign(similar_id=others, similarity=cosine.clip(-1, 1))
-        return found.loc[found["similarity"] >= found.get("bound", -1) - _NEAR_TIE, ["id", "similar_id", "similarity"]]
-
-    targets = points.select("cell", "id", "vector").toDF("target_cell", "similar_id", "direction")
+        vectors, directions = np.stack(queries["vector"]), np.stack(targets["direction"])
+        bound, home = (np.broadcast_to(queries.get(name, -1), len(queries)) for name in ("bound", "home"))
+        found = []
+        for cell, members in targets.groupby("own_cell").indices.items():
+            gaps = vectors - vectors.clip(directions[members].min(axis=0), directions[members].max(axis=0))
+            near = np.flatnonzero((1 - np.einsum("ij,ij->i", gaps, gaps) / 2 >= bound - _NEAR_TIE) & (home != cell))
+            if len(near):
+                query, target, cosine = largest_products(vectors[near], directions[members], k)
+                kept = cosine >= bound[near[query]] - _NEAR_TIE
+                found.append((near[query[kept]], members[target[kept]], cosine[kept].clip(-1, 1)))
+        if not found:
+            return pd.DataFrame()
+        query, target, cosine = map(np.concatenate, zip(*found, strict=True))
+        order = np.lexsort([target, -np.rint(cosine * 1e9), query])
+        best = order[np.arange(len(order)) - query[order].searchsorted(query[order]) < k]
+        ids, others = queries["id"].array[query[best]], targets["similar_id"].array[target[best]]
+        return pd.DataFrame({"id": ids, "similar_id": others, "similarity": cosine[best]})
+
+    region = F.expr(f"cell div {cells_per_region}")
+    targets = points.select(region, "cell", "id", "vector").toDF("target_cell", "own_cell", "similar_id", "direction")
     n_tasks = shuffle_partitions(points)
     return (
         seekers.repartition(n_tasks, "cell")

@@ -11,7 +11,17 @@ from corater.operators import cosine_search
 from corater.operators.cosine_search import nearest_by_cosine
 from corater.operators.latent import FactorSettings, LatentModel
 from corater.plans import models, neighbours_sql
-from tests.support import MANY_TASKS, assert_rows, rater_sets, ratings_of, rows_of, run_sql, run_together, settings
+from tests.support import (
+    MANY_TASKS,
+    assert_rows,
+    measure,
+    rater_sets,
+    ratings_of,
+    rows_of,
+    run_sql,
+    run_together,
+    settings,
+)
 
 VECTORS = "id string, vector array<double>"
 
@@ -80,3 +90,14 @@ def test_odd_and_empty_tables(spark, request, folder):
     assert np.isfinite([row[4] for row in answers]).all()
     raters = rater_sets(data_dir)
     assert bool(raters) == any(raters[one].isdisjoint(raters[other]) for one, _, other, _ in nearest)
+
+
+def test_cosine_search_shuffles_a_row_once_for_many_cells(spark, tmp_path):
+    points = np.random.default_rng(1).standard_normal((3000, 8))
+    vectors = spark.createDataFrame([(f"{n:04d}", point.tolist()) for n, point in enumerate(points)], VECTORS)
+    found = []
+    (cost,) = measure(spark, tmp_path, lambda: found.extend(rows_of(nearest_by_cosine(vectors, 2, rows_per_cell=12))))
+    best = np.argsort(3 * np.eye(len(points)) - np.corrcoef(np.c_[points, -points]), axis=1)[:, :2]
+    expected = [(f"{n:04d}", at + 1, f"{m:04d}") for (n, at), m in np.ndenumerate(best)]
+    assert_rows([row[:3] for row in found], expected)
+    assert 0 < cost.n_rows < 80 * len(points)
