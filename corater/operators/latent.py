@@ -1,18 +1,18 @@
 """A low-rank model of the ratings, for where no profiles exist.
 
 It is fitted by alternating least squares with regularization weighted by rating counts (Zhou et al., AAIM 2008). An
-id's normal equations are sums over its ratings, so every task adds up its own part and no id is ever gathered.
+id's normal equations are sums over its ratings, which stay in place; see :mod:`corater.operators.alternating`.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corater.functions.measures import dot
+from corater.functions.side_sums import Rule
+from corater.operators.alternating import pinned_sides
 from corater.operators.biases import Biases
 from corater.operators.matrix import RatingMatrix, cold_start_segment, or_cold_start
 from corater.sources import commits, filesystem
@@ -51,13 +51,16 @@ class LatentModel:
         user_biases = biases.users.select("user", F.col("bias").alias("user_bias"))
         residual = F.col("sum_stars") - F.col("n_ratings") * (F.col("user_bias") + F.col("level"))
         cells = matrix.cells.join(user_biases, "user").join(levels, "item")
-        cells = materialize(cells.select("user", "item", "n_ratings", residual.alias("residual")))
+        cells = materialize(cells.select("user", "degree", "item", "size", "n_ratings", residual.alias("residual")))
 
         draws = (F.xxhash64(F.lit(settings.seed), "business_id", F.lit(at)) / 2.0**63 for at in range(settings.rank))
-        by_item = materialize(matrix.businesses.select("item", F.array(*draws).alias("factors")))
-        for _ in range(settings.n_sweeps):
-            by_user = materialize(_least_squares(cells.join(by_item, "item"), "user", settings))
-            by_item = materialize(_least_squares(cells.join(by_user, "user"), "item", settings))
+        rule = _least_squares(settings)
+        with pinned_sides(cells, "residual") as (user_side, business_side):
+            by_item = business_side.start_from(matrix.businesses.select("item", F.array(*draws)).toDF("id", "vector"))
+            for _ in range(settings.n_sweeps):
+                by_user = user_side.solve(by_item, rule)
+                by_item = business_side.solve(by_user, rule)
+        by_user, by_item = by_user.select("id", "vector"), by_item.select("id", "vector").toDF("item", "factors")
         users = matrix.users.join(user_biases, "user").join(by_user.toDF("user", "user_factors"), "user")
         businesses = matrix.businesses.join(levels, "item").join(by_item, "item")
         return cls(
@@ -94,24 +97,18 @@ class LatentModel:
         )
 
 
-def _least_squares(cells: DataFrame, key: str, settings: FactorSettings) -> DataFrame:
-    """The best ``factors`` for each ``key``, from cells that carry the factors of the other side."""
+def _least_squares(settings: FactorSettings) -> Rule:
+    """An id's best factors, given its residuals and the factors of the other side."""
     rank, regularization = settings.rank, settings.regularization
-    upper = np.triu_indices(rank)
-    products = ", ".join(f"sum(n_ratings * factors[{i}] * factors[{j}])" for i, j in zip(*upper, strict=True))
-    pulls = ", ".join(f"sum(residual * factors[{i}])" for i in range(rank))
-
-    def solve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            systems = np.zeros((len(rows), rank, rank))
-            systems[:, upper[0], upper[1]] = systems[:, upper[1], upper[0]] = np.stack(rows["products"])
-            systems += regularization * rows["n"].to_numpy()[:, None, None] * np.eye(rank)
-            factors = np.linalg.solve(systems, np.stack(rows["pulls"])[..., None])[..., 0]
-            yield pd.DataFrame({key: rows[key], "factors": list(factors)})
-
-    equations = cells.groupBy(key).agg(
-        F.sum("n_ratings").alias("n"),
-        F.expr(f"array({products})").alias("products"),
-        F.expr(f"array({pulls})").alias("pulls"),
-    )
-    return equations.mapInPandas(solve, f"{key} bigint, factors array<double>")
+    row, column = np.triu_indices(rank)
+
+    def terms(n: np.ndarray, residual: np.ndarray, factors: np.ndarray) -> np.ndarray:
+        return np.hstack([n[:, None] * factors[:, row] * factors[:, column], residual[:, None] * factors])
+
+    def solve(n: np.ndarray, sums: np.ndarray) -> np.ndarray:
+        systems = np.zeros((len(n), rank, rank))
+        systems[:, row, column] = systems[:, column, row] = sums[:, :-rank]
+        systems += regularization * n[:, None, None] * np.eye(rank)
+        return np.linalg.solve(systems, sums[:, -rank:, None])[..., 0]
+
+    return Rule(terms, solve)

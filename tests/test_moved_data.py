@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from corater.operators import neighbourhoods, overlaps, pearson
 from corater.operators.item_cf import ItemCF
+from corater.operators.latent import FactorSettings, LatentModel
 from corater.operators.matrix import RatingMatrix
 from corater.operators.refresh import WeightStore
 from corater.plans import neighbours_sql, updates_sql
@@ -112,3 +113,11 @@ def test_a_keen_user_of_a_sparse_table_needs_no_second_search(spark, town_dir, m
     rows, cost = rows_and_cost(spark, tmp_path, explain)
     assert_matches_sql(rows, town_dir, neighbours_sql.TOP_NEIGHBOURS)
     assert cost.n_rows < 1.1 * usual.n_rows
+
+
+def test_a_sweep_of_factors_moves_no_row_per_rating(spark, town_dir, tmp_path):
+    ratings = read_table(spark, town_dir, "ratings")
+    fits = (partial(LatentModel.fit, ratings, FactorSettings(n_sweeps=n, n_bias_sweeps=1)) for n in (1, 2))
+    with settings(spark, MANY_TASKS | FEW_BROADCASTS):
+        one, two = measure(spark, tmp_path, *fits)
+    assert 0 < two.n_rows - one.n_rows < N_RATINGS / 4
