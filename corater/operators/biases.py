@@ -5,9 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from corater.functions.side_sums import Rule
+from corater.operators.alternating import pinned_sides
 from corater.operators.matrix import UNKNOWN_PAIR_STARS, RatingMatrix
-from corater.operators.skew import SHARD, copy_to_shards, deal_to_shards, shuffle_partitions
-from corater.sources.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -28,27 +28,20 @@ class Biases:
             raise ValueError("Fitting biases takes at least one sweep")
         mean = F.coalesce(F.sum("sum_stars") / F.sum("n_ratings"), F.lit(UNKNOWN_PAIR_STARS))
         (global_mean,) = matrix.cells.agg(mean).first()
-        residual = F.col("sum_stars") - F.col("n_ratings") * (global_mean + F.col("bias"))
-        bias = F.sum(residual) / (F.sum("n_ratings") + damping)
-
-        def solve(cells: DataFrame, key: str, size: str) -> DataFrame:
-            return cells.groupBy(key, size).agg(F.sum("n_ratings").alias("n_rated"), bias.alias("bias"))
+        rule = Rule(
+            terms=lambda n, sum_stars, bias: sum_stars[:, None] - n[:, None] * (global_mean + bias),
+            solve=lambda n, residual: residual / (n[:, None] + damping),
+        )
+        with pinned_sides(matrix.cells, "sum_stars") as (user_side, business_side):
+            users = user_side.start_from(matrix.users.select("user", F.lit([0.0])).toDF("id", "vector"))
+            for _ in range(n_sweeps):
+                businesses = business_side.solve(users, rule)
+                users = user_side.solve(businesses, rule)
 
-        def with_bias(cells: DataFrame, biases: DataFrame, key: str, size: str) -> DataFrame:
-            return cells.join(copy_to_shards(biases, size).hint("merge"), [key, SHARD])
+        def biases(solved: DataFrame, key: str) -> DataFrame:
+            return solved.select("id", "n", F.col("vector")[0]).toDF(key, "n_rated", "bias")
 
-        # The cells are partitioned once for each side and stay in place; only the biases move between steps.
-        by_user, by_item = _pinned(matrix, "user", "degree", "item"), _pinned(matrix, "item", "size", "user")
-        try:
-            businesses = materialize(solve(matrix.cells.withColumn("bias", F.lit(0.0)), "item", "size"))
-            users = solve(with_bias(by_item, businesses, "item", "size"), "user", "degree")
-            for _ in range(n_sweeps - 1):
-                businesses = materialize(solve(with_bias(by_user, users, "user", "degree"), "item", "size"))
-                users = solve(with_bias(by_item, businesses, "item", "size"), "user", "degree")
-            return cls(global_mean, materialize(users), businesses)
-        finally:
-            by_user.unpersist()
-            by_item.unpersist()
+        return cls(global_mean, biases(users, "user"), biases(businesses, "item"))
 
     def adjusted_means(self, matrix: RatingMatrix) -> DataFrame:
         """``kind, id, n_ratings, adjusted_mean``: the stars expected with an average counterpart."""
@@ -58,9 +51,3 @@ class Biases:
         )
         both = users.union(businesses).toDF("kind", "id", "n_ratings", "bias")
         return both.withColumn("adjusted_mean", self.global_mean + F.col("bias")).drop("bias")
-
-
-def _pinned(matrix: RatingMatrix, key: str, size: str, other: str) -> DataFrame:
-    """The cells, cached in the order that a join on one side needs. A lost block is rebuilt from the matrix."""
-    dealt = deal_to_shards(matrix.cells.drop("stars", "mean"), size, other)
-    return dealt.repartition(shuffle_partitions(dealt), key, SHARD).sortWithinPartitions(key, SHARD).persist()

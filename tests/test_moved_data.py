@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corater.operators import neighbourhoods, overlaps, pearson
+from corater.operators.biases import Biases
 from corater.operators.item_cf import ItemCF
 from corater.operators.latent import FactorSettings, LatentModel
 from corater.operators.matrix import RatingMatrix
@@ -121,3 +122,9 @@ def test_a_sweep_of_factors_moves_no_row_per_rating(spark, town_dir, tmp_path):
     with settings(spark, MANY_TASKS | FEW_BROADCASTS):
         one, two = measure(spark, tmp_path, *fits)
     assert 0 < two.n_rows - one.n_rows < N_RATINGS / 4
+
+
+def test_a_sweep_of_biases_moves_about_one_row_per_id(spark, matrix, tmp_path):
+    with settings(spark, MANY_TASKS | FEW_BROADCASTS):
+        (one,), (two,) = (measure(spark, tmp_path, partial(Biases.fit, matrix, n)) for n in (1, 2))
+    assert 0 < two.n_rows - one.n_rows < 2 * (N_USERS + N_BUSINESSES)
