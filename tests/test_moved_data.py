@@ -8,14 +8,16 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from corater.operators import neighbourhoods, overlaps, pearson
+from corater.operators import neighbourhoods, overlaps, pearson, tree_model
 from corater.operators.biases import Biases
 from corater.operators.item_cf import ItemCF
 from corater.operators.latent import FactorSettings, LatentModel
 from corater.operators.matrix import RatingMatrix
+from corater.operators.profiles import Profiles
 from corater.operators.refresh import WeightStore
 from corater.plans import neighbours_sql, updates_sql
 from corater.sources.dataset import read_table
+from corater.sources.workspace import materialize
 from tests.odd_tables import write_tables
 from tests.support import MANY_TASKS, assert_matches_sql, assert_rows, measure, settings
 
@@ -128,3 +130,19 @@ def test_a_sweep_of_biases_moves_about_one_row_per_id(spark, matrix, tmp_path):
     with settings(spark, MANY_TASKS | FEW_BROADCASTS):
         (one,), (two,) = (measure(spark, tmp_path, partial(Biases.fit, matrix, n)) for n in (1, 2))
     assert 0 < two.n_rows - one.n_rows < 2 * (N_USERS + N_BUSINESSES)
+
+
+def test_many_profiles_give_the_same_bins_without_a_count_by_id(spark, town_dir, tmp_path, monkeypatch):
+    ratings, built = read_table(spark, town_dir, "ratings"), []
+
+    def made_up(n: int, key: str, stars: str):
+        values = f"concat('{key[0]}', id) AS {key}", "id % 5 AS review_count", f"id % 3 / 2 AS {stars}"
+        return materialize(spark.range(3, n).selectExpr(*values))
+
+    profiles = Profiles(made_up(N_USERS, "user_id", "average_stars"), made_up(N_BUSINESSES, "business_id", "stars"))
+    (by_id,) = measure(spark, tmp_path, lambda: built.append(tree_model.BinnedRatings.build(ratings, profiles)))
+    monkeypatch.setattr(tree_model, "MOST_COUNTED_PROFILES", N_USERS)
+    (cost,) = measure(spark, tmp_path, lambda: built.append(tree_model.BinnedRatings.build(ratings, profiles)))
+    assert built[0].binner.getSplitsArray() == built[1].binner.getSplitsArray()
+    assert_rows(built[0].cells, built[1].cells)
+    assert 0 < cost.shuffled_bytes < by_id.shuffled_bytes / 2
