@@ -32,14 +32,17 @@ def to_owning_lanes(lists: pa.Table) -> Iterator[tuple[int, pa.Table]]:
             yield lane, cargo.take(places).append_column("owns", owns).append_column("is_last", is_last)
 
 
-def hopeful_pairs(entries: pa.Table, carried: list[str], min_common: int, share: float) -> Iterator[list]:
+def hopeful_pairs(
+    entries: pa.Table, carried: list[str], min_common: int, share: float, only_asked: bool = False
+) -> Iterator[list]:
     """The ``carried`` columns of an owner and of a later set, their common members' number, and those members' values.
 
     A pair is left out if even with its ``n_withheld`` members it has under ``min_common``, or under that ``share`` of
-    its two sizes together.
+    its two sizes together. With ``only_asked``, so is one in which no entry without a value meets one with a value.
     """
     codes = entries["item"].combine_chunks().dictionary_encode().indices.to_numpy()
     sizes, withheld, traits = entries["size"].to_numpy(), entries["n_withheld"].to_numpy(), entries.select(carried)
+    asks = entries["value"].is_null().to_numpy() if only_asked else None
     for own, other in _terms(entries, codes):
         keys = codes[own].astype(np.int64) << 32 | codes[other]
         order = np.argsort(keys)
@@ -47,6 +50,8 @@ def hopeful_pairs(entries: pa.Table, carried: list[str], min_common: int, share:
         n_common, first, second = np.diff(starts, append=len(keys)), own[order[starts]], other[order[starts]]
         required = np.maximum(min_common, np.floor(share * (sizes[first] + sizes[second])))
         kept = n_common + np.minimum(withheld[first], withheld[second]) >= required
+        if only_asked:
+            kept &= np.logical_or.reduceat((asks[own] != asks[other])[order], starts)
         found = [*traits.take(first[kept]).columns, *traits.take(second[kept]).columns, n_common[kept]]
         if "value" in entries.column_names:
             terms, offsets = order[np.repeat(kept, n_common)], np.r_[0, np.cumsum(n_common[kept])].astype(np.int32)

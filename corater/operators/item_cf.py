@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from corater.functions.measures import at_nine_decimals, mean_gap_weight, snap_to_zero
 from corater.operators import neighbourhoods
 from corater.operators.matrix import NO_NEIGHBOUR_STARS, RatingMatrix, cold_start_segment, or_cold_start
-from corater.operators.pearson import MIN_COMMON_RATERS, correlations, history_correlations
+from corater.operators.pearson import MIN_COMMON_RATERS, correlations, history_correlations, history_pairs
 from corater.operators.ratings import mean_stars
 from corater.operators.skew import lookup, top_per_group
 from corater.sources.workspace import materialize
@@ -57,16 +57,16 @@ class ItemCF:
     def pair_weights(self, requests: DataFrame) -> DataFrame:
         """``n_common``, ``basis`` and ``weight`` of every business-neighbour pair that the requests involve."""
         known = neighbourhoods.known_requests(self.matrix.locate(requests))
-        pairs = neighbourhoods.whole_histories(known, self.matrix).drop("user", "degree", "stars").distinct()
-        measures = materialize(history_correlations(known, self.matrix, min_common=1))
-        measured = neighbourhoods.with_pair_measures(pairs, measures).fillna(0, ["n_common"])
-        named = self.matrix.with_business_id(measured, "item", "business_id")
+        used = F.when(F.col("n_common") >= self.min_common, F.col("correlation"))
+        measured = history_pairs(known, self.matrix).withColumn("correlation", used)
+        figures = self.matrix.businesses.select("item", "business_id", "mean")
+        named = measured.join(figures, "item")
         basis = (
             F.when(F.col("n_common") < self.min_common, "mean_gap")
             .when(F.col("correlation").isNull(), "dropped")
             .otherwise("pearson")
         )
-        return self.matrix.with_business_id(named, "neighbour", "neighbour_id").select(
+        return named.join(figures.toDF("neighbour", "neighbour_id", "neighbour_mean"), "neighbour").select(
             "business_id", "neighbour_id", "n_common", basis.alias("basis"), weight(self.min_common).alias("weight")
         )
 

@@ -29,13 +29,15 @@ def count_sent(spark: SparkSession, cells_by_degree: dict[int, int]) -> float:
         n_lanes = n_needed
 
 
-def multiply(cells: DataFrame, n_sent: float, min_common: int, share: float, terms: dict[str, Column]) -> DataFrame:
+def multiply(
+    cells: DataFrame, n_sent: float, min_common: int, share: float, terms: dict[str, Column], only_asked: bool = False
+) -> DataFrame:
     """Pairs that have a common member, each once and a set with itself included, with ``n_common`` and summed terms.
 
     Cells have ``item, size, member``, the set's ``n_withheld`` other members, whether it is ``in_focus``, a ``value``
     if there are terms, and any other columns of the set. Those of a member are gathered, so their number must be
     bounded. Every pair comes that has a side in focus and may have ``min_common`` members and that ``share`` of its
-    two sizes in common; a few others may too.
+    two sizes in common; a few others may too. ``only_asked`` also requires a member whose value is null on one side.
     """
     carried = cells.drop("member", "value").columns
     large = materialize(cells.groupBy("item").count().where(F.col("count") > LARGEST_OWNER).select("item"))
@@ -54,7 +56,7 @@ def multiply(cells: DataFrame, n_sent: float, min_common: int, share: float, ter
     values = {"values_1": F.array("value"), "values_2": F.array("value")} if terms else {}
     shape = {**sides, "n_common": F.lit(0).cast("bigint"), **values}
     schema = cells.withColumns(shape).select(*shape).schema.toNullable()
-    kernel = partial(hopeful_pairs, carried=carried, min_common=min_common, share=share)
+    kernel = partial(hopeful_pairs, carried=carried, min_common=min_common, share=share, only_asked=only_asked)
     pairs = lanes.map_lanes(kernel, schema, n_lanes, lanes.send(lists_of(marked), to_owning_lanes))
     if terms:
         pairs = _sum_in_place(pairs, terms)

@@ -220,6 +220,36 @@ def measure_in_bulk(pairs: DataFrame, firsts: DataFrame, cells: DataFrame, **ter
     return row_products.sum_lists(through_quiet.union(row_products.lists_of_one(through_busy)), loads, **terms)
 
 
+def measure_asked(asked: DataFrame, cells: DataFrame, degrees: DataFrame, **terms: Column) -> DataFrame | None:
+    """Each set ``item_1`` that a member ``asked`` about with each set ``item_2`` that the member is in, once.
+
+    ``asked`` has distinct ``item, size, member`` rows, and ``degrees`` each ``member, degree``. Pairs come with their
+    sizes, ``n_common``, possibly 0, and the sums of the terms, in which either side may be the first. The questions
+    travel in their member's list as cells without a value, so no other pair is shuffled. None if some member's list
+    would be too long for that.
+    """
+    lengths = degrees.union(asked.select("member", F.lit(1))).groupBy("member").agg(F.sum("degree").alias("degree"))
+    by_degree = sorted(lengths.groupBy("degree", level()).agg(F.sum("degree")).collect())
+    paired = {degree: count for degree, _, count in by_degree}
+    most_terms = (SPARSE_TERMS_PER_CELL + BUSY_TERMS_PER_CELL) * sum(paired.values())
+    if max(paired, default=0) >= least_withheld_degree(by_degree) or sum(map(math.prod, paired.items())) > most_terms:
+        return None
+
+    valued = cells.select("item", "size", "member", "value" if terms else F.lit(True).alias("value"))
+    flags = {"in_focus": F.lit(True), "n_withheld": F.lit(0).cast("tinyint")}
+    entries = valued.unionByName(asked, allowMissingColumns=True).withColumns(flags)
+    in_first, in_second = F.col("value_1").isNotNull(), F.col("value_2").isNotNull()
+    kinds = {"n_shared": in_first & in_second, "n_asked_1": ~in_first & in_second, "n_asked_2": in_first & ~in_second}
+    summands = {name: kind.cast("int") for name, kind in kinds.items()}
+    summands |= {name: F.when(kinds["n_shared"], term) for name, term in terms.items()}
+    n_sent = lane_products.count_sent(cells.sparkSession, paired)
+    met = lane_products.multiply(entries, n_sent, 1, 0.0, summands, only_asked=True)
+    is_asked = (F.col("n_asked_1") > 0) | ((F.col("item_1") == F.col("item_2")) & (F.col("n_asked_2") > 0))
+    sized_pair = [*ITEM_PAIR, "size_1", "size_2"]
+    directed = both_ways(met.select(*sized_pair, *summands)).where(is_asked)
+    return directed.select(*sized_pair, F.col("n_shared").alias("n_common"), *terms)
+
+
 def busy_bitmaps(cells: DataFrame) -> DataFrame:
     """A written ``item, bitmap`` of the busy members of each set that has any. Sets that share one share a bit."""
     busy = cells.where(F.col("degree") >= BUSY_DEGREE)

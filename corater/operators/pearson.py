@@ -10,7 +10,7 @@ from corater.functions.blocks import correlated_pairs
 from corater.functions.hashing import shard_of
 from corater.functions.measures import at_nine_decimals, deviation, pearson, snap_to_zero
 from corater.functions.votes import best_candidates
-from corater.operators import lanes, overlaps
+from corater.operators import lanes, neighbourhoods, overlaps
 from corater.operators.bounded_search import BoundedSearch, best_positive
 from corater.operators.heavy_members import HeavyMembers
 from corater.operators.matrix import RatingMatrix
@@ -44,6 +44,17 @@ def history_correlations(requests: DataFrame, matrix: RatingMatrix, min_common:
     return _correlate(history_overlaps(requests, matrix.rater_cells(_deviation()), min_common, **_products()))
 
 
+def history_pairs(requests: DataFrame, matrix: RatingMatrix) -> DataFrame:
+    """Distinct ``item, neighbour, n_common, correlation``: each written request's business with its user's history."""
+    sums = neighbourhoods.bulk_history_pairs(requests, matrix, _deviation(), **_products())
+    if sums is None:
+        pairs = neighbourhoods.whole_histories(requests, matrix).select("item", "neighbour").distinct()
+        measured = neighbourhoods.with_pair_measures(pairs, materialize(history_correlations(requests, matrix, 1)))
+        return measured.drop("low", "high").fillna(0, ["n_common"])
+    measured = sums.select(*overlaps.ITEM_PAIR, "n_common", pearson(*map(F.col, _products())))
+    return measured.toDF("item", "neighbour", "n_common", "correlation")
+
+
 def weight_table(matrix: RatingMatrix, min_common: int = MIN_COMMON_RATERS) -> DataFrame:
     """``business_id_1 < business_id_2, n_common, weight`` for the pairs that have a correlation.
 

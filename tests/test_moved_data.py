@@ -146,3 +146,10 @@ def test_many_profiles_give_the_same_bins_without_a_count_by_id(spark, town_dir,
     assert built[0].binner.getSplitsArray() == built[1].binner.getSplitsArray()
     assert_rows(built[0].cells, built[1].cells)
     assert 0 < cost.shuffled_bytes < by_id.shuffled_bytes / 2
+
+
+def test_only_the_requested_pairs_leave_their_tasks(spark, town_dir, matrix, tmp_path):
+    requests = read_table(spark, town_dir, "rating_requests")
+    rows, cost = rows_and_cost(spark, tmp_path, lambda: ItemCF(matrix).pair_weights(requests))
+    assert_matches_sql(rows, town_dir, neighbours_sql.REQUEST_PAIR_WEIGHTS)
+    assert 0 < cost.n_rows < len(rows)
