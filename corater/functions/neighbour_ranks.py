@@ -49,6 +49,25 @@ def heaviest_neighbours(
             yield [*ranks, neighbour[rated[place]], stars[rated[place]], weights[place]]
 
 
+def heaviest_links(
+    requests: pa.Table | None, histories: pa.Table | None, links: pa.Table | None, k: int
+) -> Iterator[list]:
+    """``user, item, stars, weight`` of each request's ``k`` heaviest linked neighbours, compared exactly."""
+    if requests is None or histories is None or links is None:
+        return
+    user, item = _sorted_columns(requests, ["user", "item"], ["item"])
+    rater, neighbour, stars = _sorted_columns(histories, ["user", "neighbour", "stars"], ["user", "neighbour"])
+    row, column, keys, _, weight, _ = _index_links(links.rename_columns({"weight": "correlation"}), item, neighbour)
+    for asked, rated in _blocks(rater.searchsorted(user), rater.searchsorted(user, "right")):
+        wanted = row[asked, None] | column[rated]
+        link = keys.searchsorted(wanted)
+        is_linked = keys[link] == wanted
+        best = np.argsort(np.where(is_linked, -weight[link], np.inf), axis=1, kind="stable")[:, :k]
+        at, rank = np.nonzero(np.take_along_axis(is_linked, best, axis=1))
+        place = at, best[at, rank]
+        yield [user[asked[at]], item[asked[at]], stars[rated[place]], weight[link[place]]]
+
+
 def _sorted_columns(rows: pa.Table, names: list[str], by: list[str]) -> list[np.ndarray]:
     order = np.lexsort([rows[name].to_numpy() for name in reversed(by)])
     return [rows[name].to_numpy()[order] for name in names]

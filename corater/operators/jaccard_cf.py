@@ -7,6 +7,7 @@ from corater.functions.measures import jaccard
 from corater.operators import neighbourhoods, overlaps
 from corater.operators.item_cf import N_NEIGHBOURS, answer, weighted_stars
 from corater.operators.matrix import RatingMatrix
+from corater.operators.set_family import similarity
 from corater.operators.skew import top_per_group
 from corater.sources.workspace import materialize
 
@@ -19,13 +20,24 @@ def predict_jaccard_cf(ratings: DataFrame, requests: DataFrame, n_neighbours: in
     matrix = RatingMatrix.build(ratings)
     located = matrix.locate(requests)
     known = neighbourhoods.known_requests(located)
-    ordinary, costly = neighbourhoods.split_off(known, _cheaper_through_raters(known, matrix, n_neighbours))
+    pairs = neighbourhoods.bulk_history_pairs(known, matrix)
+    if pairs is None:
+        kept = _heaviest_by_join(known, matrix, n_neighbours)
+    else:
+        links = pairs.where(F.col("n_common") > 0).select(*overlaps.ITEM_PAIR, "n_common", similarity())
+        links = links.toDF("item", "neighbour", "n_common", "weight")
+        kept = neighbourhoods.heaviest_linked(known, matrix, links, n_neighbours)
+    return answer(located, kept, requests.columns, weighted_stars())
+
+
+def _heaviest_by_join(known: DataFrame, matrix: RatingMatrix, k: int) -> DataFrame:
+    """The kept neighbours where the requests are few, or some histories are too long to pair up."""
+    ordinary, costly = neighbourhoods.split_off(known, _cheaper_through_raters(known, matrix, k))
     neighbours = _from_whole_histories(ordinary, matrix)
     if costly is not None:
-        neighbours = neighbours.unionByName(_from_common_raters(costly, matrix, n_neighbours))
+        neighbours = neighbours.unionByName(_from_common_raters(costly, matrix, k))
     weighed = neighbours.withColumn("weight", jaccard(F.col("n_common"), F.col("size"), F.col("neighbour_size")))
-    kept = top_per_group(weighed, ["user", "item"], [F.desc("weight"), "neighbour"], n_neighbours)
-    return answer(located, kept, requests.columns, weighted_stars())
+    return top_per_group(weighed, ["user", "item"], [F.desc("weight"), "neighbour"], k)
 
 
 def _cheaper_through_raters(known: DataFrame, matrix: RatingMatrix, k: int) -> DataFrame | None:

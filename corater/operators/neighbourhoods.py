@@ -8,7 +8,7 @@ Requests come as distinct ``user, degree, item, size, mean`` rows. Neighbours ad
 ``neighbour_size``, ``neighbour_mean`` and the user's ``stars`` for the neighbour.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from corater.functions.hashing import shard_of
-from corater.functions.neighbour_ranks import heaviest_neighbours
+from corater.functions.neighbour_ranks import heaviest_links, heaviest_neighbours
 from corater.operators import lanes, overlaps
 from corater.operators.matrix import RatingMatrix
 from corater.operators.numbering import count_so_far
@@ -58,6 +58,21 @@ def heaviest_of_histories(
     ``links`` has ``low, high, n_common, correlation``. A business's requests and links go to one lane, or to several
     if it is much asked for, and a history goes once to each lane in which its user asks.
     """
+    measures = both_ways(links.select("low", "high", "n_common", "correlation").toDF(*ITEM_PAIR, "n", "correlation"))
+    measures = measures.toDF("item", "neighbour", "n_common", "correlation")
+    kernel = partial(heaviest_neighbours, k=k, min_commons=list(min_commons))
+    return _rank_in_lanes(requests, _histories(matrix), measures, kernel, RANKED)
+
+
+def heaviest_linked(requests: DataFrame, matrix: RatingMatrix, links: DataFrame, k: int) -> DataFrame:
+    """``user, item, stars, weight``: likewise, but among the ``item, neighbour, n_common, weight`` of ``links``."""
+    histories, schema = _histories(matrix).drop("neighbour_mean"), "user long, item long, stars double, weight double"
+    return _rank_in_lanes(requests, histories, links, partial(heaviest_links, k=k), schema)
+
+
+def _rank_in_lanes(
+    requests: DataFrame, histories: DataFrame, measures: DataFrame, kernel: Callable, schema: str
+) -> DataFrame:
     loads = materialize(requests.groupBy("item").agg(F.sum("degree").alias("load")))
     n_terms = loads.agg(F.sum("load")).first()[0] or 0
     n_lanes = lanes.count_for(requests.sparkSession, n_terms)
@@ -66,17 +81,14 @@ def heaviest_of_histories(
     home, width = shard_of("item", F.lit(n_lanes)), F.coalesce("width", F.lit(1))
 
     asking = requests.join(widths, "item", "left").withColumn("lane", (home + shard_of("user", width)) % n_lanes)
-    histories = lookup(_histories(matrix), asking.groupBy("user").agg(F.collect_set("lane").alias("lanes")), "user")
-    measures = both_ways(links.select("low", "high", "n_common", "correlation").toDF(*ITEM_PAIR, "n", "correlation"))
-    measures = measures.toDF("item", "neighbour", "n_common", "correlation")
+    histories = lookup(histories, asking.groupBy("user").agg(F.collect_set("lane").alias("lanes")), "user")
     each_lane = F.transform(F.sequence(home, home + width - 1), lambda lane: lane % n_lanes)
     tables = (
         asking.select("user", "item", "mean", F.array("lane").alias("lanes")),
         histories.where(F.col("lanes").isNotNull()).drop("degree", "neighbour_size"),
         measures.join(widths, "item", "left").select(*measures.columns, each_lane.alias("lanes")),
     )
-    kernel = partial(heaviest_neighbours, k=k, min_commons=list(min_commons))
-    return lanes.map_lanes(kernel, StructType.fromDDL(RANKED), n_lanes, *map(lanes.send, tables))
+    return lanes.map_lanes(kernel, StructType.fromDDL(schema), n_lanes, *map(lanes.send, tables))
 
 
 def history_overlaps(requests: DataFrame, cells: DataFrame, min_common: int = 1, **terms: Column) -> DataFrame:

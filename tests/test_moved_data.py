@@ -15,7 +15,7 @@ from corater.operators.latent import FactorSettings, LatentModel
 from corater.operators.matrix import RatingMatrix
 from corater.operators.profiles import Profiles
 from corater.operators.refresh import WeightStore
-from corater.plans import neighbours_sql, updates_sql
+from corater.plans import neighbours, neighbours_sql, updates_sql
 from corater.sources.dataset import read_table
 from corater.sources.workspace import materialize
 from tests.odd_tables import write_tables
@@ -153,3 +153,9 @@ def test_only_the_requested_pairs_leave_their_tasks(spark, town_dir, matrix, tmp
     rows, cost = rows_and_cost(spark, tmp_path, lambda: ItemCF(matrix).pair_weights(requests))
     assert_matches_sql(rows, town_dir, neighbours_sql.REQUEST_PAIR_WEIGHTS)
     assert 0 < cost.n_rows < len(rows)
+
+
+def test_jaccard_neighbours_are_weighed_and_ranked_inside_tasks(spark, town_dir, tmp_path):
+    rows, cost = rows_and_cost(spark, tmp_path, lambda: neighbours.predict_jaccard_cf(spark, town_dir))
+    assert_matches_sql(rows, town_dir, neighbours_sql.JACCARD_PREDICTIONS)
+    assert 0 < cost.n_rows < 6 * N_RATINGS
