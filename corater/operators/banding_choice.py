@@ -8,7 +8,7 @@ as if they shared a single member, or only heavy ones; just those that share mor
 from collections.abc import Sequence
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corater.functions.bucket_bits import tally_true_pairs
@@ -20,11 +20,12 @@ from corater.operators.cohorts import Cohorts
 from corater.operators.heavy_members import HeavyMembers
 from corater.operators.minhash import Banding
 from corater.operators.set_family import SetFamily, n_owner_pairs
-from corater.operators.skew import tiled_join
+from corater.operators.skew import lookup, tiled_join
 from corater.operators.strips import map_tiles
 from corater.sources.workspace import materialize
 
 BANDINGS = (Banding(50, 1), Banding(25, 2), Banding(10, 5), Banding(5, 10))
+LARGEST_GATHERED_SET = 2**14
 
 
 def compare_bandings(family: SetFamily, bandings: Sequence[Banding] = BANDINGS, threshold: float = 0.5) -> DataFrame:
@@ -67,16 +68,27 @@ def compare_bandings(family: SetFamily, bandings: Sequence[Banding] = BANDINGS,
 
 
 def _with_masks(cells: DataFrame, n_hashes: int, seed: int) -> DataFrame:
-    """The cells with hashed members, and as ``value`` the positions of its set's signature that each wins."""
+    """The cells with hashed members, and as ``value`` the positions of its set's signature that each wins.
+
+    A partial signature is far larger than a cell, so only the largest sets are signed in parts. Others are gathered.
+    """
+    is_large = F.col("size") > LARGEST_GATHERED_SET
     masks = (
-        cells.groupBy("item")
+        cells.where(is_large)
+        .groupBy("item")
         .agg(minhash_winners("member", n_hashes, seed).alias("winners"))
         .select("item", F.posexplode("winners").alias("position", "member"))
         .groupBy("item", "member")
         .agg(F.expr("bit_or(shiftleft(1L, position))").alias("value"))
     )
     hashed = cells.withColumn("member", F.xxhash64(F.lit(seed).cast("bigint"), "member"))
-    return materialize(hashed.join(masks, ["item", "member"], "left").fillna(0, ["value"]))
+    large = lookup(hashed.where(is_large), masks, ["item", "member"]).fillna(0, ["value"])
+    hashes, whole_set = (F.xxhash64("member", F.lit(at)) for at in range(n_hashes)), Window.partitionBy("item")
+    wins = (F.shiftleft((own == F.min(own).over(whole_set)).cast("bigint"), at) for at, own in enumerate(hashes))
+    mask = F.aggregate(F.array(*wins), F.lit(0).cast("bigint"), lambda bits, bit: bits + bit)
+    # Left to the window, the shuffle would come after the hashes and carry them all.
+    gathered = hashed.where(~is_large).repartition("item")
+    return materialize(large.unionByName(gathered.withColumn("value", mask)))
 
 
 def _tally_true_pairs(pairs: DataFrame, cells: DataFrame, bandings: Sequence[Banding], threshold: float) -> DataFrame:

@@ -8,13 +8,14 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from corater.operators import neighbourhoods, overlaps, pearson, tree_model
+from corater.operators import banding_choice, neighbourhoods, overlaps, pearson, tree_model
 from corater.operators.biases import Biases
 from corater.operators.item_cf import ItemCF
 from corater.operators.latent import FactorSettings, LatentModel
 from corater.operators.matrix import RatingMatrix
 from corater.operators.profiles import Profiles
 from corater.operators.refresh import WeightStore
+from corater.operators.set_family import SetFamily
 from corater.plans import neighbours, neighbours_sql, updates_sql
 from corater.sources.dataset import read_table
 from corater.sources.workspace import materialize
@@ -159,3 +160,13 @@ def test_jaccard_neighbours_are_weighed_and_ranked_inside_tasks(spark, town_dir,
     rows, cost = rows_and_cost(spark, tmp_path, lambda: neighbours.predict_jaccard_cf(spark, town_dir))
     assert_matches_sql(rows, town_dir, neighbours_sql.JACCARD_PREDICTIONS)
     assert 0 < cost.n_rows < 6 * N_RATINGS
+
+
+def test_small_sets_are_signed_without_shuffling_partial_signatures(spark, town_dir, tmp_path, monkeypatch):
+    family = SetFamily.of_businesses(read_table(spark, town_dir, "ratings"))
+    sign = partial(banding_choice._with_masks, materialize(family.cells_with_degrees.repartition(16)), 50, 7)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1m"}):
+        rows, cost = rows_and_cost(spark, tmp_path, sign)
+    assert 0 < cost.shuffled_bytes < 80 * N_RATINGS
+    monkeypatch.setattr(banding_choice, "LARGEST_GATHERED_SET", HISTORY)
+    assert_rows(sign(), rows)
