@@ -27,18 +27,23 @@ def pieces(batches: Iterable[pa.RecordBatch], n_bytes: int) -> Iterator[pa.Table
 
 
 def pack(rows: pa.Table) -> bytes:
-    """The rows as one parcel."""
+    """The rows as one parcel. All first bytes of a column's numbers come first, and so on, which compresses better."""
     sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    columns = [_transposed(pa.concat_arrays(column.chunks), back=False) for column in rows.columns]
     with pa.ipc.new_stream(sink, rows.schema, options=options) as writer:
-        writer.write_table(rows)
+        writer.write_batch(pa.record_batch(columns, schema=rows.schema))
     return sink.getvalue().to_pybytes()
 
 
 def unpack(parcels: Iterable[bytes]) -> pa.Table | None:
     """The rows of all parcels, each parcel's in their order; None if there are no parcels."""
     options = pa.ipc.IpcReadOptions(use_threads=False)
-    tables = [pa.ipc.open_stream(parcel, options=options).read_all() for parcel in parcels]
-    return pa.concat_tables(tables).combine_chunks() if tables else None
+    batches = [
+        pa.record_batch([_transposed(column, back=True) for column in batch.columns], schema=batch.schema)
+        for parcel in parcels
+        for batch in pa.ipc.open_stream(parcel, options=options)
+    ]
+    return pa.Table.from_batches(batches).combine_chunks() if batches else None
 
 
 def to_listed_lanes(rows: pa.Table) -> Iterator[tuple[int, pa.Table]]:
@@ -63,3 +68,16 @@ def run_starts(values: np.ndarray) -> np.ndarray:
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The numbers from each start on, so many of them, one range after the other."""
     return np.arange(lengths.sum()) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
+
+
+def _transposed(values: pa.Array, back: bool) -> pa.Array:
+    """An unsliced array with the bytes of its numbers sorted by their place in the number, or put ``back``."""
+    kind, buffers = values.type, values.buffers()[: values.type.num_buffers]
+    if pa.types.is_struct(kind) or pa.types.is_list(kind):
+        parts = map(values.field, range(kind.num_fields)) if pa.types.is_struct(kind) else [values.values]
+        return pa.Array.from_buffers(kind, len(values), buffers, children=[_transposed(part, back) for part in parts])
+    if not len(values) or not (pa.types.is_integer(kind) or pa.types.is_floating(kind)):
+        return values
+    shape = (kind.byte_width, len(values)) if back else (len(values), kind.byte_width)
+    turned = np.frombuffer(buffers[1], np.uint8, len(values) * kind.byte_width).reshape(shape).T.tobytes()
+    return pa.Array.from_buffers(kind, len(values), [buffers[0], pa.py_buffer(turned)])
