@@ -20,7 +20,7 @@ from corater.plans import neighbours, neighbours_sql, updates_sql
 from corater.sources.dataset import read_table
 from corater.sources.workspace import materialize
 from tests.odd_tables import write_tables
-from tests.support import MANY_TASKS, assert_matches_sql, assert_rows, measure, settings
+from tests.support import MANY_TASKS, assert_matches_sql, assert_rows, measure, ratings_of, settings
 
 N_USERS, N_BUSINESSES, HISTORY = 1200, 1000, 20
 N_RATINGS = N_USERS * HISTORY
@@ -170,3 +170,10 @@ def test_small_sets_are_signed_without_shuffling_partial_signatures(spark, town_
     assert 0 < cost.shuffled_bytes < 80 * N_RATINGS
     monkeypatch.setattr(banding_choice, "LARGEST_GATHERED_SET", HISTORY)
     assert_rows(sign(), rows)
+
+
+def test_cells_carry_the_mean_of_their_business_as_an_exact_fraction(spark):
+    ratings = ratings_of(spark, [("u", "a", 1), ("u", "a", 2.5), ("v", "a", 5), ("v", "b", 0.1)])
+    cells = RatingMatrix.build(ratings).cells
+    parts = cells.selectExpr("all_stars", "n_repeats", "all_stars / (size + n_repeats) = mean")
+    assert_rows(parts, [(8.5, 1, True), (8.5, 1, True), (0.1, 0, True)])
