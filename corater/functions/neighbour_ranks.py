@@ -27,9 +27,10 @@ def heaviest_neighbours(
     if requests is None or histories is None:
         return
     user, item, mean = _sorted_columns(requests, ["user", "item", "mean"], ["item"])
-    rater, neighbour, neighbour_mean, stars = _sorted_columns(
-        histories, ["user", "neighbour", "neighbour_mean", "stars"], ["user", "neighbour"]
+    rater, neighbour, stars, all_stars, n_rated = _sorted_columns(
+        histories, ["user", "neighbour", "stars", "all_stars", "n_rated"], ["user", "neighbour"]
     )
+    neighbour_mean = all_stars / n_rated
     row, column, keys, n_common, correlation, is_dropped = _index_links(links, item, neighbour)
     for asked, rated in _blocks(rater.searchsorted(user), rater.searchsorted(user, "right")):
         wanted = row[asked, None] | column[rated]

@@ -16,7 +16,7 @@ from corater.functions.measures import at_nine_decimals, mean_gap_weight, snap_t
 from corater.operators import neighbourhoods
 from corater.operators.matrix import NO_NEIGHBOUR_STARS, RatingMatrix, cold_start_segment, or_cold_start
 from corater.operators.pearson import MIN_COMMON_RATERS, correlations, history_correlations, history_pairs
-from corater.operators.ratings import mean_stars
+from corater.operators.ratings import PAIR, mean_stars
 from corater.operators.skew import lookup, top_per_group
 from corater.sources.workspace import materialize
 
@@ -49,8 +49,8 @@ class ItemCF:
 
     def explain(self, requests: DataFrame) -> DataFrame:
         """The neighbours behind each distinct request, with their ``rank_no``, ``weight`` and ``stars``."""
-        top = self.matrix.with_user_id(self.candidates(self.matrix.locate(requests)))
-        top = self.matrix.with_business_id(top, "item", "business_id")
+        located = self.matrix.locate(requests)
+        top = self.candidates(located).join(located.select("user", "item", *PAIR).distinct(), ["user", "item"])
         top = self.matrix.with_business_id(top, "neighbour", "neighbour_id")
         return top.select("user_id", "business_id", "rank_no", "neighbour_id", "weight", "stars")
 

@@ -61,12 +61,15 @@ def heaviest_of_histories(
     measures = both_ways(links.select("low", "high", "n_common", "correlation").toDF(*ITEM_PAIR, "n", "correlation"))
     measures = measures.toDF("item", "neighbour", "n_common", "correlation")
     kernel = partial(heaviest_neighbours, k=k, min_commons=list(min_commons))
-    return _rank_in_lanes(requests, _histories(matrix), measures, kernel, RANKED)
+    n_rated = (F.col("size") + F.col("n_repeats")).alias("n_rated")
+    histories = matrix.cells.select("user", F.col("item").alias("neighbour"), "stars", "all_stars", n_rated)
+    return _rank_in_lanes(requests, histories, measures, kernel, RANKED)
 
 
 def heaviest_linked(requests: DataFrame, matrix: RatingMatrix, links: DataFrame, k: int) -> DataFrame:
     """``user, item, stars, weight``: likewise, but among the ``item, neighbour, n_common, weight`` of ``links``."""
-    histories, schema = _histories(matrix).drop("neighbour_mean"), "user long, item long, stars double, weight double"
+    histories = matrix.cells.select("user", F.col("item").alias("neighbour"), "stars")
+    schema = "user bigint, item bigint, stars double, weight double"
     return _rank_in_lanes(requests, histories, links, partial(heaviest_links, k=k), schema)
 
 
@@ -85,7 +88,7 @@ def _rank_in_lanes(
     each_lane = F.transform(F.sequence(home, home + width - 1), lambda lane: lane % n_lanes)
     tables = (
         asking.select("user", "item", "mean", F.array("lane").alias("lanes")),
-        histories.where(F.col("lanes").isNotNull()).drop("degree", "neighbour_size"),
+        histories.where(F.col("lanes").isNotNull()),
         measures.join(widths, "item", "left").select(*measures.columns, each_lane.alias("lanes")),
     )
     return lanes.map_lanes(kernel, StructType.fromDDL(schema), n_lanes, *map(lanes.send, tables))

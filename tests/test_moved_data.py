@@ -177,3 +177,11 @@ def test_cells_carry_the_mean_of_their_business_as_an_exact_fraction(spark):
     cells = RatingMatrix.build(ratings).cells
     parts = cells.selectExpr("all_stars", "n_repeats", "all_stars / (size + n_repeats) = mean")
     assert_rows(parts, [(8.5, 1, True), (8.5, 1, True), (0.1, 0, True)])
+
+
+def test_neighbours_get_their_three_ids_in_two_shuffles(spark, town_dir, matrix, tmp_path):
+    predictor, requests = ItemCF(matrix), read_table(spark, town_dir, "rating_requests")
+    with settings(spark, FEW_BROADCASTS):
+        _, unnamed = rows_and_cost(spark, tmp_path, lambda: predictor.candidates(matrix.locate(requests)))
+        rows, named = rows_and_cost(spark, tmp_path, lambda: predictor.explain(requests))
+    assert 0 < named.n_rows - unnamed.n_rows < 2.5 * len(rows)
