@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from corater.functions.measures import rmse
 from corater.operators.boosting import TreeSettings
 from corater.operators.profiles import Profiles
-from corater.operators.ratings import PAIR, usable, usable_events
+from corater.operators.ratings import PAIR, usable, usable_events, without_pairs_of
 from corater.operators.tree_model import RatingModel
 from corater.sources import commits, filesystem
 from corater.sources.sinks import write_table
@@ -74,7 +74,7 @@ class ModelStore:
 
         path = filesystem.join(self.folder, "comparisons", _digest(names, _fingerprint(held_out)))
         if not commits.is_published(self.spark, path):
-            unseen = materialize(profiles.add_features(usable(held_out).join(training["candidate"], PAIR, "left_anti")))
+            unseen = materialize(profiles.add_features(without_pairs_of(usable(held_out), training["candidate"])))
             rows = [(model, name, *self._errors(name, training[model], unseen)) for model, name in names.items()]
             before, after = (row[-1] for row in rows)
             winner = "candidate" if None not in (before, after) and after < before else "current"

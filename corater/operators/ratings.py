@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from corater.functions.validity import has_ids, has_stars
 from corater.operators.numbering import number_within
+from corater.sources.workspace import materialize
 
 PAIR = ["user_id", "business_id"]
 RATERS_PER_PAGE = 1000
@@ -25,6 +26,13 @@ def rated_pairs(ratings: DataFrame) -> DataFrame:
     return ratings.where(has_ids()).select(*PAIR).distinct()
 
 
+def without_pairs_of(rows: DataFrame, ratings: DataFrame) -> DataFrame:
+    """The rows whose pair the far larger ``ratings`` lack. Of those, only hashes are shuffled unless they match one."""
+    key = F.xxhash64(*PAIR).alias("key")
+    in_both = materialize(rows.select(key).intersect(ratings.select(key)))
+    return rows.join(ratings.select(*PAIR, key).join(in_both, "key", "left_semi"), PAIR, "left_anti")
+
+
 def latest_ratings(ratings: DataFrame) -> DataFrame:
     """One row per pair, with the stars of its last usable line."""
     return usable(ratings).groupBy(*PAIR).agg(F.max_by("stars", "line_no").alias("stars"))

@@ -14,6 +14,7 @@ from corater.operators.item_cf import ItemCF
 from corater.operators.latent import FactorSettings, LatentModel
 from corater.operators.matrix import RatingMatrix
 from corater.operators.profiles import Profiles
+from corater.operators.ratings import PAIR, without_pairs_of
 from corater.operators.refresh import WeightStore
 from corater.operators.set_family import SetFamily
 from corater.plans import neighbours, neighbours_sql, updates_sql
@@ -185,3 +186,13 @@ def test_neighbours_get_their_three_ids_in_two_shuffles(spark, town_dir, matrix,
         _, unnamed = rows_and_cost(spark, tmp_path, lambda: predictor.candidates(matrix.locate(requests)))
         rows, named = rows_and_cost(spark, tmp_path, lambda: predictor.explain(requests))
     assert 0 < named.n_rows - unnamed.n_rows < 2.5 * len(rows)
+
+
+def test_unseen_pairs_are_found_without_shuffling_the_ids_of_all_ratings(spark, tmp_path):
+    ids = "md5(string(id)) AS user_id", "md5(string(-id)) AS business_id"
+    ratings, held_out = (materialize(spark.range(*ends).selectExpr(*ids)) for ends in ((0, 20_000), (19_990, 20_500)))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        expected, plain = rows_and_cost(spark, tmp_path, lambda: held_out.join(ratings, PAIR, "left_anti"))
+        rows, cost = rows_and_cost(spark, tmp_path, lambda: without_pairs_of(held_out, ratings))
+    assert_rows(rows, expected)
+    assert 0 < cost.shuffled_bytes < plain.shuffled_bytes / 2
