@@ -84,7 +84,8 @@ def test_a_keen_user_of_a_sparse_table_sends_no_pairs_through_lookups(spark, mat
 
 def test_users_are_numbered_without_a_join_even_where_tasks_cut_their_rows_apart(spark, town_dir, tmp_path):
     ratings, built = read_table(spark, town_dir, "ratings"), []
-    with settings(spark, MANY_TASKS | FEW_BROADCASTS):
+    # Enough to broadcast the users at the edges of the tasks, but not all users.
+    with settings(spark, MANY_TASKS | {"spark.sql.autoBroadcastJoinThreshold": "16k"}):
         (cost,) = measure(spark, tmp_path, lambda: built.append(RatingMatrix.build(ratings)))
     assert 0 < cost.n_rows < 5 * N_RATINGS
     users, cells = built[0].users, built[0].cells
