@@ -18,18 +18,33 @@ NO_LANE = -1
 TERMS_AT_ONCE = 2**17
 
 
-def to_owning_lanes(lists: pa.Table) -> Iterator[tuple[int, pa.Table]]:
-    """Send each member's sorted ``entries`` once to every ``lane`` among them, from that lane's first entry on."""
-    lengths = pc.list_value_length(lists["entries"]).to_numpy()
-    entries = pa.Table.from_struct_array(pc.list_flatten(lists["entries"]))
-    lanes, cargo = entries["lane"].to_numpy(), entries.drop_columns("lane")
-    ends = np.repeat(np.cumsum(lengths), lengths)
+def to_owning_lanes(cells: pa.Table, n_turns: int) -> Iterator[tuple[int, pa.Table]]:
+    """Send each member's sorted entries once to every lane among them, from that lane's first entry on.
+
+    ``cells`` has all entries of its members, and their ``slot``, of which a lane has one for each turn. A member
+    without an entry ``in_focus`` sends nothing.
+    """
+    entries = cells.filter(pc.is_in(cells["member"], cells["member"].filter(cells["in_focus"]).unique()))
+    if not len(entries):
+        return
+    entries = entries.sort_by([(name, "ascending") for name in ("member", "is_large", "size", "item")])
+    starts = run_starts(entries["member"].combine_chunks().dictionary_encode().indices.to_numpy())
+    lengths = np.diff(starts, append=len(entries))
+    (lanes, turns), cargo = np.divmod(entries["slot"].to_numpy(), n_turns), entries.drop_columns(["member", "slot"])
+    ends = np.repeat(starts + lengths, lengths)
     for lane, owners in places_by_value(lanes):
         if lane != NO_LANE:
-            starts = owners[run_starts(ends[owners])]
-            places = ranges(starts, ends[starts] - starts)
-            owns, is_last = pa.array(lanes[places] == lane), pa.array(places + 1 == ends[places])
-            yield lane, cargo.take(places).append_column("owns", owns).append_column("is_last", is_last)
+            places = _from_first_owners(owners, ends[owners])
+            turn = pa.array(turns[places].astype(np.int8), mask=lanes[places] != lane)
+            is_last = pa.array(places + 1 == ends[places])
+            yield lane, cargo.take(places).append_column("turn", turn).append_column("is_last", is_last)
+
+
+def in_turn(entries: pa.Table, turn: int) -> pa.Table:
+    """Each list of a parcel from the first entry on that ``owns`` pairs in this turn."""
+    owns = pc.equal(entries["turn"], turn).fill_null(False)
+    owners, lasts = (np.flatnonzero(flags.to_numpy()) for flags in (owns, entries["is_last"]))
+    return entries.append_column("owns", owns).take(_from_first_owners(owners, lasts[lasts.searchsorted(owners)] + 1))
 
 
 def hopeful_pairs(
@@ -74,6 +89,12 @@ def sum_runs(batches: Iterable[pa.RecordBatch], terms: list[str]) -> Iterator[pa
         yield from summed.filter(summed["is_last"]).to_batches()
 
 
+def _from_first_owners(owners: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The places from each list's first owner to its end, given every owner's place and the end of its list."""
+    firsts = run_starts(ends)
+    return ranges(owners[firsts], (ends - owners)[firsts])
+
+
 def _terms(entries: pa.Table, codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The places of each owning entry and of every entry from there to its list's end, some whole owners at a time."""
     owners, lasts = (np.flatnonzero(entries[flag].to_numpy()) for flag in ("owns", "is_last"))

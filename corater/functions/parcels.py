@@ -1,7 +1,7 @@
 """Rows that travel as compressed column-wise parcels, for the lanes of :mod:`corater.operators.lanes`."""
 
 import sys
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -35,15 +35,16 @@ def pack(rows: pa.Table) -> bytes:
     return sink.getvalue().to_pybytes()
 
 
-def unpack(parcels: Iterable[bytes]) -> pa.Table | None:
-    """The rows of all parcels, each parcel's in their order; None if there are no parcels."""
+def unpack(parcels: Iterable[bytes], select: Callable[[pa.Table], pa.Table] | None = None) -> pa.Table | None:
+    """The rows of all parcels in their order, or those to ``select`` from each; None if there are no parcels."""
     options = pa.ipc.IpcReadOptions(use_threads=False)
-    batches = [
-        pa.record_batch([_transposed(column, back=True) for column in batch.columns], schema=batch.schema)
+    opened = (
+        pa.table([_transposed(column, back=True) for column in batch.columns], schema=batch.schema)
         for parcel in parcels
         for batch in pa.ipc.open_stream(parcel, options=options)
-    ]
-    return pa.Table.from_batches(batches).combine_chunks() if batches else None
+    )
+    tables = list(map(select, opened) if select else opened)
+    return pa.concat_tables(tables).combine_chunks() if tables else None
 
 
 def to_listed_lanes(rows: pa.Table) -> Iterator[tuple[int, pa.Table]]:

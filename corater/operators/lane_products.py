@@ -11,12 +11,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corater.functions.hashing import shard_of
-from corater.functions.owned_pairs import NO_LANE, hopeful_pairs, sum_runs, to_owning_lanes
+from corater.functions.owned_pairs import NO_LANE, hopeful_pairs, in_turn, sum_runs, to_owning_lanes
 from corater.operators import lanes
 from corater.sources.workspace import materialize
 
 # A set with more members would overload its lane. Such sets are few, so the terms among them add up before a shuffle.
 LARGEST_OWNER = 2**16
+# Sorting a cell into its member's list takes about as much room as this many terms.
+TERMS_PER_GATHERED_CELL = 4
 
 
 def count_sent(spark: SparkSession, cells_by_degree: dict[int, int]) -> float:
@@ -40,28 +42,28 @@ def multiply(
     two sizes in common; a few others may too. ``only_asked`` also requires a member whose value is null on one side.
     """
     carried = cells.drop("member", "value").columns
-    large = materialize(cells.groupBy("item").count().where(F.col("count") > LARGEST_OWNER).select("item"))
-    n_lanes, has_large = lanes.count_for(cells.sparkSession, n_sent), not large.isEmpty()
+    counts, is_large = materialize(cells.groupBy("item").count()), F.col("count") > LARGEST_OWNER
+    n_cells, has_large = counts.agg(F.sum("count"), F.bool_or(is_large)).first()
+    n_lanes, n_turns = lanes.count_with_turns(cells.sparkSession, n_sent)
+    n_gathering = lanes.count_for(cells.sparkSession, TERMS_PER_GATHERED_CELL * (n_cells or 0))
     marked = cells.withColumn("is_large", F.lit(False))
     if has_large:
-        marked = cells.join(large.withColumn("is_large", F.lit(True)), "item", "left").fillna(False, ["is_large"])
-    lane = F.when(F.col("is_large"), NO_LANE).otherwise(shard_of("item", F.lit(n_lanes))).alias("lane")
-    entry = F.struct("is_large", "size", "item", *cells.drop("member", "size", "item").columns, lane)
-
-    def lists_of(rows: DataFrame) -> DataFrame:
-        lists = rows.groupBy("member").agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-        return lists.where(F.array_contains("entries.in_focus", True)).select("entries")
+        large = materialize(counts.where(is_large).select("item", F.lit(True).alias("is_large")))
+        marked = cells.join(large, "item", "left").fillna(False, ["is_large"])
+    slot = F.when(F.col("is_large"), NO_LANE).otherwise(shard_of("item", F.lit(n_lanes * n_turns))).alias("slot")
+    by_member = marked.select("*", slot, F.array(shard_of("member", F.lit(n_gathering))).alias("lanes"))
+    lists = lanes.relay(partial(to_owning_lanes, n_turns=n_turns), n_gathering, lanes.send(by_member))
 
     sides = {name + side: F.col(name) for side in ("_1", "_2") for name in carried}
     values = {"values_1": F.array("value"), "values_2": F.array("value")} if terms else {}
     shape = {**sides, "n_common": F.lit(0).cast("bigint"), **values}
     schema = cells.withColumns(shape).select(*shape).schema.toNullable()
     kernel = partial(hopeful_pairs, carried=carried, min_common=min_common, share=share, only_asked=only_asked)
-    pairs = lanes.map_lanes(kernel, schema, n_lanes, lanes.send(lists_of(marked), to_owning_lanes))
+    pairs = lanes.map_lanes(kernel, schema, n_lanes, lists, turns=[partial(in_turn, turn=at) for at in range(n_turns)])
     if terms:
         pairs = _sum_in_place(pairs, terms)
     if has_large:
-        meetings = _meetings(lists_of(marked.where("is_large")), cells.drop("member").columns)
+        meetings = _meetings(marked.where("is_large"), cells.drop("member").columns)
         sums = (F.sum(term).alias(name) for name, term in terms.items())
         pairs = pairs.union(meetings.groupBy(*sides).agg(F.count("*").alias("n_common"), *sums))
     return pairs.where(F.col("in_focus_1") | F.col("in_focus_2"))
@@ -78,8 +80,11 @@ def _sum_in_place(pairs: DataFrame, terms: dict[str, Column]) -> DataFrame:
     return rows.mapInArrow(partial(sum_runs, terms=list(terms)), rows.schema.toNullable()).drop("is_last")
 
 
-def _meetings(lists: DataFrame, columns: list[str]) -> DataFrame:
-    """Each entry of a list with itself and every later one."""
+def _meetings(cells: DataFrame, columns: list[str]) -> DataFrame:
+    """Each entry of a member's list with itself and every later one."""
+    entry = F.struct("size", "item", *(name for name in columns if name not in ("size", "item")))
+    lists = cells.groupBy("member").agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    lists = lists.where(F.array_contains("entries.in_focus", True))
     firsts = lists.select("entries", F.posexplode("entries").alias("at", "_1"))
     both = firsts.select("_1", F.explode(F.slice("entries", F.col("at") + 1, F.size("entries"))).alias("_2"))
     return both.select(*(F.col(side)[name].alias(name + side) for side in ("_1", "_2") for name in columns))

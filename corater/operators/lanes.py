@@ -5,7 +5,7 @@ them, and gives out only what is kept. Rows that go to many lanes are shuffled i
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import reduce
 
 import pyarrow as pa
@@ -19,6 +19,8 @@ from corater.functions.parcels import pack, pieces, to_listed_lanes, unpack
 # A lane has the first number of terms until every core has two lanes, and never much over the second.
 TERMS_PER_LANE = 250_000
 MOST_TERMS_PER_LANE = 6_000_000
+# A lane that keeps its parcels packed, and unpacks a part at a time, does the work of up to this many.
+MOST_TURNS = 8
 PACKED_BYTES = 16 * 1024**2
 
 Route = Callable[[pa.Table], Iterator[tuple[int, pa.Table]]]
@@ -30,6 +32,13 @@ def count_for(spark: SparkSession, n_terms: float) -> int:
     return max(1, enough, math.ceil(n_terms / MOST_TERMS_PER_LANE))
 
 
+def count_with_turns(spark: SparkSession, n_terms: float) -> tuple[int, int]:
+    """The fewer lanes that do if each works in turns, and the number of turns. A turn is no larger than a lane."""
+    n_parts = count_for(spark, n_terms)
+    n_lanes = max(min(n_parts, 2 * spark.sparkContext.defaultParallelism), math.ceil(n_parts / MOST_TURNS))
+    return n_lanes, math.ceil(n_parts / n_lanes)
+
+
 def send(rows: DataFrame, route: Route = to_listed_lanes) -> DataFrame:
     """``lane, parcel``: the rows, packed for the lanes that ``route`` sends them to."""
     n_bytes = PACKED_BYTES
@@ -42,8 +51,26 @@ def send(rows: DataFrame, route: Route = to_listed_lanes) -> DataFrame:
     return rows.mapInArrow(run, "lane int, parcel binary")
 
 
-def map_lanes(kernel: Callable[..., Iterator[list]], schema: StructType, n_lanes: int, *sent: DataFrame) -> DataFrame:
-    """Call ``kernel`` with each lane's rows of every table that was sent, or None. It streams lists of columns."""
+def relay(route: Route, n_lanes: int, sent: DataFrame) -> DataFrame:
+    """Like :func:`send`, for a ``route`` that needs rows together: it gets all that were ``sent`` to a first lane."""
+
+    def forward(rows: pa.Table) -> Iterator[list]:
+        return ([[lane], [pack(cargo)]] for lane, cargo in route(rows))
+
+    return map_lanes(forward, sent.schema, n_lanes, sent)
+
+
+def map_lanes(
+    kernel: Callable[..., Iterator[list]],
+    schema: StructType,
+    n_lanes: int,
+    *sent: DataFrame,
+    turns: Sequence[Callable[[pa.Table], pa.Table] | None] = (None,),
+) -> DataFrame:
+    """Call ``kernel`` with each lane's rows of every table that was sent, or None. It streams lists of columns.
+
+    With ``turns`` it is called once for each, with the rows which that turn selects from every parcel.
+    """
     result, n_tables = to_arrow_schema(schema), len(sent)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -51,8 +78,10 @@ def map_lanes(kernel: Callable[..., Iterator[list]], schema: StructType, n_lanes
         for row in (row for batch in batches for row in batch.to_pylist()):
             arrived.setdefault(row["lane"], [[] for _ in range(n_tables)])[row["table"]].append(row["parcel"])
         for lane in list(arrived):
-            for found in kernel(*map(unpack, arrived.pop(lane))):
-                yield from pa.table(found, names=result.names).cast(result).to_batches()
+            tables = arrived.pop(lane)
+            for turn in turns:
+                for found in kernel(*(unpack(parcels, turn) for parcels in tables)):
+                    yield from pa.table(found, names=result.names).cast(result).to_batches()
 
     parcels = reduce(DataFrame.union, (rows.withColumn("table", F.lit(at)) for at, rows in enumerate(sent)))
     return parcels.repartitionById(n_lanes, "lane").mapInArrow(run, schema)

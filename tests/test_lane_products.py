@@ -49,3 +49,36 @@ def test_a_few_keen_members_of_a_large_table_are_not_heavy(spark):
     others = spark.range(20_000).selectExpr("id item", "if(id < 600, 4L, 1L) size", "id member", "1L degree")
     assert HeavyMembers.find(keen, 2) is not None
     assert HeavyMembers.find(keen.union(others), 2) is None
+
+
+def test_lists_are_gathered_without_shuffling_a_row_for_each_member(spark, tmp_path):
+    n_members, n_sets, degree = 5000, 300, 12
+    columns = f"id div {degree} member", f"id * 7 % {n_sets} item", "200L size", f"{degree}L degree"
+    cells = materialize(spark.range(n_members * degree).selectExpr(*columns))
+
+    (cost,) = measure(spark, tmp_path, lambda: overlaps.pairs_sharing(cells, 2).count())
+
+    assert 0 < cost.n_rows < n_members
+
+
+def test_more_work_takes_more_turns_before_it_takes_more_lanes(spark):
+    n_lanes = 2 * spark.sparkContext.defaultParallelism
+    for n_turns in (1, 3, lanes.MOST_TURNS):
+        assert lanes.count_with_turns(spark, n_lanes * n_turns * lanes.MOST_TERMS_PER_LANE) == (n_lanes, n_turns)
+    most = 3 * n_lanes * lanes.MOST_TURNS * lanes.MOST_TERMS_PER_LANE
+    assert lanes.count_with_turns(spark, most) == (3 * n_lanes, lanes.MOST_TURNS)
+
+
+def test_lanes_that_work_in_turns_find_each_pair_once(spark, monkeypatch):
+    monkeypatch.setattr(lanes, "count_with_turns", lambda spark, n_terms: (3, 5))
+    draw = random.Random(6)
+    sets = [{m: draw.randint(-3, 3) for m in draw.sample(range(30), draw.randint(1, 14))} for _ in range(40)]
+
+    found = overlaps.pairs_sharing(cells_of(spark, sets), 2, product=F.col("value_1") * F.col("value_2"))
+
+    expected = [
+        (a, b, len(common), sum(sets[a][member] * sets[b][member] for member in common))
+        for a, b in combinations_with_replacement(range(len(sets)), 2)
+        if len(common := sets[a].keys() & sets[b].keys()) >= 2
+    ]
+    assert_rows(overlaps.with_unordered_key(found).select("low", "high", "n_common", "product"), expected)
